@@ -1,0 +1,59 @@
+"""Where the loads of QA and of production write."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import SparkSession
+
+from feedwright.periods import folder_stamp
+from feedwright.scratch import new_folder
+from feedwright.sinks.table import KeyedTable
+
+QA = "QA"
+
+
+@dataclass(frozen=True)
+class Feed:
+    """A target table and the files that carry its changes to the receiver."""
+
+    job: str
+    table: str
+    folder_prefix: str
+    keys: tuple[str, ...]
+    evolve: bool = True
+    rows_per_file: int | None = None
+
+
+@dataclass(frozen=True)
+class Environment:
+    """'QA' writes under ``<root>/qa``; any other name means production and writes under ``<root>/prod``."""
+
+    root: str
+    name: str = QA
+
+    def __post_init__(self) -> None:
+        if not self.root.strip() or not self.name.strip():
+            raise ValueError("an environment needs a root folder and a name")
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Environment:
+        """A new, empty QA environment in the shared folder, for jobs that are given none."""
+        return cls(new_folder(spark, "environment"))
+
+    def path(self, *parts: str) -> str:
+        return "/".join([self.root.rstrip("/"), "qa" if self.name == QA else "prod", *parts])
+
+    def table_name(self, feed: Feed) -> str:
+        return f"{'qa_apps' if self.name == QA else 'apps'}.{feed.table}"
+
+    def target(self, spark: SparkSession, feed: Feed) -> KeyedTable:
+        return KeyedTable(spark, self.path("tables", feed.table), feed.keys, evolve=feed.evolve)
+
+    def feed_path(self, feed: Feed, stamp: datetime) -> str:
+        return self.path("feeds", feed.table, f"{feed.folder_prefix}_{folder_stamp(stamp)}")
+
+    def export_path(self, name: str, stamp: datetime) -> str:
+        """The folder of a feed that has no target table, such as an audience."""
+        return self.path("feeds", name.lower(), f"{name}_{folder_stamp(stamp)}")

@@ -1,0 +1,72 @@
+"""Loads whose batches do not have the same columns as their table."""
+
+from __future__ import annotations
+
+import logging
+from datetime import datetime
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedwright.errors import SchemaMismatch
+from feedwright.functions.money import total
+from feedwright.loads.environment import Environment
+from feedwright.operators.changes import stamped_before, stamped_since, stamped_within
+from feedwright.parallel import in_parallel
+from feedwright.periods import LAST_MONTH, MONTH_BEFORE, TimeWindow
+from feedwright.plans.bookings import current_appointments
+from feedwright.plans.transactions import LINE_KEYS, current_lines
+from feedwright.sinks.table import KeyedTable
+from feedwright.sources import Sources
+
+log = logging.getLogger(__name__)
+
+
+def upsert_schema_evolution(
+    spark: SparkSession, folder: str, changeover: datetime = LAST_MONTH.start, environment: Environment | None = None
+) -> DataFrame:
+    """Keep a table of appointment statuses across a change in the extract's layout, and return it.
+
+    From ``changeover`` on, the extract spells its names in capitals, drops the channel and adds the due
+    date. The table keeps its own spelling and the channels that it knows, and gains the new column.
+    """
+    environment = environment or Environment.scratch(spark)
+    table = KeyedTable(spark, environment.path("tables", "appointment_statuses"), ["appointment_id"])
+    appointments = Sources(spark, folder).appointments()
+    before = current_appointments(appointments.where(stamped_before("svcs_update_tstmp", changeover)))
+    since = current_appointments(appointments.where(stamped_since("svcs_update_tstmp", changeover)))
+    table.replace(before.select("appointment_id", "status", "creation_channel"))
+    table.upsert(since.selectExpr("appointment_id AS APPOINTMENT_ID", "status AS STATUS", "due_date"))
+    return table.read()
+
+
+def line_totals(sales: DataFrame, *amounts: str) -> DataFrame:
+    """Per transaction and product, the newest stamp and the given amounts summed over its lines."""
+    by_line = current_lines(sales).groupBy(*LINE_KEYS)
+    return by_line.agg(F.max("update_tstmp").alias("update_tstmp"), *(total(name).alias(name) for name in amounts))
+
+
+def upsert_strict_schema(
+    spark: SparkSession, folder: str, window: TimeWindow = MONTH_BEFORE, environment: Environment | None = None
+) -> DataFrame:
+    """Keep a table of line totals whose schema is fixed, and return it.
+
+    The window's batch brings an extra column, which is ignored. The batch after it lacks the net sales
+    and is refused whole, before any of it is computed.
+    """
+    environment = environment or Environment.scratch(spark)
+    table = KeyedTable(spark, environment.path("tables", "line_totals"), LINE_KEYS, evolve=False)
+    sales = Sources(spark, folder).sales()
+    opening = line_totals(sales.where(stamped_before("update_tstmp", window.start)), "net_sales_amt")
+    wider = line_totals(sales.where(stamped_within("update_tstmp", window)), "net_sales_amt", "net_margin_amt")
+    narrower = line_totals(sales.where(stamped_since("update_tstmp", window.end)))
+
+    staged_opening, staged_wider = in_parallel(spark, [partial(table.stage, opening), partial(table.stage, wider)])
+    table.replace(staged_opening)
+    for batch in (staged_wider, narrower):
+        try:
+            table.upsert(batch)
+        except SchemaMismatch as refusal:
+            log.warning("%s refused a batch: %s", table.path, refusal)
+    return table.read()
