@@ -52,6 +52,11 @@ def newest_memberships(accounts: DataFrame, key: str = "loyalty_nbr") -> DataFra
     )
 
 
+def customer_cards(sources: Sources) -> DataFrame:
+    """The distinct pairs of a customer and a card that they have had."""
+    return sources.customers().where(HAS_CARD).select("customer_eid", "loyalty_nbr").distinct()
+
+
 def card_holders(customers: DataFrame) -> DataFrame:
     """The distinct customer rows with a card. The person id is not in the feed, so it tells none apart."""
     return customers.where(HAS_CARD).drop("person_id").distinct()
