@@ -3,28 +3,20 @@
 from __future__ import annotations
 
 from feedwright.plans import sql as rules
-from feedwright.plans.sql import money, upserted
+from feedwright.plans.sql import as_read_back, money, upserted
 
 _BOOKING_KEYS = "ServicesAppointmentId, EID, PetEID, SKU"
 _TRANSACTION_KEYS = "SKU, TransactionHeaderId"
 _MISSED_NIGHTS = ("2021-04-29", "2021-04-30", "2021-05-01", "2021-05-02", "2021-05-03")
 
-
-def _as_read_back(columns: str) -> str:
-    return rf"nullif(regexp_replace({columns}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '')"
-
-
-ALL_MEMBERS = f"""
-SELECT * REPLACE ('2021-04-30 02:00:00' AS file_dt_tm)
-FROM ({rules.loyalty_summaries(rules.newest_customer_rows("update_dt_tm <= '2021-04-30 02:00:00'"))})
-"""
+ALL_MEMBERS = rules.full_loyalty_batch("2021-04-30 02:00:00")
 
 MEMBERS_AFTER_CATCH_UP = upserted("EID", *(rules.loyalty_batch(f"{night} 02:00:00") for night in _MISSED_NIGHTS))
 
 PETS_AFTER_RELOAD = upserted("EID, PetEID", rules.EARLIER_PET_BATCH, rules.PET_BATCH)
 
 PET_FEED_AS_READ = f"""
-SELECT EID, PetEID, {_as_read_back("COLUMNS(* EXCLUDE (EID, PetEID, file_dt_tm))")} FROM ({rules.PET_BATCH})
+SELECT EID, PetEID, {as_read_back("COLUMNS(* EXCLUDE (EID, PetEID, file_dt_tm))")} FROM ({rules.PET_BATCH})
 """
 
 PET_PROFILE_CHANGES = f"""
@@ -111,7 +103,7 @@ FROM ({rules.APRIL_TRANSACTIONS})
 """
 
 TRANSACTIONS_FROM_FEEDS = f"""
-SELECT * FROM (SELECT * REPLACE ({_as_read_back("SKU")} AS SKU, {_as_read_back("StoreNbr")} AS StoreNbr)
+SELECT * FROM (SELECT * REPLACE ({as_read_back("SKU")} AS SKU, {as_read_back("StoreNbr")} AS StoreNbr)
                FROM ({rules.MARCH_TRANSACTIONS} UNION ALL {rules.APRIL_TRANSACTIONS}))
 QUALIFY SKU IS NULL OR file_dt_tm = max(file_dt_tm) OVER (PARTITION BY {_TRANSACTION_KEYS})
 """

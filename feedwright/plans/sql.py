@@ -73,6 +73,10 @@ def store_clock(value: str) -> str:
     return text(clock(f"{value} - INTERVAL 7 HOUR"))
 
 
+def as_read_back(value: str) -> str:
+    return rf"nullif(regexp_replace({value}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '')"
+
+
 def money(value: str) -> str:
     return f"coalesce({value}, 0)::DECIMAL(22,2)"
 
@@ -161,6 +165,11 @@ def loyalty_batch(run_time: str) -> str:
     return loyalty_summaries(f"SELECT * FROM cdm_customer WHERE update_dt_tm = '{run_time}'")
 
 
+def full_loyalty_batch(as_of: str) -> str:
+    newest = newest_customer_rows(f"update_dt_tm <= '{as_of}'")
+    return f"SELECT * REPLACE ('{as_of}' AS file_dt_tm) FROM ({loyalty_summaries(newest)})"
+
+
 def bookings(appointment_rows: str) -> str:
     return f"""
     SELECT customer_eid AS EID, 'PRISM' AS ServicesSourceCD, appointment_id AS ServicesAppointmentId,
@@ -207,19 +216,24 @@ def sales_slice(start: str, end: str) -> str:
     """
 
 
+TRANSACTION_COLUMNS = """
+sales_instance_id AS TransactionHeaderId, day_dt AS TransactionDttm, customer_eid AS EID,
+sku_nbr AS SKU, site_nbr AS StoreNbr, loyalty_redemption_id AS LoyaltyRedemptionId,
+sales_amt AS SalesAmount, sales_qty AS SalesQuantity,
+return_amt AS ReturnAmount, return_qty AS ReturnQuantity,
+discount_amt AS DiscountAmount, discount_qty AS DiscountQuantity,
+discount_return_amt AS DiscountReturnAmount, discount_return_qty AS DiscountReturnQuantity,
+clearance_amt AS ClearenceAmount, clearance_qty AS ClearenceQuantity,
+clearance_return_amt AS ClearenceReturnAmount, clearance_return_qty AS ClearenceReturnQuantity,
+pos_coupon_amt AS CouponAmount, pos_coupon_qty AS CouponQuantity,
+net_sales_amt AS NetSalesAmount, net_margin_amt AS NetMarginAmount,
+exch_rate_pct AS ExchangeRatePCT, load_tstmp AS CreateDttm, update_tstmp AS UpdateDttm
+"""
+
+
 def transactions(lines: str) -> str:
     return f"""
-    SELECT sales_instance_id AS TransactionHeaderId, day_dt AS TransactionDttm, customer_eid AS EID,
-           sku_nbr AS SKU, site_nbr AS StoreNbr, loyalty_redemption_id AS LoyaltyRedemptionId,
-           sales_amt AS SalesAmount, sales_qty AS SalesQuantity,
-           return_amt AS ReturnAmount, return_qty AS ReturnQuantity,
-           discount_amt AS DiscountAmount, discount_qty AS DiscountQuantity,
-           discount_return_amt AS DiscountReturnAmount, discount_return_qty AS DiscountReturnQuantity,
-           clearance_amt AS ClearenceAmount, clearance_qty AS ClearenceQuantity,
-           clearance_return_amt AS ClearenceReturnAmount, clearance_return_qty AS ClearenceReturnQuantity,
-           pos_coupon_amt AS CouponAmount, pos_coupon_qty AS CouponQuantity,
-           net_sales_amt AS NetSalesAmount, net_margin_amt AS NetMarginAmount,
-           exch_rate_pct AS ExchangeRatePCT, load_tstmp AS CreateDttm, update_tstmp AS UpdateDttm
+    SELECT {TRANSACTION_COLUMNS}
     FROM ({lines}) JOIN sku_master USING (product_id) JOIN site_master USING (location_id)
     """
 
