@@ -50,7 +50,10 @@ class TimeWindow:
 
     def __post_init__(self) -> None:
         if self.start >= self.end:
-            raise ValueError(f"a window must start before it ends, got {self.start} to {self.end}")
+            raise ValueError(f"a window must start before it ends, got {self}")
+
+    def __str__(self) -> str:
+        return f"{self.start} to {self.end}"
 
     @classmethod
     def parse(cls, start: str | datetime, end: str | datetime, *, ignore_suffix: bool = False) -> TimeWindow:

@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions.columns import named
-from feedwright.loads.environment import Environment
 from feedwright.operators.versions import drop_superseded, first_per_key
 from feedwright.parallel import in_parallel
 from feedwright.plans.loyalty import HAS_CARD, LOYALTY_KEYS, as_summaries, card_accounts, newest_memberships
 from feedwright.plans.pets import pet_counts
 from feedwright.scratch import materialize
 from feedwright.sources import Sources
-from feedwright.streaming.arrivals import replayed
 from feedwright.streaming.job import StreamJob, absorb
 
 
@@ -26,12 +24,9 @@ class LoyaltyStream(StreamJob):
     """
 
     name = "loyalty_summary"
+    reads = ("cdm_customer",)
     keys = LOYALTY_KEYS
 
-    def __init__(self, sources: Sources, environment: Environment | None = None) -> None:
-        super().__init__(sources.spark, environment)
-        self.sources = sources
-
     @cached_property
     def _memberships_and_pets(self) -> list[DataFrame]:
         lookups = [newest_memberships(card_accounts(self.sources)), pet_counts(self.sources, self.sources.pet_links())]
@@ -51,6 +46,7 @@ class PetLinkStream(StreamJob):
     """Each customer's number of linked and of active pets. At equal stamps, an active link wins."""
 
     name = "pet_links"
+    reads = ("cdm_customer_pet",)
     keys = ("customer_eid",)
 
     def apply(self, batch: DataFrame, run: str) -> None:
@@ -64,10 +60,9 @@ class PetLinkStream(StreamJob):
 
 def loyalty_summary_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Replay all customer rows through :class:`LoyaltyStream`, and return its table."""
-    sources = Sources(spark, folder)
-    return LoyaltyStream(sources).drain(replayed(sources, "cdm_customer"))
+    return LoyaltyStream(Sources(spark, folder)).replay()
 
 
 def pet_link_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Replay all link rows through :class:`PetLinkStream`, and return its table."""
-    return PetLinkStream(spark).drain(replayed(Sources(spark, folder), "cdm_customer_pet"))
+    return PetLinkStream(Sources(spark, folder)).replay()

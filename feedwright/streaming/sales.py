@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.functions.columns import named
 from feedwright.functions.money import total
-from feedwright.loads.environment import Environment
 from feedwright.operators.versions import newest_distinct
 from feedwright.plans.layout import laid_out
 from feedwright.plans.transactions import (
@@ -20,7 +19,6 @@ from feedwright.plans.transactions import (
 )
 from feedwright.sinks.staging import replace_table
 from feedwright.sources import Sources
-from feedwright.streaming.arrivals import replayed
 from feedwright.streaming.job import StreamJob, absorb
 
 
@@ -28,12 +26,9 @@ class TransactionStream(StreamJob):
     """The transaction table: per key, the different rows with its newest stamp. Unusable rows are quarantined."""
 
     name = "transaction_details"
+    reads = ("sales_trans_sku",)
     keys = TRANSACTION_KEYS
 
-    def __init__(self, sources: Sources, environment: Environment | None = None) -> None:
-        super().__init__(sources.spark, environment)
-        self.sources = sources
-
     def apply(self, batch: DataFrame, run: str) -> None:
         reason = """
             CASE WHEN sales_instance_id IS NULL THEN 'no_header' WHEN known_product IS NULL THEN 'unknown_product'
@@ -53,6 +48,7 @@ class StoreSalesStream(StreamJob):
     """
 
     name = "store_sales"
+    reads = ("sales_trans_sku",)
     # The store can be null and would match nothing, so totals are renewed a day at a time.
     keys = ("day_dt",)
 
@@ -85,10 +81,9 @@ def _totals(contributions: DataFrame) -> DataFrame:
 
 def transaction_details_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Replay all till lines through :class:`TransactionStream`, and return its table."""
-    sources = Sources(spark, folder)
-    return TransactionStream(sources).drain(replayed(sources, "sales_trans_sku"))
+    return TransactionStream(Sources(spark, folder)).replay()
 
 
 def store_sales_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Replay all till lines through :class:`StoreSalesStream`, and return its table."""
-    return StoreSalesStream(spark).drain(replayed(Sources(spark, folder), "sales_trans_sku"))
+    return StoreSalesStream(Sources(spark, folder)).replay()
