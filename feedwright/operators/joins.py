@@ -33,7 +33,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     whereas a summary would keep the partitioning of its own grouping. Restating its keys as expressions
     gives the summary a shuffle of its own, and costs nothing when it is small enough to broadcast.
     """
-    restated = summary.withColumns({key: F.expr(f"IF(`{key}` IS NULL, NULL, `{key}`)") for key in keys})
+    restated = summary.withColumns({key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys})
     return rows.join(restated, list(keys), how)
 
 

@@ -116,6 +116,7 @@ def _customer_tables(chance):
         }
         for _ in range(220)
     ]
+    customers += [row | {"registration_channel": "Phone"} for row in customers[:40]]
     members = [
         {
             "internal_member_id": member,

@@ -1,7 +1,5 @@
 """Streams end in the state that plain SQL describes, whatever the order of arrival and wherever they stop."""
 
-import shutil
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,9 +8,9 @@ from feedwright.sinks.files import Folder
 from feedwright.sinks.table import KeyedTable
 from feedwright.sources import Sources
 from feedwright.streaming import bookings, customers, sales, sql
-from feedwright.streaming.arrivals import arriving, replayed
+from feedwright.streaming.arrivals import arriving
 from tests.messy import messy_tables
-from tests.support import assert_matches_sql, data_folder, run_sql, write_rows
+from tests.support import assert_matches_sql, write_rows
 
 REPLAYS = {
     sales.transaction_details_stream: sql.NEWEST_TRANSACTIONS,
@@ -28,3 +26,81 @@ REPLAYS = {
 @pytest.mark.parametrize("replay", REPLAYS)
 def test_replay_matches_sql(spark, folder, replay):
     assert_matches_sql(replay(spark, folder), folder, REPLAYS[replay])
+
+
+JOBS = {
+    sales.TransactionStream: sql.NEWEST_TRANSACTIONS,
+    sales.StoreSalesStream: sql.STORE_DAY_TOTALS,
+    customers.LoyaltyStream: sql.NEWEST_MEMBERS,
+    customers.PetLinkStream: sql.ACTIVE_PET_COUNTS,
+    bookings.BookingStream: sql.NEWEST_BOOKINGS,
+    bookings.StatusStream: sql.STATUS_CHANGES,
+    bookings.BookingValueStream: sql.BOOKING_VALUES,
+}
+
+
+@pytest.mark.parametrize("kind", JOBS)
+def test_stopping_around_a_commit_loses_and_doubles_nothing(spark, messy_folder, tmp_path, environment, monkeypatch, kind):
+    """The second batch fails just before its target is published, and then again just after."""
+    tables, publish = messy_tables(seed=1), KeyedTable._publish
+
+    def land(name, part):
+        for table in kind.reads:
+            write_rows(tmp_path / table / f"{name}.parquet", table, tables[table][part])
+
+    def run():
+        job = kind(Sources(spark, messy_folder), environment)
+        job.start(*(arriving(spark, table, str(tmp_path / table)) for table in kind.reads)).awaitTermination()
+        return job.target
+
+    def run_and_fail(published):
+        def failing(table, *arguments, **counts):
+            is_target = table.path.endswith("/target")
+            version = publish(table, *arguments, **counts) if published or not is_target else None
+            assert not is_target, "stopped on purpose"
+            return version
+
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
+            patch.setattr(KeyedTable, "_publish", failing)
+            run()
+
+    monkeypatch.setattr(kind, "table", lambda job, name, keys: KeyedTable(spark, job.path(name), keys, small_file_bytes=0))
+    land("first", slice(100, None))
+    run()
+    land("overlapping", slice(130))
+    run_and_fail(published=False)
+    run_and_fail(published=True)
+    target = run()
+
+    assert target.latest().number == 2
+    assert_matches_sql(target.read(), messy_folder, JOBS[kind])
+
+
+def test_unusable_till_lines_are_quarantined_once(spark, messy_folder):
+    job = sales.TransactionStream(Sources(spark, messy_folder))
+    job.replay()
+    unusable = """
+        SELECT line.* FROM sales_trans_sku line LEFT JOIN sku_master USING (product_id)
+        LEFT JOIN site_master site USING (location_id)
+        WHERE sales_instance_id IS NULL OR sku_nbr IS NULL OR site.location_id IS NULL
+    """
+    assert job.target.latest().number == 3
+    assert_matches_sql(spark.read.parquet(job.path("quarantine", "*")).drop("reason"), messy_folder, unusable)
+
+
+def test_only_batches_that_write_bookings_send_a_feed(spark, messy_folder, tmp_path):
+    job = bookings.BookingStream(Sources(spark, messy_folder))
+    for name in ("original", "copy"):
+        write_rows(tmp_path / f"{name}.parquet", "svcs_appointment", messy_tables(seed=1)["svcs_appointment"])
+    job.start(arriving(spark, "svcs_appointment", str(tmp_path), files_per_batch=1)).awaitTermination()
+
+    (feed,) = Folder(spark, job.path("feeds")).names()
+    stored = job.target.read()
+    assert job.target.latest().number == 2
+    assert read_feed(spark, stored.schema, job.path("feeds", feed)).count() == stored.count()
+
+
+def test_a_partitioned_table_is_replayed_in_place(spark, messy_folder, tmp_path):
+    partitioned = Sources(spark, str(tmp_path))
+    Sources(spark, messy_folder).sales().write.partitionBy("day_dt").parquet(partitioned.path("sales_trans_sku"))
+    assert_matches_sql(sales.StoreSalesStream(partitioned).replay(), messy_folder, sql.STORE_DAY_TOTALS)
