@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions.columns import named
 from feedwright.functions.money import price_text
+from feedwright.operators.changes import stamped_before
 from feedwright.operators.joins import join_summary
 from feedwright.operators.profile import text_profile
 from feedwright.operators.versions import newest_with_tie_flag
-from feedwright.periods import ALL_BOOKINGS, TimeWindow
+from feedwright.periods import ALL_BOOKINGS, LAST_NIGHT, PERIOD_END, TimeWindow
 from feedwright.plans.bookings import (
     ITEM_KEYS,
     accounts,
@@ -21,6 +24,7 @@ from feedwright.plans.bookings import (
     service_products,
 )
 from feedwright.plans.layout import RUN_STAMP
+from feedwright.plans.pets import ANIMAL, kept_animals, registrations
 from feedwright.sources import Sources
 
 # Why an appointment misses the feed, and the flag that is missing then, in the order of the checks.
@@ -95,3 +99,48 @@ def current_order_items(spark: SparkSession, folder: str) -> DataFrame:
 def booking_feed_profile(spark: SparkSession, folder: str, window: TimeWindow = ALL_BOOKINGS) -> DataFrame:
     """Per text column of the feed: is it ever filled, and do its values hold delimiters, quotes or breaks?"""
     return text_profile(booking_batch(Sources(spark, folder), window).drop(RUN_STAMP), r'[|"\r\n]')
+
+
+def booking_missed_changes(spark: SparkSession, folder: str, until: datetime = PERIOD_END) -> DataFrame:
+    """Appointments whose booking rows are stale.
+
+    The load sends an appointment only when a version of it lands, so it misses services that are entered,
+    invoices that are raised and orders that are voided after the last one.
+    """
+    sources = Sources(spark, folder)
+    sent = current_appointments(sources.appointments().where(stamped_before("svcs_update_tstmp", until)))
+    entered = sources.order_items().where(stamped_before("created_date", until))
+    per_work_order = (
+        sources.work_orders()
+        .join(entered.groupBy("work_order_id").agg(*named(item_entered="max(created_date)")), "work_order_id", "left")
+        .join(sources.orders().withColumnRenamed("void_date_time", "voided"), "order_id", "left")
+        .join(sources.records("invoice", "invoice_id", "created_date AS invoiced"), "invoice_id", "left")
+    )
+    changes = ["item_entered", "invoiced", "voided"]
+    unsent = {
+        change: F.when(F.expr(f"{change} > svcs_update_tstmp") & stamped_before(change, until), F.col(change))
+        for change in changes
+    }
+    stale = sent.join(per_work_order, "work_order_id")
+    return stale.select("appointment_id", *named(last_sent="svcs_update_tstmp", **unsent)).dropna("all", subset=changes)
+
+
+def booking_pet_audit(
+    spark: SparkSession, folder: str, window: TimeWindow = ALL_BOOKINGS, run_time: datetime = LAST_NIGHT
+) -> DataFrame:
+    """Per customer and pet in the booking feed: can the receiver find that pet in the pet feed?
+
+    The pet feed sends one registration per animal, while bookings point to any. ``profile_pet_eid`` is
+    the one that was sent. ``outcome`` is 'found', 'repointed' if it is another registration, 'not_sent' if
+    the customer has no profile of that animal, or 'unknown_pet'.
+    """
+    sources = Sources(spark, folder)
+    booked = booking_batch(sources, window).selectExpr("EID AS customer_eid", "try_cast(PetEID AS bigint) AS pet_eid")
+    described = booked.dropna().distinct().join(registrations(sources), "pet_eid", "left")
+    profiles = kept_animals(sources, run_time).selectExpr(*ANIMAL, "pet_eid AS profile_pet_eid")
+    outcome = """
+        CASE WHEN animal_name IS NULL THEN 'unknown_pet' WHEN profile_pet_eid IS NULL THEN 'not_sent'
+             WHEN profile_pet_eid = pet_eid THEN 'found' ELSE 'repointed' END AS outcome
+    """
+    matched = join_summary(described, profiles, ANIMAL, "left")
+    return matched.selectExpr("customer_eid", "pet_eid", "profile_pet_eid", outcome)

@@ -23,7 +23,8 @@ def loyalty_match_audit(spark: SparkSession, folder: str) -> DataFrame:
     cards = customer_cards(sources)
     memberships = named(memberships=f"count(DISTINCT IF({IS_CARD_ACCOUNT}, internal_member_id, NULL))")
     listed = listed_accounts(sources).groupBy("loyalty_nbr").agg(*memberships)
-    per_card = cards.groupBy("loyalty_nbr").agg(*named(customers_on_card="count(*)")).join(listed, "loyalty_nbr", "left")
+    holders = cards.groupBy("loyalty_nbr").agg(*named(customers_on_card="count(*)"))
+    per_card = holders.join(listed, "loyalty_nbr", "left")
     outcome = (
         F.when(F.expr("memberships > 1"), "several_members")
         .when(F.expr("memberships = 1"), "matched")

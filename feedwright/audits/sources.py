@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from feedwright.functions.columns import named
+from feedwright.operators.changes import stamped_within
 from feedwright.operators.profile import key_profile
+from feedwright.periods import LAST_MONTH, TimeWindow
 from feedwright.sources import Sources
 
 # The key and the stamp of each versioned table.
@@ -55,6 +59,33 @@ def source_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.union, profiles)
 
 
+def source_volume_audit(
+    spark: SparkSession, folder: str, period: TimeWindow = LAST_MONTH, weeks: int = 4, factor: float = 3.0
+) -> DataFrame:
+    """Per versioned table and day, the rows that landed beside the median of that weekday in the ``weeks`` before.
+
+    A load fails only on a wholly empty batch. This also shows days on which a source delivered a fraction
+    or a multiple of its usual rows: ``verdict`` is 'missing', 'low', 'high' or 'usual'.
+    """
+    sources, span = Sources(spark, folder), TimeWindow(period.start - timedelta(weeks=weeks), period.end)
+    last_day = (period.end - timedelta(microseconds=1)).date()
+
+    def arrivals(table: str, stamp: str) -> DataFrame:
+        landed = sources.table(table).where(stamped_within(stamp, span)).selectExpr(f"date({stamp}) AS day", "1 AS n")
+        every_day = spark.sql(f"SELECT explode(sequence(DATE '{span.start.date()}', DATE '{last_day}')), 0")
+        return landed.union(every_day).withColumn("table_name", F.lit(table))
+
+    rows = reduce(DataFrame.union, (arrivals(table, stamp) for table, (_, stamp) in VERSIONED.items()))
+    days = rows.groupBy("table_name", "day").agg(*named(landed_rows="sum(n)"))
+    earlier_weeks = Window.partitionBy("table_name", F.dayofweek("day")).orderBy("day").rowsBetween(-weeks, -1)
+    verdict = f"""
+        CASE WHEN landed_rows = 0 AND usual_rows > 0 THEN 'missing' WHEN landed_rows * {factor} < usual_rows THEN 'low'
+             WHEN landed_rows > usual_rows * {factor} THEN 'high' ELSE 'usual' END AS verdict
+    """
+    compared = days.withColumn("usual_rows", F.percentile("landed_rows", 0.5).over(earlier_weeks))
+    return compared.where(f"day >= DATE '{period.start.date()}'").selectExpr("*", verdict)
+
+
 def _link_values(sources: Sources, table: str) -> DataFrame:
     cells = ", ".join(f"'{column}', string({column})" for column in LINKS[table])
     return sources.table(table).selectExpr(

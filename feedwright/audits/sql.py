@@ -206,3 +206,50 @@ SELECT * FROM (
     FROM (SELECT DISTINCT customer_eid FROM cdm_customer) c LEFT JOIN ({rules.PET_COUNTS}) USING (customer_eid)
 ) WHERE total_pets <> feed_active_pets
 """
+
+DAILY_VOLUMES = """
+WITH landed(table_name, stamp) AS (
+    SELECT 'cdm_customer', update_dt_tm FROM cdm_customer
+    UNION ALL SELECT 'cdm_customer_pet', update_dt_tm FROM cdm_customer_pet
+    UNION ALL SELECT 'loyalty_member', standard_update_tstmp FROM loyalty_member
+    UNION ALL SELECT 'svcs_appointment', svcs_update_tstmp FROM svcs_appointment
+    UNION ALL SELECT 'sales_trans_sku', update_tstmp FROM sales_trans_sku
+), days AS (
+    SELECT table_name, day::DATE AS day, count(stamp) AS landed_rows
+    FROM (SELECT table_name, unnest(range(DATE '2021-03-04', DATE '2021-05-01', INTERVAL 1 DAY)) AS day
+          FROM (SELECT DISTINCT table_name FROM landed))
+    LEFT JOIN (SELECT *, stamp::DATE::TIMESTAMP AS day FROM landed) USING (table_name, day) GROUP BY 1, 2
+)
+SELECT *, CASE WHEN landed_rows = 0 AND usual_rows > 0 THEN 'missing' WHEN 3 * landed_rows < usual_rows THEN 'low'
+               WHEN landed_rows > 3 * usual_rows THEN 'high' ELSE 'usual' END AS verdict
+FROM (SELECT *, (SELECT median(landed_rows) FROM days earlier
+                 WHERE earlier.table_name = days.table_name AND days.day - earlier.day IN (7, 14, 21, 28)) AS usual_rows
+      FROM days WHERE day >= '2021-04-01')
+"""
+
+STALE_BOOKINGS = f"""
+WITH sent AS (
+    SELECT DISTINCT ON (appointment_id) *, svcs_update_tstmp AS last_sent FROM svcs_appointment
+    WHERE svcs_update_tstmp < '2021-05-01' ORDER BY svcs_update_tstmp DESC
+), events(work_order_id, kind, happened) AS (
+    SELECT work_order_id, 'item', created_date FROM svcs_order_item
+    UNION ALL SELECT work_order_id, 'void', void_date_time FROM svcs_work_order JOIN svcs_order USING (order_id)
+    UNION ALL SELECT work_order_id, 'invoice', created_date
+              FROM svcs_work_order JOIN svcs_order USING (order_id)
+              JOIN {rules.records("invoice")} ON record_id = invoice_id
+)
+SELECT appointment_id, last_sent, max(happened) FILTER (kind = 'item') AS item_entered,
+       max(happened) FILTER (kind = 'invoice') AS invoiced, max(happened) FILTER (kind = 'void') AS voided
+FROM sent JOIN events USING (work_order_id) WHERE happened > last_sent AND happened < '2021-05-01' GROUP BY 1, 2
+"""
+
+BOOKED_PETS = f"""
+SELECT booked.customer_eid, booked.pet_eid, PetEID AS profile_pet_eid,
+       CASE WHEN PetEID = booked.pet_eid THEN 'found' WHEN PetEID IS NOT NULL THEN 'repointed'
+            WHEN pet.pet_eid IS NOT NULL THEN 'not_sent' ELSE 'unknown_pet' END AS outcome
+FROM (SELECT DISTINCT EID AS customer_eid, nullif(PetEID, '')::BIGINT AS pet_eid FROM ({rules.ALL_BOOKINGS})) booked
+LEFT JOIN ({rules.REGISTRATIONS}) pet ON pet.pet_eid = booked.pet_eid
+LEFT JOIN ({rules.PET_BATCH}) ON EID = customer_eid AND PetName = animal_name
+     AND SpeciesDescription = animal_species AND BreedDescription = animal_breed
+WHERE booked.pet_eid IS NOT NULL
+"""

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,18 +12,19 @@ from feedwright.functions.columns import named
 from feedwright.functions.money import as_money, total
 from feedwright.functions.times import month_of
 from feedwright.loads.environment import Environment
+from feedwright.loads.transactions import TRANSACTIONS
 from feedwright.operators.changes import stamped_before, stamped_within, within_lookback
 from feedwright.operators.upsert import upsert
-from feedwright.parallel import in_parallel
 from feedwright.periods import LAST_MONTH, LAST_THREE_MONTHS, MONTH_BEFORE, TimeWindow
 from feedwright.plans.transactions import (
     LOOKBACK_DAYS,
     TRANSACTION_KEYS,
     current_lines,
+    rare_current_lines,
     transaction_batch,
     with_master_numbers,
 )
-from feedwright.scratch import materialize
+from feedwright.scratch import materialize, materialize_each
 from feedwright.sinks.staging import replace_table
 from feedwright.sources import Sources
 
@@ -113,20 +113,31 @@ def control_totals(sources: Sources, target: DataFrame, until: datetime) -> Data
     return both.groupBy("day_dt").agg(*figures).select("*", *verdict)
 
 
-def transaction_control_totals(spark: SparkSession, folder: str, period: TimeWindow = LAST_THREE_MONTHS) -> DataFrame:
-    """Reconcile the source with what monthly loads of a period give, replaying only the columns compared."""
-    sources = Sources(spark, folder)
+def _replayed_loads(sources: Sources, period: TimeWindow) -> DataFrame:
+    """The table that monthly loads of a period would give, in only the columns that are reconciled."""
     columns = (*TRANSACTION_KEYS, "TransactionDttm", "NetSalesAmount")
     batches = [transaction_batch(sources, window).select(*columns) for window in period.months()]
-    target, *later = in_parallel(spark, [partial(materialize, batch, "monthly-batch") for batch in batches])
+    target, *later = materialize_each(batches, "monthly-batch")
     for batch in later:
         target = materialize(upsert(target, batch, TRANSACTION_KEYS).rows(), "replayed-transactions")
+    return target
+
+
+def transaction_control_totals(
+    spark: SparkSession, folder: str, period: TimeWindow = LAST_THREE_MONTHS, environment: Environment | None = None
+) -> DataFrame:
+    """Reconcile an environment's transaction table, loaded until the period's end, with the source.
+
+    Without an environment, the monthly loads of the period are replayed instead.
+    """
+    sources = Sources(spark, folder)
+    target = environment.target(spark, TRANSACTIONS).read() if environment else _replayed_loads(sources, period)
     return control_totals(sources, target, period.end)
 
 
 def redemption_reuse_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Loyalty rewards that the corrected till lines show in more than one transaction."""
-    redeemed = current_lines(Sources(spark, folder).sales()).where("loyalty_redemption_id IS NOT NULL")
+    redeemed = rare_current_lines(Sources(spark, folder).sales(), "loyalty_redemption_id IS NOT NULL")
     figures = named(
         transactions="count(DISTINCT sales_instance_id)",
         customers="count(DISTINCT customer_eid)",

@@ -11,9 +11,10 @@ from dataclasses import asdict
 from datetime import date, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.jobs import JOBS
+from feedwright.loads.archive import rebuild_transactions
 from feedwright.loads.bookings import BOOKINGS, booking_run
 from feedwright.loads.environment import QA, Environment
 from feedwright.loads.loyalty import LOYALTY, loyalty_run
@@ -23,7 +24,8 @@ from feedwright.loads.run import LOADED
 from feedwright.loads.transactions import TRANSACTIONS, transaction_run
 from feedwright.periods import TimeWindow, parse_time
 from feedwright.session import build_session
-from feedwright.sources import CatalogSources, Sources
+from feedwright.sinks.table import KeyedTable
+from feedwright.sources import Sources
 from feedwright.streaming.arrivals import arriving
 from feedwright.streaming.bookings import BookingStream, BookingValueStream, StatusStream
 from feedwright.streaming.customers import LoyaltyStream, PetLinkStream
@@ -55,7 +57,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser = _parser()
     options = parser.parse_args(arguments)
     try:
-        environment = Environment(options.root, options.env) if options.root is not None else None
+        options.environment = Environment(options.root, options.env) if "root" in options else None
     except ValueError as problem:
         parser.error(str(problem))
     for job in getattr(options, "jobs", ()):
@@ -65,33 +67,44 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("feedwright").setLevel(logging.INFO)
-    sources = (CatalogSources if options.catalog else Sources)(build_session(), options.sources)
-    return options.command(sources, environment, options)
+    return options.command(build_session(), options)
 
 
-def _load(sources: Sources, environment: Environment, options: argparse.Namespace) -> int:
+def _load(spark: SparkSession, options: argparse.Namespace) -> int:
+    sources = Sources(spark, options.sources)
     switches = {"again": options.again, "keep_rejects": options.keep_rejects, "single_file": options.single_file}
     runs = [
-        make_run(sources, environment, *(getattr(options, name) for name in parameters), **switches)
+        make_run(sources, options.environment, *(getattr(options, name) for name in parameters), **switches)
         for job, (make_run, parameters) in LOADS.items()
         if job in options.jobs
     ]
-    reports = finish_together(sources.spark, runs)
+    reports = finish_together(spark, runs)
     for report in reports:
         print(json.dumps(asdict(report)))
     return 0 if all(report.status == LOADED for report in reports) else 1
 
 
-def _stream(sources: Sources, environment: Environment, options: argparse.Namespace) -> int:
-    job = STREAMS[options.name](sources, environment)
-    inputs = [arriving(sources.spark, t, f"{options.landing}/{t}", options.files_per_batch) for t in job.reads]
+def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
+    job = STREAMS[options.name](Sources(spark, options.sources), options.environment)
+    inputs = [arriving(spark, table, f"{options.landing}/{table}", options.files_per_batch) for table in job.reads]
     job.start(*inputs, every=options.every).awaitTermination()
     return 0
 
 
-def _run_job(sources: Sources, environment: Environment | None, options: argparse.Namespace) -> int:
-    given = {**vars(options), "environment": environment}
-    result = options.job(sources.spark, sources.location, **{p.name: given[p.name] for p in _settings(options.job)})
+def _rebuild(spark: SparkSession, options: argparse.Namespace) -> int:
+    version = rebuild_transactions(spark, options.environment)
+    print(json.dumps({"target_table": options.environment.table_name(TRANSACTIONS), "rows": version.inserted}))
+    return 0
+
+
+def _list_unused_files(spark: SparkSession, options: argparse.Namespace) -> int:
+    for path in KeyedTable(spark, options.table, keys=()).unused_files(options.keep_versions):
+        print(path)
+    return 0
+
+
+def _run_job(spark: SparkSession, options: argparse.Namespace) -> int:
+    result = options.job(spark, options.sources, **{name: getattr(options, name) for name in _settings(options.job)})
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -100,52 +113,63 @@ def _run_job(sources: Sources, environment: Environment | None, options: argpars
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="feedwright", description=__doc__, epilog="Times: 'yyyy-MM-dd HH:mm:ss', UTC.")
-    parser.set_defaults(root=None, catalog=False)
+    reading, writing = argparse.ArgumentParser(add_help=False), argparse.ArgumentParser(add_help=False)
+    reading.add_argument("--sources", required=True, help="folder of the source tables, or catalog:DATABASE")
+    writing.add_argument("--root", required=True, help="folder under which all environments write")
+    writing.add_argument("--env", default=QA, help="QA (default); any other name means production")
+
+    parser = argparse.ArgumentParser(prog="feedwright", description=__doc__, epilog="Times: yyyy-MM-dd HH:mm:ss, UTC.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add_command(name: str, description: str, command: Callable, writes: bool = True) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=description.partition("\n")[0], description=description)
+    def add(name: str, text: str, command: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        sub = commands.add_parser(name, help=text.partition("\n")[0], description=text, parents=shared)
         sub.set_defaults(command=command)
-        sub.add_argument("--sources", required=True, help="folder of the source tables")
-        if writes:
-            sub.add_argument("--root", required=True, help="folder under which all environments write")
-            sub.add_argument("--env", default=QA, help="QA (default); any other name means production")
         return sub
 
-    load = add_command("load", "Run the delta loads side by side. Started again, it does only what is left.", _load)
-    load.add_argument("--jobs", nargs="+", choices=LOADS, default=list(LOADS), help="default: all four")
-    load.add_argument("--run-time", type=parse_time, help="the night of the loyalty and pet loads")
-    load.add_argument("--booking-window", **_window_option())
-    load.add_argument("--sales-window", **_window_option(ignore_suffix=True))
-    load.add_argument("--stamp", type=parse_time, help="of the transaction load; default: the wall clock at UTC-7")
-    load.add_argument("--again", action="store_true", help="repeat runs that have finished")
-    load.add_argument("--keep-rejects", action="store_true", help="set competing rows aside instead of failing")
-    load.add_argument("--single-file", action="store_true", help="deliver each feed as one file")
-
-    stream = add_command("stream", "Keep a table current from arriving files.", _stream)
-    stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--landing", required=True, help="folder with a subfolder of arriving files for each table")
-    stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'; default: catch up and stop")
-    for sub in (load, stream):
-        sub.add_argument("--catalog", action="store_true", help="--sources names a catalog database")
-
+    _load_options(add("load", "Run the delta loads. Started again, do only what is left.", _load, reading, writing))
+    _stream_options(add("stream", "Keep a table current from arriving files.", _stream, reading, writing))
+    add("rebuild", "Recover the transaction table from its delivered feeds.", _rebuild, writing)
+    unused = add("unused-files", "List the data files that a keyed table no longer needs.", _list_unused_files)
+    unused.add_argument("table", help="the table's folder")
+    unused.add_argument("--keep-versions", type=int, default=2, help="default: 2")
     for job in JOBS:
-        settings = {setting.name: setting.default for setting in _settings(job)}
-        sub = add_command(job.__name__, inspect.getdoc(job).replace("``", ""), _run_job, "environment" in settings)
-        sub.set_defaults(job=job)
-        sub.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
-        settings.pop("environment", None)
-        for name, default in settings.items():
-            shown = ", ".join(map(str, default)) if isinstance(default, tuple) else default
-            sub.add_argument(_flag(name), default=default, help=f"default: {shown}", **_option_like(default))
+        shared = [reading, writing] if "environment" in _settings(job) else [reading]
+        _job_options(add(job.__name__, inspect.getdoc(job).replace("``", ""), _run_job, *shared), job)
     return parser
 
 
-def _settings(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
-    """A job's parameters after the session and the source folder."""
-    return list(inspect.signature(job).parameters.values())[2:]
+def _load_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--jobs", nargs="+", choices=LOADS, default=list(LOADS), help="default: all four")
+    command.add_argument("--run-time", type=parse_time, help="the night of the loyalty and pet loads")
+    command.add_argument("--booking-window", **_window_option())
+    command.add_argument("--sales-window", **_window_option(ignore_suffix=True))
+    command.add_argument("--stamp", type=parse_time, help="of the transaction load; default: the wall clock at UTC-7")
+    command.add_argument("--again", action="store_true", help="repeat runs that have finished")
+    command.add_argument("--keep-rejects", action="store_true", help="set competing rows aside instead of failing")
+    command.add_argument("--single-file", action="store_true", help="deliver each feed as one file")
+
+
+def _stream_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("name", choices=STREAMS)
+    command.add_argument("--landing", required=True, help="folder with a subfolder of arriving files for each table")
+    command.add_argument("--files-per-batch", type=int)
+    command.add_argument("--every", help="keep running at this interval, such as '5 minutes'; default: catch up, stop")
+
+
+def _job_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+    """An option for each of the job's parameters. Times must be given, so that no run covers a stale period."""
+    command.set_defaults(job=job)
+    command.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
+    for name, default in _settings(job).items():
+        if isinstance(default[0] if isinstance(default, tuple) else default, (date, TimeWindow)):
+            command.add_argument(_flag(name), required=True, **_option_like(default))
+        elif name != "environment":
+            command.add_argument(_flag(name), default=default, help=f"default: {default}", **_option_like(default))
+
+
+def _settings(job: Callable[..., DataFrame]) -> dict[str, Any]:
+    """A job's parameters after the session and the sources, with their defaults."""
+    return {parameter.name: parameter.default for parameter in list(inspect.signature(job).parameters.values())[2:]}
 
 
 def _flag(name: str) -> str:

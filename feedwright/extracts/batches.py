@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +12,6 @@ from feedwright.loads.loyalty import LOYALTY
 from feedwright.loads.pets import PETS
 from feedwright.loads.transactions import TRANSACTIONS, stage_sales
 from feedwright.operators.upsert import upsert
-from feedwright.parallel import in_parallel
 from feedwright.periods import (
     BOOKING_DELTA,
     BOOKING_HISTORY,
@@ -28,7 +26,7 @@ from feedwright.plans.layout import RUN_STAMP
 from feedwright.plans.loyalty import full_loyalty_batch, loyalty_batch
 from feedwright.plans.pets import pet_batch
 from feedwright.plans.transactions import sales_slice, transaction_batch
-from feedwright.scratch import materialize, new_folder
+from feedwright.scratch import materialize_each, new_folder
 from feedwright.sinks.feed import read_feed, write_feed
 from feedwright.sources import Sources
 
@@ -53,39 +51,25 @@ def transaction_details(spark: SparkSession, folder: str, window: TimeWindow = L
     return transaction_batch(Sources(spark, folder), window)
 
 
-def _after_upsert(feed: Feed, target: DataFrame, batch: DataFrame) -> DataFrame:
-    """An upsert reads each side several times, so both are computed once beforehand."""
-    stored = in_parallel(target.sparkSession, [partial(materialize, rows, "dry-run") for rows in (target, batch)])
-    return upsert(*stored, feed.keys, evolve=feed.evolve).rows()
+def after_upsert(feed: Feed, target: DataFrame, batch: DataFrame) -> DataFrame:
+    """What a load's table would hold after a batch. An upsert reads each side often, so both are stored first."""
+    return upsert(*materialize_each([target, batch], "dry-run"), feed.keys, evolve=feed.evolve).rows()
 
 
 def members_after_run(spark: SparkSession, folder: str) -> DataFrame:
     """All members as of a week ago, after last night's batch."""
     sources = Sources(spark, folder)
-    return _after_upsert(LOYALTY, full_loyalty_batch(sources, WEEK_BEFORE), loyalty_batch(sources, LAST_NIGHT))
-
-
-def members_after_new_layout(spark: SparkSession, folder: str) -> DataFrame:
-    """A member table from before pets were counted, after a batch that counts them and omits the channel."""
-    sources = Sources(spark, folder)
-    stored = full_loyalty_batch(sources, WEEK_BEFORE).drop("TotalPets")
-    return _after_upsert(LOYALTY, stored, loyalty_batch(sources, LAST_NIGHT).drop("RegistrationChannel"))
+    return after_upsert(LOYALTY, full_loyalty_batch(sources, WEEK_BEFORE), loyalty_batch(sources, LAST_NIGHT))
 
 
 def pets_after_run(spark: SparkSession, folder: str) -> DataFrame:
     """The pet profiles of a week ago, after last night's batch."""
-    return _after_upsert(PETS, pet_profiles(spark, folder, WEEK_BEFORE), pet_profiles(spark, folder))
+    return after_upsert(PETS, pet_profiles(spark, folder, WEEK_BEFORE), pet_profiles(spark, folder))
 
 
 def bookings_after_run(spark: SparkSession, folder: str) -> DataFrame:
     """The booking history, after the batch that follows it."""
-    return _after_upsert(BOOKINGS, service_bookings(spark, folder, BOOKING_HISTORY), service_bookings(spark, folder))
-
-
-def transactions_after_run(spark: SparkSession, folder: str) -> DataFrame:
-    """A transaction table without run stamps after last month's batch; its fixed schema ignores the batch's."""
-    stored = transaction_details(spark, folder, MONTH_BEFORE).drop(RUN_STAMP)
-    return _after_upsert(TRANSACTIONS, stored, transaction_details(spark, folder))
+    return after_upsert(BOOKINGS, service_bookings(spark, folder, BOOKING_HISTORY), service_bookings(spark, folder))
 
 
 def first_booking_table(spark: SparkSession, folder: str) -> DataFrame:

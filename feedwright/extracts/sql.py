@@ -132,18 +132,6 @@ FROM cdm_customer JOIN cdm_customer_pet USING (customer_eid) JOIN cdm_pet USING
 """
 
 MEMBERS_AFTER_RUN = upserted("EID", _EARLIER_MEMBERS, rules.LOYALTY_BATCH)
-MEMBERS_AFTER_NEW_LAYOUT = f"""
-WITH stored AS MATERIALIZED (SELECT * EXCLUDE (TotalPets) FROM ({_EARLIER_MEMBERS})),
-     incoming AS MATERIALIZED (SELECT * EXCLUDE (RegistrationChannel) FROM ({rules.LOYALTY_BATCH})),
-     lone AS (SELECT * FROM incoming QUALIFY count(*) OVER (PARTITION BY EID) = 1)
-SELECT * FROM stored ANTI JOIN lone USING (EID)
-UNION ALL BY NAME SELECT lone.*, RegistrationChannel FROM stored JOIN lone USING (EID)
-UNION ALL BY NAME SELECT * FROM incoming ANTI JOIN stored USING (EID)
-"""
-TRANSACTIONS_AFTER_RUN = f"""
-SELECT * EXCLUDE (file_dt_tm)
-FROM ({upserted("SKU, TransactionHeaderId", rules.MARCH_TRANSACTIONS, rules.APRIL_TRANSACTIONS)})
-"""
 BOOKING_HISTORY = rules.booking_batch("2019-01-01 00:00:00", "2021-03-29 15:00:01")
 TRANSACTION_RUN_COUNTS = f"""
 SELECT batch_rows, inserted_rows, updated_rows, rejected_rows

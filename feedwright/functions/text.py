@@ -13,8 +13,7 @@ MARK_BEFORE_SPACE = "[^a-zA-Z0-9] "
 
 def or_empty(value: Column | str) -> Column:
     """Any value as text, with '' for null. Booleans read 'true' or 'false'."""
-    column = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(column.cast("string"), F.lit(""))
+    return F.coalesce(F.call_function("string", value), F.lit(""))
 
 
 def blank_sentinel(value: Column | str, sentinel: str) -> Column:

@@ -15,14 +15,20 @@ def moment(time: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{time.isoformat(' ')}'")
 
 
-def time_text(time: Column) -> Column:
+def time_text(time: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss``; null stays null."""
-    return F.substring_index(time.cast("string"), ".", 1)
+    return F.substring_index(F.call_function("string", time), ".", 1)
 
 
-def store_time(utc: Column | str, zone: str = STORE_ZONE) -> Column:
-    """What the clocks in the stores show at a UTC time."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+def store_time(utc: str) -> Column:
+    """What the clocks in the stores show at a UTC time.
+
+    They have stayed at UTC-7 since 1968, which spares all but older times the slow look-up of the zone.
+    """
+    return F.expr(
+        f"IF({utc} < TIMESTAMP_NTZ '1968-01-01', convert_timezone('UTC', '{STORE_ZONE}', {utc}),"
+        f" {utc} - INTERVAL 7 HOURS)"
+    )
 
 
 def parse_folder_stamp(stamp: Column) -> Column:
@@ -30,12 +36,12 @@ def parse_folder_stamp(stamp: Column) -> Column:
     return F.to_timestamp_ntz(stamp, F.lit("yyyyMMddHHmmss"))
 
 
-def epoch_seconds(time: Column) -> Column:
+def epoch_seconds(time: str) -> Column:
     """Whole seconds since 1970, with the fraction cut off."""
-    return F.floor((time - moment(datetime(1970, 1, 1))).cast("decimal(18,6)")).cast("bigint")
+    # The cast rounds towards zero, so the count starts from a time before all others.
+    return F.expr(f"bigint({time} - TIMESTAMP_NTZ '0001-01-01') + unix_date(DATE '0001-01-01') * 86400L")
 
 
 def month_of(time: Column | str) -> Column:
     """The first day of the month of a date or time."""
-    column = F.col(time) if isinstance(time, str) else time
-    return F.trunc(column.cast("date"), "month")
+    return F.trunc(F.to_date(time), "month")

@@ -29,14 +29,16 @@ JOBS = (
     transactions.transaction_consolidated_load,
     transactions.transaction_details_restart,
     archive.feed_split_export,
-    archive.target_rebuild_from_feeds,
     source_audits.source_key_audit,
     source_audits.source_link_audit,
+    source_audits.source_volume_audit,
     loyalty_audits.loyalty_match_audit,
     loyalty_audits.loyalty_missed_changes,
     loyalty_audits.pet_count_reconciliation,
     booking_audits.booking_join_loss,
     booking_audits.booking_feed_profile,
+    booking_audits.booking_missed_changes,
+    booking_audits.booking_pet_audit,
     booking_audits.current_order_items,
     transaction_audits.merge_conflict_report,
     transaction_audits.transaction_exclusions,

@@ -16,9 +16,9 @@ from feedwright.loads.environment import Environment, Feed
 from feedwright.loads.transactions import TRANSACTIONS
 from feedwright.operators.versions import drop_superseded
 from feedwright.parallel import in_parallel
-from feedwright.periods import LAST_MONTH, LAST_TWO_MONTHS, TimeWindow
+from feedwright.periods import LAST_MONTH, TimeWindow
 from feedwright.plans.layout import RUN_STAMP
-from feedwright.plans.transactions import transaction_batch
+from feedwright.plans.transactions import transaction_batch, transaction_schema
 from feedwright.scratch import materialize
 from feedwright.sinks.feed import UNPARSED, read_feed, salvage_feed, write_feed, write_manifest
 from feedwright.sinks.files import Folder
@@ -62,21 +62,13 @@ def rebuild_target(spark: SparkSession, environment: Environment, feed: Feed, la
     sent_at = parse_folder_stamp(F.regexp_extract("feed_file", folder_name + "/[^/]+$", 1))
     records = materialize(salvage_feed(spark, layout, *paths).withColumn(RUN_STAMP, sent_at), "parsed-feeds")
     malformed = records.where(f"{UNPARSED} IS NOT NULL").select("feed_file", UNPARSED)
-    replace_table(malformed, environment.path("quarantine", f"{feed.table}_feeds"))
+    quarantine = partial(replace_table, malformed, environment.path("quarantine", f"{feed.table}_feeds"))
 
     sound = records.where(f"{UNPARSED} IS NULL").select(*layout.names, RUN_STAMP)
-    newest = drop_superseded(sound, feed.keys, RUN_STAMP).withColumn(RUN_STAMP, time_text(F.col(RUN_STAMP)))
-    return environment.target(spark, feed).replace(newest, "rebuild")
+    newest = drop_superseded(sound, feed.keys, RUN_STAMP).withColumn(RUN_STAMP, time_text(RUN_STAMP))
+    return in_parallel(spark, [partial(environment.target(spark, feed).replace, newest), quarantine])[0]
 
 
-def target_rebuild_from_feeds(spark: SparkSession, folder: str, period: TimeWindow = LAST_TWO_MONTHS) -> DataFrame:
-    """A recovery drill: deliver a period's monthly feeds, then rebuild the table from those files alone."""
-    sources, environment = Sources(spark, folder), Environment.scratch(spark)
-    feeds = {
-        environment.feed_path(TRANSACTIONS, window.end): transaction_batch(sources, window).drop(RUN_STAMP)
-        for window in period.months()
-    }
-    in_parallel(spark, [partial(write_feed, records, path) for path, records in feeds.items()])
-    layout = next(iter(feeds.values())).schema
-    rebuild_target(spark, environment, TRANSACTIONS, layout)
-    return environment.target(spark, TRANSACTIONS).read()
+def rebuild_transactions(spark: SparkSession, environment: Environment) -> Version:
+    """Recover a lost transaction table from the environment's feeds. The sources are not needed."""
+    return rebuild_target(spark, environment, TRANSACTIONS, transaction_schema())

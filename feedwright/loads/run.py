@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import KW_ONLY, asdict, dataclass
 from datetime import datetime
 from functools import cached_property
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -102,9 +103,14 @@ class LoadRun:
         self.stamp = parse_time(record["stamp"])
         return StagedBatch(**record["batch"]), record["after"]
 
-    def commit(self) -> Version:
-        """Apply the batch exactly once. The target's own versions tell whether that has happened."""
+    def commit(self) -> Version | None:
+        """Apply the batch exactly once; the target's own versions tell whether that has happened.
+
+        An empty batch that is allowed makes no version.
+        """
         batch, after = self.stage()
+        if self.allow_empty and not batch.rows:
+            return None
         try:
             return self.target.version_of(self.attempt, after) or self._apply(batch)
         except BatchRefused as refusal:
@@ -117,13 +123,12 @@ class LoadRun:
         if finished := self._progress.read_json("finished.json"):
             return LoadReport(**finished)
         batch, _ = self.stage()
-        if self.allow_empty and not batch.rows:
-            report = self.report(ZERO_RECORDS)
-        else:
-            version = self.commit()
+        if version := self.commit():
             report = self.report(LOADED, batch.rows, version.inserted, version.updated, version.rejected)
             records = self.target.read(batch).drop(RUN_STAMP)
             write_feed(records, report.feed_path, rows_per_file=self.feed.rows_per_file, single_file=self.single_file)
+        else:
+            report = self.report(ZERO_RECORDS)
         self._progress.create_json("finished.json", asdict(report))
         log.info("%s: %s, %d rows in the batch", report.target_table, report.status, report.batch_rows)
         return report
@@ -146,8 +151,16 @@ class LoadRun:
 
 
 def finish_in_order(runs: Sequence[LoadRun]) -> Iterator[LoadReport]:
-    """Finish consecutive runs of one load. Batches do not depend on the target, so they are staged together."""
-    if runs:
-        in_parallel(runs[0].spark, [run.stage for run in runs])
-    for run in runs:
-        yield run.finish()
+    """Finish consecutive runs of one load.
+
+    Only the commits depend on each other. So all batches are staged together, and each feed is written
+    while the next batch is being committed.
+    """
+    if not runs:
+        return
+    spark = runs[0].spark
+    in_parallel(spark, [run.stage for run in runs])
+    runs[0].commit()
+    for run, following in pairwise(runs):
+        yield in_parallel(spark, [run.finish, following.commit])[0]
+    yield runs[-1].finish()

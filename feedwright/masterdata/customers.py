@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions.columns import named
-from feedwright.operators.timeline import numbered, state_changes, with_neighbour
+from feedwright.operators.timeline import state_periods
 from feedwright.plans.loyalty import HAS_CARD, card_accounts, newest_memberships
 from feedwright.sources import Sources
 
@@ -30,14 +30,12 @@ def customer_golden_record(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """The periods in which each customer's card and tier stayed the same, numbered and without gaps."""
-    customer = ["customer_eid"]
     stamped = Sources(spark, folder).customers().where("update_dt_tm IS NOT NULL")
-    by_stamp = stamped.groupBy(*customer, F.col("update_dt_tm").alias("valid_from"))
+    by_stamp = stamped.groupBy("customer_eid", "update_dt_tm")
     states = by_stamp.agg(*named(state="max(struct(loyalty_nbr, member_descriptor))"))
-    starts = state_changes(states, customer, "valid_from", "state", "before").drop("before")
-    versions = numbered(starts, customer, "valid_from", "version")
-    periods = with_neighbour(versions, customer, "valid_from", "valid_from", "valid_to", following=True)
-    return periods.selectExpr("customer_eid", "int(version) AS version", "state.*", "valid_from", "valid_to")
+    return state_periods(states, ["customer_eid"], "update_dt_tm", "state").selectExpr(
+        "customer_eid", "int(number) AS version", "state.*", "update_dt_tm AS valid_from", "until AS valid_to"
+    )
 
 
 def current_membership(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,8 +11,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.functions.times import moment
 from feedwright.loads.environment import Environment
+from feedwright.operators.changes import stamped_since
 from feedwright.operators.components import linked_groups, with_root
 from feedwright.operators.joins import having_keys, with_group_count
 from feedwright.periods import LAST_NIGHT
@@ -58,16 +58,20 @@ def update_identity_map(stored: KeyedTable, known: DataFrame, arrived: DataFrame
 def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer with its master and the number of ids in its cluster."""
     masters = identity_map(Sources(spark, folder).customers())
-    return with_group_count(masters, ["master_eid"], "cluster_size").select("customer_eid", "master_eid", "cluster_size")
+    return with_group_count(masters, ["master_eid"], "cluster_size").select(*masters.columns, "cluster_size")
 
 
 def identity_cluster_update(
     spark: SparkSession, folder: str, run_time: datetime = LAST_NIGHT, environment: Environment | None = None
 ) -> DataFrame:
-    """Store the map as it stood before a run, fold in the rows since, and return the ids with a new master."""
+    """Fold the customer rows from ``run_time`` on into the stored map, and return the ids with a new master.
+
+    Where no map is stored yet, it is first built from the earlier rows.
+    """
     environment = environment or Environment.scratch(spark)
     customers = Sources(spark, folder).customers()
-    is_new = (F.col("update_dt_tm") >= moment(run_time)).eqNullSafe(True)
+    is_new = stamped_since("update_dt_tm", run_time).eqNullSafe(True)
     stored = KeyedTable(spark, environment.path("tables", "identity_map"), ["customer_eid"])
-    stored.replace(identity_map(customers.where(~is_new)))
+    if stored.latest() is None:
+        stored.replace(identity_map(customers.where(~is_new)))
     return update_identity_map(stored, customers.where(~is_new), customers.where(is_new))

@@ -13,7 +13,7 @@ from feedwright.models.logistic import Logistic, score
 from feedwright.models.store import save_model
 from feedwright.periods import LAST_TWO_MONTHS
 from feedwright.plans.transactions import current_lines
-from feedwright.scratch import materialize
+from feedwright.scratch import materialize, materialize_each
 from feedwright.sources import Sources
 
 # Aggregates over a buyer's shopping days; ``age`` is null for the days that are still to come. Counts
@@ -48,8 +48,9 @@ def customer_lapse_model(
     """
     lines = current_lines(Sources(spark, folder).sales()).where("customer_eid IS NOT NULL")
     days = materialize(lines.groupBy("customer_eid", "day_dt").agg(*named(net="sum(net_sales_amt)")), "shopping-days")
-    examples = _buyers_on(days, today - timedelta(days=horizon_days), horizon_days)
+    asked_on = (today - timedelta(days=horizon_days), today)
+    examples, buyers = materialize_each([_buyers_on(days, day, horizon_days) for day in asked_on], "buyers")
     model = Logistic.fit(examples, list(_FEATURES), "lapsed")
-    scored, quality = score(model, _buyers_on(days, today, horizon_days), "customer_eid", "lapsed")
+    scored, quality = score(model, buyers, "customer_eid", "lapsed")
     save_model(spark, environment or Environment.scratch(spark), "lapses", asdict(model), quality)
     return scored

@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedwright.scratch import materialize_measured
+from feedwright.functions.columns import named
+
+PROBABILITY_BINS = 10_000
 
 
 @dataclass(frozen=True)
@@ -22,12 +23,14 @@ class Logistic:
 
     @classmethod
     def fit(cls, examples: DataFrame, features: Sequence[str], label: str) -> Logistic:
-        """Fit to non-null numeric features and a 0/1 label. Without both outcomes, the model is a constant."""
-        stored, seen = materialize_measured(examples.select(*features, label), "examples", positives=F.sum(label))
-        positives = seen["positives"] or 0
-        if positives in (0, seen["rows"]):
-            return cls(math.log((positives + 1) / (seen["rows"] - positives + 1)), {})
-        vectors = stored.select(array_to_vector(F.array(*features).cast("array<double>")).alias("features"), label)
+        """Fit to stored rows with non-null numeric features and a 0/1 label.
+
+        Without both outcomes, the model is a constant.
+        """
+        rows, positives = examples.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
+        if positives in (0, rows):
+            return cls(math.log((positives + 1) / (rows - positives + 1)), {})
+        vectors = examples.select(array_to_vector(F.array(*features).cast("array<double>")).alias("features"), label)
         fitted = LogisticRegression(labelCol=label, regParam=1e-3, tol=1e-4).fit(vectors)
         return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
@@ -37,13 +40,21 @@ class Logistic:
 
 
 def score(model: Logistic, rows: DataFrame, key: str, label: str) -> tuple[DataFrame, dict]:
-    """Each row's key, true label and ``probability``, and how well the two agree."""
-    scored, quality = materialize_measured(
-        rows.select(key, label, model.probability().alias("probability")),
-        "scores",
-        true_rate=F.avg(label),
-        mean_probability=F.avg("probability"),
+    """Each stored row's key, true label and ``probability``, and how well the two agree."""
+    scored = rows.select(key, label, model.probability().alias("probability"))
+    return scored, _quality(scored, label)
+
+
+def _quality(scored: DataFrame, label: str) -> dict:
+    """Calibration and area under the ROC curve, from counts in ``PROBABILITY_BINS`` bins of probability."""
+    bins = scored.groupBy(F.floor(F.col("probability") * PROBABILITY_BINS).alias("bin")).agg(
+        *named(positives=f"sum({label})", negatives=f"sum(1 - {label})", expected="sum(probability)")
+    )
+    outranked = F.sum("negatives").over(Window.orderBy("bin")) - F.col("negatives") / 2
+    figures = named(
+        rows="coalesce(sum(positives + negatives), 0)",
+        true_rate="sum(positives) / sum(positives + negatives)",
+        mean_probability="sum(expected) / sum(positives + negatives)",
+        area_under_roc="try_divide(sum(positives * outranked), double(sum(positives)) * sum(negatives))",
     )
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol=label)
-    both_outcomes = quality["true_rate"] not in (None, 0, 1)
-    return scored, {**quality, "area_under_roc": evaluator.evaluate(scored) if both_outcomes else None}
+    return bins.withColumn("outranked", outranked).agg(*figures).first().asDict()

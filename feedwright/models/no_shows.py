@@ -14,7 +14,7 @@ from feedwright.loads.environment import Environment
 from feedwright.models.logistic import Logistic, score
 from feedwright.models.store import save_model
 from feedwright.operators.changes import stamped_before, stamped_within
-from feedwright.operators.joins import join_summary
+from feedwright.operators.joins import join_summary, lacking_keys
 from feedwright.periods import LAST_TWO_MONTHS, TimeWindow
 from feedwright.plans.bookings import CHANNELS, booking_channel, current_appointments, is_no_show, lead_seconds
 from feedwright.scratch import materialize
@@ -29,16 +29,27 @@ def _bookings(sources: Sources) -> DataFrame:
         channel=booking_channel(),
         no_show=as_bit(is_no_show()),
     )
-    return appointments.select("appointment_id", "account_id", "due_date", *known)
+    return appointments.select("appointment_id", "account_id", "work_order_id", "due_date", *known)
 
 
-def _with_track_record(bookings: DataFrame, cutoff: datetime) -> DataFrame:
+def _with_roles(bookings: DataFrame, period: TimeWindow) -> DataFrame:
+    """The bookings to learn from and those to be ``scored``.
+
+    A cancellation reason belongs to the work order. So an earlier booking that shares one with a scored
+    booking would give its outcome away, and is not learned from.
+    """
+    scored = bookings.where(stamped_within("due_date", period))
+    history = lacking_keys(bookings.where(stamped_before("due_date", period.start)), scored, ["work_order_id"])
+    return history.withColumn("scored", F.lit(False)).unionByName(scored.withColumn("scored", F.lit(True)))
+
+
+def _with_track_record(bookings: DataFrame) -> DataFrame:
     """Add how many visits the account had ``missed`` and ``kept`` before the day of booking.
 
-    Outcomes from ``cutoff`` on never count. The running totals go over days, not over appointments, so
+    Outcomes of scored bookings never count. The running totals go over days, not over appointments, so
     a walk-in account is no heavier than any other.
     """
-    outcomes = bookings.where(stamped_before("due_date", cutoff)).selectExpr(
+    outcomes = bookings.where("NOT scored").selectExpr(
         "account_id", "date_add(date(due_date), 1) AS booked_on", "no_show AS missed", "1 - no_show AS kept"
     )
     account_day = ["account_id", "booked_on"]
@@ -64,9 +75,9 @@ def no_show_model(
 ) -> DataFrame:
     """Train on the appointments due before a period and score those due in it, by what was known at booking."""
     features = _features()
-    bookings = materialize(_bookings(Sources(spark, folder)).where(stamped_before("due_date", period.end)), "bookings")
-    examples = _with_track_record(bookings, period.start).withColumns(features)
-    model = Logistic.fit(examples.where(stamped_before("due_date", period.start)), list(features), "no_show")
-    scored, quality = score(model, examples.where(stamped_within("due_date", period)), "appointment_id", "no_show")
+    bookings = materialize(_with_roles(_bookings(Sources(spark, folder)), period), "bookings")
+    examples = materialize(_with_track_record(bookings).withColumns(features), "examples")
+    model = Logistic.fit(examples.where("NOT scored"), list(features), "no_show")
+    scored, quality = score(model, examples.where("scored"), "appointment_id", "no_show")
     save_model(spark, environment or Environment.scratch(spark), "no_shows", asdict(model), quality)
     return scored

@@ -58,7 +58,8 @@ def _with_large_baskets(small_pairs: DataFrame, large: DataFrame, min_baskets: i
 def _tiled_pairs(entries: DataFrame, tile: int) -> DataFrame:
     """Pair what is left of large baskets in tiles of about ``tile`` items a side, spread over all tasks."""
     strips = f"ceil(size / {tile})"
-    spread = entries.selectExpr("basket", "item", f"pmod(xxhash64(item), {strips})", f"explode(sequence(0, {strips} - 1))")
+    own_strip, every_strip = f"pmod(xxhash64(item), {strips})", f"explode(sequence(0, {strips} - 1))"
+    spread = entries.selectExpr("basket", "item", own_strip, every_strip)
     place = ["basket", "row", "column"]
     # An explicit count keeps these few bytes, which expand a hundredfold, from being merged into one task.
     tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))

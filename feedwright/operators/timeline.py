@@ -1,63 +1,75 @@
 """Looking back and ahead along each key's timeline.
 
-A window over a whole key would sort a hot key's events in one task. These operators order events only
-within a key's day, and connect the days through at most two rows each, a number that the calendar bounds.
+A window over a whole key would sort a hot key's events in one task. These operators order a key's
+distinct times only within a minute, and connect the minutes through one row each. The clock bounds the
+first number and the calendar the second, however many rows the key has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from feedwright.functions.times import epoch_seconds
 from feedwright.operators.joins import join_summary
-from feedwright.operators.ranking import with_running_total
 
 
-def with_neighbour(
-    rows: DataFrame, keys: Sequence[str], time: str, value: str, name: str, *, following: bool = False
-) -> DataFrame:
-    """Add, as ``name``, the ``value`` of the key's previous (or following) row. Times are unique per key."""
-    order = F.desc(time) if following else F.asc(time)
-    day = F.col(time).cast("date")
-    in_day = Window.partitionBy(*keys, day).orderBy(order)
-    placed = rows.withColumns(
+def _minute(time: str) -> Column:
+    return F.floor(epoch_seconds(time) / 60)
+
+
+def _later(partition: Sequence[str], order: str) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def state_periods(rows: DataFrame, keys: Sequence[str], time: str, state: str) -> DataFrame:
+    """The rows that start a period: each key's first, and those whose ``state`` differs from the last.
+
+    Adds the period's ``number``, the state ``before`` it and the time ``until`` which it lasts; whichever
+    of these goes unused is not computed. Times must be unique per key, and no state may be null.
+    """
+    in_minute = Window.partitionBy(*keys, "_minute").orderBy(time)
+    whole_minute = in_minute.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    compared = rows.withColumn("_minute", _minute(time)).withColumn("before", F.lag(state).over(in_minute))
+    candidates = compared.where(f"NOT {state} <=> before").withColumns(
         {
-            "_near": F.lag(value).over(in_day),
-            "_opens_day": F.lag(time).over(in_day).isNull(),
-            "_closes_day": F.lead(time).over(in_day).isNull(),
+            "until": F.lead(time).over(in_minute),
+            "_place": F.row_number().over(in_minute),
+            "_candidates": F.count("*").over(whole_minute),
+            "_closing_state": F.last(state).over(whole_minute),
+            "_apart": F.expr("IF(before IS NULL, NULL, _minute)"),
         }
     )
-    # The rows that open or close a day meet in one partition per key; all others stay with their day.
-    across_days = Window.partitionBy(*keys, F.when(F.expr("NOT (_opens_day OR _closes_day)"), day)).orderBy(order)
-    neighbour = F.when(F.col("_opens_day"), F.lag(value).over(across_days)).otherwise(F.col("_near"))
-    return placed.select(*rows.columns, neighbour.alias(name))
-
-
-def state_changes(rows: DataFrame, keys: Sequence[str], time: str, state: str, before: str) -> DataFrame:
-    """Each key's first row and those whose non-null ``state`` differs from the one ``before``."""
-    return with_neighbour(rows, keys, time, state, before).where(f"NOT {state} <=> {before}")
 
+    # The rows that open a minute meet here, and learn whether they merely continue the minute before.
+    openers = [*keys, "_apart"]
+    so_far = Window.partitionBy(*openers).orderBy(time)
+    continued = f"{state} <=> before"
+    linked = candidates.withColumn("before", F.coalesce("before", F.lag("_closing_state").over(so_far))).withColumns(
+        {
+            "_offset": F.sum(F.expr(f"_candidates - int({continued})")).over(so_far) - F.col("_candidates"),
+            "_next_start": F.min(F.expr(f"IF({continued}, until, {time})")).over(_later(openers, time)),
+        }
+    )
 
-def numbered(rows: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
-    """Number each key's rows from 1 in the order of their times."""
-    return with_running_total(rows, keys, F.col(time).cast("date"), [time], F.lit(1), name)
+    from_opener = {
+        "number": F.first("_offset").over(in_minute) + F.col("_place"),
+        "until": F.coalesce("until", F.first("_next_start").over(in_minute)),
+    }
+    return linked.withColumns(from_opener).where(f"NOT {continued}").select(*rows.columns, "number", "before", "until")
 
 
 def least_afterwards(rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
     """Per key and distinct time, the least of each of ``values`` among the key's strictly later rows."""
-
-    def later(partition: Sequence[str], order: str) -> WindowSpec:
-        return Window.partitionBy(*partition).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
-
     least = [F.min(value).alias(value) for value in values]
-    key_day = [*keys, "_day"]
-    moments = rows.groupBy(*keys, time).agg(*least).withColumn("_day", F.col(time).cast("date"))
-    days = moments.groupBy(*key_day).agg(*least)
-    later_days = days.select(*key_day, *(F.min(v).over(later(keys, "_day")).alias(f"_later_{v}") for v in values))
-    same_day = moments.withColumns({value: F.min(value).over(later(key_day, time)) for value in values})
-    both = join_summary(same_day, later_days, key_day)
+    key_minute = [*keys, "_minute"]
+    moments = rows.groupBy(*keys, time).agg(*least).withColumn("_minute", _minute(time))
+    in_later_minutes = [F.min(value).over(_later(keys, "_minute")).alias(f"_later_{value}") for value in values]
+    minutes = moments.groupBy(*key_minute).agg(*least).select(*key_minute, *in_later_minutes)
+    in_same_minute = moments.withColumns({value: F.min(value).over(_later(key_minute, time)) for value in values})
+    both = join_summary(in_same_minute, minutes, key_minute)
     return both.select(*keys, time, *(F.least(value, f"_later_{value}").alias(value) for value in values))
 
 

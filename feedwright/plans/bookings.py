@@ -58,7 +58,7 @@ def is_no_show() -> Column:
 
 def lead_seconds() -> Column:
     """How long before its start an appointment was booked; negative if it was entered afterwards."""
-    return epoch_seconds(F.col("sched_start_time")) - epoch_seconds(F.col("created_date"))
+    return epoch_seconds("sched_start_time") - epoch_seconds("created_date")
 
 
 def is_walk_in() -> Column:

@@ -71,16 +71,16 @@ def as_summaries(holders: DataFrame, memberships: DataFrame, pets: DataFrame) ->
         "LoyaltyNbr": "loyalty_nbr",
         "ProfileCompletionFlag": F.coalesce("profile_complete_flag", F.lit(False)),
         "CountryOfEnrollment": or_empty("enrollment_country"),
-        "EnrollmentDttm": time_text(F.col("enrollment_date")),
+        "EnrollmentDttm": time_text("enrollment_date"),
         "StoreOfEnrollment": or_empty("enrollment_location"),
         "TotalPets": F.coalesce("total_pets", F.lit(0)),
         "RegistrationChannel": "registration_channel",
         "MemberDescriptor": "member_descriptor",
         "RankingSet": "ranking.ranking_set",
         "RankingSetLevel": "ranking.ranking_set_level",
-        "RankingSetLevelJoinDate": time_text(F.col("ranking.ranking_set_level_join_date")),
-        "RankingMemberDescriptorExpirationDate": time_text(F.col("ranking.ranking_member_descriptor_expiration_date")),
-        RUN_STAMP: time_text(F.col("update_dt_tm")),
+        "RankingSetLevelJoinDate": time_text("ranking.ranking_set_level_join_date"),
+        "RankingMemberDescriptorExpirationDate": time_text("ranking.ranking_member_descriptor_expiration_date"),
+        RUN_STAMP: time_text("update_dt_tm"),
     }
     return laid_out(join_summary(members, pets, ["customer_eid"], "left"), layout)
 

@@ -5,13 +5,15 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedwright.operators.changes import stamped_within, within_lookback
-from feedwright.operators.joins import join_dimension
+from feedwright.operators.joins import having_keys, join_dimension
 from feedwright.operators.versions import newest_distinct
 from feedwright.periods import TimeWindow
 from feedwright.plans.layout import laid_out, with_run_stamp
-from feedwright.sources import Sources
+from feedwright.sources import SCHEMAS, Sources
 
 TRANSACTION_KEYS = ("SKU", "TransactionHeaderId")
 LINE_KEYS = ("sales_instance_id", "product_id")
@@ -48,11 +50,25 @@ TRANSACTION_LAYOUT = {
 }
 
 
+def transaction_schema() -> StructType:
+    """The feed's columns with the types that they have in the table."""
+    types = SCHEMAS["sales_trans_sku"] | SCHEMAS["sku_master"] | SCHEMAS["site_master"]
+    return StructType.fromDDL(", ".join(f"{name} {types[column]}" for name, column in TRANSACTION_LAYOUT.items()))
+
+
 def current_lines(sales: DataFrame) -> DataFrame:
     """The till lines after all corrections. A product rung twice stays two lines; copies count once."""
     return newest_distinct(sales.where(HAS_LINE_KEY), LINE_KEYS, "update_tstmp")
 
 
+def rare_current_lines(sales: DataFrame, condition: str) -> DataFrame:
+    """The current lines that meet a condition which few do. Of all others, only key and stamp are needed."""
+    candidates = sales.where(condition)
+    versions = having_keys(sales, candidates, LINE_KEYS)
+    newest = versions.groupBy(*LINE_KEYS).agg(F.max("update_tstmp").alias("update_tstmp"))
+    return candidates.distinct().join(newest, newest.columns, "left_semi")
+
+
 def sales_slice(sources: Sources, window: TimeWindow, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """The till lines that changed in the window, belong to a transaction and were sold recently."""
     changed = stamped_within("update_tstmp", window) & within_lookback("day_dt", window.end, lookback_days)

@@ -44,7 +44,7 @@ def store_reach_estimate(spark: SparkSession, folder: str, environment: Environm
 
 def sales_lag_quantiles(spark: SparkSession, folder: str, permilles: Sequence[int] = (500, 900, 990, 999)) -> DataFrame:
     """Per month, how many seconds after the start of their day of sale first loads and corrections land."""
-    lag = epoch_seconds(F.col("update_tstmp")) - F.expr("unix_date(day_dt) * 86400L")
+    lag = epoch_seconds("update_tstmp") - F.expr("unix_date(day_dt) * 86400L")
     groups = named(
         update_month=month_of("update_tstmp"), kind="IF(update_tstmp > load_tstmp, 'correction', 'first_load')"
     )

@@ -11,8 +11,8 @@ from feedwright.functions.times import month_of
 from feedwright.loads.environment import Environment
 from feedwright.operators.cooccurrence import frequent_pairs
 from feedwright.operators.joins import join_dimension, join_summary
-from feedwright.operators.versions import top_per_key
-from feedwright.plans.transactions import current_lines, with_master_numbers
+from feedwright.operators.versions import first_per_key, top_per_key
+from feedwright.plans.transactions import HAS_LINE_KEY, LINE_KEYS, current_lines, with_master_numbers
 from feedwright.scratch import materialize
 from feedwright.sinks.staging import replace_table
 from feedwright.sources import Sources
@@ -51,9 +51,10 @@ def store_top_skus(spark: SparkSession, folder: str, count: int = 10) -> DataFra
 
 def basket_pair_rules(spark: SparkSession, folder: str, min_baskets: int = 3) -> DataFrame:
     """Products sold together in at least ``min_baskets`` transactions, both ways, with confidence and lift."""
-    sales = Sources(spark, folder).sales()
-    lines = current_lines(sales.selectExpr("sales_instance_id", "product_id", "update_tstmp", "sales_qty > 0 AS sold"))
-    entries = materialize(lines.where("sold").selectExpr("sales_instance_id AS basket", "product_id AS item"), "baskets")
+    # A product is in a basket if any of its current lines is a sale, so the best of them is all it takes.
+    keyed = Sources(spark, folder).sales().where(HAS_LINE_KEY)
+    sold = first_per_key(keyed, LINE_KEYS, [F.desc("update_tstmp"), F.desc("sales_qty")]).where("sales_qty > 0")
+    entries = materialize(sold.selectExpr("sales_instance_id AS basket", "product_id AS item"), "baskets")
     all_baskets = entries.select("basket").distinct().count()
     support = entries.groupBy("item").count()
 

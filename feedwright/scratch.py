@@ -8,11 +8,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from feedwright.parallel import in_parallel
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -48,6 +52,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_each(frames: Sequence[DataFrame], purpose: str) -> list[DataFrame]:
+    """Materialize independent frames side by side."""
+    return in_parallel(frames[0].sparkSession, [partial(materialize, rows, purpose) for rows in frames])
+
+
 def materialize_measured(rows: DataFrame, purpose: str, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and return the row count and ``figures`` without a second pass."""
     observed, observation = measured(rows, **figures)

@@ -27,6 +27,7 @@ def write_feed(rows: DataFrame, path: str, *, rows_per_file: int | None = None,
     """
     if rows_per_file is not None and rows_per_file < 1:
         raise ValueError(f"rows_per_file must be positive, got {rows_per_file}")
+    Folder(rows.sparkSession, path).require_replaceable()
     (
         (rows.repartition(1) if single_file else rows)
         .write.mode("overwrite")

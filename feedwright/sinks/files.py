@@ -36,6 +36,12 @@ class Folder:
         named = ((entry.getPath().getName(), entry) for entry in self._entries(subfolder))
         return {name: entry.getLen() for name, entry in named if not name.startswith(("_", "."))}
 
+    def require_replaceable(self) -> None:
+        """Fail if the folder holds anything but Spark's part files and partitions, which an overwrite would lose."""
+        foreign = [name for name in self.names() if not name.startswith("part-") and "=" not in name]
+        if foreign:
+            raise FileExistsError(f"{self.path} is not replaced, because it holds {foreign[0]}")
+
     def read_json(self, name: str) -> Any:
         """The file's content, or None if there is no such file."""
         if not self.has(name):

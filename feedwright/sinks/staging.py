@@ -6,9 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from feedwright.sinks.files import Folder
+
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table's rows and schema, and return it as read from storage."""
+    Folder(rows.sparkSession, path).require_replaceable()
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

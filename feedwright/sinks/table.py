@@ -2,8 +2,7 @@
 
 Data files are never modified. A change writes new files and then publishes one small JSON file that
 names the table's current ones, so readers see the state before or after it and nothing in between. Only
-the files that hold a changed key are rewritten, which makes the cost of a load follow the batch and not
-the table. A table has one writer at a time.
+the files that hold a changed key are rewritten. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,20 +10,21 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedwright.errors import AmbiguousMatch
-from feedwright.operators.joins import having_keys, lacking_keys
+from feedwright.operators.joins import having_keys, lacking_keys, look_up
 from feedwright.operators.upsert import Upsert, conform, merged_schema, shared_keys
 from feedwright.parallel import in_parallel
 from feedwright.scratch import materialize_measured, measured
 from feedwright.sinks.files import Folder
 from feedwright.sinks.staging import replace_table
 
-# Smaller files join the next rewrite unsearched, which keeps frequent loads from piling them up.
+# Smaller files join every rewrite, which keeps frequent loads from piling them up.
 SMALL_FILE_BYTES = 4 * 2**20
 
 FileSizes = dict[str, int]
@@ -51,9 +51,15 @@ class Version:
     updated: int = 0
     rejected: int = 0
 
+    def made_by(self, run: str | None) -> bool:
+        return run is not None and run == self.run
+
 
 class KeyedTable:
-    """The table at ``path``. With ``evolve`` an upsert may add columns; without, the schema is fixed."""
+    """The table at ``path``. With ``evolve`` an upsert may add columns; without, the schema is fixed.
+
+    A change can name its ``run``. If that run made the current version, it is not applied a second time.
+    """
 
     def __init__(
         self,
@@ -70,32 +76,37 @@ class KeyedTable:
         self.evolve = evolve
         self.small_file_bytes = small_file_bytes
         self._folder = Folder(spark, path)
+        # A stream publishes a version per batch, so they are listed only once and then followed by number.
+        self._last_seen: int | None = None
 
     def version(self, number: int) -> Version | None:
-        stored = self._folder.read_json(f"versions/{number:010d}.json")
+        stored = self._folder.read_json(_version_file(number))
         return Version(**stored) if stored else None
 
     def latest(self) -> Version | None:
         """The current version, or None before the first load."""
-        names = self._folder.names("versions")
-        return self.version(int(names[-1].removesuffix(".json"))) if names else None
+        if self._last_seen is None:
+            self._last_seen = max((int(name.partition(".")[0]) for name in self._folder.names("versions")), default=0)
+        number = self._last_seen
+        while self._folder.has(_version_file(number + 1)):
+            number += 1
+        self._last_seen = number
+        return self.version(number)
 
     def version_of(self, run: str, after: int = 0) -> Version | None:
         """The version that ``run`` published, looking only at those numbered above ``after``."""
         version = self.version(after + 1)
-        while version and version.run != run:
+        while version and not version.made_by(run):
             version = self.version(version.number + 1)
         return version
 
     def read(self, state: Version | StagedBatch | None = None) -> DataFrame:
         """The current rows, or those of a given version or staged batch."""
-        state = state or self.latest()
-        if state is None:
-            raise FileNotFoundError(f"no table has been loaded at {self.path}")
+        state = state or self._loaded()
         return self._scan(state, state.files)
 
     def rewritten_by(self, version: Version) -> tuple[DataFrame, DataFrame]:
-        """The rows of the files that a version retired and of those that it added."""
+        """The rows of the files that a version retired and of those that it added; unchanged ones are in both."""
         previous = self.version(version.number - 1)
         earlier = previous.files if previous else {}
         retired, added = _without(earlier, version.files), _without(version.files, earlier)
@@ -103,8 +114,9 @@ class KeyedTable:
 
     def unused_files(self, keep_versions: int = 2) -> list[str]:
         """Data files that the newest versions do not need, for housekeeping while no load is unfinished."""
-        latest = self.latest()
-        newest = latest.number if latest else 0
+        if keep_versions < 1:
+            raise ValueError("the current version must be kept")
+        newest = self._loaded().number
         numbers = range(max(1, newest - keep_versions + 1), newest + 1)
         needed = {name for number in numbers for name in self.version(number).files}
         stored = (name for folder in self._folder.names("data") for name in self._files_in(folder))
@@ -117,8 +129,11 @@ class KeyedTable:
 
     def replace(self, batch: DataFrame | StagedBatch, run: str | None = None) -> Version:
         """Create the table, or replace its rows and schema."""
+        current = self.latest()
+        if current and current.made_by(run):
+            return current
         staged = self._staged(batch)
-        return self._publish(self.latest(), staged.schema, staged.files, run, inserted=staged.rows)
+        return self._publish(current, staged.schema, staged.files, run, inserted=staged.rows)
 
     def upsert(self, batch: DataFrame | StagedBatch, run: str | None = None, rejects: str | None = None) -> Version:
         """Apply a batch by the rules of :mod:`feedwright.operators.upsert`; the first one creates the table.
@@ -126,76 +141,95 @@ class KeyedTable:
         Rejected rows go to a table at ``rejects``. Without that path they fail the whole upsert.
         """
         current = self.latest()
-        if current is None:
-            return self.replace(batch, run)
+        if current is None or current.made_by(run):
+            return current or self.replace(batch, run)
         offered = batch.schema if isinstance(batch, DataFrame) else StructType.fromJson(batch.schema)
         schema = merged_schema(StructType.fromJson(current.schema), offered, self.keys, evolve=self.evolve)
         staged = self._staged(batch)
         incoming = self.read(staged)
-        touched = self._files_holding(current, incoming)
-        stored = self._scan(current, touched)
-        shared, found = materialize_measured(
-            shared_keys(stored, incoming, self.keys),
+        touched, found = self._search(current, incoming) or (current.files, self.read(current))
+        shared, counts = materialize_measured(
+            shared_keys(found, incoming, self.keys),
             "shared-keys",
             updated=F.expr("count_if(batch_rows = 1)"),
             rejected=F.expr("coalesce(sum(IF(batch_rows > 1, batch_rows, 0)), 0)"),
             repeated=F.expr("count_if(batch_rows > 1 OR target_rows > 1)"),
         )
-        updated, rejected = found["updated"], found["rejected"]
+        updated, rejected = counts["updated"], counts["rejected"]
         if rejected and rejects is None:
             raise AmbiguousMatch(f"{rejected} batch rows compete for stored keys ({', '.join(self.keys)})")
 
-        outcome = Upsert(stored, incoming, self.keys, schema, shared)
-        if found["repeated"] or offered.simpleString() != schema.simpleString():
+        outcome = Upsert(self._scan(current, touched), incoming, self.keys, schema, shared)
+        if counts["repeated"] or offered.simpleString() != schema.simpleString():
             writes = [lambda: self._write(outcome.rows())]
             if rejected:
                 writes.append(lambda: replace_table(outcome.rejected(), rejects))
             written = in_parallel(self.spark, writes)[0]
         else:
             # Every batch row becomes exactly one table row, so the staged files are used as they are.
-            written = {**(self._write(outcome.kept()) if updated else touched), **staged.files}
-        files = {**_without(current.files, touched), **written}
-        counts = {"inserted": staged.rows - updated - rejected, "updated": updated, "rejected": rejected}
-        return self._publish(current, schema.jsonValue(), files, run, **counts)
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame | StagedBatch, run: str | None = None) -> Version:
-        """Remove all rows of the given keys and add ``rows``, in one change."""
-        current = self.latest()
-        if current is None:
-            return self.replace(rows, run)
-        added = rows if isinstance(rows, DataFrame) else self.read(rows)
-        return self._rewrite(current, keys, lambda _: added, run)
+            written = (self._write(outcome.kept()) if updated else touched) | staged.files
+        done = {"inserted": staged.rows - updated - rejected, "updated": updated, "rejected": rejected}
+        return self._publish(current, schema.jsonValue(), _without(current.files, touched) | written, run, **done)
 
     def delete(self, keys: DataFrame, run: str | None = None) -> Version:
         """Remove all rows of the given keys."""
-        return self.replace_keys(keys, self.read().limit(0), run)
+        current = self._loaded()
+        if current.made_by(run):
+            return current
+        return self._publish(current, current.schema, self._cleared_of(current, keys), run)
 
-    def fold(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], run: str | None = None) -> Version:
-        """For each key in ``rows``, store what ``combine`` makes of its stored and its new rows together."""
+    def replace_keys(self, keys: DataFrame, rows: DataFrame | StagedBatch, run: str | None = None) -> Version:
+        """Remove all rows of the given keys and add ``rows``, which have the table's columns, in one change."""
         current = self.latest()
-        if current is None:
-            return self.replace(combine(rows), run)
-        return self._rewrite(current, rows, lambda stored: combine(stored.unionByName(rows)), run)
+        if current is None or current.made_by(run):
+            return current or self.replace(rows, run)
+        kept, added = in_parallel(self.spark, [partial(self._cleared_of, current, keys), partial(self._staged, rows)])
+        return self._publish(current, current.schema, kept | added.files, run)
 
-    def _rewrite(
-        self, current: Version, keys: DataFrame, renew: Callable[[DataFrame], DataFrame], run: str | None
-    ) -> Version:
-        touched = self._files_holding(current, keys)
+    def fold(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], run: str | None = None) -> Version:
+        """For each key in ``rows``, store what ``combine`` makes of its stored and its new rows together.
+
+        ``combine`` may be given the stored rows of other keys too, and must leave those as they are.
+        """
+        current = self.latest()
+        if current is None or current.made_by(run):
+            return current or self.replace(combine(rows), run)
+        touched, found = self._search(current, rows) or (current.files, None)
         stored = self._scan(current, touched)
-        rows = lacking_keys(stored, keys, self.keys).unionByName(renew(having_keys(stored, keys, self.keys)))
-        written = self._write(conform(rows, stored.schema))
-        return self._publish(current, current.schema, {**_without(current.files, touched), **written}, run)
+        if found is None:
+            renewed = combine(stored.unionByName(rows))
+        else:
+            combined = combine(having_keys(stored, found, self.keys).unionByName(rows))
+            renewed = lacking_keys(stored, found, self.keys).unionByName(combined)
+        written = self._write(conform(renewed, stored.schema))
+        return self._publish(current, current.schema, _without(current.files, touched) | written, run)
 
-    def _files_holding(self, version: Version, keys: DataFrame) -> FileSizes:
-        """The small files, and those large ones in which a scan of the key columns finds one of ``keys``."""
+    def _search(self, version: Version, keys: DataFrame) -> tuple[FileSizes, DataFrame] | None:
+        """The files that a change to ``keys`` rewrites, and the key of every stored row that it concerns.
+
+        Only key columns are scanned. Most keys of a batch are new, so those found tend to be few enough
+        for Spark to broadcast, and the files are then rewritten without a shuffle. A table that has only
+        small files is not worth searching, and gives None.
+        """
         small = {name: size for name, size in version.files.items() if size < self.small_file_bytes}
-        large = _without(version.files, small)
-        if not large:
-            return small
-        stored = self._scan(version, large).select(*self.keys, F.col("_metadata.file_name").alias("_file"))
-        hits = having_keys(_within_key_range(stored, keys, self.keys), keys, self.keys)
-        found = {row[0] for row in hits.select("_file").distinct().collect()}
-        return {**small, **{name: size for name, size in large.items() if name.rpartition("/")[2] in found}}
+        if small == version.files:
+            return None
+        stored = self.read(version).select(*self.keys, F.col("_metadata.file_name").alias("_file"))
+        found, seen = materialize_measured(look_up(stored, keys, self.keys), "found-keys", files=F.collect_set("_file"))
+        holders = set(seen["files"])
+        return small | {name: size for name, size in version.files.items() if name.rpartition("/")[2] in holders}, found
+
+    def _cleared_of(self, version: Version, keys: DataFrame) -> FileSizes:
+        """Files that together hold the version's rows except those of ``keys``."""
+        touched, found = self._search(version, keys) or (version.files, keys)
+        kept = lacking_keys(self._scan(version, touched), found, self.keys)
+        return _without(version.files, touched) | (self._write(kept) if touched else {})
+
+    def _loaded(self) -> Version:
+        current = self.latest()
+        if current is None:
+            raise FileNotFoundError(f"no table has been loaded at {self.path}")
+        return current
 
     def _scan(self, state: Version | StagedBatch, files: FileSizes) -> DataFrame:
         schema = StructType.fromJson(state.schema)
@@ -216,18 +250,13 @@ class KeyedTable:
 
     def _publish(self, base: Version | None, schema: dict, files: FileSizes, run: str | None, **counts: int) -> Version:
         version = Version(base.number + 1 if base else 1, schema, files, run, **counts)
-        self._folder.create_json(f"versions/{version.number:010d}.json", asdict(version))
+        self._folder.create_json(_version_file(version.number), asdict(version))
         return version
 
 
-def _without(files: FileSizes, others: FileSizes) -> FileSizes:
-    return {name: size for name, size in files.items() if name not in others}
+def _version_file(number: int) -> str:
+    return f"versions/{number:010d}.json"
 
 
-def _within_key_range(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Narrow a scan to the range of the wanted keys, which lets Parquet skip whole row groups."""
-    bounds = [F.array(F.min(key), F.max(key)).cast("array<string>") for key in keys]
-    for key, (least, greatest) in zip(keys, wanted.agg(*bounds).first()):
-        kind = wanted.select(key).schema[0].dataType
-        stored = stored.where(F.col(key).between(F.lit(least).cast(kind), F.lit(greatest).cast(kind)))
-    return stored
+def _without(files: FileSizes, others: FileSizes) -> FileSizes:
+    return {name: size for name, size in files.items() if name not in others}

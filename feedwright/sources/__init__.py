@@ -1,6 +1,6 @@
 """The source tables and their declared schemas."""
 
 from feedwright.sources.schemas import SCHEMAS
-from feedwright.sources.tables import CatalogSources, Sources
+from feedwright.sources.tables import Sources
 
-__all__ = ["SCHEMAS", "CatalogSources", "Sources"]
+__all__ = ["SCHEMAS", "Sources"]

@@ -7,19 +7,29 @@ from pyspark.sql import functions as F
 
 from feedwright.sources.schemas import SCHEMAS, ddl
 
+CATALOG = "catalog:"
+
 
 class Sources:
-    """Source tables stored as ``<location>/<table>.parquet``, each a file or a (partitioned) folder."""
+    """The source tables at a location.
+
+    A folder holds them as ``<table>.parquet``, each a file or a (partitioned) folder. ``catalog:<database>``
+    names a database in the session's catalog, whose tables may have any format.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = str(location).rstrip("/")
+        self.in_catalog = self.location.startswith(CATALOG)
 
     def path(self, name: str) -> str:
         return f"{self.location}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(ddl(name)).parquet(self.path(name))
+        if not self.in_catalog:
+            return self.spark.read.schema(ddl(name)).parquet(self.path(name))
+        declared = [f"CAST({column} AS {kind}) AS {column}" for column, kind in SCHEMAS[name].items()]
+        return self.spark.table(f"{self.location.removeprefix(CATALOG)}.{name}").selectExpr(*declared)
 
     def customers(self) -> DataFrame:
         """Versions of customers; one customer can have many rows."""
@@ -69,11 +79,3 @@ class Sources:
     def sites(self) -> DataFrame:
         """One row per store."""
         return self.table("site_master")
-
-
-class CatalogSources(Sources):
-    """Source tables registered as ``<location>.<table>`` in the session's catalog, in any format."""
-
-    def table(self, name: str) -> DataFrame:
-        declared = [f"CAST({column} AS {kind}) AS {column}" for column, kind in SCHEMAS[name].items()]
-        return self.spark.table(f"{self.location}.{name}").selectExpr(*declared)

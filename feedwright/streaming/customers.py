@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions.columns import named
 from feedwright.operators.versions import drop_superseded, first_per_key
-from feedwright.parallel import in_parallel
 from feedwright.plans.loyalty import HAS_CARD, LOYALTY_KEYS, as_summaries, card_accounts, newest_memberships
 from feedwright.plans.pets import pet_counts
-from feedwright.scratch import materialize
+from feedwright.scratch import materialize_each
 from feedwright.sources import Sources
-from feedwright.streaming.job import StreamJob, absorb
+from feedwright.streaming.job import StreamJob
 
 
 class LoyaltyStream(StreamJob):
@@ -26,18 +25,19 @@ class LoyaltyStream(StreamJob):
     name = "loyalty_summary"
     reads = ("cdm_customer",)
     keys = LOYALTY_KEYS
+    memory_keys = ("customer_eid",)
 
     @cached_property
     def _memberships_and_pets(self) -> list[DataFrame]:
         lookups = [newest_memberships(card_accounts(self.sources)), pet_counts(self.sources, self.sources.pet_links())]
-        return in_parallel(self.spark, [partial(materialize, lookup, "loyalty-lookup") for lookup in lookups])
+        return materialize_each(lookups, "loyalty-lookup")
 
     def apply(self, batch: DataFrame, run: str) -> None:
         def newest(versions: DataFrame) -> DataFrame:
             return drop_superseded(versions, ["customer_eid"], "update_dt_tm").distinct()
 
         stamped = batch.where("update_dt_tm IS NOT NULL").drop("person_id")
-        customers = absorb(self.table("customers", ["customer_eid"]), stamped, newest, run).after
+        customers = self.remember(stamped, newest, run)
         summaries = as_summaries(customers.where(HAS_CARD), *self._memberships_and_pets)
         self.target.replace_keys(stamped.selectExpr("customer_eid AS EID"), summaries, run)
 
@@ -47,13 +47,13 @@ class PetLinkStream(StreamJob):
 
     name = "pet_links"
     reads = ("cdm_customer_pet",)
-    keys = ("customer_eid",)
+    keys = memory_keys = ("customer_eid",)
 
     def apply(self, batch: DataFrame, run: str) -> None:
         def newest(links: DataFrame) -> DataFrame:
             return first_per_key(links, ["customer_eid", "pet_eid"], [F.desc("update_dt_tm"), F.desc("active_flag")])
 
-        links = absorb(self.table("links", self.keys), batch, newest, run).after
+        links = self.remember(batch, newest, run)
         figures = named(linked_pets="count(*)", active_pets="count_if(active_flag)", last_change="max(update_dt_tm)")
         self.target.replace_keys(batch, links.groupBy("customer_eid").agg(*figures), run)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedwright.functions.columns import named
 from feedwright.functions.money import total
 from feedwright.operators.versions import newest_distinct
+from feedwright.parallel import in_parallel
 from feedwright.plans.layout import laid_out
 from feedwright.plans.transactions import (
     LINE_KEYS,
@@ -19,7 +20,7 @@ from feedwright.plans.transactions import (
 )
 from feedwright.sinks.staging import replace_table
 from feedwright.sources import Sources
-from feedwright.streaming.job import StreamJob, absorb
+from feedwright.streaming.job import StreamJob
 
 
 class TransactionStream(StreamJob):
@@ -35,9 +36,11 @@ class TransactionStream(StreamJob):
                  WHEN sku_nbr IS NULL THEN 'no_sku' WHEN known_site IS NULL THEN 'unknown_site' END AS reason
         """
         judged = with_master_numbers(batch, self.sources, "left").selectExpr("*", reason)
-        replace_table(judged.where("reason IS NOT NULL").select(*batch.columns, "reason"), self.path("quarantine", run))
+        unusable = judged.where("reason IS NOT NULL").select(*batch.columns, "reason")
         accepted = laid_out(judged.where("reason IS NULL"), TRANSACTION_LAYOUT)
-        self.target.fold(accepted, partial(newest_distinct, keys=self.keys, stamp="UpdateDttm"), run)
+        newest = partial(newest_distinct, keys=self.keys, stamp="UpdateDttm")
+        quarantine = partial(replace_table, unusable, self.path("quarantine", run))
+        in_parallel(self.spark, [partial(self.target.fold, accepted, newest, run), quarantine])
 
 
 class StoreSalesStream(StreamJob):
@@ -51,11 +54,12 @@ class StoreSalesStream(StreamJob):
     reads = ("sales_trans_sku",)
     # The store can be null and would match nothing, so totals are renewed a day at a time.
     keys = ("day_dt",)
+    memory_keys = LINE_KEYS
 
     def apply(self, batch: DataFrame, run: str) -> None:
-        change = absorb(self.table("lines", LINE_KEYS), batch, current_lines, run)
-        corrections = _contributions(change.after, 1).union(_contributions(change.before, -1))
-        self.target.fold(_totals(corrections), lambda rows: _totals(rows).where("line_count > 0"), run)
+        before, after = self.memory.rewritten_by(self.memory.fold(batch, current_lines, run))
+        corrections = _contributions(after, 1).union(_contributions(before, -1))
+        self.target.fold(corrections, _totals, run)
 
 
 def _contributions(lines: DataFrame, sign: int) -> DataFrame:
@@ -76,7 +80,7 @@ def _totals(contributions: DataFrame) -> DataFrame:
         net_sales=total("net_sales"),
         returned=total("returned"),
     )
-    return contributions.groupBy("location_id", "day_dt").agg(*figures)
+    return contributions.groupBy("location_id", "day_dt").agg(*figures).where("line_count > 0")
 
 
 def transaction_details_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from feedwright.audits import bookings, loyalty, sources, sql, transactions
+from feedwright.loads.transactions import transaction_details_catchup
 from feedwright.periods import LAST_MONTH
 from feedwright.plans.transactions import transaction_batch
 from feedwright.sources import SCHEMAS, Sources
@@ -11,6 +12,7 @@ from tests.support import assert_matches_sql, make_sources, run_sql
 EXPECTED = {
     sources.source_key_audit: sql.KEY_FIGURES,
     sources.source_link_audit: sql.LINK_FIGURES,
+    sources.source_volume_audit: sql.DAILY_VOLUMES,
     transactions.merge_conflict_report: sql.MERGE_CONFLICTS,
     transactions.transaction_exclusions: sql.EXCLUDED_LINES,
     transactions.sales_lookback_misses: sql.LOOKBACK_MISSES,
@@ -19,6 +21,8 @@ EXPECTED = {
     bookings.booking_join_loss: sql.BOOKING_LOSSES,
     bookings.current_order_items: sql.RESOLVED_ITEMS,
     bookings.booking_feed_profile: sql.BOOKING_TEXT_PROFILE,
+    bookings.booking_missed_changes: sql.STALE_BOOKINGS,
+    bookings.booking_pet_audit: sql.BOOKED_PETS,
     loyalty.loyalty_match_audit: sql.CARD_MATCHES,
     loyalty.loyalty_missed_changes: sql.STALE_MEMBERS,
     loyalty.pet_count_reconciliation: sql.PET_COUNT_DISAGREEMENTS,
@@ -30,6 +34,12 @@ def test_matches_sql(spark, folder, audit):
     assert_matches_sql(audit(spark, folder), folder, EXPECTED[audit])
 
 
+def test_control_totals_of_a_stored_table(spark, messy_folder, environment):
+    transaction_details_catchup(spark, messy_folder, environment=environment)
+    totals = transactions.transaction_control_totals(spark, messy_folder, environment=environment)
+    assert_matches_sql(totals, messy_folder, sql.CONTROL_TOTALS)
+
+
 def test_quarantine_and_batch_together_are_the_whole_window(spark, messy_folder, environment):
     transactions.transaction_exclusions(spark, messy_folder, environment=environment)
     quarantined = spark.read.parquet(environment.path("quarantine", "excluded_till_lines", LAST_MONTH.label))

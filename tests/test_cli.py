@@ -11,7 +11,7 @@ from feedwright.scratch import shared_folder
 from feedwright.sinks.table import KeyedTable
 from feedwright.streaming.sql import ACTIVE_PET_COUNTS
 from tests.messy import messy_tables
-from tests.support import assert_matches_sql, write_rows
+from tests.support import assert_matches_sql, data_folder, write_rows
 
 APRIL = ["2021-04-01 00:00:00", "2021-05-01 00:00:00"]
 TIMES = ["--run-time", "2021-04-30 02:00:00", "--booking-window", *APRIL, "--sales-window", *APRIL]
@@ -50,7 +50,7 @@ def test_production_load_from_a_catalog_database(spark, messy_folder, tmp_path):
     spark.sql("CREATE DATABASE crm_sources")
     for table in ("sales_trans_sku", "sku_master", "site_master"):
         spark.catalog.createTable(f"crm_sources.{table}", f"{messy_folder}/{table}.parquet")
-    place = ["--catalog", "--sources", "crm_sources", "--root", str(tmp_path), "--env", "PROD"]
+    place = ["--sources", "catalog:crm_sources", "--root", str(tmp_path), "--env", "PROD"]
     times = ["--sales-window", *(f"{time}.000Z" for time in APRIL), "--stamp", APRIL[1]]
     assert cli.main(["load", "--jobs", "transaction_details_load", *place, *times]) == 0
     stored = KeyedTable(spark, str(tmp_path / "prod/tables/crm_transaction_details"), [])
@@ -58,8 +58,29 @@ def test_production_load_from_a_catalog_database(spark, messy_folder, tmp_path):
 
 
 def test_job_takes_its_parameters_as_options(spark, messy_folder, tmp_path):
-    assert cli.main(["store_top_skus", "--sources", messy_folder, "--count", "2", "--output", str(tmp_path / "top")]) == 0
-    assert {row.position for row in spark.read.parquet(str(tmp_path / "top")).collect()} == {1, 2}
+    output = str(tmp_path / "top")
+    assert cli.main(["store_top_skus", "--sources", messy_folder, "--count", "2", "--output", output]) == 0
+    assert {row.position for row in spark.read.parquet(output).collect()} == {1, 2}
+
+
+def test_job_insists_on_its_times(messy_folder, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["booking_change_feed", "--sources", messy_folder])
+    assert cli.main(["booking_change_feed", "--sources", messy_folder, "--window", *APRIL]) == 0
+    assert "new_status" in capsys.readouterr().out
+
+
+def test_rebuild_restores_the_table_and_leaves_its_old_files_unused(spark, tmp_path, capsys):
+    folder, root, table = data_folder("sf0.001"), ["--root", str(tmp_path)], "qa/tables/crm_transaction_details"
+    times = ["--sales-window", *APRIL, "--stamp", APRIL[1]]
+    assert cli.main(["load", "--jobs", "transaction_details_load", "--sources", folder, *root, *times]) == 0
+    loaded_files = {str(path) for path in (tmp_path / table).rglob("*.parquet")}
+
+    assert cli.main(["rebuild", *root]) == 0
+    assert_matches_sql(KeyedTable(spark, str(tmp_path / table), []).read(), folder, APRIL_TRANSACTIONS)
+    capsys.readouterr()
+    assert cli.main(["unused-files", str(tmp_path / table), "--keep-versions", "1"]) == 0
+    assert set(capsys.readouterr().out.split()) == loaded_files
 
 
 def test_stream_command(spark, messy_folder, tmp_path):

@@ -47,10 +47,8 @@ EXPECTED = {
     batches.service_bookings: rules.BOOKING_BATCH,
     batches.transaction_details: rules.APRIL_TRANSACTIONS,
     batches.members_after_run: sql.MEMBERS_AFTER_RUN,
-    batches.members_after_new_layout: sql.MEMBERS_AFTER_NEW_LAYOUT,
     batches.pets_after_run: loads.PETS_AFTER_RELOAD,
     batches.bookings_after_run: loads.BOOKINGS_AFTER_HISTORY,
-    batches.transactions_after_run: sql.TRANSACTIONS_AFTER_RUN,
     batches.first_booking_table: sql.BOOKING_HISTORY,
     batches.transaction_run_counts: sql.TRANSACTION_RUN_COUNTS,
     batches.staged_till_lines: loads.STAGED_SALES,

@@ -10,6 +10,7 @@ from feedwright.errors import BrokenFeed
 from feedwright.loads.archive import rebuild_target
 from feedwright.loads.environment import Feed
 from feedwright.sinks.feed import is_finished, read_feed, read_verified, write_feed, write_manifest
+from feedwright.sinks.staging import replace_table
 from tests.support import assert_same_rows, at, frame
 
 EDGE_CHARACTERS = "".join(map(chr, range(0x21)))
@@ -44,6 +45,21 @@ def test_split_feed_has_a_manifest_and_a_rerun_leaves_nothing_behind(spark, tmp_
     assert len(list(folder.rglob("*.csv"))) == 1
 
 
+def test_staging_replaces_rows_and_schema(spark, tmp_path):
+    path = str(tmp_path / "staging")
+    replace_table(frame(spark, "old int, day int", [(1, 1), (2, 2)]), path, ["day"])
+    replace_table(frame(spark, "new string", [("a",)]), path)
+    assert [row.asDict() for row in spark.read.option("mergeSchema", "true").parquet(path).collect()] == [{"new": "a"}]
+
+
+@pytest.mark.parametrize("write", [write_feed, replace_table])
+def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path, write):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write(spark.range(1), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_unfinished_feed_is_not_read(spark, tmp_path):
     path, rows = str(tmp_path / "feed"), spark.range(0, 4, numPartitions=1)
     write_feed(rows, path)

@@ -68,7 +68,19 @@ def test_store_time_knows_no_daylight_saving(spark):
     check(spark, "utc timestamp_ntz", bookings.store_time_text("utc"), cases)
 
 
-@pytest.mark.parametrize("value", ["2021-04-30", "2021-4-30 2:00:00", "2021-02-30 02:00:00", "2021-04-30 02:00:00.5", ""])
+def test_store_time_follows_the_zone_before_1968(spark):
+    cases = {at("1967-07-01 12:00:00"): "1967-07-01 06:00:00", at("1968-07-01 12:00:00"): "1968-07-01 05:00:00"}
+    check(spark, "utc timestamp_ntz", bookings.store_time_text("utc"), cases)
+
+
+def test_fractions_of_a_second_are_cut_off_before_1970_too(spark):
+    cases = {at("1970-01-01 00:00:01.9"): 1, at("1969-12-31 23:59:59.5"): -1, None: None}
+    check(spark, "time timestamp_ntz", times.epoch_seconds("time"), cases)
+
+
+@pytest.mark.parametrize(
+    "value", ["2021-04-30", "2021-4-30 2:00:00", "2021-02-30 02:00:00", "2021-04-30 02:00:00.5", ""]
+)
 def test_malformed_times_are_refused(value):
     with pytest.raises(ValueError):
         parse_time(value)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from feedwright.loads import archive, bookings, loyalty, nightly, pets, schema_changes, sql, transactions
+from feedwright.loads import archive, bookings, loyalty, nightly, pets, sql, transactions
 from feedwright.plans import sql as rules
 from tests.support import assert_matches_sql
 
@@ -21,11 +21,7 @@ EXPECTED = {
     transactions.transaction_details_catchup: sql.TRANSACTIONS_AFTER_CATCH_UP,
     transactions.transaction_details_restart: sql.TRANSACTION_RUN_FIGURES,
     transactions.transaction_consolidated_load: sql.CONSOLIDATED_TRANSACTIONS,
-    transactions.sales_slice_staging: sql.STAGED_SALES,
     nightly.nightly_feeds_run: sql.NIGHTLY_DELIVERIES,
-    archive.target_rebuild_from_feeds: sql.TRANSACTIONS_FROM_FEEDS,
-    schema_changes.upsert_schema_evolution: sql.APPOINTMENTS_ACROSS_LAYOUTS,
-    schema_changes.upsert_strict_schema: sql.LINE_TOTALS_UNTIL_APRIL,
 }
 
 

@@ -172,10 +172,10 @@ def test_one_failed_job_fails_the_nightly_run_but_stops_no_other(spark, tmp_path
     sources = make_sources(spark, tmp_path / "in", **messy_tables(seed=1))
     Path(sources.path("svcs_order")).write_text("deliberately damaged for this test")
     with pytest.raises(LoadsFailed, match="service_booking_load"):
-        nightly.nightly_feeds_run(spark, sources.location, environment)
+        nightly.nightly_feeds_run(spark, sources.location, environment=environment)
     assert len(list(Path(environment.path("feeds")).glob("*/*/_SUCCESS"))) == 3
 
     make_sources(spark, tmp_path / "in", **messy_tables(seed=1))
-    report = nightly.nightly_feeds_run(spark, sources.location, environment)
+    report = nightly.nightly_feeds_run(spark, sources.location, environment=environment)
     assert {row.status for row in report.collect()} == {"loaded"}
     assert len(list(Path(environment.path("tables")).glob("*/versions/*.json"))) == 4

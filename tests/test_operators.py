@@ -4,7 +4,7 @@ import random
 from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
-from itertools import combinations, product
+from itertools import combinations, groupby, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,29 +47,42 @@ def test_choosing_among_versions(spark, choose, expected):
     assert_same_rows(choose(frame(spark, "id string, stamp int, value string", VERSIONS), ["id"], "stamp"), expected)
 
 
-def test_timelines_are_connected_across_days(spark):
-    chance, start = random.Random(1), at("2021-03-12")
-    events = {
-        key: [(start + timedelta(hours=hour), chance.choice([None, *range(30)])) for hour in sorted(hours)]
-        for key, hours in enumerate(chance.sample(range(200), count) for count in (1, 2, 9, 120))
+def timelines(values):
+    """Per key, times in order with a value each: from a lone event to several a minute, and across midnight."""
+    chance, start = random.Random(1), at("2021-03-13 23:30:00")
+    spans = [(1, 60), (2, 60), (9, 400_000), (40, 3000), (300, 3000)]
+    return {
+        key: [(start + timedelta(seconds=s), chance.choice(values)) for s in sorted(chance.sample(range(span), count))]
+        for key, (count, span) in enumerate(spans)
     }
-    rows = frame(spark, "id int, time timestamp_ntz, value int", [(k, *e) for k in events for e in events[k]])
-    expected, afterwards = [], []
+
+
+def timeline_rows(spark, events):
+    return frame(spark, "id int, time timestamp_ntz, value int", [(k, *e) for k in events for e in events[k]])
+
+
+def test_periods_are_connected_across_minutes(spark):
+    events, expected = timelines([0, 0, 0, 0, 1, 2]), []
     for key, line in events.items():
-        values = [None, *(value for _, value in line), None]
-        for n, (time, value) in enumerate(line, start=1):
-            expected.append((key, time, value, values[n - 1], values[n + 1], n))
-            afterwards.append((key, time, min((v for v in values[n + 1 :] if v is not None), default=None)))
+        starts = [(None, None), *(next(run) for _, run in groupby(line, key=lambda event: event[1])), (None, None)]
+        expected += [(key, *starts[n], n, starts[n - 1][1], starts[n + 1][0]) for n in range(1, len(starts) - 1)]
+    assert_same_rows(timeline.state_periods(timeline_rows(spark, events), ["id"], "time", "value"), expected)
+
 
-    around = timeline.with_neighbour(rows, ["id"], "time", "value", "before")
-    around = timeline.with_neighbour(around, ["id"], "time", "value", "after", following=True)
-    assert_same_rows(timeline.numbered(around, ["id"], "time", "n"), expected)
-    assert_same_rows(timeline.least_afterwards(rows, ["id"], "time", ["value"]), afterwards)
+def test_least_afterwards_looks_across_minutes(spark):
+    events = timelines([None, *range(30)])
+    expected = [
+        (key, time, min((value for later, value in line if later > time and value is not None), default=None))
+        for key, line in events.items()
+        for time, _ in line
+    ]
+    assert_same_rows(timeline.least_afterwards(timeline_rows(spark, events), ["id"], "time", ["value"]), expected)
 
 
 def test_quantile_scores_are_exact(spark):
     chance = random.Random(2)
-    amounts = [Decimal(chance.choice([0, chance.randint(-500, 500), 10**21 + chance.randint(0, 9)])) / 100 for _ in range(203)]
+    cents = [chance.choice([0, chance.randint(-500, 500), 10**21 + chance.randint(0, 9)]) for _ in range(203)]
+    amounts = [Decimal(amount) / 100 for amount in cents]
     scored = quantile_scores(frame(spark, "x decimal(22,2)", zip(amounts)), {"score": F.col("x")}, levels=5)
     assert_same_rows(scored, [(x, 1 + 5 * sum(y < x for y in amounts) // len(amounts)) for x in amounts])
 

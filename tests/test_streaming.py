@@ -10,7 +10,7 @@ from feedwright.sources import Sources
 from feedwright.streaming import bookings, customers, sales, sql
 from feedwright.streaming.arrivals import arriving
 from tests.messy import messy_tables
-from tests.support import assert_matches_sql, write_rows
+from tests.support import assert_matches_sql, make_sources, write_rows
 
 REPLAYS = {
     sales.transaction_details_stream: sql.NEWEST_TRANSACTIONS,
@@ -40,7 +40,7 @@ JOBS = {
 
 
 @pytest.mark.parametrize("kind", JOBS)
-def test_stopping_around_a_commit_loses_and_doubles_nothing(spark, messy_folder, tmp_path, environment, monkeypatch, kind):
+def test_a_stop_loses_and_doubles_nothing(spark, messy_folder, tmp_path, environment, monkeypatch, kind):
     """The second batch fails just before its target is published, and then again just after."""
     tables, publish = messy_tables(seed=1), KeyedTable._publish
 
@@ -51,7 +51,7 @@ def test_stopping_around_a_commit_loses_and_doubles_nothing(spark, messy_folder,
     def run():
         job = kind(Sources(spark, messy_folder), environment)
         job.start(*(arriving(spark, table, str(tmp_path / table)) for table in kind.reads)).awaitTermination()
-        return job.target
+        return job
 
     def run_and_fail(published):
         def failing(table, *arguments, **counts):
@@ -64,16 +64,19 @@ def test_stopping_around_a_commit_loses_and_doubles_nothing(spark, messy_folder,
             patch.setattr(KeyedTable, "_publish", failing)
             run()
 
-    monkeypatch.setattr(kind, "table", lambda job, name, keys: KeyedTable(spark, job.path(name), keys, small_file_bytes=0))
+    def searched_like_a_large_table(job, name, keys):
+        return KeyedTable(spark, job.path(name), keys, small_file_bytes=0)
+
+    monkeypatch.setattr(kind, "table", searched_like_a_large_table)
     land("first", slice(100, None))
     run()
     land("overlapping", slice(130))
     run_and_fail(published=False)
     run_and_fail(published=True)
-    target = run()
+    job = run()
 
-    assert target.latest().number == 2
-    assert_matches_sql(target.read(), messy_folder, JOBS[kind])
+    assert job.target.latest().number == 2
+    assert_matches_sql(job.read(), messy_folder, JOBS[kind])
 
 
 def test_unusable_till_lines_are_quarantined_once(spark, messy_folder):
@@ -104,3 +107,14 @@ def test_a_partitioned_table_is_replayed_in_place(spark, messy_folder, tmp_path)
     partitioned = Sources(spark, str(tmp_path))
     Sources(spark, messy_folder).sales().write.partitionBy("day_dt").parquet(partitioned.path("sales_trans_sku"))
     assert_matches_sql(sales.StoreSalesStream(partitioned).replay(), messy_folder, sql.STORE_DAY_TOTALS)
+
+
+def test_a_catalog_table_can_be_replayed(spark, messy_folder):
+    spark.sql("CREATE DATABASE link_sources")
+    spark.catalog.createTable("link_sources.cdm_customer_pet", f"{messy_folder}/cdm_customer_pet.parquet")
+    assert_matches_sql(customers.pet_link_stream(spark, "catalog:link_sources"), messy_folder, sql.ACTIVE_PET_COUNTS)
+
+
+@pytest.mark.parametrize("replay", REPLAYS)
+def test_replay_of_empty_tables_gives_an_empty_table(spark, tmp_path, replay):
+    assert replay(spark, make_sources(spark, tmp_path).location).collect() == []

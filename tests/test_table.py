@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from feedwright.errors import AmbiguousMatch, SchemaMismatch
 from feedwright.operators.upsert import upsert
@@ -61,6 +62,24 @@ def test_applying_a_batch_twice_changes_nothing(spark, table):
         assert_same_rows(table.read(), [(1, "a", 0), (2, "a", None), (3, "a", 1)])
 
 
+def test_the_last_run_is_not_applied_again(spark, table):
+    def summed(rows):
+        return rows.groupBy(*KEYS).agg(F.sum("value").alias("value"))
+
+    for run in ("first", "second", "second"):
+        table.fold(frame(spark, SCHEMA, [(1, "a", 5)]), summed, run)
+    for _ in range(2):
+        table.upsert(frame(spark, SCHEMA, [(None, "a", 1)]), "third")
+    assert_same_rows(table.read(), [(1, "a", 10), (None, "a", 1)])
+
+
+def test_a_table_sees_what_was_published_through_another_handle(spark, table):
+    assert table.latest() is None
+    other = KeyedTable(spark, table.path, KEYS)
+    versions = [other.upsert(frame(spark, SCHEMA, [(1, "a", value)])) for value in (1, 2)]
+    assert table.latest() == versions[-1]
+
+
 def test_competing_rows_fail_the_upsert_and_change_nothing(spark, table):
     before = table.replace(frame(spark, SCHEMA, [(1, "a", 0)]))
     with pytest.raises(AmbiguousMatch):
