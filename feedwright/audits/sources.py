@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,8 +14,9 @@ from pyspark.sql import functions as F
 from feedwright.functions.columns import named
 from feedwright.operators.changes import stamped_within
 from feedwright.operators.profile import key_profile
+from feedwright.parallel import in_parallel
 from feedwright.periods import LAST_MONTH, TimeWindow
-from feedwright.sources import Sources
+from feedwright.sources import SCHEMAS, Sources
 
 # The key and the stamp of each versioned table.
 VERSIONED = {
@@ -23,40 +27,41 @@ VERSIONED = {
     "sales_trans_sku": (("sales_instance_id", "product_id"), "update_tstmp"),
 }
 
-# The links that the loads follow. A link's column name tells its parent: a table or a kind of record.
-LINKS = {
-    "cdm_customer_pet": ("customer_eid", "pet_eid"),
-    "svcs_appointment": ("account_id", "work_order_id"),
-    "svcs_work_order": ("order_id", "asset_id", "resource_id"),
-    "svcs_order": ("invoice_id",),
-    "svcs_order_item": ("work_order_id", "service_product_id"),
-    "sales_trans_sku": ("customer_eid", "product_id", "location_id"),
-}
-PARENT_TABLES = {
-    "customer_eid": "cdm_customer",
-    "pet_eid": "cdm_pet",
-    "work_order_id": "svcs_work_order",
-    "order_id": "svcs_order",
-    "product_id": "sku_master",
-    "location_id": "site_master",
-}
-PARENT_RECORDS = {
-    "account_id": "account",
-    "asset_id": "asset",
-    "resource_id": "resource",
-    "invoice_id": "invoice",
-    "service_product_id": "product",
-}
+
+class Link(NamedTuple):
+    """A column that points to the same column of a ``parent`` table, or to service records of that type."""
+
+    table: str
+    column: str
+    parent: str
+
+
+# The links that the loads follow.
+LINKS = (
+    Link("cdm_customer_pet", "customer_eid", "cdm_customer"),
+    Link("cdm_customer_pet", "pet_eid", "cdm_pet"),
+    Link("svcs_appointment", "account_id", "account"),
+    Link("svcs_appointment", "work_order_id", "svcs_work_order"),
+    Link("svcs_work_order", "order_id", "svcs_order"),
+    Link("svcs_work_order", "asset_id", "asset"),
+    Link("svcs_work_order", "resource_id", "resource"),
+    Link("svcs_order", "invoice_id", "invoice"),
+    Link("svcs_order_item", "work_order_id", "svcs_work_order"),
+    Link("svcs_order_item", "service_product_id", "product"),
+    Link("sales_trans_sku", "customer_eid", "cdm_customer"),
+    Link("sales_trans_sku", "product_id", "sku_master"),
+    Link("sales_trans_sku", "location_id", "site_master"),
+)
 
 
 def source_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per versioned table: rows without a key, exact copies, and keys with versions or conflicting rows."""
     sources = Sources(spark, folder)
-    profiles = (
-        key_profile(sources.table(table), keys, stamp).selectExpr(f"'{table}' AS table_name", "*")
-        for table, (keys, stamp) in VERSIONED.items()
-    )
-    return reduce(DataFrame.union, profiles)
+
+    def profile(table: str) -> DataFrame:
+        return key_profile(sources.table(table), *VERSIONED[table]).selectExpr(f"'{table}' AS table_name", "*")
+
+    return reduce(DataFrame.union, in_parallel(spark, [partial(profile, table) for table in VERSIONED]))
 
 
 def source_volume_audit(
@@ -86,38 +91,43 @@ def source_volume_audit(
     return compared.where(f"day >= DATE '{period.start.date()}'").selectExpr("*", verdict)
 
 
-def _link_values(sources: Sources, table: str) -> DataFrame:
-    cells = ", ".join(f"'{column}', string({column})" for column in LINKS[table])
-    return sources.table(table).selectExpr(
-        f"'{table}' AS table_name", f"stack({len(LINKS[table])}, {cells}) AS (column_name, value)", "1 AS weight"
-    )
+def _ids(rows: DataFrame, links: Sequence[Link], *, of_parent: bool) -> DataFrame:
+    """One row per row and link, with the id as ``number`` or as ``text``, whichever its type is."""
+    types = dict(rows.dtypes)
 
+    def cell(link: Link) -> str:
+        value = f"bigint(NULL), {link.column}" if types[link.column] == "string" else f"{link.column}, string(NULL)"
+        return f"{LINKS.index(link)}, {value}"
 
-def _parent_ids(sources: Sources) -> DataFrame:
-    link_of_type = " ".join(f"WHEN '{kind}' THEN '{column}'" for column, kind in PARENT_RECORDS.items())
-    records = sources.table("svcs_lookup").selectExpr(
-        f"CASE record_type {link_of_type} END AS column_name", "record_id AS value"
-    )
-    keys = [sources.table(table).selectExpr(f"'{key}'", f"string({key})") for key, table in PARENT_TABLES.items()]
-    return reduce(DataFrame.union, keys, records).distinct().selectExpr("*", "true AS known")
+    cells = f"stack({len(links)}, {', '.join(map(cell, links))}) AS (link, number, text)"
+    return rows.selectExpr(cells, f"{of_parent} AS of_parent")
+
+
+def _parent_rows(sources: Sources, link: Link) -> DataFrame:
+    return sources.table(link.parent) if link.parent in SCHEMAS else sources.records(link.parent, link.column)
 
 
 def source_link_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per link between tables: how often it is null, and how often it points nowhere.
 
-    Every table is scanned once for all its links, and reduced to counts per value before the one join.
+    A table is scanned once for all its links. Their values meet the parents' ids in one aggregation.
     """
     sources = Sources(spark, folder)
-    # A weightless value per link keeps the links of an empty table in the report.
-    every_link = ", ".join(f"('{table}', '{column}', NULL, 0)" for table in LINKS for column in LINKS[table])
-    cells = reduce(DataFrame.union, (_link_values(sources, table) for table in LINKS))
-    values = cells.union(spark.sql(f"VALUES {every_link}")).groupBy("table_name", "column_name", "value")
-    checked = values.agg(*named(n="sum(weight)")).join(_parent_ids(sources), ["column_name", "value"], "left")
-    orphan = "value IS NOT NULL AND known IS NULL"
+    by_table = groupby(LINKS, key=lambda link: link.table)
+    children = [_ids(sources.table(table), list(links), of_parent=False) for table, links in by_table]
+    parents = [_ids(_parent_rows(sources, link), [link], of_parent=True) for link in LINKS]
+    # A parent without an id keeps the links of empty tables in the report.
+    every_link = spark.range(len(LINKS), numPartitions=1).selectExpr("int(id)", "NULL", "NULL", "true")
+    ids = reduce(DataFrame.union, [*children, *parents, every_link]).groupBy("link", "number", "text")
+    uses = ids.agg(*named(n="count_if(NOT of_parent)", known="bool_or(of_parent)"))
+
+    is_null = "number IS NULL AND text IS NULL"
     figures = named(
+        table_name=F.lit([link.table for link in LINKS])[F.col("link")],
+        column_name=F.lit([link.column for link in LINKS])[F.col("link")],
         total_rows="sum(n)",
-        null_rows="sum(IF(value IS NULL, n, 0))",
-        orphan_rows=f"sum(IF({orphan}, n, 0))",
-        orphan_values=f"count_if({orphan})",
+        null_rows=f"sum(IF({is_null}, n, 0))",
+        orphan_rows=f"sum(IF(known OR {is_null}, 0, n))",
+        orphan_values=f"count_if(NOT (known OR {is_null}))",
     )
-    return checked.groupBy("table_name", "column_name").agg(*figures)
+    return uses.groupBy("link").agg(*figures).drop("link")

@@ -14,6 +14,7 @@ from feedwright.functions.times import month_of
 from feedwright.loads.environment import Environment
 from feedwright.loads.transactions import TRANSACTIONS
 from feedwright.operators.changes import stamped_before, stamped_within, within_lookback
+from feedwright.operators.skew import gathered_unless_hot
 from feedwright.operators.upsert import upsert
 from feedwright.periods import LAST_MONTH, LAST_THREE_MONTHS, MONTH_BEFORE, TimeWindow
 from feedwright.plans.transactions import (
@@ -32,7 +33,7 @@ from feedwright.sources import Sources
 def merge_conflicts(target: DataFrame, batch: DataFrame, keys: Sequence[str], stamp: str) -> DataFrame:
     """The keys that occur several times in a batch, and whether an upsert would reject or double them."""
     keys = list(keys)
-    different = batch.dropna(subset=keys).groupBy(*batch.columns).count()
+    different = gathered_unless_hot(batch.dropna(subset=keys), keys).groupBy(*batch.columns).count()
     figures = named(batch_rows="sum(count)", distinct_rows="count(*)", versions=f"count(DISTINCT {stamp})")
     repeated = different.groupBy(*keys).agg(*figures).where("batch_rows > 1")
     stored = target.groupBy(*keys).agg(*named(target_rows="count(*)"))

@@ -81,7 +81,7 @@ def memberships_per_card(spark: SparkSession, folder: str) -> DataFrame:
 
 def unambiguous_items(spark: SparkSession, folder: str) -> DataFrame:
     """The order items that are the sole newest entry of their service on their work order."""
-    return bookings.billed_items(Sources(spark, folder))
+    return bookings.billed_items(Sources(spark, folder).order_items())
 
 
 def work_orders_with_stores(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +118,8 @@ def numbered_till_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def visits_of_window(spark: SparkSession, folder: str, window: TimeWindow = BOOKING_DELTA) -> DataFrame:
     """The appointment versions of a window that have a work order."""
-    visits = bookings.changed_visits(Sources(spark, folder), window)
+    sources = Sources(spark, folder)
+    visits = bookings.changed_appointments(sources, window).join(sources.work_orders(), "work_order_id")
     return visits.select("appointment_id", "svcs_update_tstmp", "work_order_id", "work_order_number")
 
 

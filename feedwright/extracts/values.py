@@ -109,5 +109,5 @@ def printed_prices(spark: SparkSession, folder: str) -> DataFrame:
 def service_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each billed service is a main service or an add-on."""
     sources = Sources(spark, folder)
-    services = bookings.with_services(sources.work_orders(), sources)
+    services = bookings.with_services(sources.work_orders(), sources.order_items(), sources)
     return services.select("order_item_id", "class_id", *named(primary_flag=bookings.primary_flag()))

@@ -18,7 +18,7 @@ from feedwright.operators.versions import drop_superseded
 from feedwright.parallel import in_parallel
 from feedwright.periods import LAST_MONTH, TimeWindow
 from feedwright.plans.layout import RUN_STAMP
-from feedwright.plans.transactions import transaction_batch, transaction_schema
+from feedwright.plans.transactions import filed_by_day, transaction_batch, transaction_schema
 from feedwright.scratch import materialize
 from feedwright.sinks.feed import UNPARSED, read_feed, salvage_feed, write_feed, write_manifest
 from feedwright.sinks.files import Folder
@@ -37,7 +37,7 @@ def feed_split_export(
     """Export a window's transactions as short files with a manifest; return control figures from the files."""
     path = (environment or Environment.scratch(spark)).export_path("Transaction_Export", window.end)
     batch = transaction_batch(Sources(spark, folder), window).drop(RUN_STAMP)
-    write_feed(batch, path, rows_per_file=rows_per_file)
+    write_feed(filed_by_day(batch), path, rows_per_file=rows_per_file)
     files, largest = write_manifest(spark, batch.schema, path).agg(F.count("*"), F.max("records")).first()
     return read_feed(spark, batch.schema, path).agg(
         F.count("*").alias("total_rows"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions.columns import named
+from feedwright.operators.skew import gathered_unless_hot
 from feedwright.operators.timeline import state_periods
 from feedwright.plans.loyalty import HAS_CARD, card_accounts, newest_memberships
 from feedwright.sources import Sources
@@ -31,7 +32,7 @@ def customer_golden_record(spark: SparkSession, folder: str) -> DataFrame:
 def customer_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """The periods in which each customer's card and tier stayed the same, numbered and without gaps."""
     stamped = Sources(spark, folder).customers().where("update_dt_tm IS NOT NULL")
-    by_stamp = stamped.groupBy("customer_eid", "update_dt_tm")
+    by_stamp = gathered_unless_hot(stamped, ["customer_eid"]).groupBy("customer_eid", "update_dt_tm")
     states = by_stamp.agg(*named(state="max(struct(loyalty_nbr, member_descriptor))"))
     return state_periods(states, ["customer_eid"], "update_dt_tm", "state").selectExpr(
         "customer_eid", "int(number) AS version", "state.*", "update_dt_tm AS valid_from", "until AS valid_to"

@@ -8,12 +8,12 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions.columns import named
 
-PROBABILITY_BINS = 10_000
+PROBABILITY_BINS = 1000
 
 
 @dataclass(frozen=True)
@@ -46,15 +46,17 @@ def score(model: Logistic, rows: DataFrame, key: str, label: str) -> tuple[DataF
 
 
 def _quality(scored: DataFrame, label: str) -> dict:
-    """Calibration and area under the ROC curve, from counts in ``PROBABILITY_BINS`` bins of probability."""
-    bins = scored.groupBy(F.floor(F.col("probability") * PROBABILITY_BINS).alias("bin")).agg(
-        *named(positives=f"sum({label})", negatives=f"sum(1 - {label})", expected="sum(probability)")
-    )
-    outranked = F.sum("negatives").over(Window.orderBy("bin")) - F.col("negatives") / 2
-    figures = named(
-        rows="coalesce(sum(positives + negatives), 0)",
-        true_rate="sum(positives) / sum(positives + negatives)",
-        mean_probability="sum(expected) / sum(positives + negatives)",
-        area_under_roc="try_divide(sum(positives * outranked), double(sum(positives)) * sum(negatives))",
-    )
-    return bins.withColumn("outranked", outranked).agg(*figures).first().asDict()
+    """Calibration and area under the ROC curve, from the counts in a fixed number of bins of probability."""
+    figures = named(positives=f"sum({label})", negatives=f"sum(1 - {label})", expected="sum(probability)")
+    bins = sorted(scored.groupBy(F.floor(F.col("probability") * PROBABILITY_BINS)).agg(*figures).collect())
+    positives = negatives = pairs_in_order = 0
+    for counts in bins:
+        pairs_in_order += counts.positives * (negatives + counts.negatives / 2)
+        positives, negatives = positives + counts.positives, negatives + counts.negatives
+    rows = positives + negatives
+    return {
+        "rows": rows,
+        "true_rate": positives / rows if rows else None,
+        "mean_probability": sum(counts.expected for counts in bins) / rows if rows else None,
+        "area_under_roc": pairs_in_order / (positives * negatives) if positives and negatives else None,
+    }

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from feedwright.functions.columns import named
 from feedwright.loads.environment import Environment
 from feedwright.models.store import save_model
-from feedwright.operators.joins import join_summary
+from feedwright.operators.joins import having_keys, join_summary
 from feedwright.operators.ranking import with_running_total
 from feedwright.operators.versions import first_per_key, top_per_key
 from feedwright.periods import LAST_MONTH
 from feedwright.plans.transactions import LINE_KEYS, current_lines
-from feedwright.scratch import materialize
+from feedwright.scratch import materialize, materialize_each
 from feedwright.sinks.staging import replace_table
 from feedwright.sources import Sources
 
@@ -66,21 +66,18 @@ def product_rankings(bought: DataFrame, tastes: DataFrame) -> DataFrame:
 
 
 def offers(bought: DataFrame, tastes: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
-    """Each buyer's best ``count`` new products: their group's first, then everyone's if those run out.
+    """Each buyer's best ``count`` new products, by their group's ranking or, if that is too short, by everyone's.
 
     Whoever owns n products finds them among the first n + ``count`` of a ranking, so no more are read.
     """
     lengths = rankings.groupBy("taste").agg(*named(ranked="count(*)"))
-    consulted = f"IF(ranked >= owned + {count}, array(taste), array(taste, '{EVERYONE}'))"
-    places = (
-        join_summary(tastes, lengths, ["taste"])
-        .selectExpr("customer_eid", "owned", f"posexplode({consulted}) AS (choice, taste)")
-        .withColumn("rank", F.expr(f"explode(sequence(1, owned + {count}))"))
+    places = join_summary(tastes, lengths, ["taste"]).selectExpr(
+        "customer_eid",
+        f"IF(ranked >= owned + {count}, taste, '{EVERYONE}') AS taste",
+        f"explode(sequence(1, owned + {count})) AS rank",
     )
-    listed = join_summary(places, rankings, ["taste", "rank"]).groupBy(*PURCHASE)
-    ordered = listed.agg(*named(place=f"min(choice * (owned + {count}) + rank)"))
-    best = top_per_key(ordered.join(bought, PURCHASE, "left_anti"), ["customer_eid"], ["place"], count)
-    return best.select("customer_eid", "position", "product_id")
+    new = places.join(rankings, ["taste", "rank"]).join(bought, PURCHASE, "left_anti")
+    return top_per_key(new, ["customer_eid"], ["rank"], count).select("customer_eid", "position", "product_id")
 
 
 def hit_rates(discoveries: DataFrame, **offered: DataFrame) -> dict[str, float | None]:
@@ -109,12 +106,12 @@ def product_recommendations(
     tastes = taste_groups(bought)
     rankings_path = environment.path("models", "taste_rankings")
     rankings = replace_table(product_rankings(bought, tastes), rankings_path)
-    recommended = materialize(offers(bought, tastes, rankings, count), "recommendations")
 
-    quality = hit_rates(
-        purchases.where("NOT earlier").join(tastes, "customer_eid", "left_semi"),
-        hit_rate=recommended,
-        best_seller_hit_rate=offers(bought, tastes.withColumn("taste", F.lit(EVERYONE)), rankings, count),
-    )
+    later = purchases.where("NOT earlier")
+    discoveries = later.join(tastes, "customer_eid", "left_semi")
+    without_taste = having_keys(tastes, later, ["customer_eid"]).withColumn("taste", F.lit(EVERYONE))
+    both_offers = [offers(bought, buyers, rankings, count) for buyers in (tastes, without_taste)]
+    recommended, best_sellers = materialize_each(both_offers, "offers")
+    quality = hit_rates(discoveries, hit_rate=recommended, best_seller_hit_rate=best_sellers)
     save_model(spark, environment, "recommendations", {"rankings": rankings_path}, quality)
     return recommended

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.operators.joins import join_summary
+from feedwright.operators.skew import shuffle_tasks
 from feedwright.operators.versions import top_per_key
 from feedwright.scratch import materialize, materialize_measured
 
@@ -62,7 +63,6 @@ def _tiled_pairs(entries: DataFrame, tile: int) -> DataFrame:
     spread = entries.selectExpr("basket", "item", own_strip, every_strip)
     place = ["basket", "row", "column"]
     # An explicit count keeps these few bytes, which expand a hundredfold, from being merged into one task.
-    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = spread.toDF("basket", "a", "row", "column").repartition(tasks, *place)
+    rows = spread.toDF("basket", "a", "row", "column").repartition(shuffle_tasks(entries), *place)
     columns = spread.toDF("basket", "b", "column", "row")
     return rows.join(columns.hint("merge"), place).where("a < b").selectExpr("a", "b", "1 AS baskets")

@@ -31,12 +31,12 @@ def join_dimension(
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a frame that was just reduced by those keys.
 
-    Adaptive execution splits a hot key over many tasks only if both sides come straight from a shuffle,
-    whereas a summary would keep the partitioning of its own grouping. Restating its keys as expressions
-    gives the summary a shuffle of its own, and costs nothing when it is small enough to broadcast.
+    Adaptive execution splits a hot key over many tasks only if both sides come straight from a shuffle and
+    no later step relies on the join's partitioning. Restating the keys as expressions, which Spark does
+    not see through, secures both. It costs nothing when the summary is small enough to broadcast.
     """
-    restated = summary.withColumns({key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys})
-    return rows.join(restated, list(keys), how)
+    restated = {key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys}
+    return rows.join(summary.withColumns(restated), list(keys), how).withColumns(restated)
 
 
 def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

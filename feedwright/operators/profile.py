@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions.columns import named
+from feedwright.operators.skew import gathered_unless_hot
 
 
 def key_profile(rows: DataFrame, keys: Sequence[str], stamp: str) -> DataFrame:
     """One row that counts the copies, versions and conflicts of a versioned table.
 
     Rows with a null in the key count towards ``total_rows`` and ``null_key_rows`` only. Each step
-    condenses the one before (rows, stamps, keys), so no key's rows are ever gathered in one place.
+    condenses the one before: rows, stamps, keys.
     """
-    different = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _rows"))
+    different = gathered_unless_hot(rows, keys).groupBy(*rows.columns).agg(F.expr("count(*) AS _rows"))
     stamps = different.groupBy(*keys, stamp).agg(F.expr("sum(_rows) AS _rows"), F.expr("count(*) AS _different"))
     per_key = stamps.groupBy(*keys).agg(*named(_rows="sum(_rows)", _different="sum(_different)", _stamps="count(*)"))
     keyed = " AND ".join(f"{key} IS NOT NULL" for key in keys)

@@ -7,8 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedwright.operators.joins import join_summary
-
 
 def magnitude(value: Column) -> Column:
     """A band that never falls as the value grows. Bands are 1% wide, so any amounts fill a few thousand."""
@@ -28,7 +26,7 @@ def with_running_total(
     before = F.sum("_subtotal").over(Window.partitionBy(*keys).orderBy("_band")) - F.col("_subtotal")
     offsets = subtotals.select(*key_band, before.alias("_offset"))
     in_band = Window.partitionBy(*key_band).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    placed = join_summary(banded, offsets, key_band)
+    placed = banded.join(offsets, key_band)
     return placed.select(*rows.columns, (F.col("_offset") + F.sum(weight).over(in_band)).alias(name))
 
 

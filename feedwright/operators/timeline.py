@@ -1,7 +1,7 @@
 """Looking back and ahead along each key's timeline.
 
 A window over a whole key would sort a hot key's events in one task. These operators order a key's
-distinct times only within a minute, and connect the minutes through one row each. The clock bounds the
+distinct times only within an hour, and connect the hours through one row each. The clock bounds the
 first number and the calendar the second, however many rows the key has.
 """
 
@@ -16,8 +16,8 @@ from feedwright.functions.times import epoch_seconds
 from feedwright.operators.joins import join_summary
 
 
-def _minute(time: str) -> Column:
-    return F.floor(epoch_seconds(time) / 60)
+def _hour(time: str) -> Column:
+    return F.floor(epoch_seconds(time) / 3600)
 
 
 def _later(partition: Sequence[str], order: str) -> WindowSpec:
@@ -30,20 +30,20 @@ def state_periods(rows: DataFrame, keys: Sequence[str], time: str, state: str) -
     Adds the period's ``number``, the state ``before`` it and the time ``until`` which it lasts; whichever
     of these goes unused is not computed. Times must be unique per key, and no state may be null.
     """
-    in_minute = Window.partitionBy(*keys, "_minute").orderBy(time)
-    whole_minute = in_minute.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    compared = rows.withColumn("_minute", _minute(time)).withColumn("before", F.lag(state).over(in_minute))
+    in_hour = Window.partitionBy(*keys, "_hour").orderBy(time)
+    whole_hour = in_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    compared = rows.withColumn("_hour", _hour(time)).withColumn("before", F.lag(state).over(in_hour))
     candidates = compared.where(f"NOT {state} <=> before").withColumns(
         {
-            "until": F.lead(time).over(in_minute),
-            "_place": F.row_number().over(in_minute),
-            "_candidates": F.count("*").over(whole_minute),
-            "_closing_state": F.last(state).over(whole_minute),
-            "_apart": F.expr("IF(before IS NULL, NULL, _minute)"),
+            "until": F.lead(time).over(in_hour),
+            "_place": F.row_number().over(in_hour),
+            "_candidates": F.count("*").over(whole_hour),
+            "_closing_state": F.last(state).over(whole_hour),
+            "_apart": F.expr("IF(before IS NULL, NULL, _hour)"),
         }
     )
 
-    # The rows that open a minute meet here, and learn whether they merely continue the minute before.
+    # The rows that open an hour meet here, and learn whether they merely continue the hour before.
     openers = [*keys, "_apart"]
     so_far = Window.partitionBy(*openers).orderBy(time)
     continued = f"{state} <=> before"
@@ -55,8 +55,8 @@ def state_periods(rows: DataFrame, keys: Sequence[str], time: str, state: str) -
     )
 
     from_opener = {
-        "number": F.first("_offset").over(in_minute) + F.col("_place"),
-        "until": F.coalesce("until", F.first("_next_start").over(in_minute)),
+        "number": F.first("_offset").over(in_hour) + F.col("_place"),
+        "until": F.coalesce("until", F.first("_next_start").over(in_hour)),
     }
     return linked.withColumns(from_opener).where(f"NOT {continued}").select(*rows.columns, "number", "before", "until")
 
@@ -64,12 +64,12 @@ def state_periods(rows: DataFrame, keys: Sequence[str], time: str, state: str) -
 def least_afterwards(rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
     """Per key and distinct time, the least of each of ``values`` among the key's strictly later rows."""
     least = [F.min(value).alias(value) for value in values]
-    key_minute = [*keys, "_minute"]
-    moments = rows.groupBy(*keys, time).agg(*least).withColumn("_minute", _minute(time))
-    in_later_minutes = [F.min(value).over(_later(keys, "_minute")).alias(f"_later_{value}") for value in values]
-    minutes = moments.groupBy(*key_minute).agg(*least).select(*key_minute, *in_later_minutes)
-    in_same_minute = moments.withColumns({value: F.min(value).over(_later(key_minute, time)) for value in values})
-    both = join_summary(in_same_minute, minutes, key_minute)
+    key_hour = [*keys, "_hour"]
+    moments = rows.groupBy(*keys, time).agg(*least).withColumn("_hour", _hour(time))
+    in_later_hours = [F.min(value).over(_later(keys, "_hour")).alias(f"_later_{value}") for value in values]
+    hours = moments.groupBy(*key_hour).agg(*least).select(*key_hour, *in_later_hours)
+    in_same_hour = moments.withColumns({value: F.min(value).over(_later(key_hour, time)) for value in values})
+    both = join_summary(in_same_hour, hours, key_hour)
     return both.select(*keys, time, *(F.least(value, f"_later_{value}").alias(value) for value in values))
 
 

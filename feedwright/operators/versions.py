@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.operators.joins import join_summary
+from feedwright.operators.skew import has_hot_key
 
 
 def top_per_key(
@@ -43,13 +44,18 @@ def newest_if_unique(rows: DataFrame, keys: Sequence[str], stamp: str) -> DataFr
     return newest_with_tie_flag(rows, keys, stamp).where("NOT tied").drop("tied")
 
 
-def newest_distinct(rows: DataFrame, keys: Sequence[str], stamp: str) -> DataFrame:
-    """The different rows at each key's newest stamp, for stamps that few rows of a key share.
+def newest_distinct(rows: DataFrame, keys: Sequence[str], stamp: str, spread_by: Sequence[str] = ()) -> DataFrame:
+    """The different rows at each key's newest stamp. Null counts as a value of the key.
 
-    Copies would all tie for first place, so they are collapsed before the ranking.
+    It takes one shuffle, by the keys or by those of them named in ``spread_by``, which later steps can
+    reuse. Only if one of those is hot are copies collapsed and newest stamps found in separate steps.
     """
+    spread_by = spread_by or keys
+    if has_hot_key(rows, spread_by):
+        keyed = rows.distinct().withColumn("_key", F.struct(*keys))
+        return drop_superseded(keyed, ["_key"], stamp).drop("_key")
     rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(stamp)))
-    return rows.distinct().withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    return rows.repartition(*spread_by).distinct().withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
 def drop_superseded(rows: DataFrame, keys: Sequence[str], stamp: str) -> DataFrame:

@@ -10,7 +10,7 @@ from feedwright.functions.money import price_text
 from feedwright.functions.text import full_name, or_empty
 from feedwright.functions.times import epoch_seconds, store_time, time_text
 from feedwright.operators.changes import stamped_within
-from feedwright.operators.joins import join_dimension
+from feedwright.operators.joins import having_keys, join_dimension
 from feedwright.operators.versions import first_per_key, newest_if_unique
 from feedwright.periods import TimeWindow
 from feedwright.plans.layout import laid_out, with_run_stamp
@@ -79,9 +79,9 @@ def current_appointments(appointments: DataFrame) -> DataFrame:
     return first_per_key(appointments, ["appointment_id"], [F.desc("svcs_update_tstmp")])
 
 
-def billed_items(sources: Sources) -> DataFrame:
+def billed_items(items: DataFrame) -> DataFrame:
     """The newest entry of each service on a work order. Where entries tie, none can be trusted."""
-    return newest_if_unique(sources.order_items(), ITEM_KEYS, "created_date").drop("created_date")
+    return newest_if_unique(items, ITEM_KEYS, "created_date").drop("created_date")
 
 
 def accounts(sources: Sources) -> DataFrame:
@@ -102,8 +102,8 @@ def persons(sources: Sources) -> DataFrame:
     return sources.customers().where("person_id IS NOT NULL").select("person_id", "customer_eid").distinct()
 
 
-def with_services(visits: DataFrame, sources: Sources) -> DataFrame:
-    """Expand rows that have a work order's columns to one per billed service.
+def with_services(visits: DataFrame, items: DataFrame, sources: Sources) -> DataFrame:
+    """Expand rows that have a work order's columns to one per billed service among its ``items``.
 
     Order, pet and product must be known; invoice, requested groomer and SKU description need not be.
     The joins that keep one row per visit come before the one that multiplies them.
@@ -116,7 +116,7 @@ def with_services(visits: DataFrame, sources: Sources) -> DataFrame:
         .join(groomers, "resource_id", "left")
         .join(sources.orders(), "order_id")
         .join(invoices, "invoice_id", "left")
-        .join(billed_items(sources), "work_order_id")
+        .join(billed_items(items), "work_order_id")
         .join(service_products(sources), "service_product_id")
     )
     return join_dimension(services, catalogue, "stock_keeping_unit", "left")
@@ -163,14 +163,19 @@ def as_bookings(services: DataFrame) -> DataFrame:
     return laid_out(services, layout)
 
 
-def changed_visits(sources: Sources, window: TimeWindow) -> DataFrame:
-    """The appointment versions that landed in the window, with their work orders."""
-    changed = sources.appointments().where(stamped_within("svcs_update_tstmp", window))
-    return changed.join(sources.work_orders(), "work_order_id")
+def changed_appointments(sources: Sources, window: TimeWindow) -> DataFrame:
+    """The appointment versions that landed in the window."""
+    return sources.appointments().where(stamped_within("svcs_update_tstmp", window))
 
 
 def booking_batch(sources: Sources, window: TimeWindow) -> DataFrame:
-    """The batch of one window. Versions and copies of appointments and customers all give rows."""
-    visits = changed_visits(sources, window).join(accounts(sources), "account_id")
+    """The batch of one window. Versions and copies of appointments and customers all give rows.
+
+    Only the items of the window's work orders are ranked, not those of all history.
+    """
+    changed = changed_appointments(sources, window)
+    items = having_keys(sources.order_items(), changed, ["work_order_id"])
+    visits = changed.join(sources.work_orders(), "work_order_id").join(accounts(sources), "account_id")
     customer_rows = sources.customers().select("person_id", "customer_eid")
-    return with_run_stamp(as_bookings(with_services(visits, sources).join(customer_rows, "person_id")), window.end)
+    services = with_services(visits, items, sources).join(customer_rows, "person_id")
+    return with_run_stamp(as_bookings(services), window.end)

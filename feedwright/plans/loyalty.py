@@ -86,10 +86,14 @@ def as_summaries(holders: DataFrame, memberships: DataFrame, pets: DataFrame) ->
 
 
 def loyalty_batch(sources: Sources, *run_times: datetime) -> DataFrame:
-    """The members whose customer row was written at one of the run times. Only their pets are counted."""
+    """The members whose customer row was written at one of the run times.
+
+    Only their pets are counted, and only the memberships of their cards are ranked.
+    """
     changed = sources.customers().where(stamped_at("update_dt_tm", *run_times))
     pets = pet_counts(sources, having_keys(sources.pet_links(), changed, ["customer_eid"]))
-    return as_summaries(card_holders(changed), newest_memberships(card_accounts(sources)), pets)
+    memberships = newest_memberships(having_keys(card_accounts(sources), changed, ["loyalty_nbr"]))
+    return as_summaries(card_holders(changed), memberships, pets)
 
 
 def full_loyalty_batch(sources: Sources, as_of: datetime) -> DataFrame:

@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedwright.functions.columns import named
 from feedwright.functions.text import blank_sentinel, canonical_name, or_empty, single_spaced
 from feedwright.operators.changes import stamped_at, stamped_by
 from feedwright.operators.joins import join_summary
@@ -24,16 +25,19 @@ ANIMAL = ("customer_eid", "animal_name", "animal_species", "animal_breed")
 UNKNOWN_BIRTH_DATE = "0001-01-01 00:00:00"
 
 
+def _animal() -> dict[str, Column]:
+    """What identifies the animal behind a registration."""
+    return {
+        "animal_name": canonical_name("pet_name"),
+        "animal_species": or_empty("species"),
+        "animal_breed": single_spaced("breed_description"),
+    }
+
+
 def registrations(sources: Sources) -> DataFrame:
     """The pets, with what identifies the animal and with names that do not clash with a link's."""
     pets = sources.pets().withColumnsRenamed({"active_flag": "pet_active", "update_dt_tm": "pet_updated"})
-    return pets.withColumns(
-        {
-            "animal_name": canonical_name("pet_name"),
-            "animal_species": or_empty("species"),
-            "animal_breed": single_spaced("breed_description"),
-        }
-    )
+    return pets.withColumns(_animal())
 
 
 def survivor_order() -> list[Column]:
@@ -48,7 +52,8 @@ def active_text() -> Column:
 
 def pet_counts(sources: Sources, links: DataFrame) -> DataFrame:
     """``total_pets`` per customer: the animals with an active link. The pet's own flag does not matter."""
-    animals = links.where("active_flag").join(registrations(sources), "pet_eid").select(*ANIMAL).distinct()
+    linked = links.where("active_flag").join(sources.pets(), "pet_eid")
+    animals = linked.select("customer_eid", *named(**_animal())).distinct()
     return animals.groupBy("customer_eid").agg(F.count("*").alias("total_pets"))
 
 

@@ -57,8 +57,11 @@ def transaction_schema() -> StructType:
 
 
 def current_lines(sales: DataFrame) -> DataFrame:
-    """The till lines after all corrections. A product rung twice stays two lines; copies count once."""
-    return newest_distinct(sales.where(HAS_LINE_KEY), LINE_KEYS, "update_tstmp")
+    """The till lines after all corrections. A product rung twice stays two lines; copies count once.
+
+    A transaction's lines end up together, which saves a shuffle wherever transactions are counted.
+    """
+    return newest_distinct(sales.where(HAS_LINE_KEY), LINE_KEYS, "update_tstmp", spread_by=["sales_instance_id"])
 
 
 def rare_current_lines(sales: DataFrame, condition: str) -> DataFrame:
@@ -90,3 +93,11 @@ def as_transactions(lines: DataFrame, sources: Sources) -> DataFrame:
 def transaction_batch(sources: Sources, window: TimeWindow, stamp: datetime | None = None) -> DataFrame:
     """The batch of one window, versions and copies included, stamped with its end by default."""
     return with_run_stamp(as_transactions(sales_slice(sources, window), sources), stamp or window.end)
+
+
+def filed_by_day(lines: DataFrame, day: str = "TransactionDttm") -> DataFrame:
+    """Arrange a window's lines for writing: in files of even size that hold few days of sale each.
+
+    As scanned, most of them come from a handful of splits, and a few late ones from each of very many.
+    """
+    return lines.hint("rebalance", day)

@@ -92,7 +92,7 @@ def service_addon_attach_rates(spark: SparkSession, folder: str) -> DataFrame:
     )
     menu = sources.skus().groupBy(*named(sku="sku_nbr")).agg(*roles).where("main OR addon")
     products = bookings.service_products(sources).withColumnRenamed("stock_keeping_unit", "sku")
-    items = bookings.billed_items(sources).where("hard_delete_flag IS NOT TRUE")
+    items = bookings.billed_items(sources.order_items()).where("hard_delete_flag IS NOT TRUE")
     services = items.join(join_dimension(products, menu, "sku"), "service_product_id")
     sold = materialize(services.select("work_order_id", "sku", "main", "addon").distinct(), "sold-services")
 

@@ -130,7 +130,7 @@ def _customer_tables(chance):
         for stamp in chance.sample(NIGHTS, 2)
     ]
     # One customer has several cards on two nights in a row, so that rows compete for a stored key.
-    rivals = [{"customer_eid": 99, "loyalty_nbr": card, "update_dt_tm": t} for card in CARDS[:3] for t in NIGHTS[4:6]]
+    rivals = [{"customer_eid": 99, "loyalty_nbr": card, "update_dt_tm": t} for card in CARDS[3:6] for t in NIGHTS[4:6]]
     return {"cdm_customer": chance.with_copies(customers) + rivals, "loyalty_member": chance.with_copies(members)}
 
 

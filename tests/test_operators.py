@@ -13,6 +13,7 @@ from feedwright.operators import timeline, versions
 from feedwright.operators.components import connected_components
 from feedwright.operators.cooccurrence import frequent_pairs
 from feedwright.operators.ranking import quantile_scores
+from feedwright.operators.skew import has_hot_key
 from feedwright.operators.spelling import one_edit_pairs
 from tests.support import assert_same_rows, at, frame
 
@@ -47,10 +48,19 @@ def test_choosing_among_versions(spark, choose, expected):
     assert_same_rows(choose(frame(spark, "id string, stamp int, value string", VERSIONS), ["id"], "stamp"), expected)
 
 
+@pytest.mark.parametrize("hot", [False, True])
+def test_newest_distinct_rows_do_not_depend_on_a_hot_key(spark, hot):
+    crowd = [("crowd", n % 2, f"value {n % 7}") for n in range(30_000 if hot else 30)]
+    rows = frame(spark, "id string, stamp int, value string", VERSIONS + crowd)
+    expected = ALL_NEWEST + [("crowd", 1, f"value {n}") for n in range(7)]
+    assert has_hot_key(rows, ["id"]) == hot
+    assert_same_rows(versions.newest_distinct(rows, ["id"], "stamp"), expected)
+
+
 def timelines(values):
-    """Per key, times in order with a value each: from a lone event to several a minute, and across midnight."""
+    """Per key, times in order with a value each: from a lone event to many an hour, and across midnight."""
     chance, start = random.Random(1), at("2021-03-13 23:30:00")
-    spans = [(1, 60), (2, 60), (9, 400_000), (40, 3000), (300, 3000)]
+    spans = [(1, 60), (2, 60), (9, 400_000), (40, 180_000), (300, 180_000)]
     return {
         key: [(start + timedelta(seconds=s), chance.choice(values)) for s in sorted(chance.sample(range(span), count))]
         for key, (count, span) in enumerate(spans)
@@ -61,7 +71,7 @@ def timeline_rows(spark, events):
     return frame(spark, "id int, time timestamp_ntz, value int", [(k, *e) for k in events for e in events[k]])
 
 
-def test_periods_are_connected_across_minutes(spark):
+def test_periods_are_connected_across_hours(spark):
     events, expected = timelines([0, 0, 0, 0, 1, 2]), []
     for key, line in events.items():
         starts = [(None, None), *(next(run) for _, run in groupby(line, key=lambda event: event[1])), (None, None)]
@@ -69,7 +79,7 @@ def test_periods_are_connected_across_minutes(spark):
     assert_same_rows(timeline.state_periods(timeline_rows(spark, events), ["id"], "time", "value"), expected)
 
 
-def test_least_afterwards_looks_across_minutes(spark):
+def test_least_afterwards_looks_across_hours(spark):
     events = timelines([None, *range(30)])
     expected = [
         (key, time, min((value for later, value in line if later > time and value is not None), default=None))

@@ -6,7 +6,7 @@ import pytest
 
 from feedwright.operators.joins import having_keys, join_dimension, with_group_count
 from feedwright.operators.upsert import upsert
-from feedwright.operators.versions import drop_superseded
+from feedwright.operators.versions import drop_superseded, newest_distinct
 from feedwright.periods import BOOKING_DELTA, LAST_MONTH, LAST_NIGHT
 from feedwright.plans import bookings, loyalty, pets, transactions
 from feedwright.sources import Sources
@@ -18,7 +18,9 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
+UNSCALABLE = "SinglePartition|Cartesian|NestedLoop|Python|rangepartitioning"
 
 
 @pytest.fixture
@@ -46,13 +48,18 @@ def test_batches_stay_distributed_and_in_the_jvm(sources):
         loyalty.full_loyalty_batch(sources, LAST_NIGHT),
         pets.pet_batch(sources, LAST_NIGHT),
         bookings.booking_batch(sources, BOOKING_DELTA),
-        transactions.current_lines(sources.sales()),
     ]
     for plan in map(final_plan, batches):
-        assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|rangepartitioning", plan)
+        assert not re.search(UNSCALABLE, plan)
         assert re.search("WindowGroupLimit .* Partial", plan)
 
 
+def test_current_lines_and_their_transactions_take_one_shuffle(sources):
+    plan = final_plan(transactions.current_lines(sources.sales()).groupBy("sales_instance_id").count())
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert not re.search(UNSCALABLE, plan)
+
+
 def test_a_dimension_is_broadcast_only_below_the_limit(spark, sources):
     with settings(spark, AS_IF_LARGE):
         assert "BroadcastHashJoin" in final_plan(join_dimension(sources.sales(), sources.skus(), "product_id"))
@@ -64,6 +71,8 @@ def test_a_dimension_is_broadcast_only_below_the_limit(spark, sources):
     [
         pytest.param(lambda rows: with_group_count(rows, ["key"], "n"), id="group count"),
         pytest.param(lambda rows: drop_superseded(rows, ["key"], "value"), id="superseded"),
+        pytest.param(lambda rows: drop_superseded(rows, ["key"], "value").distinct(), id="grouped after the join"),
+        pytest.param(lambda rows: newest_distinct(rows, ["key"], "value"), id="newest distinct"),
         pytest.param(lambda rows: having_keys(rows, rows.where("value > 0"), ["key"]), id="semi join"),
         pytest.param(lambda rows: upsert(rows, rows.dropDuplicates(["key"]), ["key"]).rows(), id="upsert"),
     ],
