@@ -17,6 +17,7 @@ from feedwright.plans.layout import laid_out, with_run_stamp
 from feedwright.sources import Sources
 
 BOOKING_KEYS = ("ServicesAppointmentId", "EID", "PetEID", "SKU")
+BOOKING_DAY = "substring_index(AppointmentDttm, ' ', 1)"
 ITEM_KEYS = ("work_order_id", "service_product_id")
 
 # The feed's code lists and fixed values.

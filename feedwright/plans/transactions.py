@@ -16,6 +16,7 @@ from feedwright.plans.layout import laid_out, with_run_stamp
 from feedwright.sources import SCHEMAS, Sources
 
 TRANSACTION_KEYS = ("SKU", "TransactionHeaderId")
+SALE_DAY = "TransactionDttm"
 LINE_KEYS = ("sales_instance_id", "product_id")
 HAS_LINE_KEY = "sales_instance_id IS NOT NULL AND product_id IS NOT NULL"
 LOOKBACK_DAYS = 90
@@ -93,11 +94,3 @@ def as_transactions(lines: DataFrame, sources: Sources) -> DataFrame:
 def transaction_batch(sources: Sources, window: TimeWindow, stamp: datetime | None = None) -> DataFrame:
     """The batch of one window, versions and copies included, stamped with its end by default."""
     return with_run_stamp(as_transactions(sales_slice(sources, window), sources), stamp or window.end)
-
-
-def filed_by_day(lines: DataFrame, day: str = "TransactionDttm") -> DataFrame:
-    """Arrange a window's lines for writing: in files of even size that hold few days of sale each.
-
-    As scanned, most of them come from a handful of splits, and a few late ones from each of very many.
-    """
-    return lines.hint("rebalance", day)

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the plan anew at every stage; the short form is much cheaper for wide rows.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a call site for every column expression makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

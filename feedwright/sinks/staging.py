@@ -5,10 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedwright.sinks.files import Folder
 
 
+def filed_by_day(rows: DataFrame, day: str) -> DataFrame:
+    """Arrange rows for writing in files of even size that hold few values of the expression ``day`` each.
+
+    As scanned, most of a window's rows come from a handful of splits, and a few late ones from very many.
+    """
+    return rows.withColumn("_day", F.expr(day)).hint("rebalance", "_day").drop("_day")
+
+
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table's rows and schema, and return it as read from storage."""
     Folder(rows.sparkSession, path).require_replaceable()

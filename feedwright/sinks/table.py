@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedwright.errors import AmbiguousMatch
-from feedwright.operators.joins import having_keys, lacking_keys, look_up
+from feedwright.operators.joins import estimated_bytes, having_keys, lacking_keys, look_up
 from feedwright.operators.upsert import Upsert, conform, merged_schema, shared_keys
 from feedwright.parallel import in_parallel
 from feedwright.scratch import materialize_measured, measured
 from feedwright.sinks.files import Folder
-from feedwright.sinks.staging import replace_table
+from feedwright.sinks.staging import filed_by_day, replace_table
 
 # Smaller files join every rewrite, which keeps frequent loads from piling them up.
 SMALL_FILE_BYTES = 4 * 2**20
+# The most that the changed keys may take up in storage if they are to be broadcast.
+BROADCAST_KEY_BYTES = 10 * 2**20
 
 FileSizes = dict[str, int]
 
@@ -58,6 +60,9 @@ class Version:
 class KeyedTable:
     """The table at ``path``. With ``evolve`` an upsert may add columns; without, the schema is fixed.
 
+    Where changes mostly concern recent rows, ``day`` is an expression for the day that a row belongs to.
+    Rewrites then keep old and recent rows in separate files, so that the old ones are left alone later.
+
     A change can name its ``run``. If that run made the current version, it is not applied a second time.
     """
 
@@ -68,12 +73,14 @@ class KeyedTable:
         keys: Sequence[str],
         *,
         evolve: bool = True,
+        day: str | None = None,
         small_file_bytes: int = SMALL_FILE_BYTES,
     ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.evolve = evolve
+        self.day = day
         self.small_file_bytes = small_file_bytes
         self._folder = Folder(spark, path)
         # A stream publishes a version per batch, so they are listed only once and then followed by number.
@@ -159,15 +166,15 @@ class KeyedTable:
         if rejected and rejects is None:
             raise AmbiguousMatch(f"{rejected} batch rows compete for stored keys ({', '.join(self.keys)})")
 
-        outcome = Upsert(self._scan(current, touched), incoming, self.keys, schema, shared)
+        outcome = partial(Upsert, self._scan(current, touched), incoming, self.keys, schema)
         if counts["repeated"] or offered.simpleString() != schema.simpleString():
-            writes = [lambda: self._write(outcome.rows())]
+            writes = [partial(self._rewrite, shared, lambda keys: outcome(keys).rows())]
             if rejected:
-                writes.append(lambda: replace_table(outcome.rejected(), rejects))
+                writes.append(partial(replace_table, outcome(shared).rejected(), rejects))
             written = in_parallel(self.spark, writes)[0]
         else:
             # Every batch row becomes exactly one table row, so the staged files are used as they are.
-            written = (self._write(outcome.kept()) if updated else touched) | staged.files
+            written = (self._rewrite(shared, lambda keys: outcome(keys).kept()) if updated else touched) | staged.files
         done = {"inserted": staged.rows - updated - rejected, "updated": updated, "rejected": rejected}
         return self._publish(current, schema.jsonValue(), _without(current.files, touched) | written, run, **done)
 
@@ -194,22 +201,24 @@ class KeyedTable:
         current = self.latest()
         if current is None or current.made_by(run):
             return current or self.replace(combine(rows), run)
-        touched, found = self._search(current, rows) or (current.files, None)
+        searched = self._search(current, rows)
+        if searched is None:
+            whole = self.read(current)
+            return self.replace(conform(combine(whole.unionByName(rows)), whole.schema), run)
+        touched, found = searched
         stored = self._scan(current, touched)
-        if found is None:
-            renewed = combine(stored.unionByName(rows))
-        else:
-            combined = combine(having_keys(stored, found, self.keys).unionByName(rows))
-            renewed = lacking_keys(stored, found, self.keys).unionByName(combined)
-        written = self._write(conform(renewed, stored.schema))
-        return self._publish(current, current.schema, _without(current.files, touched) | written, run)
+
+        def renewed(keys: DataFrame) -> DataFrame:
+            combined = combine(having_keys(stored, keys, self.keys).unionByName(rows))
+            return lacking_keys(stored, keys, self.keys).unionByName(conform(combined, stored.schema))
+
+        files = _without(current.files, touched) | self._rewrite(found, renewed)
+        return self._publish(current, current.schema, files, run)
 
     def _search(self, version: Version, keys: DataFrame) -> tuple[FileSizes, DataFrame] | None:
         """The files that a change to ``keys`` rewrites, and the key of every stored row that it concerns.
 
-        Only key columns are scanned. Most keys of a batch are new, so those found tend to be few enough
-        for Spark to broadcast, and the files are then rewritten without a shuffle. A table that has only
-        small files is not worth searching, and gives None.
+        Only key columns are scanned. A table that has only small files is not worth that, and gives None.
         """
         small = {name: size for name, size in version.files.items() if size < self.small_file_bytes}
         if small == version.files:
@@ -222,8 +231,19 @@ class KeyedTable:
     def _cleared_of(self, version: Version, keys: DataFrame) -> FileSizes:
         """Files that together hold the version's rows except those of ``keys``."""
         touched, found = self._search(version, keys) or (version.files, keys)
-        kept = lacking_keys(self._scan(version, touched), found, self.keys)
-        return _without(version.files, touched) | (self._write(kept) if touched else {})
+        kept = partial(lacking_keys, self._scan(version, touched), keys=self.keys)
+        return _without(version.files, touched) | (self._rewrite(found, kept) if touched else {})
+
+    def _rewrite(self, changed_keys: DataFrame, join_with: Callable[[DataFrame], DataFrame]) -> FileSizes:
+        """Write what comes of joining some of the table's files with the keys that change in them.
+
+        Most keys of a batch are new, so these tend to be few, and a broadcast leaves the rows as they were
+        filed. Otherwise the join shuffles them, and they have to be filed again.
+        """
+        if estimated_bytes(changed_keys) <= BROADCAST_KEY_BYTES:
+            return self._write(join_with(F.broadcast(changed_keys)))
+        rows = join_with(changed_keys)
+        return self._write(filed_by_day(rows, self.day) if self.day else rows)
 
     def _loaded(self) -> Version:
         current = self.latest()

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from feedwright.loads.environment import Environment
 from feedwright.session import build_session
 from tests.messy import messy_tables
-from tests.support import data_folder, make_sources
+from tests.support import Collected, data_folder, make_sources
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +36,16 @@ def folder(request):
     return data_folder("sf0.01") if request.param == "sample" else request.getfixturevalue("messy_folder")
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, folder, request):
+    """What each ``job`` of the module's selected tests returns. Small jobs mostly wait, so several run at once."""
+    tests = [test for test in request.session.items if test.module is request.module]
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in tests if "result_of" in test.fixturenames)
+    with ThreadPoolExecutor(6) as pool:
+        started = {job: pool.submit(lambda job: Collected(job(spark, folder)), job) for job in jobs}
+    return lambda job: started[job].result()
+
+
 @pytest.fixture
 def environment(tmp_path):
     return Environment(str(tmp_path / "out"))

@@ -21,6 +21,15 @@ from feedwright.sources.schemas import ddl
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
+# Makes small data behave like large: nothing is broadcast, and a few kilobytes are a skewed partition.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
+
 at = datetime.fromisoformat
 
 
@@ -51,7 +60,15 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
         raise AssertionError(f"{len(surplus)} surplus rows: {surplus[:3]}\n{len(missing)} missing rows: {missing[:3]}")
 
 
-def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
+class Collected(list):
+    """A frame's rows, with the names and types of its columns."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        super().__init__(rows.collect())
+        self.dtypes = rows.dtypes
+
+
+def assert_matches_sql(result: DataFrame | Collected, folder: str, statement: str) -> None:
     columns, rows = run_sql(folder, statement)
     assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     assert_same_rows(result, rows)
@@ -82,7 +99,7 @@ def make_sources(spark: SparkSession, folder: Path, **tables: Sequence[Mapping])
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
     earlier = {name: spark.conf.get(name) for name in values}
     try:

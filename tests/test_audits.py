@@ -29,9 +29,9 @@ EXPECTED = {
 }
 
 
-@pytest.mark.parametrize("audit", EXPECTED)
-def test_matches_sql(spark, folder, audit):
-    assert_matches_sql(audit(spark, folder), folder, EXPECTED[audit])
+@pytest.mark.parametrize("job", EXPECTED)
+def test_matches_sql(result_of, folder, job):
+    assert_matches_sql(result_of(job), folder, EXPECTED[job])
 
 
 def test_control_totals_of_a_stored_table(spark, messy_folder, environment):

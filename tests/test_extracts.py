@@ -57,6 +57,6 @@ EXPECTED = {
 }
 
 
-@pytest.mark.parametrize("extract", EXPECTED)
-def test_matches_sql(spark, folder, extract):
-    assert_matches_sql(extract(spark, folder), folder, EXPECTED[extract])
+@pytest.mark.parametrize("job", EXPECTED)
+def test_matches_sql(result_of, folder, job):
+    assert_matches_sql(result_of(job), folder, EXPECTED[job])

@@ -26,8 +26,8 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("job", EXPECTED)
-def test_matches_sql(spark, folder, job):
-    assert_matches_sql(job(spark, folder), folder, EXPECTED[job])
+def test_matches_sql(result_of, folder, job):
+    assert_matches_sql(result_of(job), folder, EXPECTED[job])
 
 
 def test_split_export_adds_up_to_the_batch(spark, folder):

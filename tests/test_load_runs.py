@@ -135,6 +135,13 @@ def test_transaction_catch_up_continues_from_its_watermark(spark, messy_folder,
     assert_matches_sql(target.read(), messy_folder, TRANSACTIONS_AFTER_CATCH_UP)
 
 
+def test_transaction_catch_up_leaves_no_gap(spark, messy_folder, environment):
+    february = next(LAST_THREE_MONTHS.months())
+    transactions.transaction_details_catchup(spark, messy_folder, february, environment)
+    table = transactions.transaction_details_catchup(spark, messy_folder, LAST_MONTH, environment)
+    assert_matches_sql(table, messy_folder, TRANSACTIONS_AFTER_CATCH_UP)
+
+
 @pytest.mark.parametrize(
     ("load", "feed"),
     [(loyalty.loyalty_summary_bootstrap, loyalty.LOYALTY), (bookings.service_booking_history_load, bookings.BOOKINGS)],

@@ -10,22 +10,14 @@ from feedwright.operators.versions import drop_superseded, newest_distinct
 from feedwright.periods import BOOKING_DELTA, LAST_MONTH, LAST_NIGHT
 from feedwright.plans import bookings, loyalty, pets, transactions
 from feedwright.sources import Sources
-from tests.support import data_folder, final_plan, settings
-
-# Makes small data behave like large: nothing is broadcast, and a few kilobytes are a skewed partition.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-}
+from tests.support import AS_IF_LARGE, data_folder, final_plan, session_settings
+
 UNSCALABLE = "SinglePartition|Cartesian|NestedLoop|Python|rangepartitioning"
 
 
 @pytest.fixture
 def sources(spark):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         yield Sources(spark, data_folder("sf0.001"))
 
 
@@ -61,7 +53,7 @@ def test_current_lines_and_their_transactions_take_one_shuffle(sources):
 
 
 def test_a_dimension_is_broadcast_only_below_the_limit(spark, sources):
-    with settings(spark, AS_IF_LARGE):
+    with session_settings(spark, AS_IF_LARGE):
         assert "BroadcastHashJoin" in final_plan(join_dimension(sources.sales(), sources.skus(), "product_id"))
         assert "Broadcast" not in final_plan(join_dimension(sources.sales(), sources.skus(), "product_id", limit=1000))
 
@@ -79,5 +71,5 @@ def test_a_dimension_is_broadcast_only_below_the_limit(spark, sources):
 )
 def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, operator):
     rows = spark.range(0, 60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
-    with settings(spark, AS_IF_LARGE):
+    with session_settings(spark, AS_IF_LARGE):
         assert "skew=true" in final_plan(operator(rows))

@@ -28,9 +28,9 @@ def estimated_folder(request):
     return data_folder("sf0.1") if request.param == "large" else request.getfixturevalue("messy_folder")
 
 
-@pytest.mark.parametrize("report", EXPECTED)
-def test_matches_sql(spark, folder, report):
-    assert_matches_sql(report(spark, folder), folder, EXPECTED[report])
+@pytest.mark.parametrize("job", EXPECTED)
+def test_matches_sql(result_of, folder, job):
+    assert_matches_sql(result_of(job), folder, EXPECTED[job])
 
 
 def test_daily_sales_are_stored_by_month(spark, messy_folder, environment):

@@ -23,9 +23,9 @@ REPLAYS = {
 }
 
 
-@pytest.mark.parametrize("replay", REPLAYS)
-def test_replay_matches_sql(spark, folder, replay):
-    assert_matches_sql(replay(spark, folder), folder, REPLAYS[replay])
+@pytest.mark.parametrize("job", REPLAYS)
+def test_replay_matches_sql(result_of, folder, job):
+    assert_matches_sql(result_of(job), folder, REPLAYS[job])
 
 
 JOBS = {
@@ -41,7 +41,10 @@ JOBS = {
 
 @pytest.mark.parametrize("kind", JOBS)
 def test_a_stop_loses_and_doubles_nothing(spark, messy_folder, tmp_path, environment, monkeypatch, kind):
-    """The second batch fails just before its target is published, and then again just after."""
+    """The second batch fails just before its target is published, and then again just after.
+
+    No file counts as small here, so the tables are searched and rewritten as large ones are.
+    """
     tables, publish = messy_tables(seed=1), KeyedTable._publish
 
     def land(name, part):
@@ -50,6 +53,7 @@ def test_a_stop_loses_and_doubles_nothing(spark, messy_folder, tmp_path, environ
 
     def run():
         job = kind(Sources(spark, messy_folder), environment)
+        job.target.small_file_bytes = job.memory.small_file_bytes = 0
         job.start(*(arriving(spark, table, str(tmp_path / table)) for table in kind.reads)).awaitTermination()
         return job
 
@@ -64,10 +68,6 @@ def test_a_stop_loses_and_doubles_nothing(spark, messy_folder, tmp_path, environ
             patch.setattr(KeyedTable, "_publish", failing)
             run()
 
-    def searched_like_a_large_table(job, name, keys):
-        return KeyedTable(spark, job.path(name), keys, small_file_bytes=0)
-
-    monkeypatch.setattr(kind, "table", searched_like_a_large_table)
     land("first", slice(100, None))
     run()
     land("overlapping", slice(130))

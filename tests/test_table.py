@@ -11,7 +11,7 @@ from feedwright.errors import AmbiguousMatch, SchemaMismatch
 from feedwright.operators.upsert import upsert
 from feedwright.sinks.files import Folder
 from feedwright.sinks.table import KeyedTable
-from tests.support import assert_same_rows, frame
+from tests.support import AS_IF_LARGE, assert_same_rows, frame, session_settings
 
 SCHEMA = "id bigint, code string, value int"
 KEYS = ["id", "code"]
@@ -97,6 +97,20 @@ def test_only_files_with_a_changed_key_are_rewritten(spark, table):
     assert_same_rows(table.read().groupBy("value").count(), [(0, 398), (1, 3)])
 
 
+def test_a_shuffled_rewrite_keeps_the_days_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("feedwright.sinks.table.BROADCAST_KEY_BYTES", 0)
+    table = KeyedTable(spark, str(tmp_path), ["id"], day="day", small_file_bytes=0)
+    rows = spark.range(0, 4000, numPartitions=4).selectExpr("id", "id DIV 1000 AS day", "0 AS value")
+    table.replace(rows)
+    with session_settings(spark, AS_IF_LARGE):
+        everywhere = table.upsert(rows.where("id % 7 = 0").withColumn("value", F.lit(1)))
+        recent = table.upsert(rows.where("day = 3").withColumn("value", F.lit(2)))
+
+    assert table.rewritten_by(everywhere)[0].count() == 4000
+    assert table.rewritten_by(recent)[0].count() <= 2000
+    assert_same_rows(table.read().groupBy("value").count(), [(0, 2571), (1, 429), (2, 1000)])
+
+
 def test_small_files_do_not_pile_up(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), KEYS)
     for start in range(0, 400, 100):
