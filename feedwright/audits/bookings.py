@@ -102,7 +102,7 @@ def booking_feed_profile(spark: SparkSession, folder: str, window: TimeWindow =
 
 
 def booking_missed_changes(spark: SparkSession, folder: str, until: datetime = PERIOD_END) -> DataFrame:
-    """Appointments whose booking rows are stale.
+    """Appointments with a known work order whose booking rows are stale.
 
     The load sends an appointment only when a version of it lands, so it misses services that are entered,
     invoices that are raised and orders that are voided after the last one.

@@ -232,7 +232,7 @@ WITH sent AS (
     SELECT DISTINCT ON (appointment_id) *, svcs_update_tstmp AS last_sent FROM svcs_appointment
     WHERE svcs_update_tstmp < '2021-05-01' ORDER BY svcs_update_tstmp DESC
 ), events(work_order_id, kind, happened) AS (
-    SELECT work_order_id, 'item', created_date FROM svcs_order_item
+    SELECT work_order_id, 'item', created_date FROM svcs_work_order JOIN svcs_order_item USING (work_order_id)
     UNION ALL SELECT work_order_id, 'void', void_date_time FROM svcs_work_order JOIN svcs_order USING (order_id)
     UNION ALL SELECT work_order_id, 'invoice', created_date
               FROM svcs_work_order JOIN svcs_order USING (order_id)

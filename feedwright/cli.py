@@ -140,10 +140,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def _load_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--jobs", nargs="+", choices=LOADS, default=list(LOADS), help="default: all four")
-    command.add_argument("--run-time", type=parse_time, help="the night of the loyalty and pet loads")
+    command.add_argument("--run-time", type=_time, help="the night of the loyalty and pet loads")
     command.add_argument("--booking-window", **_window_option())
     command.add_argument("--sales-window", **_window_option(ignore_suffix=True))
-    command.add_argument("--stamp", type=parse_time, help="of the transaction load; default: the wall clock at UTC-7")
+    command.add_argument("--stamp", type=_time, help="of the transaction load; default: the wall clock at UTC-7")
     command.add_argument("--again", action="store_true", help="repeat runs that have finished")
     command.add_argument("--keep-rejects", action="store_true", help="set competing rows aside instead of failing")
     command.add_argument("--single-file", action="store_true", help="deliver each feed as one file")
@@ -161,10 +161,12 @@ def _job_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     command.set_defaults(job=job)
     command.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
     for name, default in _settings(job).items():
-        if isinstance(default[0] if isinstance(default, tuple) else default, (date, TimeWindow)):
-            command.add_argument(_flag(name), required=True, **_option_like(default))
+        values = default if isinstance(default, tuple) else (default,)
+        if isinstance(values[0], (date, TimeWindow)):
+            command.add_argument(_flag(name), required=True, help=f"such as {values[0]}", **_option_like(default))
         elif name != "environment":
-            command.add_argument(_flag(name), default=default, help=f"default: {default}", **_option_like(default))
+            shown = " ".join(map(str, values))
+            command.add_argument(_flag(name), default=default, help=f"default: {shown}", **_option_like(default))
 
 
 def _settings(job: Callable[..., DataFrame]) -> dict[str, Any]:
@@ -176,6 +178,13 @@ def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
 
 
+def _time(text: str) -> datetime:
+    try:
+        return parse_time(text)
+    except ValueError as problem:
+        raise argparse.ArgumentTypeError(str(problem)) from problem
+
+
 def _option_like(default: Any) -> dict[str, Any]:
     """How to read a value of the same kind as ``default``."""
     if isinstance(default, TimeWindow):
@@ -184,7 +193,7 @@ def _option_like(default: Any) -> dict[str, Any]:
         return {"action": "store_true"}
     if isinstance(default, tuple):
         return {"nargs": "+", **_option_like(default[0])}
-    return {"type": {datetime: parse_time, date: date.fromisoformat}.get(type(default), type(default))}
+    return {"type": {datetime: _time, date: date.fromisoformat}.get(type(default), type(default))}
 
 
 def _window_option(ignore_suffix: bool = False) -> dict[str, Any]:

@@ -22,7 +22,7 @@ from feedwright.plans.transactions import SALE_DAY, transaction_batch, transacti
 from feedwright.scratch import materialize
 from feedwright.sinks.feed import UNPARSED, read_feed, salvage_feed, write_feed, write_manifest
 from feedwright.sinks.files import Folder
-from feedwright.sinks.staging import filed_by_day, replace_table
+from feedwright.sinks.staging import filed_by, replace_table
 from feedwright.sinks.table import Version
 from feedwright.sources import Sources
 
@@ -37,7 +37,7 @@ def feed_split_export(
     """Export a window's transactions as short files with a manifest; return control figures from the files."""
     path = (environment or Environment.scratch(spark)).export_path("Transaction_Export", window.end)
     batch = transaction_batch(Sources(spark, folder), window).drop(RUN_STAMP)
-    write_feed(filed_by_day(batch, SALE_DAY), path, rows_per_file=rows_per_file)
+    write_feed(filed_by(batch, SALE_DAY), path, rows_per_file=rows_per_file)
     files, largest = write_manifest(spark, batch.schema, path).agg(F.count("*"), F.max("records")).first()
     return read_feed(spark, batch.schema, path).agg(
         F.count("*").alias("total_rows"),
@@ -66,7 +66,7 @@ def rebuild_target(spark: SparkSession, environment: Environment, feed: Feed, la
 
     sound = records.where(f"{UNPARSED} IS NULL").select(*layout.names, RUN_STAMP)
     newest = drop_superseded(sound, feed.keys, RUN_STAMP).withColumn(RUN_STAMP, time_text(RUN_STAMP))
-    restore = partial(environment.target(spark, feed).replace, filed_by_day(newest, feed.day) if feed.day else newest)
+    restore = partial(environment.target(spark, feed).replace, filed_by(newest, feed.age) if feed.age else newest)
     return in_parallel(spark, [restore, quarantine])[0]
 
 

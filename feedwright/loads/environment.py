@@ -18,7 +18,7 @@ QA = "QA"
 class Feed:
     """A target table and the files that carry its changes to the receiver.
 
-    ``keys``, ``evolve`` and ``day`` are those of the :class:`KeyedTable`.
+    ``keys``, ``evolve`` and ``age`` are those of the :class:`KeyedTable`.
     """
 
     job: str
@@ -26,7 +26,7 @@ class Feed:
     folder_prefix: str
     keys: tuple[str, ...]
     evolve: bool = True
-    day: str | None = None
+    age: str | None = None
     rows_per_file: int | None = None
 
 
@@ -53,7 +53,7 @@ class Environment:
         return f"{'qa_apps' if self.name == QA else 'apps'}.{feed.table}"
 
     def target(self, spark: SparkSession, feed: Feed) -> KeyedTable:
-        return KeyedTable(spark, self.path("tables", feed.table), feed.keys, evolve=feed.evolve, day=feed.day)
+        return KeyedTable(spark, self.path("tables", feed.table), feed.keys, evolve=feed.evolve, age=feed.age)
 
     def feed_path(self, feed: Feed, stamp: datetime) -> str:
         return self.path("feeds", feed.table, f"{feed.folder_prefix}_{folder_stamp(stamp)}")

@@ -7,7 +7,6 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.functions.columns import named
 from feedwright.functions.text import BLANK_NAME
 from feedwright.loads.environment import Environment
 from feedwright.operators.changes import stamped_before

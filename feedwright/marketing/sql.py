@@ -91,7 +91,8 @@ WITH visits AS (
     FROM ({_CUSTOMER_APPOINTMENTS}) WHERE {rules.COMPLETED} AND due_date IS NOT NULL
 ), credited AS (
     SELECT visits.*, sales_instance_id, net_sales_amt
-    FROM ({rules.CURRENT_LINES}) line ASOF JOIN visits ON visits.customer_eid = line.customer_eid AND day_dt >= visit_day
+    FROM ({rules.CURRENT_LINES}) line
+    ASOF JOIN visits ON visits.customer_eid = line.customer_eid AND day_dt >= visit_day
     WHERE day_dt - visit_day <= 2
 )
 SELECT customer_eid, visit_day, count(DISTINCT sales_instance_id) AS transactions,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedwright.functions.columns import named
 from feedwright.operators.skew import gathered_unless_hot

@@ -17,7 +17,7 @@ from feedwright.plans.layout import laid_out, with_run_stamp
 from feedwright.sources import Sources
 
 BOOKING_KEYS = ("ServicesAppointmentId", "EID", "PetEID", "SKU")
-BOOKING_DAY = "substring_index(AppointmentDttm, ' ', 1)"
+BOOKING_MONTH = "substring_index(AppointmentDttm, '-', 2)"
 ITEM_KEYS = ("work_order_id", "service_product_id")
 
 # The feed's code lists and fixed values.
@@ -169,8 +169,8 @@ def changed_appointments(sources: Sources, window: TimeWindow) -> DataFrame:
     return sources.appointments().where(stamped_within("svcs_update_tstmp", window))
 
 
-def booking_batch(sources: Sources, window: TimeWindow) -> DataFrame:
-    """The batch of one window. Versions and copies of appointments and customers all give rows.
+def changed_services(sources: Sources, window: TimeWindow) -> DataFrame:
+    """A window's appointments with their services and customers. All their versions and copies give rows.
 
     Only the items of the window's work orders are ranked, not those of all history.
     """
@@ -178,5 +178,9 @@ def booking_batch(sources: Sources, window: TimeWindow) -> DataFrame:
     items = having_keys(sources.order_items(), changed, ["work_order_id"])
     visits = changed.join(sources.work_orders(), "work_order_id").join(accounts(sources), "account_id")
     customer_rows = sources.customers().select("person_id", "customer_eid")
-    services = with_services(visits, items, sources).join(customer_rows, "person_id")
-    return with_run_stamp(as_bookings(services), window.end)
+    return with_services(visits, items, sources).join(customer_rows, "person_id")
+
+
+def booking_batch(sources: Sources, window: TimeWindow) -> DataFrame:
+    """The batch of one window, stamped with its end."""
+    return with_run_stamp(as_bookings(changed_services(sources, window)), window.end)

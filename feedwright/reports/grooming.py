@@ -30,7 +30,9 @@ def booking_change_feed(spark: SparkSession, folder: str, window: TimeWindow = B
         {"in_window": stamped_since(stamp, window.start), "state": F.struct(stamp, "status", "due_date")}
     )
     states = named(
-        old="max(IF(in_window, NULL, state))", new="max(state)", versions=f"count(DISTINCT IF(in_window, {stamp}, NULL))"
+        old="max(IF(in_window, NULL, state))",
+        new="max(state)",
+        versions=f"count(DISTINCT IF(in_window, {stamp}, NULL))",
     )
     changed = marked.groupBy("appointment_id").agg(*states).where("versions > 0")
     same = "upper(old.status) <=> upper(new.status) AND old.due_date <=> new.due_date"

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
+from feedwright.functions.columns import named
 from feedwright.sinks.files import Folder
 
 
-def filed_by_day(rows: DataFrame, day: str) -> DataFrame:
-    """Arrange rows for writing in files of even size that hold few values of the expression ``day`` each.
+def filed_by(rows: DataFrame, age: Column | str) -> DataFrame:
+    """Arrange rows for writing in files of even size, each with few values of ``age``, such as a day or month.
 
-    As scanned, most of a window's rows come from a handful of splits, and a few late ones from very many.
+    Left alone, a window's rows would come from a handful of splits plus a few late ones from very many,
+    and joined rows would be scattered over all files.
     """
-    return rows.withColumn("_day", F.expr(day)).hint("rebalance", "_day").drop("_day")
+    return rows.select("*", *named(_age=age)).hint("rebalance", "_age").drop("_age")
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

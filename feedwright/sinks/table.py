@@ -22,7 +22,7 @@ from feedwright.operators.upsert import Upsert, conform, merged_schema, shared_k
 from feedwright.parallel import in_parallel
 from feedwright.scratch import materialize_measured, measured
 from feedwright.sinks.files import Folder
-from feedwright.sinks.staging import filed_by_day, replace_table
+from feedwright.sinks.staging import filed_by, replace_table
 
 # Smaller files join every rewrite, which keeps frequent loads from piling them up.
 SMALL_FILE_BYTES = 4 * 2**20
@@ -60,7 +60,7 @@ class Version:
 class KeyedTable:
     """The table at ``path``. With ``evolve`` an upsert may add columns; without, the schema is fixed.
 
-    Where changes mostly concern recent rows, ``day`` is an expression for the day that a row belongs to.
+    Where changes mostly concern recent rows, ``age`` is an expression for the day or month of a row.
     Rewrites then keep old and recent rows in separate files, so that the old ones are left alone later.
 
     A change can name its ``run``. If that run made the current version, it is not applied a second time.
@@ -73,14 +73,14 @@ class KeyedTable:
         keys: Sequence[str],
         *,
         evolve: bool = True,
-        day: str | None = None,
+        age: str | None = None,
         small_file_bytes: int = SMALL_FILE_BYTES,
     ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.evolve = evolve
-        self.day = day
+        self.age = age
         self.small_file_bytes = small_file_bytes
         self._folder = Folder(spark, path)
         # A stream publishes a version per batch, so they are listed only once and then followed by number.
@@ -243,7 +243,7 @@ class KeyedTable:
         if estimated_bytes(changed_keys) <= BROADCAST_KEY_BYTES:
             return self._write(join_with(F.broadcast(changed_keys)))
         rows = join_with(changed_keys)
-        return self._write(filed_by_day(rows, self.day) if self.day else rows)
+        return self._write(filed_by(rows, self.age) if self.age else rows)
 
     def _loaded(self) -> Version:
         current = self.latest()

@@ -30,7 +30,7 @@ class TransactionStream(StreamJob):
     name = "transaction_details"
     reads = ("sales_trans_sku",)
     keys = TRANSACTION_KEYS
-    day = SALE_DAY
+    age = SALE_DAY
 
     def apply(self, batch: DataFrame, run: str) -> None:
         reason = """
@@ -57,7 +57,7 @@ class StoreSalesStream(StreamJob):
     # The store can be null and would match nothing, so totals are renewed a day at a time.
     keys = ("day_dt",)
     memory_keys = LINE_KEYS
-    memory_day = "day_dt"
+    memory_age = "day_dt"
 
     def apply(self, batch: DataFrame, run: str) -> None:
         before, after = self.memory.rewritten_by(self.memory.fold(batch, current_lines, run))

@@ -99,7 +99,7 @@ def test_only_files_with_a_changed_key_are_rewritten(spark, table):
 
 def test_a_shuffled_rewrite_keeps_the_days_apart(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("feedwright.sinks.table.BROADCAST_KEY_BYTES", 0)
-    table = KeyedTable(spark, str(tmp_path), ["id"], day="day", small_file_bytes=0)
+    table = KeyedTable(spark, str(tmp_path), ["id"], age="day", small_file_bytes=0)
     rows = spark.range(0, 4000, numPartitions=4).selectExpr("id", "id DIV 1000 AS day", "0 AS value")
     table.replace(rows)
     with session_settings(spark, AS_IF_LARGE):
