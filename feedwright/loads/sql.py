@@ -101,3 +101,34 @@ SELECT count(*) AS total_rows, count(DISTINCT TransactionHeaderId) AS transactio
        {money("sum(NetSalesAmount)")} AS net_sales
 FROM ({rules.APRIL_TRANSACTIONS})
 """
+
+
+def _repaired(keys: str, stored: str, current: str) -> str:
+    return f"""
+    WITH have AS MATERIALIZED (SELECT * EXCLUDE (file_dt_tm) FROM ({stored})), want AS MATERIALIZED ({current})
+    SELECT {keys}, coalesce(stored_rows, 0) AS stored_rows, current_rows
+    FROM (SELECT {keys}, count(*) AS current_rows FROM want GROUP BY ALL)
+    LEFT JOIN (SELECT {keys}, count(*) AS stored_rows FROM have GROUP BY ALL) USING ({keys})
+    SEMI JOIN ((FROM have EXCEPT ALL FROM want) UNION ALL (FROM want EXCEPT ALL FROM have)) USING ({keys})
+    """
+
+
+_CHANGED_SINCE_MARCH = "FROM sales_trans_sku WHERE update_tstmp >= '2021-03-01' AND update_tstmp < '2021-05-01'"
+
+CURRENT_TRANSACTIONS = f"""
+SELECT DISTINCT * FROM ({rules.transactions(_CHANGED_SINCE_MARCH)})
+WHERE SKU IS NOT NULL AND TransactionHeaderId IS NOT NULL
+QUALIFY UpdateDttm = max(UpdateDttm) OVER (PARTITION BY {_TRANSACTION_KEYS})
+"""
+
+REPAIRED_TRANSACTIONS = _repaired(
+    _TRANSACTION_KEYS,
+    upserted(_TRANSACTION_KEYS, rules.MARCH_TRANSACTIONS, rules.APRIL_TRANSACTIONS),
+    CURRENT_TRANSACTIONS,
+)
+
+REPAIRED_MEMBERS = _repaired(
+    "EID",
+    MEMBERS_AFTER_CATCH_UP,
+    f"SELECT * EXCLUDE (file_dt_tm) FROM ({rules.full_loyalty_batch('2021-05-03 02:00:00')})",
+)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from feedwright.sources import Sources
 BOOKING_KEYS = ("ServicesAppointmentId", "EID", "PetEID", "SKU")
 BOOKING_MONTH = "substring_index(AppointmentDttm, '-', 2)"
 ITEM_KEYS = ("work_order_id", "service_product_id")
+SHORT_WINDOW = timedelta(days=92)
 
 # The feed's code lists and fixed values.
 CHANNELS = {"IN-STORE": ("STORE", "IN-STORE"), "DIGITAL": ("ONLINE", "ONLINE MOBILE"), "SRC": ("SRC",)}
@@ -172,10 +175,11 @@ def changed_appointments(sources: Sources, window: TimeWindow) -> DataFrame:
 def changed_services(sources: Sources, window: TimeWindow) -> DataFrame:
     """A window's appointments with their services and customers. All their versions and copies give rows.
 
-    Only the items of the window's work orders are ranked, not those of all history.
+    For a short window, only the items of its work orders are ranked. A long one needs most of them anyway.
     """
-    changed = changed_appointments(sources, window)
-    items = having_keys(sources.order_items(), changed, ["work_order_id"])
+    changed, items = changed_appointments(sources, window), sources.order_items()
+    if window.end - window.start <= SHORT_WINDOW:
+        items = having_keys(items, changed, ["work_order_id"])
     visits = changed.join(sources.work_orders(), "work_order_id").join(accounts(sources), "account_id")
     customer_rows = sources.customers().select("person_id", "customer_eid")
     return with_services(visits, items, sources).join(customer_rows, "person_id")

@@ -23,6 +23,7 @@ from feedwright.sources import Sources
 PET_KEYS = ("EID", "PetEID")
 ANIMAL = ("customer_eid", "animal_name", "animal_species", "animal_breed")
 UNKNOWN_BIRTH_DATE = "0001-01-01 00:00:00"
+_OWN_NAMES = {"active_flag": "pet_active", "update_dt_tm": "pet_updated"}
 
 
 def _animal() -> dict[str, Column]:
@@ -36,8 +37,7 @@ def _animal() -> dict[str, Column]:
 
 def registrations(sources: Sources) -> DataFrame:
     """The pets, with what identifies the animal and with names that do not clash with a link's."""
-    pets = sources.pets().withColumnsRenamed({"active_flag": "pet_active", "update_dt_tm": "pet_updated"})
-    return pets.withColumns(_animal())
+    return sources.pets().withColumnsRenamed(_OWN_NAMES).withColumns(_animal())
 
 
 def survivor_order() -> list[Column]:
@@ -60,12 +60,14 @@ def pet_counts(sources: Sources, links: DataFrame) -> DataFrame:
 def links_due(sources: Sources, run_time: datetime) -> DataFrame:
     """Links with their pets, if the customer changed in this run or the pet or link had changed by then.
 
-    A customer's versions are reduced to one flag first, so that they do not multiply the links.
+    A customer's versions are reduced to one flag first, so that they do not multiply the links. The pets
+    are never broadcast, because their free texts take far more memory than their files suggest.
     """
     changed_now = F.bool_or(stamped_at("update_dt_tm", run_time)).alias("customer_changed")
     customers = sources.customers().groupBy("customer_eid").agg(changed_now)
-    linked = join_summary(sources.pet_links(), customers, ["customer_eid"]).join(registrations(sources), "pet_eid")
-    return linked.where(
+    pets = sources.pets().withColumnsRenamed(_OWN_NAMES).hint("merge")
+    linked = join_summary(sources.pet_links(), customers, ["customer_eid"]).join(pets, "pet_eid")
+    return linked.withColumns(_animal()).where(
         F.col("customer_changed") | stamped_by("pet_updated", run_time) | stamped_by("update_dt_tm", run_time)
     )
 
