@@ -8,10 +8,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwright.environment import Environment
 from feedwright.functions.columns import named
 from feedwright.functions.money import as_money, total
 from feedwright.functions.times import month_of
-from feedwright.loads.environment import Environment
 from feedwright.loads.transactions import TRANSACTIONS
 from feedwright.operators.changes import stamped_before, stamped_within, within_lookback
 from feedwright.operators.skew import gathered_unless_hot

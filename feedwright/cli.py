@@ -13,10 +13,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwright.environment import QA, Environment
 from feedwright.jobs import JOBS
 from feedwright.loads.archive import rebuild_transactions
 from feedwright.loads.bookings import BOOKINGS, booking_run
-from feedwright.loads.environment import QA, Environment
 from feedwright.loads.loyalty import LOYALTY, loyalty_run
 from feedwright.loads.nightly import finish_together
 from feedwright.loads.pets import PETS, pet_run
@@ -24,7 +24,7 @@ from feedwright.loads.run import LOADED
 from feedwright.loads.transactions import TRANSACTIONS, transaction_run
 from feedwright.periods import TimeWindow, parse_time
 from feedwright.session import build_session
-from feedwright.sinks.table import KeyedTable
+from feedwright.sinks.versioned import VersionedTable
 from feedwright.sources import Sources
 from feedwright.streaming.arrivals import arriving
 from feedwright.streaming.bookings import BookingStream, BookingValueStream, StatusStream
@@ -86,6 +86,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     job = STREAMS[options.name](Sources(spark, options.sources), options.environment)
+    if options.backfill:
+        job.replay()
     inputs = [arriving(spark, table, f"{options.landing}/{table}", options.files_per_batch) for table in job.reads]
     job.start(*inputs, every=options.every).awaitTermination()
     return 0
@@ -98,7 +100,7 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _list_unused_files(spark: SparkSession, options: argparse.Namespace) -> int:
-    for path in KeyedTable(spark, options.table, keys=()).unused_files(options.keep_versions):
+    for path in VersionedTable(spark, options.table).unused_files(options.keep_versions):
         print(path)
     return 0
 
@@ -152,7 +154,8 @@ def _load_options(command: argparse.ArgumentParser) -> None:
 def _stream_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("name", choices=STREAMS)
     command.add_argument("--landing", required=True, help="folder with a subfolder of arriving files for each table")
-    command.add_argument("--files-per-batch", type=int)
+    command.add_argument("--backfill", action="store_true", help="first fill the table, once, from the stored sources")
+    command.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
     command.add_argument("--every", help="keep running at this interval, such as '5 minutes'; default: catch up, stop")
 
 

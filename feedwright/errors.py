@@ -19,7 +19,7 @@ class AmbiguousMatch(BatchRefused):
 
 
 class SchemaMismatch(BatchRefused):
-    """The batch lacks a column that the target table needs."""
+    """The batch lacks a column that the target table needs, or has one that it cannot take."""
 
 
 class BrokenFeed(Exception):

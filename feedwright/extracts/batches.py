@@ -6,8 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwright.environment import Environment, Feed
 from feedwright.loads.bookings import BOOKINGS
-from feedwright.loads.environment import Environment, Feed
 from feedwright.loads.loyalty import LOYALTY
 from feedwright.loads.pets import PETS
 from feedwright.loads.transactions import TRANSACTIONS, stage_sales

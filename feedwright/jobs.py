@@ -10,7 +10,7 @@ from feedwright.audits import bookings as booking_audits
 from feedwright.audits import loyalty as loyalty_audits
 from feedwright.audits import sources as source_audits
 from feedwright.audits import transactions as transaction_audits
-from feedwright.loads import archive, bookings, loyalty, pets, repair, transactions
+from feedwright.loads import archive, bookings, consolidated, loyalty, pets, repair, transactions
 from feedwright.marketing import attribution, audiences, buyers
 from feedwright.masterdata import customers, identity
 from feedwright.masterdata import pets as pet_records
@@ -26,7 +26,7 @@ JOBS = (
     bookings.service_booking_history_load,
     bookings.booking_hard_delete_merge,
     transactions.transaction_details_catchup,
-    transactions.transaction_consolidated_load,
+    consolidated.transaction_consolidated_load,
     transactions.transaction_details_restart,
     repair.transaction_details_repair,
     repair.loyalty_summary_repair,

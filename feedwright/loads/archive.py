@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedwright.environment import Environment, Feed
 from feedwright.errors import BrokenFeed
 from feedwright.functions.money import total
 from feedwright.functions.times import parse_folder_stamp, time_text
-from feedwright.loads.environment import Environment, Feed
 from feedwright.loads.transactions import TRANSACTIONS
 from feedwright.operators.versions import drop_superseded
 from feedwright.parallel import in_parallel
@@ -23,7 +23,7 @@ from feedwright.scratch import materialize
 from feedwright.sinks.feed import UNPARSED, read_feed, salvage_feed, write_feed, write_manifest
 from feedwright.sinks.files import Folder
 from feedwright.sinks.staging import filed_by, replace_table
-from feedwright.sinks.table import Version
+from feedwright.sinks.versioned import Version
 from feedwright.sources import Sources
 
 

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.loads.environment import Environment, Feed
+from feedwright.environment import Environment, Feed
 from feedwright.loads.run import LOADED, LoadReport
 from feedwright.plans.layout import RUN_STAMP
 from feedwright.sinks.feed import read_feed

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.loads.environment import Environment, Feed
+from feedwright.environment import Environment, Feed
 from feedwright.loads.loyalty import LOYALTY, catch_up_loyalty
 from feedwright.loads.transactions import TRANSACTIONS, catch_up_transactions
 from feedwright.operators.changes import stamped_since, stamped_within

@@ -11,14 +11,15 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwright.environment import Environment, Feed
 from feedwright.errors import ZERO_RECORDS, BatchRefused, EmptyBatch
-from feedwright.loads.environment import Environment, Feed
 from feedwright.parallel import in_parallel
 from feedwright.periods import parse_time, time_label
 from feedwright.plans.layout import RUN_STAMP
 from feedwright.sinks.feed import write_feed
 from feedwright.sinks.files import Folder
-from feedwright.sinks.table import KeyedTable, StagedBatch, Version
+from feedwright.sinks.table import KeyedTable
+from feedwright.sinks.versioned import StagedBatch, Version
 
 log = logging.getLogger(__name__)
 

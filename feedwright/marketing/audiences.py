@@ -7,8 +7,8 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwright.environment import Environment
 from feedwright.functions.text import BLANK_NAME
-from feedwright.loads.environment import Environment
 from feedwright.operators.changes import stamped_before
 from feedwright.operators.joins import join_summary
 from feedwright.periods import LAST_NIGHT, PERIOD_END

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.loads.environment import Environment
+from feedwright.environment import Environment
 from feedwright.operators.changes import stamped_since
 from feedwright.operators.components import linked_groups, with_root
 from feedwright.operators.joins import having_keys, with_group_count

@@ -7,8 +7,8 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwright.environment import Environment
 from feedwright.functions.columns import named
-from feedwright.loads.environment import Environment
 from feedwright.models.logistic import Logistic, score
 from feedwright.models.store import save_model
 from feedwright.periods import LAST_TWO_MONTHS

@@ -7,9 +7,9 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedwright.environment import Environment
 from feedwright.functions.codes import as_bit
 from feedwright.functions.columns import named
-from feedwright.loads.environment import Environment
 from feedwright.models.logistic import Logistic, score
 from feedwright.models.store import save_model
 from feedwright.operators.changes import stamped_before, stamped_within

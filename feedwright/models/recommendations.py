@@ -13,8 +13,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwright.environment import Environment
 from feedwright.functions.columns import named
-from feedwright.loads.environment import Environment
 from feedwright.models.store import save_model
 from feedwright.operators.joins import having_keys, join_summary
 from feedwright.operators.ranking import with_running_total

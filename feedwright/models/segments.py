@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.loads.environment import Environment
+from feedwright.environment import Environment
 from feedwright.marketing.buyers import recency_frequency_spend
 from feedwright.models.store import save_model
 from feedwright.periods import PERIOD_END

@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from feedwright.loads.environment import Environment
+from feedwright.environment import Environment
 from feedwright.sinks.files import Folder
 
 log = logging.getLogger(__name__)

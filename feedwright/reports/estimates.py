@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedwright.environment import Environment
 from feedwright.functions.columns import named
 from feedwright.functions.times import epoch_seconds, month_of
-from feedwright.loads.environment import Environment
 from feedwright.sinks.staging import replace_table
 from feedwright.sources import Sources
 

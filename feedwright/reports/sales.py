@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedwright.environment import Environment
 from feedwright.functions.columns import named
 from feedwright.functions.money import as_money, total
 from feedwright.functions.times import month_of
-from feedwright.loads.environment import Environment
 from feedwright.operators.cooccurrence import frequent_pairs
 from feedwright.operators.joins import join_dimension, join_summary
 from feedwright.operators.versions import first_per_key, top_per_key

@@ -38,7 +38,7 @@ def write_feed(rows: DataFrame, path: str, *, rows_per_file: int | None = None,
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:
-    """Whether the write of the feed folder ran to its end."""
+    """Whether the write of a folder ran to its end."""
     return Folder(spark, path).has(FINISHED_MARKER)
 
 

@@ -19,9 +19,9 @@ def filed_by(rows: DataFrame, age: Column | str) -> DataFrame:
     return rows.select("*", *named(_age=age)).hint("rebalance", "_age").drop("_age")
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), rows_per_file: int = 0) -> DataFrame:
     """Replace the table's rows and schema, and return it as read from storage."""
     Folder(rows.sparkSession, path).require_replaceable()
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", maxRecordsPerFile=rows_per_file)
     (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,69 +1,33 @@
-"""A stored Parquet table whose rows can be changed by key.
-
-Data files are never modified. A change writes new files and then publishes one small JSON file that
-names the table's current ones, so readers see the state before or after it and nothing in between. Only
-the files that hold a changed key are rewritten. A table has one writer at a time.
-"""
+"""A stored table whose rows can be changed by key. Only the files that hold a changed key are rewritten."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedwright.errors import AmbiguousMatch
+from feedwright.errors import AmbiguousMatch, SchemaMismatch
 from feedwright.operators.joins import estimated_bytes, having_keys, lacking_keys, look_up
 from feedwright.operators.upsert import Upsert, conform, merged_schema, shared_keys
 from feedwright.parallel import in_parallel
-from feedwright.scratch import materialize_measured, measured
-from feedwright.sinks.files import Folder
+from feedwright.scratch import materialize_measured
 from feedwright.sinks.staging import filed_by, replace_table
+from feedwright.sinks.versioned import FileSizes, StagedBatch, Version, VersionedTable, without
 
 # Smaller files join every rewrite, which keeps frequent loads from piling them up.
 SMALL_FILE_BYTES = 4 * 2**20
 # The most that the changed keys may take up in storage if they are to be broadcast.
 BROADCAST_KEY_BYTES = 10 * 2**20
 
-FileSizes = dict[str, int]
-
-
-@dataclass(frozen=True)
-class StagedBatch:
-    """Rows that lie in the table's folder but belong to no version yet."""
-
-    schema: dict
-    files: FileSizes
-    rows: int
-
-
-@dataclass(frozen=True)
-class Version:
-    """A published state of the table, with the run that made it and what that run did with its batch."""
-
-    number: int
-    schema: dict
-    files: FileSizes = field(repr=False)
-    run: str | None = None
-    inserted: int = 0
-    updated: int = 0
-    rejected: int = 0
-
-    def made_by(self, run: str | None) -> bool:
-        return run is not None and run == self.run
 
-
-class KeyedTable:
+class KeyedTable(VersionedTable):
     """The table at ``path``. With ``evolve`` an upsert may add columns; without, the schema is fixed.
 
     Where changes mostly concern recent rows, ``age`` is an expression for the day or month of a row.
     Rewrites then keep old and recent rows in separate files, so that the old ones are left alone later.
-
-    A change can name its ``run``. If that run made the current version, it is not applied a second time.
     """
 
     def __init__(
@@ -76,71 +40,11 @@ class KeyedTable:
         age: str | None = None,
         small_file_bytes: int = SMALL_FILE_BYTES,
     ) -> None:
-        self.spark = spark
-        self.path = path
+        super().__init__(spark, path)
         self.keys = list(keys)
         self.evolve = evolve
         self.age = age
         self.small_file_bytes = small_file_bytes
-        self._folder = Folder(spark, path)
-        # A stream publishes a version per batch, so they are listed only once and then followed by number.
-        self._last_seen: int | None = None
-
-    def version(self, number: int) -> Version | None:
-        stored = self._folder.read_json(_version_file(number))
-        return Version(**stored) if stored else None
-
-    def latest(self) -> Version | None:
-        """The current version, or None before the first load."""
-        if self._last_seen is None:
-            self._last_seen = max((int(name.partition(".")[0]) for name in self._folder.names("versions")), default=0)
-        number = self._last_seen
-        while self._folder.has(_version_file(number + 1)):
-            number += 1
-        self._last_seen = number
-        return self.version(number)
-
-    def version_of(self, run: str, after: int = 0) -> Version | None:
-        """The version that ``run`` published, looking only at those numbered above ``after``."""
-        version = self.version(after + 1)
-        while version and not version.made_by(run):
-            version = self.version(version.number + 1)
-        return version
-
-    def read(self, state: Version | StagedBatch | None = None) -> DataFrame:
-        """The current rows, or those of a given version or staged batch."""
-        state = state or self._loaded()
-        return self._scan(state, state.files)
-
-    def rewritten_by(self, version: Version) -> tuple[DataFrame, DataFrame]:
-        """The rows of the files that a version retired and of those that it added; unchanged ones are in both."""
-        previous = self.version(version.number - 1)
-        earlier = previous.files if previous else {}
-        retired, added = _without(earlier, version.files), _without(version.files, earlier)
-        return self._scan(version, retired), self._scan(version, added)
-
-    def unused_files(self, keep_versions: int = 2) -> list[str]:
-        """Data files that the newest versions do not need, for housekeeping while no load is unfinished."""
-        if keep_versions < 1:
-            raise ValueError("the current version must be kept")
-        newest = self._loaded().number
-        numbers = range(max(1, newest - keep_versions + 1), newest + 1)
-        needed = {name for number in numbers for name in self.version(number).files}
-        stored = (name for folder in self._folder.names("data") for name in self._files_in(folder))
-        return [f"{self.path}/data/{name}" for name in stored if name not in needed]
-
-    def stage(self, rows: DataFrame) -> StagedBatch:
-        """Compute a batch once and count it. The table does not change yet."""
-        observed, observation = measured(rows)
-        return StagedBatch(rows.schema.jsonValue(), self._write(observed), observation.get["rows"])
-
-    def replace(self, batch: DataFrame | StagedBatch, run: str | None = None) -> Version:
-        """Create the table, or replace its rows and schema."""
-        current = self.latest()
-        if current and current.made_by(run):
-            return current
-        staged = self._staged(batch)
-        return self._publish(current, staged.schema, staged.files, run, inserted=staged.rows)
 
     def upsert(self, batch: DataFrame | StagedBatch, run: str | None = None, rejects: str | None = None) -> Version:
         """Apply a batch by the rules of :mod:`feedwright.operators.upsert`; the first one creates the table.
@@ -176,7 +80,7 @@ class KeyedTable:
             # Every batch row becomes exactly one table row, so the staged files are used as they are.
             written = (self._rewrite(shared, lambda keys: outcome(keys).kept()) if updated else touched) | staged.files
         done = {"inserted": staged.rows - updated - rejected, "updated": updated, "rejected": rejected}
-        return self._publish(current, schema.jsonValue(), _without(current.files, touched) | written, run, **done)
+        return self._publish(current, schema.jsonValue(), without(current.files, touched) | written, run, **done)
 
     def delete(self, keys: DataFrame, run: str | None = None) -> Version:
         """Remove all rows of the given keys."""
@@ -191,6 +95,8 @@ class KeyedTable:
         if current is None or current.made_by(run):
             return current or self.replace(rows, run)
         kept, added = in_parallel(self.spark, [partial(self._cleared_of, current, keys), partial(self._staged, rows)])
+        if foreign := _typed_columns(added) - _typed_columns(current):
+            raise SchemaMismatch(f"the table has no column {', '.join(sorted(foreign))}")
         return self._publish(current, current.schema, kept | added.files, run)
 
     def fold(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], run: str | None = None) -> Version:
@@ -212,7 +118,7 @@ class KeyedTable:
             combined = combine(having_keys(stored, keys, self.keys).unionByName(rows))
             return lacking_keys(stored, keys, self.keys).unionByName(conform(combined, stored.schema))
 
-        files = _without(current.files, touched) | self._rewrite(found, renewed)
+        files = without(current.files, touched) | self._rewrite(found, renewed)
         return self._publish(current, current.schema, files, run)
 
     def _search(self, version: Version, keys: DataFrame) -> tuple[FileSizes, DataFrame] | None:
@@ -232,7 +138,7 @@ class KeyedTable:
         """Files that together hold the version's rows except those of ``keys``."""
         touched, found = self._search(version, keys) or (version.files, keys)
         kept = partial(lacking_keys, self._scan(version, touched), keys=self.keys)
-        return _without(version.files, touched) | (self._rewrite(found, kept) if touched else {})
+        return without(version.files, touched) | (self._rewrite(found, kept) if touched else {})
 
     def _rewrite(self, changed_keys: DataFrame, join_with: Callable[[DataFrame], DataFrame]) -> FileSizes:
         """Write what comes of joining some of the table's files with the keys that change in them.
@@ -245,38 +151,6 @@ class KeyedTable:
         rows = join_with(changed_keys)
         return self._write(filed_by(rows, self.age) if self.age else rows)
 
-    def _loaded(self) -> Version:
-        current = self.latest()
-        if current is None:
-            raise FileNotFoundError(f"no table has been loaded at {self.path}")
-        return current
-
-    def _scan(self, state: Version | StagedBatch, files: FileSizes) -> DataFrame:
-        schema = StructType.fromJson(state.schema)
-        if not files:
-            return conform(self.spark.range(1).select().limit(0), schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{name}" for name in files))
-
-    def _staged(self, batch: DataFrame | StagedBatch) -> StagedBatch:
-        return self.stage(batch) if isinstance(batch, DataFrame) else batch
-
-    def _write(self, rows: DataFrame) -> FileSizes:
-        folder = uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/data/{folder}")
-        return self._files_in(folder)
-
-    def _files_in(self, folder: str) -> FileSizes:
-        return {f"{folder}/{name}": size for name, size in self._folder.sizes(f"data/{folder}").items()}
-
-    def _publish(self, base: Version | None, schema: dict, files: FileSizes, run: str | None, **counts: int) -> Version:
-        version = Version(base.number + 1 if base else 1, schema, files, run, **counts)
-        self._folder.create_json(_version_file(version.number), asdict(version))
-        return version
-
-
-def _version_file(number: int) -> str:
-    return f"versions/{number:010d}.json"
-
 
-def _without(files: FileSizes, others: FileSizes) -> FileSizes:
-    return {name: size for name, size in files.items() if name not in others}
+def _typed_columns(state: Version | StagedBatch) -> set[str]:
+    return {field.simpleString().lower() for field in StructType.fromJson(state.schema)}

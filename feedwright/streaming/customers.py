@@ -7,11 +7,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwright.environment import Environment
 from feedwright.functions.columns import named
 from feedwright.operators.versions import drop_superseded, first_per_key
 from feedwright.plans.loyalty import HAS_CARD, LOYALTY_KEYS, as_summaries, card_accounts, newest_memberships
 from feedwright.plans.pets import pet_counts
-from feedwright.scratch import materialize_each
 from feedwright.sources import Sources
 from feedwright.streaming.job import StreamJob
 
@@ -29,8 +29,10 @@ class LoyaltyStream(StreamJob):
 
     @cached_property
     def _memberships_and_pets(self) -> list[DataFrame]:
-        lookups = [newest_memberships(card_accounts(self.sources)), pet_counts(self.sources, self.sources.pet_links())]
-        return materialize_each(lookups, "loyalty-lookup")
+        return self.store_lookups(
+            memberships=newest_memberships(card_accounts(self.sources)),
+            pet_counts=pet_counts(self.sources, self.sources.pet_links()),
+        )
 
     def apply(self, batch: DataFrame, run: str) -> None:
         def newest(versions: DataFrame) -> DataFrame:
@@ -58,11 +60,11 @@ class PetLinkStream(StreamJob):
         self.target.replace_keys(batch, links.groupBy("customer_eid").agg(*figures), run)
 
 
-def loyalty_summary_stream(spark: SparkSession, folder: str) -> DataFrame:
+def loyalty_summary_stream(spark: SparkSession, folder: str, environment: Environment | None = None) -> DataFrame:
     """Replay all customer rows through :class:`LoyaltyStream`, and return its table."""
-    return LoyaltyStream(Sources(spark, folder)).replay()
+    return LoyaltyStream(Sources(spark, folder), environment).replay()
 
 
-def pet_link_stream(spark: SparkSession, folder: str) -> DataFrame:
+def pet_link_stream(spark: SparkSession, folder: str, environment: Environment | None = None) -> DataFrame:
     """Replay all link rows through :class:`PetLinkStream`, and return its table."""
-    return PetLinkStream(Sources(spark, folder)).replay()
+    return PetLinkStream(Sources(spark, folder), environment).replay()

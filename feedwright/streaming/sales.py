@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwright.environment import Environment
 from feedwright.functions.columns import named
 from feedwright.functions.money import total
 from feedwright.operators.versions import newest_distinct
@@ -86,11 +87,11 @@ def _totals(contributions: DataFrame) -> DataFrame:
     return contributions.groupBy("location_id", "day_dt").agg(*figures).where("line_count > 0")
 
 
-def transaction_details_stream(spark: SparkSession, folder: str) -> DataFrame:
+def transaction_details_stream(spark: SparkSession, folder: str, environment: Environment | None = None) -> DataFrame:
     """Replay all till lines through :class:`TransactionStream`, and return its table."""
-    return TransactionStream(Sources(spark, folder)).replay()
+    return TransactionStream(Sources(spark, folder), environment).replay()
 
 
-def store_sales_stream(spark: SparkSession, folder: str) -> DataFrame:
+def store_sales_stream(spark: SparkSession, folder: str, environment: Environment | None = None) -> DataFrame:
     """Replay all till lines through :class:`StoreSalesStream`, and return its table."""
-    return StoreSalesStream(Sources(spark, folder)).replay()
+    return StoreSalesStream(Sources(spark, folder), environment).replay()

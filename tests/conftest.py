@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from feedwright.loads.environment import Environment
+from feedwright.environment import Environment
 from feedwright.session import build_session
 from tests.messy import messy_tables
 from tests.support import Collected, data_folder, make_sources

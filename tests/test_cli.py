@@ -8,10 +8,10 @@ import pytest
 from feedwright import cli
 from feedwright.plans.sql import APRIL_TRANSACTIONS
 from feedwright.scratch import shared_folder
-from feedwright.sinks.table import KeyedTable
-from feedwright.streaming.sql import ACTIVE_PET_COUNTS
+from feedwright.sinks.versioned import VersionedTable
+from feedwright.streaming.sql import ACTIVE_PET_COUNTS, STORE_DAY_TOTALS
 from tests.messy import messy_tables
-from tests.support import assert_matches_sql, data_folder, write_rows
+from tests.support import assert_matches_sql, data_folder, make_sources, write_rows
 
 APRIL = ["2021-04-01 00:00:00", "2021-05-01 00:00:00"]
 TIMES = ["--run-time", "2021-04-30 02:00:00", "--booking-window", *APRIL, "--sales-window", *APRIL]
@@ -53,7 +53,7 @@ def test_production_load_from_a_catalog_database(spark, messy_folder, tmp_path):
     place = ["--sources", "catalog:crm_sources", "--root", str(tmp_path), "--env", "PROD"]
     times = ["--sales-window", *(f"{time}.000Z" for time in APRIL), "--stamp", APRIL[1]]
     assert cli.main(["load", "--jobs", "transaction_details_load", *place, *times]) == 0
-    stored = KeyedTable(spark, str(tmp_path / "prod/tables/crm_transaction_details"), [])
+    stored = VersionedTable(spark, str(tmp_path / "prod/tables/crm_transaction_details"))
     assert_matches_sql(stored.read(), messy_folder, APRIL_TRANSACTIONS)
 
 
@@ -77,7 +77,7 @@ def test_rebuild_restores_the_table_and_leaves_its_old_files_unused(spark, tmp_p
     loaded_files = {str(path) for path in (tmp_path / table).rglob("*.parquet")}
 
     assert cli.main(["rebuild", *root]) == 0
-    assert_matches_sql(KeyedTable(spark, str(tmp_path / table), []).read(), folder, APRIL_TRANSACTIONS)
+    assert_matches_sql(VersionedTable(spark, str(tmp_path / table)).read(), folder, APRIL_TRANSACTIONS)
     capsys.readouterr()
     assert cli.main(["unused-files", str(tmp_path / table), "--keep-versions", "1"]) == 0
     assert set(capsys.readouterr().out.split()) == loaded_files
@@ -87,10 +87,22 @@ def test_stream_command(spark, messy_folder, tmp_path):
     write_rows(tmp_path / "in/cdm_customer_pet/0.parquet", "cdm_customer_pet", messy_tables(seed=1)["cdm_customer_pet"])
     folders = ["--sources", messy_folder, "--root", str(tmp_path), "--landing", str(tmp_path / "in")]
     assert cli.main(["stream", "pet_links", *folders]) == 0
-    stored = KeyedTable(spark, str(tmp_path / "qa/streams/pet_links/target"), [])
+    stored = VersionedTable(spark, str(tmp_path / "qa/streams/pet_links/target"))
     assert_matches_sql(stored.read(), messy_folder, ACTIVE_PET_COUNTS)
 
 
+def test_stream_follows_its_backfill(spark, messy_folder, tmp_path):
+    lines = messy_tables(seed=1)["sales_trans_sku"]
+    stored = make_sources(spark, tmp_path / "stored", sales_trans_sku=lines[:1000]).location
+    write_rows(tmp_path / "in/sales_trans_sku/0.parquet", "sales_trans_sku", lines[900:])
+    folders = ["--sources", stored, "--root", str(tmp_path), "--landing", str(tmp_path / "in")]
+    for _ in range(2):
+        assert cli.main(["stream", "store_sales", "--backfill", *folders]) == 0
+    totals = VersionedTable(spark, str(tmp_path / "qa/streams/store_sales/target"))
+    assert totals.latest().number == 4
+    assert_matches_sql(totals.read(), messy_folder, STORE_DAY_TOTALS)
+
+
 @pytest.mark.parametrize("job", cli.JOBS)
 def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit, match="0"):

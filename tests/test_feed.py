@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql.types import StructType
 
+from feedwright.environment import Feed
 from feedwright.errors import BrokenFeed
 from feedwright.loads.archive import rebuild_target
-from feedwright.loads.environment import Feed
 from feedwright.sinks.feed import is_finished, read_feed, read_verified, write_feed, write_manifest
 from feedwright.sinks.staging import replace_table
 from tests.support import assert_same_rows, at, frame

@@ -2,7 +2,7 @@
 
 import pytest
 
-from feedwright.loads import archive, bookings, loyalty, nightly, pets, repair, sql, transactions
+from feedwright.loads import archive, bookings, consolidated, loyalty, nightly, pets, repair, sql, transactions
 from feedwright.plans import sql as rules
 from tests.support import assert_matches_sql
 
@@ -20,7 +20,7 @@ EXPECTED = {
     transactions.transaction_details_load: sql.LOADED_TRANSACTIONS,
     transactions.transaction_details_catchup: sql.TRANSACTIONS_AFTER_CATCH_UP,
     transactions.transaction_details_restart: sql.TRANSACTION_RUN_FIGURES,
-    transactions.transaction_consolidated_load: sql.CONSOLIDATED_TRANSACTIONS,
+    consolidated.transaction_consolidated_load: sql.CONSOLIDATED_TRANSACTIONS,
     repair.transaction_details_repair: sql.REPAIRED_TRANSACTIONS,
     repair.loyalty_summary_repair: sql.REPAIRED_MEMBERS,
     nightly.nightly_feeds_run: sql.NIGHTLY_DELIVERIES,

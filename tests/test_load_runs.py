@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from feedwright.environment import Environment, Feed
 from feedwright.errors import AmbiguousMatch, EmptyBatch, LoadsFailed
 from feedwright.loads import bookings, loyalty, nightly, pets, transactions
 from feedwright.loads import run as run_steps
-from feedwright.loads.environment import Environment, Feed
 from feedwright.loads.run import LoadRun
 from feedwright.loads.sql import MEMBERS_AFTER_CATCH_UP, TRANSACTIONS_AFTER_CATCH_UP
 from feedwright.periods import LAST_MONTH, LAST_NIGHT, LAST_THREE_MONTHS, MISSED_NIGHTS, PERIOD_END, wall_clock

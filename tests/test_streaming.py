@@ -118,3 +118,32 @@ def test_a_catalog_table_can_be_replayed(spark, messy_folder):
 @pytest.mark.parametrize("replay", REPLAYS)
 def test_replay_of_empty_tables_gives_an_empty_table(spark, tmp_path, replay):
     assert replay(spark, make_sources(spark, tmp_path).location).collect() == []
+
+
+def test_an_interrupted_replay_carries_on(spark, messy_folder, environment, monkeypatch):
+    job = sales.StoreSalesStream(Sources(spark, messy_folder), environment)
+
+    def fold_only_once(*arguments):
+        assert job.target.latest() is None, "stopped on purpose"
+        return KeyedTable.fold(job.target, *arguments)
+
+    monkeypatch.setattr(job.target, "fold", fold_only_once)
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        job.replay()
+    assert_matches_sql(sales.store_sales_stream(spark, messy_folder, environment), messy_folder, sql.STORE_DAY_TOTALS)
+    assert job.target.latest().number == 3
+
+
+def test_a_running_stream_picks_up_new_files(spark, messy_folder, tmp_path):
+    links, job = messy_tables(seed=1)["cdm_customer_pet"], customers.PetLinkStream(Sources(spark, messy_folder))
+    query = job.start(arriving(spark, "cdm_customer_pet", str(tmp_path)), every="100 milliseconds")
+    try:
+        for name, rows in {"early": links[:200], "late": links[200:]}.items():
+            write_rows(tmp_path / "_unfinished", "cdm_customer_pet", rows)
+            (tmp_path / "_unfinished").rename(tmp_path / f"{name}.parquet")
+            # The first wait may end on a look at the folder that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(job.read(), messy_folder, sql.ACTIVE_PET_COUNTS)

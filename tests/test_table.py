@@ -139,6 +139,14 @@ def test_fixed_schema_ignores_extra_columns_and_names_missing_ones(spark, tmp_pa
     assert_same_rows(table.read(), [(1, "a", 2)])
 
 
+def test_replacing_rows_must_have_the_types_of_the_table(spark, table):
+    before = table.replace(frame(spark, SCHEMA, [(1, "a", 1)]))
+    rows = frame(spark, "id bigint, code string, value string", [(1, "a", "one")])
+    with pytest.raises(SchemaMismatch, match="value:string"):
+        table.replace_keys(rows, rows)
+    assert table.latest() == before
+
+
 def test_readers_see_whole_versions_only(spark, table):
     table.replace(frame(spark, SCHEMA, [(1, "a", 1)]))
     opened_earlier = table.read()
