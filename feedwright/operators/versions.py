@@ -1,7 +1,7 @@
 """Choosing among the versions and copies of a record.
 
-Every rank here is filtered at once. Spark then applies the limit on both sides of the shuffle, so a key
-with billions of versions sends a handful of rows per task. Null stamps are the oldest.
+Every row number here is filtered at once. Spark then applies the limit on both sides of the shuffle, so
+a key with billions of versions sends a handful of rows per task. Null stamps are the oldest.
 """
 
 from __future__ import annotations
@@ -54,8 +54,21 @@ def newest_distinct(rows: DataFrame, keys: Sequence[str], stamp: str, spread_by:
     if has_hot_key(rows, spread_by):
         keyed = rows.distinct().withColumn("_key", F.struct(*keys))
         return drop_superseded(keyed, ["_key"], stamp).drop("_key")
-    rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(stamp)))
-    return rows.repartition(*spread_by).distinct().withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+    # Packed into one column, wide rows are moved as they are and opened only where a key repeats.
+    version = F.struct(stamp, *(name for name in rows.columns if name not in (*keys, stamp)))
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc("_version"))
+    compared = {
+        "_newest": F.first(f"_version.{stamp}").over(newest_first.rowsBetween(Window.unboundedPreceding, 0)),
+        "_previous": F.lag("_version").over(newest_first),
+    }
+    return (
+        rows.select(*keys, version.alias("_version"))
+        .repartition(*spread_by)
+        .withColumns(compared)
+        .where(f"_version.{stamp} <=> _newest AND NOT _version <=> _previous")
+        .select(*(name if name in keys else f"_version.{name}" for name in rows.columns))
+    )
 
 
 def drop_superseded(rows: DataFrame, keys: Sequence[str], stamp: str) -> DataFrame:
