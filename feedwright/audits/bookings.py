@@ -19,8 +19,10 @@ from feedwright.plans.bookings import (
     accounts,
     assets,
     booking_batch,
+    changed_services,
     current_appointments,
     item_price,
+    persons,
     service_products,
 )
 from feedwright.plans.layout import RUN_STAMP
@@ -135,8 +137,9 @@ def booking_pet_audit(
     the customer has no profile of that animal, or 'unknown_pet'.
     """
     sources = Sources(spark, folder)
-    booked = booking_batch(sources, window).selectExpr("EID AS customer_eid", "try_cast(PetEID AS bigint) AS pet_eid")
-    described = booked.dropna().distinct().join(registrations(sources), "pet_eid", "left")
+    per_person = changed_services(sources, window).select("person_id", "pet_eid").dropna().distinct()
+    booked = join_summary(persons(sources), per_person, ["person_id"]).select("customer_eid", "pet_eid").distinct()
+    described = booked.join(registrations(sources), "pet_eid", "left")
     profiles = kept_animals(sources, run_time).selectExpr(*ANIMAL, "pet_eid AS profile_pet_eid")
     outcome = """
         CASE WHEN animal_name IS NULL THEN 'unknown_pet' WHEN profile_pet_eid IS NULL THEN 'not_sent'

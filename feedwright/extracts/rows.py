@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedwright.operators.changes import stamped_at, stamped_within, within_lookback
 from feedwright.operators.joins import join_summary, with_group_count
@@ -124,8 +125,8 @@ def visits_of_window(spark: SparkSession, folder: str, window: TimeWindow = BOOK
 
 
 def keepers_with_pets(spark: SparkSession, folder: str) -> DataFrame:
-    """The person ids of all customers, with the pets ever linked to them."""
+    """All customers, each with the time of their last change, and the pets ever linked to them."""
     sources = Sources(spark, folder)
-    links = sources.pet_links().select("customer_eid", "pet_eid").distinct()
-    kept = links.join(sources.pets(), "pet_eid").join(bookings.persons(sources), "customer_eid")
-    return kept.select("person_id", "customer_eid", "pet_eid", "pet_name")
+    keepers = sources.customers().groupBy("customer_eid").agg(F.max("update_dt_tm").alias("last_change"))
+    kept = sources.pet_links().select("customer_eid", "pet_eid").distinct().join(sources.pets(), "pet_eid")
+    return join_summary(kept, keepers, ["customer_eid"]).select("customer_eid", "last_change", "pet_eid", "pet_name")

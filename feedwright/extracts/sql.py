@@ -127,8 +127,8 @@ FROM svcs_appointment JOIN svcs_work_order USING (work_order_id)
 WHERE svcs_update_tstmp >= '2021-03-29 15:00:01' AND svcs_update_tstmp < '2021-05-01'
 """
 KEEPERS_WITH_PETS = """
-SELECT DISTINCT person_id, customer_eid, pet_eid, pet_name
-FROM cdm_customer JOIN cdm_customer_pet USING (customer_eid) JOIN cdm_pet USING (pet_eid) WHERE person_id IS NOT NULL
+SELECT customer_eid, max(cdm_customer.update_dt_tm) AS last_change, pet_eid, pet_name
+FROM cdm_customer JOIN cdm_customer_pet USING (customer_eid) JOIN cdm_pet USING (pet_eid) GROUP BY ALL
 """
 
 MEMBERS_AFTER_RUN = upserted("EID", _EARLIER_MEMBERS, rules.LOYALTY_BATCH)

@@ -14,6 +14,7 @@ from feedwright.errors import BrokenFeed
 from feedwright.functions.money import total
 from feedwright.functions.times import parse_folder_stamp, time_text
 from feedwright.loads.transactions import TRANSACTIONS
+from feedwright.operators.filing import filed_by
 from feedwright.operators.versions import drop_superseded
 from feedwright.parallel import in_parallel
 from feedwright.periods import LAST_MONTH, TimeWindow
@@ -22,7 +23,7 @@ from feedwright.plans.transactions import SALE_DAY, transaction_batch, transacti
 from feedwright.scratch import materialize
 from feedwright.sinks.feed import UNPARSED, read_feed, salvage_feed, write_feed, write_manifest
 from feedwright.sinks.files import Folder
-from feedwright.sinks.staging import filed_by, replace_table
+from feedwright.sinks.staging import replace_table
 from feedwright.sinks.versioned import Version
 from feedwright.sources import Sources
 

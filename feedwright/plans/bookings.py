@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from feedwright.functions.codes import as_bit, classify, is_code
 from feedwright.functions.money import price_text
 from feedwright.functions.text import full_name, or_empty
-from feedwright.functions.times import epoch_seconds, store_time, time_text
+from feedwright.functions.times import epoch_seconds, month_of, store_time, time_text
 from feedwright.operators.changes import stamped_within
+from feedwright.operators.filing import filed_by
 from feedwright.operators.joins import having_keys, join_dimension
 from feedwright.operators.versions import first_per_key, newest_if_unique
 from feedwright.periods import TimeWindow
@@ -173,7 +174,7 @@ def changed_appointments(sources: Sources, window: TimeWindow) -> DataFrame:
 
 
 def changed_services(sources: Sources, window: TimeWindow) -> DataFrame:
-    """A window's appointments with their services and customers. All their versions and copies give rows.
+    """A window's appointment versions with their services and their account's ``person_id``.
 
     For a short window, only the items of its work orders are ranked. A long one needs most of them anyway.
     """
@@ -181,10 +182,15 @@ def changed_services(sources: Sources, window: TimeWindow) -> DataFrame:
     if window.end - window.start <= SHORT_WINDOW:
         items = having_keys(items, changed, ["work_order_id"])
     visits = changed.join(sources.work_orders(), "work_order_id").join(accounts(sources), "account_id")
-    customer_rows = sources.customers().select("person_id", "customer_eid")
-    return with_services(visits, items, sources).join(customer_rows, "person_id")
+    return with_services(visits, items, sources)
 
 
-def booking_batch(sources: Sources, window: TimeWindow) -> DataFrame:
-    """The batch of one window, stamped with its end."""
-    return with_run_stamp(as_bookings(changed_services(sources, window)), window.end)
+def booking_batch(sources: Sources, window: TimeWindow, *, by_month: bool = False) -> DataFrame:
+    """The batch of one window, stamped with its end. Every version and copy of a customer gives a row.
+
+    ``by_month`` arranges it for writing, so that each file holds few months of appointments.
+    """
+    rows = changed_services(sources, window).join(sources.customers().select("person_id", "customer_eid"), "person_id")
+    if by_month:
+        rows = filed_by(rows, month_of(store_time("due_date")))
+    return with_run_stamp(as_bookings(rows), window.end)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedwright.errors import AmbiguousMatch, SchemaMismatch
+from feedwright.operators.filing import filed_by
 from feedwright.operators.joins import estimated_bytes, having_keys, lacking_keys, look_up
 from feedwright.operators.upsert import Upsert, conform, merged_schema, shared_keys
 from feedwright.parallel import in_parallel
 from feedwright.scratch import materialize_measured
-from feedwright.sinks.staging import filed_by, replace_table
+from feedwright.sinks.staging import replace_table
 from feedwright.sinks.versioned import FileSizes, StagedBatch, Version, VersionedTable, without
 
 # Smaller files join every rewrite, which keeps frequent loads from piling them up.

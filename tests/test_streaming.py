@@ -1,5 +1,8 @@
 """Streams end in the state that plain SQL describes, whatever the order of arrival and wherever they stop."""
 
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -147,3 +150,13 @@ def test_a_running_stream_picks_up_new_files(spark, messy_folder, tmp_path):
     finally:
         query.stop()
     assert_matches_sql(job.read(), messy_folder, sql.ACTIVE_PET_COUNTS)
+
+
+def test_a_file_that_lands_long_after_it_was_written_is_read(spark, messy_folder, tmp_path):
+    links, job = messy_tables(seed=1)["cdm_customer_pet"], customers.PetLinkStream(Sources(spark, messy_folder))
+    for days_ago, rows in {0: links[:200], 200: links[200:]}.items():
+        file, written = tmp_path / f"{days_ago}.parquet", time.time() - days_ago * 86400
+        write_rows(file, "cdm_customer_pet", rows)
+        os.utime(file, (written, written))
+        job.start(arriving(spark, "cdm_customer_pet", str(tmp_path))).awaitTermination()
+    assert_matches_sql(job.read(), messy_folder, sql.ACTIVE_PET_COUNTS)
