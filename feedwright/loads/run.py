@@ -107,10 +107,10 @@ class LoadRun:
     def commit(self) -> Version | None:
         """Apply the batch exactly once; the target's own versions tell whether that has happened.
 
-        An empty batch that is allowed makes no version.
+        There is nothing to apply for a finished run, or for an empty batch that is allowed.
         """
         batch, after = self.stage()
-        if self.allow_empty and not batch.rows:
+        if self._progress.has("finished.json") or (self.allow_empty and not batch.rows):
             return None
         try:
             return self.target.version_of(self.attempt, after) or self._apply(batch)

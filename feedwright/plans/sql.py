@@ -35,6 +35,7 @@ list_filter(rankings, lambda r: r IS NOT NULL AND r.ranking_set_level_join_date
             list_max(list_transform(rankings, lambda s: s.ranking_set_level_join_date)))[1]
 """
 
+# The booking feed's code lists and flags.
 CHANNEL = """
 CASE upper(creation_channel) WHEN 'STORE' THEN 'IN-STORE' WHEN 'IN-STORE' THEN 'IN-STORE'
      WHEN 'ONLINE' THEN 'DIGITAL' WHEN 'ONLINE MOBILE' THEN 'DIGITAL' WHEN 'SRC' THEN 'SRC' ELSE 'OTHER' END
@@ -216,6 +217,7 @@ def sales_slice(start: str, end: str) -> str:
     """
 
 
+# The transaction feed's column names, in the receiver's order and spelling.
 TRANSACTION_COLUMNS = """
 sales_instance_id AS TransactionHeaderId, day_dt AS TransactionDttm, customer_eid AS EID,
 sku_nbr AS SKU, site_nbr AS StoreNbr, loyalty_redemption_id AS LoyaltyRedemptionId,

@@ -96,6 +96,19 @@ def test_finished_run_is_repeated_only_on_request(spark, environment):
     assert_same_rows(things_run(spark, environment, "night", [(1, 2)], again=True).loaded_target(), [(1, 2)])
 
 
+def test_finished_runs_are_not_applied_to_a_recovered_table(spark, environment):
+    first = things_run(spark, environment, "first", [(None, 1)])
+    first.finish()
+    # What the table's history looks like after it was lost and then rebuilt from its feeds.
+    (version,) = Path(first.target.path, "versions").glob("*.json")
+    version.write_text(version.read_text().replace(first.attempt, "rebuild"))
+    version.with_name(f".{version.name}.crc").unlink(missing_ok=True)
+
+    runs = [things_run(spark, environment, "first", None), things_run(spark, environment, "next", [(2, 2)], PERIOD_END)]
+    assert [report.batch_rows for report in run_steps.finish_in_order(runs)] == [1, 1]
+    assert_same_rows(environment.target(spark, THINGS).read(), [(None, 1), (2, 2)])
+
+
 def test_transaction_stamp_defaults_to_the_wall_clock(spark, messy_folder, environment):
     run = transactions.transaction_run(Sources(spark, messy_folder), environment, LAST_MONTH)
     assert abs(run.stamp - wall_clock()) < timedelta(minutes=1)
