@@ -72,5 +72,8 @@ def rebuild_target(spark: SparkSession, environment: Environment, feed: Feed, la
 
 
 def rebuild_transactions(spark: SparkSession, environment: Environment) -> Version:
-    """Recover a lost transaction table from the environment's feeds. The sources are not needed."""
+    """Recover a lost transaction table from the environment's feeds, without the sources.
+
+    Repairs are not among those feeds, so any that were made have to be run again.
+    """
     return rebuild_target(spark, environment, TRANSACTIONS, transaction_schema())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import KW_ONLY, asdict, dataclass
 from datetime import datetime
 from functools import cached_property
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.environment import Environment, Feed
 from feedwright.errors import ZERO_RECORDS, BatchRefused, EmptyBatch
+from feedwright.loads.watermarks import record_watermark
 from feedwright.parallel import in_parallel
 from feedwright.periods import parse_time, time_label
 from feedwright.plans.layout import RUN_STAMP
@@ -49,6 +50,7 @@ class LoadRun:
     kept in storage, so starting the same run in a new process carries on after the last finished step
     and with the first start's stamp. A run whose batch was refused starts over from the sources.
 
+    ``window_end``: recorded, once the run has finished, as the start of the next one.
     ``replace``: the batch replaces the target instead of being upserted.
     ``keep_rejects``: rows that compete for a stored key go to a side table instead of failing the run.
     ``allow_empty``: an empty batch finishes the run as 'Zero Records' instead of failing it.
@@ -63,6 +65,7 @@ class LoadRun:
     stamp: datetime
     build: Callable[[], DataFrame]
     _: KW_ONLY
+    window_end: datetime | None = None
     replace: bool = False
     keep_rejects: bool = False
     allow_empty: bool = False
@@ -121,17 +124,10 @@ class LoadRun:
 
     def finish(self) -> LoadReport:
         """Do whatever is left of the run."""
-        if finished := self._progress.read_json("finished.json"):
-            return LoadReport(**finished)
-        batch, _ = self.stage()
-        if version := self.commit():
-            report = self.report(LOADED, batch.rows, version.inserted, version.updated, version.rejected)
-            records = self.target.read(batch).drop(RUN_STAMP)
-            write_feed(records, report.feed_path, rows_per_file=self.feed.rows_per_file, single_file=self.single_file)
-        else:
-            report = self.report(ZERO_RECORDS)
-        self._progress.create_json("finished.json", asdict(report))
-        log.info("%s: %s, %d rows in the batch", report.target_table, report.status, report.batch_rows)
+        finished = self._progress.read_json("finished.json")
+        report = LoadReport(**finished) if finished else self._deliver()
+        if self.window_end:
+            record_watermark(self.spark, self.environment, self.feed, self.window_end)
         return report
 
     def report(self, status: str, *counts: int) -> LoadReport:
@@ -143,6 +139,18 @@ class LoadRun:
         self.finish()
         return self.target.read()
 
+    def _deliver(self) -> LoadReport:
+        batch, _ = self.stage()
+        if version := self.commit():
+            report = self.report(LOADED, batch.rows, version.inserted, version.updated, version.rejected)
+            records = self.target.read(batch).drop(RUN_STAMP)
+            write_feed(records, report.feed_path, rows_per_file=self.feed.rows_per_file, single_file=self.single_file)
+        else:
+            report = self.report(ZERO_RECORDS)
+        self._progress.create_json("finished.json", asdict(report))
+        log.info("%s: %s, %d rows in the batch", report.target_table, report.status, report.batch_rows)
+        return report
+
     def _apply(self, batch: StagedBatch) -> Version:
         if not batch.rows:
             raise EmptyBatch()
@@ -151,17 +159,17 @@ class LoadRun:
         return self.target.upsert(batch, self.attempt, self.rejects_path if self.keep_rejects else None)
 
 
-def finish_in_order(runs: Sequence[LoadRun]) -> Iterator[LoadReport]:
+def finish_in_order(runs: Sequence[LoadRun]) -> list[LoadReport]:
     """Finish consecutive runs of one load.
 
     Only the commits depend on each other. So all batches are staged together, and each feed is written
     while the next batch is being committed.
     """
     if not runs:
-        return
+        return []
     spark = runs[0].spark
     in_parallel(spark, [run.stage for run in runs])
     runs[0].commit()
     for run, following in pairwise(runs):
-        yield in_parallel(spark, [run.finish, following.commit])[0]
-    yield runs[-1].finish()
+        in_parallel(spark, [run.finish, following.commit])
+    return [run.finish() for run in runs]

@@ -13,9 +13,16 @@ from feedwright.functions.columns import named
 from feedwright.models.logistic import Logistic, score
 from feedwright.models.store import save_model
 from feedwright.operators.changes import stamped_before, stamped_within
-from feedwright.operators.joins import join_summary, lacking_keys
+from feedwright.operators.joins import join_summary
 from feedwright.periods import LAST_TWO_MONTHS, TimeWindow
-from feedwright.plans.bookings import CHANNELS, booking_channel, current_appointments, is_no_show, lead_seconds
+from feedwright.plans.bookings import (
+    CHANNELS,
+    booking_channel,
+    current_appointments,
+    is_cancelled,
+    is_no_show,
+    lead_seconds,
+)
 from feedwright.scratch import materialize
 from feedwright.sources import Sources
 
@@ -26,6 +33,7 @@ def _bookings(sources: Sources) -> DataFrame:
         booked_on="date(least(created_date, due_date))",
         lead_seconds=lead_seconds(),
         channel=booking_channel(),
+        cancelled=as_bit(is_cancelled()),
         no_show=as_bit(is_no_show()),
     )
     return appointments.select("appointment_id", "account_id", "work_order_id", "due_date", *known)
@@ -34,12 +42,14 @@ def _bookings(sources: Sources) -> DataFrame:
 def _with_roles(bookings: DataFrame, period: TimeWindow) -> DataFrame:
     """The bookings to learn from and those to be ``scored``.
 
-    A cancellation reason belongs to the work order. So an earlier booking that shares one with a scored
-    booking would give its outcome away, and is not learned from.
+    A cancellation reason belongs to the work order. On an earlier booking that shares one with a scored
+    booking it would give that outcome away, so there only the status counts.
     """
-    scored = bookings.where(stamped_within("due_date", period))
-    history = lacking_keys(bookings.where(stamped_before("due_date", period.start)), scored, ["work_order_id"])
-    return history.withColumn("scored", F.lit(False)).unionByName(scored.withColumn("scored", F.lit(True)))
+    scored = stamped_within("due_date", period)
+    shared = bookings.where(scored).selectExpr("work_order_id", "true AS shared").distinct()
+    marked = join_summary(bookings.where(stamped_before("due_date", period.end)), shared, ["work_order_id"], "left")
+    outcome = F.expr("IF(shared AND NOT scored, cancelled, no_show)")
+    return marked.withColumn("scored", scored).withColumn("no_show", outcome)
 
 
 def _with_track_record(bookings: DataFrame) -> DataFrame:

@@ -11,7 +11,17 @@ from feedwright.loads import bookings, loyalty, nightly, pets, transactions
 from feedwright.loads import run as run_steps
 from feedwright.loads.run import LoadRun
 from feedwright.loads.sql import MEMBERS_AFTER_CATCH_UP, TRANSACTIONS_AFTER_CATCH_UP
-from feedwright.periods import LAST_MONTH, LAST_NIGHT, LAST_THREE_MONTHS, MISSED_NIGHTS, PERIOD_END, wall_clock
+from feedwright.loads.watermarks import next_start
+from feedwright.periods import (
+    LAST_MONTH,
+    LAST_NIGHT,
+    LAST_THREE_MONTHS,
+    MISSED_NIGHTS,
+    PERIOD_END,
+    TimeWindow,
+    wall_clock,
+)
+from feedwright.plans.transactions import transaction_batch
 from feedwright.sinks.feed import is_finished, write_feed
 from feedwright.sources import Sources
 from tests.messy import messy_tables
@@ -140,7 +150,7 @@ def test_transaction_catch_up_continues_from_its_watermark(spark, messy_folder,
     with monkeypatch.context() as patch, pytest.raises(Interruption):
         interrupt_feed(patch, "20210501000000")
         transactions.catch_up_transactions(sources, environment, LAST_THREE_MONTHS)
-    assert transactions.next_start(spark, environment) == LAST_MONTH.start
+    assert next_start(spark, environment, transactions.TRANSACTIONS) == LAST_MONTH.start
 
     assert len(transactions.catch_up_transactions(sources, environment, LAST_THREE_MONTHS)) == 1
     assert transactions.catch_up_transactions(sources, environment, LAST_THREE_MONTHS) == []
@@ -148,6 +158,13 @@ def test_transaction_catch_up_continues_from_its_watermark(spark, messy_folder,
     assert_matches_sql(target.read(), messy_folder, TRANSACTIONS_AFTER_CATCH_UP)
 
 
+def test_transaction_catch_up_does_not_repeat_a_nightly_run(spark, messy_folder, environment):
+    sources = Sources(spark, messy_folder)
+    transactions.transaction_run(sources, environment, TimeWindow(at("2021-03-01"), at("2021-04-02"))).finish()
+    (report,) = transactions.catch_up_transactions(sources, environment, LAST_THREE_MONTHS)
+    assert report.batch_rows == transaction_batch(sources, TimeWindow(at("2021-04-02"), PERIOD_END)).count() > 0
+
+
 def test_transaction_catch_up_leaves_no_gap(spark, messy_folder, environment):
     february = next(LAST_THREE_MONTHS.months())
     transactions.transaction_details_catchup(spark, messy_folder, february, environment)

@@ -55,6 +55,12 @@ def test_outcomes_of_scored_appointments_do_not_affect_probabilities(spark, mess
         row | {"status": "Canceled", "last_modified_date": None} if row["appointment_id"] in scored else row
         for row in tables["svcs_appointment"]
     ]
+    current = sorted(tables["svcs_appointment"], key=lambda row: row["svcs_update_tstmp"])
+    work_orders = {row["appointment_id"]: row["work_order_id"] for row in current if row["appointment_id"] in scored}
+    tables["svcs_work_order"] = [
+        row | {"cancellation_reason": "No-Show"} if row["work_order_id"] in work_orders.values() else row
+        for row in tables["svcs_work_order"]
+    ]
     altered = no_show_model(spark, make_sources(spark, tmp_path, **tables).location)
     assert_same_rows(altered.drop("no_show"), original.drop("no_show"))
 
