@@ -1,28 +1,23 @@
 """Connected components of a graph of any size, however long its chains and however busy its hubs.
 
-The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020). In each pass every node merges into whichever of itself and its neighbours has the
-lowest hash. That removes a constant share of the nodes, so the number of passes is logarithmic, and it
-takes only an aggregation and two joins. Passes are written to the shared folder.
+The method is that of alternating stars (Kiveris and others, "Connected components in MapReduce and beyond",
+2014). Every link points from its greater node to its lesser one, and each pass bends links towards still
+lesser nodes, until every component is a star around its least. A pass takes two aggregations and two joins,
+never adds links and never gathers a node's neighbours. Passes are written to the shared folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.operators.joins import join_summary
 from feedwright.scratch import materialize, materialize_measured
 
-# Once no more links than this are left (16 bytes each), one task settles them faster than further passes.
-LAST_LINKS = 500_000
 
-
-def linked_groups(rows: DataFrame, member: str, shared: Sequence[str], last_links: int = LAST_LINKS) -> DataFrame:
+def linked_groups(rows: DataFrame, member: str, shared: Sequence[str]) -> DataFrame:
     """Group the bigint ids in ``member`` that have equal values in ``shared``, directly or through chains.
 
     Each id is linked to the least id with the same value, not to all others, so a value held by millions
@@ -31,30 +26,17 @@ def linked_groups(rows: DataFrame, member: str, shared: Sequence[str], last_link
     holders = rows.select(F.col(member).alias("a"), *shared)
     ends = holders.groupBy(*shared).agg(F.expr("min(a) AS b"), F.expr("max(a) AS _greatest"))
     links = join_summary(holders, ends.where("b < _greatest"), shared)
-    return connected_components(links.select("a", "b"), last_links)
+    return connected_components(links.select("a", "b"))
 
 
-def connected_components(links: DataFrame, last_links: int = LAST_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Given links between bigint nodes ``a`` and ``b``, each linked ``node`` with its component's least (``root``)."""
-    merges: list[DataFrame] = []
+    downward = links.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    stars = materialize(downward.distinct(), "links")
     while True:
-        proper = links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        links, size = materialize_measured(proper, "links")
-        if size["rows"] <= last_links:
-            break
-        merges.append(materialize(_merge_targets(links, seed=len(merges)), "merges"))
-        for end in ("a", "b"):
-            moved = links.join(merges[-1].withColumnRenamed("node", end), end)
-            links = moved.withColumn(end, F.col("root")).drop("root")
-
-    roots = materialize(_settle(links), "components")
-    for merge in reversed(merges):
-        outer = merge.join(roots.toDF("root", "final"), "root", "left")
-        roots = materialize(outer.selectExpr("node", "coalesce(final, root) AS root"), "components")
-    if not merges:
-        return roots
-    least = roots.groupBy("root").agg(F.expr("min(node) AS least"))
-    return join_summary(roots, least, ["root"]).selectExpr("node", "least AS root")
+        stars, seen = materialize_measured(_bend(stars), "links", unsettled=F.count_if("moved"))
+        if not seen["unsettled"]:
+            return stars.select("node", "root").union(stars.select("root", "root").distinct())
 
 
 def with_root(rows: DataFrame, roots: DataFrame, member: str, name: str) -> DataFrame:
@@ -63,25 +45,14 @@ def with_root(rows: DataFrame, roots: DataFrame, member: str, name: str) -> Data
     return joined.select(*rows.columns, F.coalesce("_root", member).alias(name))
 
 
-def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    lower = f"IF(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b) AS lower"
-    offers = links.selectExpr("explode(array(a, b)) AS node", lower)
-    return offers.groupBy("node").agg(F.expr(f"min_by(lower, xxhash64({seed}, lower)) AS root"))
-
-
-def _settle(links: DataFrame) -> DataFrame:
-    def roots_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-        if not pairs:
-            return
-        nodes, positions = np.unique(np.concatenate(pairs), return_inverse=True)
-        ends, parent = positions.reshape(-1, 2), np.arange(len(nodes))
-        while len(ends):
-            np.minimum.at(parent, ends.max(axis=1), ends.min(axis=1))
-            while (parent != parent[parent]).any():
-                parent = parent[parent]
-            ends = parent[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        yield pa.record_batch({"node": nodes, "root": nodes[parent]})
-
-    return links.coalesce(1).mapInArrow(roots_of, "node bigint, root bigint")
+def _bend(links: DataFrame) -> DataFrame:
+    """One pass. First each link skips ahead to its root's least root; then a node's other roots join its least."""
+    onward = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("onward"))
+    skipped = join_summary(links, onward, ["root"], "left").selectExpr(
+        "node", "coalesce(onward, root) AS root", "onward IS NOT NULL AS moved"
+    )
+    least = skipped.groupBy("node").agg(F.min("root").alias("least"))
+    joined = join_summary(skipped, least, ["node"]).selectExpr(
+        "IF(root = least, node, root) AS node", "least AS root", "moved OR root <> least AS moved"
+    )
+    return joined.groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))

@@ -97,8 +97,7 @@ def test_quantile_scores_are_exact(spark):
     assert_same_rows(scored, [(x, 1 + 5 * sum(y < x for y in amounts) // len(amounts)) for x in amounts])
 
 
-@pytest.mark.parametrize("last_links", [0, 100, 10**6], ids=["passes only", "passes first", "small at once"])
-def test_components_of_chains_hubs_and_tangles(spark, last_links):
+def test_components_of_chains_hubs_and_tangles(spark):
     chance = random.Random(3)
     shuffled = chance.sample(range(1000, 1200), 200)
     links = [(n, n + 1) for n in range(-50, 50)] + list(zip(shuffled, shuffled[1:]))
@@ -110,7 +109,7 @@ def test_components_of_chains_hubs_and_tangles(spark, last_links):
         groups.update(dict.fromkeys(merged, merged))
 
     odd = [(7, 7), (9999, 9999), (1, 0), (None, 5)]
-    found = connected_components(frame(spark, "a bigint, b bigint", links + odd), last_links)
+    found = connected_components(frame(spark, "a bigint, b bigint", links + odd))
     assert_same_rows(found, [(node, min(group)) for node, group in groups.items()])
 
 
