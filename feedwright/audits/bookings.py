@@ -24,6 +24,7 @@ from feedwright.plans.bookings import (
     item_price,
     persons,
     service_products,
+    sources_for,
 )
 from feedwright.plans.layout import RUN_STAMP
 from feedwright.plans.pets import ANIMAL, kept_animals, registrations
@@ -137,7 +138,8 @@ def booking_pet_audit(
     the customer has no profile of that animal, or 'unknown_pet'.
     """
     sources = Sources(spark, folder)
-    per_person = changed_services(sources, window).select("person_id", "pet_eid").dropna().distinct()
+    services = changed_services(sources_for(sources, window), window)
+    per_person = services.select("person_id", "pet_eid").dropna().distinct()
     booked = join_summary(persons(sources), per_person, ["person_id"]).select("customer_eid", "pet_eid").distinct()
     described = booked.join(registrations(sources), "pet_eid", "left")
     profiles = kept_animals(sources, run_time).selectExpr(*ANIMAL, "pet_eid AS profile_pet_eid")

@@ -21,9 +21,10 @@ from feedwright.loads.loyalty import LOYALTY, loyalty_run
 from feedwright.loads.nightly import finish_together
 from feedwright.loads.pets import PETS, pet_run
 from feedwright.loads.run import LOADED
-from feedwright.loads.transactions import TRANSACTIONS, transaction_run
-from feedwright.periods import TimeWindow, parse_time
+from feedwright.loads.transactions import TRANSACTIONS, load_into_existing, transaction_run
+from feedwright.periods import TimeWindow, parse_time, wall_clock
 from feedwright.session import build_session
+from feedwright.sinks.feed import EXACT, TIMESTAMP_FORMS
 from feedwright.sinks.versioned import VersionedTable
 from feedwright.sources import Sources
 from feedwright.streaming.arrivals import arriving
@@ -72,7 +73,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     sources = Sources(spark, options.sources)
-    switches = {"again": options.again, "keep_rejects": options.keep_rejects, "single_file": options.single_file}
+    switches = {name: getattr(options, name) for name in ("again", "keep_rejects", "single_file", "timestamp_form")}
     runs = [
         make_run(sources, options.environment, *(getattr(options, name) for name in parameters), **switches)
         for job, (make_run, parameters) in LOADS.items()
@@ -93,6 +94,13 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _load_existing(spark: SparkSession, options: argparse.Namespace) -> int:
+    sources, stamp = Sources(spark, options.sources), options.stamp or wall_clock()
+    rewrite = load_into_existing(sources, options.environment, options.table, options.sales_window, stamp)
+    print(json.dumps(asdict(rewrite)))
+    return 0
+
+
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> int:
     version = rebuild_transactions(spark, options.environment)
     print(json.dumps({"target_table": options.environment.table_name(TRANSACTIONS), "rows": version.inserted}))
@@ -100,7 +108,7 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _list_unused_files(spark: SparkSession, options: argparse.Namespace) -> int:
-    for path in VersionedTable(spark, options.table).unused_files(options.keep_versions):
+    for path in VersionedTable(spark, options.table).unused_folders(options.keep_versions):
         print(path)
     return 0
 
@@ -130,8 +138,12 @@ def _parser() -> argparse.ArgumentParser:
 
     _load_options(add("load", "Run the delta loads. Started again, do only what is left.", _load, reading, writing))
     _stream_options(add("stream", "Keep a table current from arriving files.", _stream, reading, writing))
+    existing = add("load-existing", "Upsert till lines into another tool's table.", _load_existing, reading, writing)
+    existing.add_argument("table", help="the name of a partitioned table in the catalog")
+    existing.add_argument("--sales-window", required=True, **_window_option(ignore_suffix=True))
+    existing.add_argument("--stamp", type=_time, help="default: the wall clock at UTC-7")
     add("rebuild", "Recover the transaction table from its delivered feeds.", _rebuild, writing)
-    unused = add("unused-files", "List the data files that a keyed table no longer needs.", _list_unused_files)
+    unused = add("unused-files", "List the data folders that a keyed table no longer needs.", _list_unused_files)
     unused.add_argument("table", help="the table's folder")
     unused.add_argument("--keep-versions", type=int, default=2, help="default: 2")
     for job in JOBS:
@@ -149,6 +161,7 @@ def _load_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--again", action="store_true", help="repeat runs that have finished")
     command.add_argument("--keep-rejects", action="store_true", help="set competing rows aside instead of failing")
     command.add_argument("--single-file", action="store_true", help="deliver each feed as one file")
+    command.add_argument("--timestamp-form", choices=TIMESTAMP_FORMS, default=EXACT, help=f"default: {EXACT}")
 
 
 def _stream_options(command: argparse.ArgumentParser) -> None:

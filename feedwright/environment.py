@@ -5,20 +5,22 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from feedwright.operators.joins import join_dimension
 from feedwright.periods import folder_stamp
 from feedwright.scratch import new_folder
 from feedwright.sinks.table import KeyedTable
 
-QA = "QA"
+QA, PRODUCTION = "QA", "PROD"
+CUSTOMER = "EID"
 
 
 @dataclass(frozen=True)
 class Feed:
     """A target table and the files that carry its changes to the receiver.
 
-    ``keys``, ``evolve`` and ``age`` are those of the :class:`KeyedTable`.
+    ``keys``, ``evolve`` and ``range_key`` are those of the :class:`KeyedTable`.
     """
 
     job: str
@@ -26,16 +28,21 @@ class Feed:
     folder_prefix: str
     keys: tuple[str, ...]
     evolve: bool = True
-    age: str | None = None
+    range_key: str | None = None
     rows_per_file: int | None = None
 
 
 @dataclass(frozen=True)
 class Environment:
-    """'QA' writes under ``<root>/qa``; any other name means production and writes under ``<root>/prod``."""
+    """'QA' writes under ``<root>/qa``; any other name means production and writes under ``<root>/prod``.
+
+    With ``in_catalog`` its tables can be queried by name: production's in the databases ``apps`` and ``work``, and
+    QA's in ``qa_apps`` and ``qa_work``.
+    """
 
     root: str
     name: str = QA
+    in_catalog: bool = True
 
     def __post_init__(self) -> None:
         if not self.root.strip() or not self.name.strip():
@@ -43,17 +50,42 @@ class Environment:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Environment:
-        """A new, empty QA environment in the shared folder, for jobs that are given none."""
-        return cls(new_folder(spark, "environment"))
+        """A new, empty QA environment in the shared folder, for jobs that are given none.
+
+        It names its tables only in a catalog that ends with the session, so as not to take the names of a real QA.
+        """
+        private = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        return cls(new_folder(spark, "environment"), in_catalog=private)
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), "qa" if self.name == QA else "prod", *parts])
 
+    def database(self, name: str) -> str:
+        return f"qa_{name}" if self.name == QA else name
+
     def table_name(self, feed: Feed) -> str:
-        return f"{'qa_apps' if self.name == QA else 'apps'}.{feed.table}"
+        return f"{self.database('apps')}.{feed.table}"
 
     def target(self, spark: SparkSession, feed: Feed) -> KeyedTable:
-        return KeyedTable(spark, self.path("tables", feed.table), feed.keys, evolve=feed.evolve, age=feed.age)
+        """The feed's table, which takes no rows of erased customers."""
+        return KeyedTable(
+            spark,
+            self.path("tables", feed.table),
+            feed.keys,
+            evolve=feed.evolve,
+            range_key=feed.range_key,
+            name=self.table_name(feed) if self.in_catalog else None,
+            admit=self.without_erased,
+        )
+
+    def erased_customers(self, spark: SparkSession) -> KeyedTable:
+        return KeyedTable(spark, self.path("tables", "erased_customers"), [CUSTOMER])
+
+    def without_erased(self, rows: DataFrame) -> DataFrame:
+        erased = self.erased_customers(rows.sparkSession)
+        if CUSTOMER not in rows.columns or erased.latest() is None:
+            return rows
+        return join_dimension(rows, erased.read(), CUSTOMER, "left_anti").select(*rows.columns)
 
     def feed_path(self, feed: Feed, stamp: datetime) -> str:
         return self.path("feeds", feed.table, f"{feed.folder_prefix}_{folder_stamp(stamp)}")

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from feedwright.audits import bookings as booking_audits
 from feedwright.audits import loyalty as loyalty_audits
+from feedwright.audits import releases
 from feedwright.audits import sources as source_audits
 from feedwright.audits import transactions as transaction_audits
-from feedwright.loads import archive, bookings, consolidated, loyalty, pets, repair, transactions
+from feedwright.loads import archive, bookings, consolidated, erasure, inventory, loyalty, pets, repair, transactions
 from feedwright.marketing import attribution, audiences, buyers
 from feedwright.masterdata import customers, identity
 from feedwright.masterdata import pets as pet_records
@@ -30,7 +31,11 @@ JOBS = (
     transactions.transaction_details_restart,
     repair.transaction_details_repair,
     repair.loyalty_summary_repair,
+    transactions.transaction_receiver_feed,
     archive.feed_split_export,
+    erasure.customer_erasure,
+    inventory.targets_by_name,
+    releases.qa_production_diff,
     source_audits.source_key_audit,
     source_audits.source_link_audit,
     source_audits.source_volume_audit,

@@ -36,8 +36,9 @@ def feed_split_export(
     environment: Environment | None = None,
 ) -> DataFrame:
     """Export a window's transactions as short files with a manifest; return control figures from the files."""
-    path = (environment or Environment.scratch(spark)).export_path("Transaction_Export", window.end)
-    batch = transaction_batch(Sources(spark, folder), window).drop(RUN_STAMP)
+    environment = environment or Environment.scratch(spark)
+    path = environment.export_path("Transaction_Export", window.end)
+    batch = environment.without_erased(transaction_batch(Sources(spark, folder), window)).drop(RUN_STAMP)
     write_feed(filed_by(batch, SALE_DAY), path, rows_per_file=rows_per_file)
     files, largest = write_manifest(spark, batch.schema, path).agg(F.count("*"), F.max("records")).first()
     return read_feed(spark, batch.schema, path).agg(
@@ -67,7 +68,7 @@ def rebuild_target(spark: SparkSession, environment: Environment, feed: Feed, la
 
     sound = records.where(f"{UNPARSED} IS NULL").select(*layout.names, RUN_STAMP)
     newest = drop_superseded(sound, feed.keys, RUN_STAMP).withColumn(RUN_STAMP, time_text(RUN_STAMP))
-    restore = partial(environment.target(spark, feed).replace, filed_by(newest, feed.age) if feed.age else newest)
+    restore = partial(environment.target(spark, feed).replace, newest)
     return in_parallel(spark, [restore, quarantine])[0]
 
 

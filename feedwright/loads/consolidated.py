@@ -14,7 +14,7 @@ from feedwright.functions.money import total
 from feedwright.operators.versions import newest_distinct
 from feedwright.parallel import in_parallel
 from feedwright.periods import LAST_TWO_MONTHS, TimeWindow
-from feedwright.plans.transactions import SALE_DAY, TRANSACTION_KEYS, transaction_batch
+from feedwright.plans.transactions import TRANSACTION_ID, TRANSACTION_KEYS, transaction_batch
 from feedwright.sinks.staging import replace_table
 from feedwright.sinks.table import KeyedTable
 from feedwright.sinks.versioned import StagedBatch
@@ -51,10 +51,10 @@ def transaction_consolidated_load(
     """
     sources, environment = Sources(spark, folder), environment or Environment.scratch(spark)
     path = environment.path("tables", "crm_transaction_totals")
-    table = KeyedTable(spark, path, TRANSACTION_KEYS, evolve=False, age=SALE_DAY)
+    table = KeyedTable(spark, path, TRANSACTION_KEYS, evolve=False, range_key=TRANSACTION_ID)
 
     def prepare(window: TimeWindow) -> StagedBatch:
-        batch = transaction_batch(sources, window)
+        batch = environment.without_erased(transaction_batch(sources, window))
         quarantine = environment.path("quarantine", "lines_without_sku", window.label)
         steps = [
             partial(table.stage, consolidate(batch.where("SKU IS NOT NULL"))),

@@ -15,37 +15,46 @@ from pyspark.sql import functions as F
 
 from feedwright.environment import Environment, Feed
 from feedwright.loads.loyalty import LOYALTY, catch_up_loyalty
+from feedwright.loads.outbox import add_to_feed
 from feedwright.loads.transactions import TRANSACTIONS, catch_up_transactions
-from feedwright.operators.changes import stamped_since, stamped_within
+from feedwright.loads.watermarks import next_start
+from feedwright.operators.changes import stamped_before, stamped_since, stamped_within
 from feedwright.operators.compare import differing_keys
 from feedwright.operators.joins import having_keys, lacking_keys
-from feedwright.operators.versions import newest_distinct
 from feedwright.periods import LAST_TWO_MONTHS, MISSED_NIGHTS, TimeWindow, time_label
 from feedwright.plans.layout import RUN_STAMP, with_run_stamp
 from feedwright.plans.loyalty import full_loyalty_batch
-from feedwright.plans.transactions import as_transactions
-from feedwright.scratch import materialize
-from feedwright.sinks.feed import write_feed
+from feedwright.plans.transactions import as_transactions, current_lines
+from feedwright.scratch import materialize, materialize_measured
 from feedwright.sources import Sources
 
 
 def repair_target(
-    environment: Environment, feed: Feed, current: DataFrame, as_of: datetime, ahead: Column
+    environment: Environment, feed: Feed, current: DataFrame, as_of: datetime, ahead: Column, complete: bool = False
 ) -> DataFrame:
     """Give every key in ``current`` exactly those rows, and return the keys that had others.
 
-    Keys with a stored row that is ``ahead`` of that state are left alone, and so are keys that it lacks.
-    The rows are sent first: once they are in the table, a failed delivery could not be repeated.
+    Keys with a stored row that is ``ahead`` of that state are left alone. So are keys that it lacks, unless it is
+    ``complete``: then they are removed, and sent as a feed of deletes. A missing table counts as an empty one.
+    The feeds are sent first: once the table has changed, a failed delivery could not be repeated.
     """
     target = environment.target(current.sparkSession, feed)
-    stored, current = target.read(), materialize(current, "current-state")
-    differing = differing_keys(stored, current, feed.keys)
-    wrong = materialize(lacking_keys(differing, stored.where(ahead), feed.keys), "wrong-keys")
+    current = materialize(environment.without_erased(current), "current-state")
+    stored = target.read() if target.latest() else with_run_stamp(current, as_of).limit(0)
+    differing = differing_keys(stored, current, feed.keys).where(F.lit(complete) | (F.col("current_rows") > 0))
+    behind = lacking_keys(differing, stored.where(ahead), feed.keys)
+    wrong, seen = materialize_measured(behind, "wrong-keys", gone=F.expr("count_if(current_rows = 0)"))
+    if not seen["rows"]:
+        return wrong
+
     repairs = target.stage(with_run_stamp(having_keys(current, wrong, feed.keys).select(*current.columns), as_of))
     if repairs.rows:
-        path = environment.export_path(f"{feed.folder_prefix}_Repairs", as_of)
-        write_feed(target.read(repairs).drop(RUN_STAMP), path, rows_per_file=feed.rows_per_file)
-        target.replace_keys(wrong, repairs)
+        records = target.read(repairs).drop(RUN_STAMP)
+        add_to_feed(environment, f"{feed.folder_prefix}_Repairs", as_of, records, feed.keys, feed.rows_per_file)
+    if seen["gone"]:
+        gone = wrong.where("current_rows = 0").select(*feed.keys)
+        add_to_feed(environment, f"{feed.folder_prefix}_Deletes", as_of, gone)
+    target.replace_keys(wrong, repairs)
     return wrong
 
 
@@ -54,22 +63,26 @@ def transaction_details_repair(
 ) -> DataFrame:
     """Reduce the transactions that changed in a period to their current lines, and return the keys repaired.
 
-    There is no lookback here. Where there is no table yet, the period is first loaded month by month.
+    Current means at the period's end, or at that of the last finished load if that is later. There is no lookback
+    here. Where there is no table yet, the period is first loaded month by month.
     """
     sources, environment = Sources(spark, folder), environment or Environment.scratch(spark)
     if environment.target(spark, TRANSACTIONS).latest() is None:
         catch_up_transactions(sources, environment, period)
-    changed = as_transactions(sources.sales().where(stamped_within("update_tstmp", period)), sources)
-    current = newest_distinct(changed.dropna(subset=list(TRANSACTIONS.keys)), TRANSACTIONS.keys, "UpdateDttm")
-    return repair_target(environment, TRANSACTIONS, current, period.end, stamped_since("UpdateDttm", period.end))
+    as_of = max(period.end, next_start(spark, environment, TRANSACTIONS) or period.end)
+    # Versions are resolved per product, since two products can share a SKU, and one of them may have changed earlier.
+    changed = sources.sales().where(stamped_within("update_tstmp", period))
+    known = sources.sales().where(stamped_before("update_tstmp", as_of))
+    current = as_transactions(current_lines(having_keys(known, changed, ["sales_instance_id"])), sources)
+    return repair_target(environment, TRANSACTIONS, current, as_of, stamped_since("UpdateDttm", as_of))
 
 
 def loyalty_summary_repair(
     spark: SparkSession, folder: str, nights: Sequence[datetime] = MISSED_NIGHTS, environment: Environment | None = None
 ) -> DataFrame:
-    """Finish some nights' runs, then add or refresh every member who is missing or stale, and return those."""
+    """Finish some nights' runs, then add, refresh or remove every member who is wrong, and return those."""
     sources, environment = Sources(spark, folder), environment or Environment.scratch(spark)
     catch_up_loyalty(sources, environment, nights)
     as_of = max(nights)
     current = full_loyalty_batch(sources, as_of).drop(RUN_STAMP)
-    return repair_target(environment, LOYALTY, current, as_of, F.col(RUN_STAMP) > time_label(as_of))
+    return repair_target(environment, LOYALTY, current, as_of, F.col(RUN_STAMP) > time_label(as_of), complete=True)

@@ -4,20 +4,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import KW_ONLY, asdict, dataclass
+from dataclasses import KW_ONLY, asdict, dataclass, field
 from datetime import datetime
 from functools import cached_property
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from feedwright.environment import Environment, Feed
 from feedwright.errors import ZERO_RECORDS, BatchRefused, EmptyBatch
-from feedwright.loads.watermarks import record_watermark
+from feedwright.loads.watermarks import record_window
+from feedwright.operators.joins import lacking_keys
 from feedwright.parallel import in_parallel
-from feedwright.periods import parse_time, time_label
+from feedwright.periods import TimeWindow, parse_time, time_label
 from feedwright.plans.layout import RUN_STAMP
-from feedwright.sinks.feed import write_feed
+from feedwright.sinks.feed import EXACT, TIMESTAMP_FORMS, write_feed
 from feedwright.sinks.files import Folder
 from feedwright.sinks.table import KeyedTable
 from feedwright.sinks.versioned import StagedBatch, Version
@@ -29,7 +30,10 @@ LOADED = "loaded"
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a run did. The inserted, updated and rejected rows add up to the batch's."""
+    """What a run did. The inserted, updated and rejected rows add up to the batch's.
+
+    A run that had finished before is ``skipped``, and reports what it did then.
+    """
 
     job: str
     target_table: str
@@ -40,6 +44,7 @@ class LoadReport:
     inserted_rows: int = 0
     updated_rows: int = 0
     rejected_rows: int = 0
+    skipped: bool = False
 
 
 @dataclass
@@ -50,12 +55,14 @@ class LoadRun:
     kept in storage, so starting the same run in a new process carries on after the last finished step
     and with the first start's stamp. A run whose batch was refused starts over from the sources.
 
-    ``window_end``: recorded, once the run has finished, as the start of the next one.
+    ``window``: recorded as covered once the run has finished.
+    ``newer``: a condition for stored rows that the batch must not undo; their keys are left out of table and feed.
     ``replace``: the batch replaces the target instead of being upserted.
     ``keep_rejects``: rows that compete for a stored key go to a side table instead of failing the run.
     ``allow_empty``: an empty batch finishes the run as 'Zero Records' instead of failing it.
     ``again``: start over from the sources even if the run has made progress or finished.
-    ``single_file``: deliver the feed as one file.
+    ``own_stamp``: start over, too, if the run has finished under another stamp.
+    ``single_file``, ``timestamp_form``: how the feed is written.
     """
 
     spark: SparkSession
@@ -65,12 +72,20 @@ class LoadRun:
     stamp: datetime
     build: Callable[[], DataFrame]
     _: KW_ONLY
-    window_end: datetime | None = None
+    window: TimeWindow | None = None
+    newer: Column | None = None
     replace: bool = False
     keep_rejects: bool = False
     allow_empty: bool = False
     again: bool = False
+    own_stamp: bool = False
     single_file: bool = False
+    timestamp_form: str = EXACT
+    _committed: Version | None = field(default=None, init=False, repr=False)
+
+    def __post_init__(self) -> None:
+        if self.timestamp_form not in TIMESTAMP_FORMS:
+            raise ValueError(f"the timestamp form is one of {', '.join(TIMESTAMP_FORMS)}, got {self.timestamp_form!r}")
 
     @cached_property
     def target(self) -> KeyedTable:
@@ -81,7 +96,9 @@ class LoadRun:
         """The attempt to carry on with, or a new one."""
         runs = Folder(self.spark, self.environment.path("runs", self.feed.table))
         number = len(runs.names(self.name))
-        if not number or self.again or runs.has(f"{self.name}/attempt-{number}/refused.json"):
+        finished = runs.read_json(f"{self.name}/attempt-{number}/finished.json")
+        restamped = self.own_stamp and finished and finished["run_stamp"] != time_label(self.stamp)
+        if not number or self.again or restamped or runs.has(f"{self.name}/attempt-{number}/refused.json"):
             number += 1
         return f"{self.name}/attempt-{number}"
 
@@ -94,40 +111,46 @@ class LoadRun:
         return Folder(self.spark, self.environment.path("runs", self.feed.table, self.attempt))
 
     def is_staged(self) -> bool:
-        return self._progress.has("staged.json")
+        return bool(self._progress.names("staged"))
 
-    def stage(self) -> tuple[StagedBatch, int]:
-        """Compute and store the batch. Return it with the target's version number at that time."""
-        record = self._progress.read_json("staged.json")
-        if record is None:
+    def stage(self) -> StagedBatch:
+        """Compute and store the batch, unless that has been done."""
+        if not self.is_staged():
             latest = self.target.latest()
-            batch = self.target.stage(self.build())
-            record = {"stamp": time_label(self.stamp), "batch": asdict(batch), "after": latest.number if latest else 0}
-            self._progress.create_json("staged.json", record)
-        self.stamp = parse_time(record["stamp"])
-        return StagedBatch(**record["batch"]), record["after"]
+            self._store(self.build(), after=latest.number if latest else 0)
+        return StagedBatch(**self._staging()["batch"])
 
     def commit(self) -> Version | None:
         """Apply the batch exactly once; the target's own versions tell whether that has happened.
 
         There is nothing to apply for a finished run, or for an empty batch that is allowed.
         """
-        batch, after = self.stage()
-        if self._progress.has("finished.json") or (self.allow_empty and not batch.rows):
-            return None
-        try:
-            return self.target.version_of(self.attempt, after) or self._apply(batch)
-        except BatchRefused as refusal:
-            if not self._progress.has("refused.json"):
-                self._progress.create_json("refused.json", {"reason": str(refusal)})
-            raise
+        if self._committed or self._progress.has("finished.json"):
+            return self._committed
+        self.stage()
+        self._committed = self.target.version_of(self.attempt, self._staging()["after"])
+        batch = self._up_to_date()
+        if self._committed:
+            self.target.register()
+        elif batch.rows or not self.allow_empty:
+            try:
+                self._committed = self._apply(batch)
+            except BatchRefused as refusal:
+                if not self._progress.has("refused.json"):
+                    self._progress.create_json("refused.json", {"reason": str(refusal)})
+                raise
+        return self._committed
 
     def finish(self) -> LoadReport:
         """Do whatever is left of the run."""
-        finished = self._progress.read_json("finished.json")
-        report = LoadReport(**finished) if finished else self._deliver()
-        if self.window_end:
-            record_watermark(self.spark, self.environment, self.feed, self.window_end)
+        if finished := self._progress.read_json("finished.json"):
+            report = LoadReport(**finished | {"skipped": True})
+            log.warning("%s: skipped, as run %s finished with stamp %s", report.job, self.name, report.run_stamp)
+            self.target.register()
+        else:
+            report = self._deliver()
+        if self.window:
+            record_window(self.spark, self.environment, self.feed, self.window)
         return report
 
     def report(self, status: str, *counts: int) -> LoadReport:
@@ -139,12 +162,47 @@ class LoadRun:
         self.finish()
         return self.target.read()
 
+    def _staging(self) -> dict:
+        """The last record of the batch, with the target's version and that of the erasure list when it was made."""
+        record = self._progress.read_json(f"staged/{self._progress.names('staged')[-1]}")
+        self.stamp = parse_time(record["stamp"])
+        return record
+
+    def _store(self, rows: DataFrame, after: int) -> StagedBatch:
+        record = {"stamp": time_label(self.stamp), "after": after, "erasures": self._erasures()}
+        batch = self.target.stage(rows)
+        name = f"staged/{len(self._progress.names('staged')) + 1:04d}.json"
+        self._progress.create_json(name, record | {"batch": asdict(batch)})
+        return batch
+
+    def _erasures(self) -> int:
+        latest = self.environment.erased_customers(self.spark).latest()
+        return latest.number if latest else 0
+
+    def _up_to_date(self) -> StagedBatch:
+        """The batch without the customers who were erased since it was staged, and the keys that have newer rows."""
+        record = self._staging()
+        batch = StagedBatch(**record["batch"])
+        if record["erasures"] != self._erasures():
+            batch = self._store(self.target.read(batch), record["after"])
+        if self.newer is not None and not self._committed and self.target.latest():
+            ahead = self.target.read().where(self.newer)
+            if not ahead.isEmpty():
+                rows = self.target.read(batch)
+                batch = self._store(lacking_keys(rows, ahead, self.feed.keys).select(*rows.columns), record["after"])
+        return batch
+
     def _deliver(self) -> LoadReport:
-        batch, _ = self.stage()
         if version := self.commit():
+            batch = self.stage()
             report = self.report(LOADED, batch.rows, version.inserted, version.updated, version.rejected)
-            records = self.target.read(batch).drop(RUN_STAMP)
-            write_feed(records, report.feed_path, rows_per_file=self.feed.rows_per_file, single_file=self.single_file)
+            write_feed(
+                self.target.read(batch).drop(RUN_STAMP),
+                report.feed_path,
+                rows_per_file=self.feed.rows_per_file,
+                single_file=self.single_file,
+                timestamp_form=self.timestamp_form,
+            )
         else:
             report = self.report(ZERO_RECORDS)
         self._progress.create_json("finished.json", asdict(report))
@@ -170,6 +228,5 @@ def finish_in_order(runs: Sequence[LoadRun]) -> list[LoadReport]:
     spark = runs[0].spark
     in_parallel(spark, [run.stage for run in runs])
     runs[0].commit()
-    for run, following in pairwise(runs):
-        in_parallel(spark, [run.finish, following.commit])
-    return [run.finish() for run in runs]
+    reports = [in_parallel(spark, [run.finish, following.commit])[0] for run, following in pairwise(runs)]
+    return [*reports, runs[-1].finish()]

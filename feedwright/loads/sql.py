@@ -103,32 +103,73 @@ FROM ({rules.APRIL_TRANSACTIONS})
 """
 
 
-def _repaired(keys: str, stored: str, current: str) -> str:
+def _repaired(keys: str, stored: str, current: str, join: str) -> str:
     return f"""
     WITH have AS MATERIALIZED (SELECT * EXCLUDE (file_dt_tm) FROM ({stored})), want AS MATERIALIZED ({current})
-    SELECT {keys}, coalesce(stored_rows, 0) AS stored_rows, current_rows
-    FROM (SELECT {keys}, count(*) AS current_rows FROM want GROUP BY ALL)
-    LEFT JOIN (SELECT {keys}, count(*) AS stored_rows FROM have GROUP BY ALL) USING ({keys})
+    SELECT {keys}, coalesce(stored_rows, 0) AS stored_rows, coalesce(current_rows, 0) AS current_rows
+    FROM (FROM (SELECT {keys}, count(*) AS current_rows FROM want GROUP BY ALL)
+          {join} JOIN (SELECT {keys}, count(*) AS stored_rows FROM have GROUP BY ALL) USING ({keys}))
     SEMI JOIN ((FROM have EXCEPT ALL FROM want) UNION ALL (FROM want EXCEPT ALL FROM have)) USING ({keys})
     """
 
 
-_CHANGED_SINCE_MARCH = "FROM sales_trans_sku WHERE update_tstmp >= '2021-03-01' AND update_tstmp < '2021-05-01'"
-
-CURRENT_TRANSACTIONS = f"""
-SELECT DISTINCT * FROM ({rules.transactions(_CHANGED_SINCE_MARCH)})
-WHERE SKU IS NOT NULL AND TransactionHeaderId IS NOT NULL
-QUALIFY UpdateDttm = max(UpdateDttm) OVER (PARTITION BY {_TRANSACTION_KEYS})
+_LINES_OF_CHANGED_TRANSACTIONS = """
+SELECT DISTINCT * FROM sales_trans_sku WHERE update_tstmp < '2021-05-01' AND sales_instance_id IS NOT NULL
+QUALIFY update_tstmp = max(update_tstmp) OVER (PARTITION BY sales_instance_id, product_id)
+    AND max(update_tstmp) OVER (PARTITION BY sales_instance_id) >= '2021-03-01'
 """
 
+CURRENT_TRANSACTIONS = f"SELECT * FROM ({rules.transactions(_LINES_OF_CHANGED_TRANSACTIONS)}) WHERE SKU IS NOT NULL"
+
 REPAIRED_TRANSACTIONS = _repaired(
     _TRANSACTION_KEYS,
     upserted(_TRANSACTION_KEYS, rules.MARCH_TRANSACTIONS, rules.APRIL_TRANSACTIONS),
     CURRENT_TRANSACTIONS,
+    "LEFT",
 )
 
 REPAIRED_MEMBERS = _repaired(
     "EID",
     MEMBERS_AFTER_CATCH_UP,
     f"SELECT * EXCLUDE (file_dt_tm) FROM ({rules.full_loyalty_batch('2021-05-03 02:00:00')})",
+    "FULL",
+)
+
+TRANSACTION_FEED_TEXT = f"""
+SELECT {as_read_back("COLUMNS(* EXCLUDE (CreateDttm, UpdateDttm, file_dt_tm))::VARCHAR")},
+       strftime(COLUMNS(['CreateDttm', 'UpdateDttm']), '%Y-%m-%dT%H:%M:%S.%gZ')
+FROM ({LOADED_TRANSACTIONS})
+"""
+
+ERASED_ROWS_PER_CUSTOMER = " UNION ALL ".join(
+    f"""
+    SELECT '{job}' AS job, EID, count(*) AS rows_before, count(*) FILTER (customer_eid IS NULL) AS rows_after,
+           count(DISTINCT row({keys})) FILTER (customer_eid IS NOT NULL) AS keys_sent
+    FROM ({batch})
+    LEFT JOIN (SELECT DISTINCT customer_eid FROM erasure_request WHERE requested_at < '2021-05-02')
+    ON EID = customer_eid GROUP BY EID
+    """
+    for job, keys, batch in (
+        ("loyalty_summary_load", "EID", rules.LOYALTY_BATCH),
+        ("pet_profile_load", "PetEID", rules.PET_BATCH),
+        ("service_booking_load", _BOOKING_KEYS, rules.BOOKING_BATCH),
+        ("transaction_details_load", _TRANSACTION_KEYS, LOADED_TRANSACTIONS),
+    )
+)
+
+_STAGED_MARCH = f"SELECT customer_eid AS EID, '' AS file_dt_tm FROM ({rules.sales_slice('2021-03-01', '2021-04-01')})"
+
+ROWS_PER_NAMED_TABLE = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, file_dt_tm, count(*) AS stored_rows, count(DISTINCT EID) AS customers
+    FROM ({rows}) GROUP BY file_dt_tm
+    """
+    for name, rows in (
+        ("qa_apps.crm_loyalty_summary", MEMBERS_AFTER_CATCH_UP),
+        ("qa_apps.crm_pet", PETS_AFTER_RELOAD),
+        ("qa_apps.crm_service_booking", BOOKINGS_AFTER_HISTORY),
+        ("qa_apps.crm_transaction_details", TRANSACTIONS_AFTER_CATCH_UP),
+        ("apps.crm_transaction_details", rules.transaction_batch("2021-03-01", "2021-04-01", "06:00:00")),
+        ("work.sales_trans_sku_subset", _STAGED_MARCH),
+    )
 )

@@ -1,4 +1,4 @@
-"""How far a load has got: one small file for the end of each finished window."""
+"""Which times a load has covered: one small file for each finished window, named after its start and end."""
 
 from __future__ import annotations
 
@@ -7,18 +7,33 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from feedwright.environment import Environment, Feed
-from feedwright.periods import folder_stamp
+from feedwright.periods import TimeWindow
 from feedwright.sinks.files import Folder
 
+_TIME_FORM = "%Y%m%d%H%M%S.%f"
 
-def record_watermark(spark: SparkSession, environment: Environment, feed: Feed, window_end: datetime) -> None:
-    watermarks, name = Folder(spark, environment.path("watermarks", feed.table)), f"{folder_stamp(window_end)}.json"
-    if not watermarks.has(name):
-        watermarks.create_json(name, {"next_start": str(window_end)})
+
+def record_window(spark: SparkSession, environment: Environment, feed: Feed, window: TimeWindow) -> None:
+    records, name = _records(spark, environment, feed), f"{window.start:{_TIME_FORM}}-{window.end:{_TIME_FORM}}.json"
+    if not records.has(name):
+        records.create_json(name, {"start": str(window.start), "next_start": str(window.end)})
+
+
+def finished_windows(spark: SparkSession, environment: Environment, feed: Feed) -> list[TimeWindow]:
+    ends = (name.removesuffix(".json").split("-") for name in _records(spark, environment, feed).names())
+    return [TimeWindow(datetime.strptime(start, _TIME_FORM), datetime.strptime(end, _TIME_FORM)) for start, end in ends]
 
 
 def next_start(spark: SparkSession, environment: Environment, feed: Feed) -> datetime | None:
     """The latest end of any finished window, or None before the first."""
-    watermarks = Folder(spark, environment.path("watermarks", feed.table))
-    names = watermarks.names()
-    return datetime.fromisoformat(watermarks.read_json(names[-1])["next_start"]) if names else None
+    return max((window.end for window in finished_windows(spark, environment, feed)), default=None)
+
+
+def missing_windows(spark: SparkSession, environment: Environment, feed: Feed, period: TimeWindow) -> list[TimeWindow]:
+    """The parts of the period that no finished run covers, and any gap between the last run and the period."""
+    start = min(period.start, next_start(spark, environment, feed) or period.start)
+    return list(TimeWindow(start, period.end).without(finished_windows(spark, environment, feed)))
+
+
+def _records(spark: SparkSession, environment: Environment, feed: Feed) -> Folder:
+    return Folder(spark, environment.path("watermarks", feed.table))

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.scratch import materialize_measured
-
 BROADCAST_BYTES = 50 * 2**20
 
 
@@ -49,18 +47,14 @@ def lacking_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return join_summary(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
-def look_up(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like :func:`having_keys`, for a stored table that is far larger than the ``wanted`` rows.
+def needed_by(table: DataFrame, stored: DataFrame, key: str, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """A large table as far as a later join with the ``stored`` rows needs it, cut down in the scan.
 
-    The wanted keys are written out first. Their true size lets Spark broadcast them if they are few, and
-    their range, as a filter, lets Parquet skip the row groups that cannot hold any.
+    Their keys are broadcast if they take at most ``limit`` bytes. Beyond that the table stays whole, since cutting
+    it would take the very shuffle that is to be saved.
     """
-    ranges = {f"range_of_{key}": F.array(F.min(key), F.max(key)).cast("array<string>") for key in keys}
-    sought, seen = materialize_measured(wanted.select(*keys).distinct(), "wanted-keys", **ranges)
-    for key, (_, kind) in zip(keys, sought.dtypes):
-        least, greatest = (F.lit(bound).cast(kind) for bound in seen[f"range_of_{key}"])
-        stored = stored.where(F.col(key).between(least, greatest))
-    return stored.join(sought, list(keys), "left_semi")
+    keys = stored.select(key)
+    return table.join(F.broadcast(keys), key, "left_semi") if estimated_bytes(keys) <= limit else table
 
 
 def with_group_count(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

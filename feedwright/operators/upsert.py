@@ -3,6 +3,7 @@
 * Batch rows with a new key are all inserted, repeats too. A key with a null is always new.
 * A lone batch row with a known key overwrites every target row with that key.
 * Several batch rows with a known key are rejected, and the target keeps its rows.
+* A batch with a value that its column in the target cannot hold exactly is refused whole.
 
 Both sides are first reduced to counts per key, so repeated keys never multiply each other.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -39,6 +41,26 @@ def merged_schema(target: StructType, batch: StructType, keys: Sequence[str], *,
     return StructType([*target, *fields_missing_from(batch, target)]) if evolve else target
 
 
+def require_lossless(batch: DataFrame, schema: StructType) -> DataFrame:
+    """The batch with the schema's types, unless a value would not come back from them, as 2.9 from an integer.
+
+    A column is read for this only if its type differs.
+    """
+    wanted = {field.name.lower(): field.dataType.simpleString() for field in schema}
+    for name, own in batch.dtypes:
+        kind, value = wanted.get(name.lower(), own), F.col(f"`{name}`")
+        if kind == own:
+            continue
+        refusal = SchemaMismatch(f"the column {name} holds {own} values that {kind} cannot store")
+        try:
+            if own != "void" and not batch.where(~value.try_cast(kind).try_cast(own).eqNullSafe(value)).isEmpty():
+                raise refusal
+        except AnalysisException as no_such_cast:
+            raise refusal from no_such_cast
+        batch = batch.withColumn(name, value.cast(kind))
+    return batch
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The rows with exactly the schema's columns, spelling and types; missing columns are null."""
     absent = {field.name for field in fields_missing_from(schema, rows.schema)}
@@ -99,4 +121,5 @@ class Upsert:
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], *, evolve: bool = True) -> Upsert:
     """Plan an upsert between two frames. ``KeyedTable.upsert`` applies one to a stored table."""
     schema = merged_schema(target.schema, batch.schema, keys, evolve=evolve)
+    batch = require_lossless(batch, schema)
     return Upsert(target, batch, keys, schema, shared_keys(target, batch, keys))

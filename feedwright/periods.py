@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
@@ -63,6 +63,16 @@ class TimeWindow:
     def label(self) -> str:
         return f"{folder_stamp(self.start)}-{folder_stamp(self.end)}"
 
+    def without(self, others: Iterable[TimeWindow]) -> Iterator[TimeWindow]:
+        """The parts of this window that none of the others covers, in order."""
+        start = self.start
+        for other in sorted(others, key=lambda window: window.start):
+            if start < min(other.start, self.end):
+                yield TimeWindow(start, min(other.start, self.end))
+            start = max(start, other.end)
+        if start < self.end:
+            yield TimeWindow(start, self.end)
+
     def months(self) -> Iterator[TimeWindow]:
         """This window, cut at the start of every calendar month."""
         start = self.start

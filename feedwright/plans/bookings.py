@@ -10,17 +10,16 @@ from pyspark.sql import functions as F
 from feedwright.functions.codes import as_bit, classify, is_code
 from feedwright.functions.money import price_text
 from feedwright.functions.text import full_name, or_empty
-from feedwright.functions.times import epoch_seconds, month_of, store_time, time_text
+from feedwright.functions.times import epoch_seconds, store_time, time_text
 from feedwright.operators.changes import stamped_within
-from feedwright.operators.filing import filed_by
-from feedwright.operators.joins import having_keys, join_dimension
+from feedwright.operators.joins import join_dimension, needed_by
 from feedwright.operators.versions import first_per_key, newest_if_unique
 from feedwright.periods import TimeWindow
 from feedwright.plans.layout import laid_out, with_run_stamp
+from feedwright.scratch import materialize, materialize_each
 from feedwright.sources import Sources
 
 BOOKING_KEYS = ("ServicesAppointmentId", "EID", "PetEID", "SKU")
-BOOKING_MONTH = "substring_index(AppointmentDttm, '-', 2)"
 ITEM_KEYS = ("work_order_id", "service_product_id")
 SHORT_WINDOW = timedelta(days=92)
 
@@ -173,24 +172,49 @@ def changed_appointments(sources: Sources, window: TimeWindow) -> DataFrame:
     return sources.appointments().where(stamped_within("svcs_update_tstmp", window))
 
 
-def changed_services(sources: Sources, window: TimeWindow) -> DataFrame:
-    """A window's appointment versions with their services and their account's ``person_id``.
+class WindowSources(Sources):
+    """The sources cut down to what the appointments of a short window lead to, before anything is shuffled.
 
-    For a short window, only the items of its work orders are ranked. A long one needs most of them anyway.
+    Each step along the links is stored, so that its keys have a known size and can be broadcast into the next scans.
     """
-    changed, items = changed_appointments(sources, window), sources.order_items()
-    if window.end - window.start <= SHORT_WINDOW:
-        items = having_keys(items, changed, ["work_order_id"])
-    visits = changed.join(sources.work_orders(), "work_order_id").join(accounts(sources), "account_id")
-    return with_services(visits, items, sources)
 
+    def __init__(self, sources: Sources, window: TimeWindow) -> None:
+        super().__init__(sources.spark, sources.location)
+        changed = materialize(changed_appointments(sources, window), "window")
+        visited = needed_by(sources.work_orders(), changed, "work_order_id")
+        visits, holders = materialize_each([visited, needed_by(accounts(sources), changed, "account_id")], "window")
+        orders = materialize(needed_by(sources.orders(), visits, "order_id"), "window")
+        self._referrers = {"account": changed, "asset": visits, "invoice": orders}
+        self._tables = {
+            "svcs_appointment": changed,
+            "svcs_work_order": visits,
+            "svcs_order": orders,
+            "svcs_order_item": needed_by(sources.order_items(), visits, "work_order_id"),
+            "cdm_customer": needed_by(sources.customers(), holders, "person_id"),
+        }
 
-def booking_batch(sources: Sources, window: TimeWindow, *, by_month: bool = False) -> DataFrame:
-    """The batch of one window, stamped with its end. Every version and copy of a customer gives a row.
+    def table(self, name: str) -> DataFrame:
+        return self._tables[name] if name in self._tables else super().table(name)
 
-    ``by_month`` arranges it for writing, so that each file holds few months of appointments.
-    """
-    rows = changed_services(sources, window).join(sources.customers().select("person_id", "customer_eid"), "person_id")
-    if by_month:
-        rows = filed_by(rows, month_of(store_time("due_date")))
+    def records(self, record_type: str, id_name: str, *columns: str) -> DataFrame:
+        records, referrer = super().records(record_type, id_name, *columns), self._referrers.get(record_type)
+        return records if referrer is None else needed_by(records, referrer, id_name)
+
+
+def sources_for(sources: Sources, window: TimeWindow) -> Sources:
+    """What a window needs of the sources. A long one needs most of every table anyway."""
+    return WindowSources(sources, window) if window.end - window.start <= SHORT_WINDOW else sources
+
+
+def changed_services(sources: Sources, window: TimeWindow) -> DataFrame:
+    """A window's appointment versions with their services and their account's ``person_id``."""
+    changed = changed_appointments(sources, window)
+    visits = changed.join(sources.work_orders(), "work_order_id").join(accounts(sources), "account_id")
+    return with_services(visits, sources.order_items(), sources)
+
+
+def booking_batch(sources: Sources, window: TimeWindow) -> DataFrame:
+    """The batch of one window, stamped with its end. Every version and copy of a customer gives a row."""
+    needed = sources_for(sources, window)
+    rows = changed_services(needed, window).join(needed.customers().select("person_id", "customer_eid"), "person_id")
     return with_run_stamp(as_bookings(rows), window.end)

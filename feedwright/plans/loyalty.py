@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from feedwright.functions.text import or_empty, whole_number
 from feedwright.functions.times import time_text
 from feedwright.operators.changes import stamped_at, stamped_by
-from feedwright.operators.joins import having_keys, join_summary
+from feedwright.operators.joins import join_summary, needed_by
 from feedwright.operators.versions import drop_superseded, first_per_key
 from feedwright.plans.layout import RUN_STAMP, laid_out, with_run_stamp
-from feedwright.plans.pets import pet_counts
+from feedwright.plans.pets import animal_counts, pet_counts
+from feedwright.scratch import materialize
 from feedwright.sources import Sources
 
 LOYALTY_KEYS = ("EID",)
@@ -62,8 +63,13 @@ def card_holders(customers: DataFrame) -> DataFrame:
     return customers.where(HAS_CARD).drop("person_id").distinct()
 
 
+def changed_holders(sources: Sources, *run_times: datetime) -> DataFrame:
+    return card_holders(sources.customers().where(stamped_at("update_dt_tm", *run_times)))
+
+
 def as_summaries(holders: DataFrame, memberships: DataFrame, pets: DataFrame) -> DataFrame:
     """Feed rows for the card holders who are members, stamped with their own time of change."""
+    # Any number of customers may share a card, but a customer has only a few different rows.
     members = join_summary(holders, memberships, ["loyalty_nbr"])
     # The receiver's column names, in its order and spelling.
     layout = {
@@ -82,18 +88,20 @@ def as_summaries(holders: DataFrame, memberships: DataFrame, pets: DataFrame) ->
         "RankingMemberDescriptorExpirationDate": time_text("ranking.ranking_member_descriptor_expiration_date"),
         RUN_STAMP: time_text("update_dt_tm"),
     }
-    return laid_out(join_summary(members, pets, ["customer_eid"], "left"), layout)
+    return laid_out(members.join(pets, "customer_eid", "left"), layout)
 
 
 def loyalty_batch(sources: Sources, *run_times: datetime) -> DataFrame:
     """The members whose customer row was written at one of the run times.
 
-    Only their pets are counted, and only the memberships of their cards are ranked.
+    They are stored first, and so are their links, so that memberships and pets are cut down to theirs in the scans.
     """
-    changed = sources.customers().where(stamped_at("update_dt_tm", *run_times))
-    pets = pet_counts(sources, having_keys(sources.pet_links(), changed, ["customer_eid"]))
-    memberships = newest_memberships(having_keys(card_accounts(sources), changed, ["loyalty_nbr"]))
-    return as_summaries(card_holders(changed), memberships, pets)
+    holders = materialize(changed_holders(sources, *run_times), "card-holders")
+    active = sources.pet_links().where("active_flag").select("customer_eid", "pet_eid")
+    links = materialize(needed_by(active, holders, "customer_eid"), "pet-links")
+    pets = animal_counts(links.join(needed_by(sources.pets(), links, "pet_eid"), "pet_eid"))
+    memberships = newest_memberships(needed_by(card_accounts(sources), holders, "loyalty_nbr"))
+    return as_summaries(holders, memberships, pets)
 
 
 def full_loyalty_batch(sources: Sources, as_of: datetime) -> DataFrame:

@@ -52,7 +52,11 @@ def active_text() -> Column:
 
 def pet_counts(sources: Sources, links: DataFrame) -> DataFrame:
     """``total_pets`` per customer: the animals with an active link. The pet's own flag does not matter."""
-    linked = links.where("active_flag").join(sources.pets(), "pet_eid")
+    return animal_counts(links.where("active_flag").join(sources.pets(), "pet_eid"))
+
+
+def animal_counts(linked: DataFrame) -> DataFrame:
+    """``total_pets`` per customer, given links that are joined to their pets."""
     animals = linked.select("customer_eid", *named(**_animal())).distinct()
     return animals.groupBy("customer_eid").agg(F.count("*").alias("total_pets"))
 

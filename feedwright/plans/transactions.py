@@ -15,7 +15,8 @@ from feedwright.periods import TimeWindow
 from feedwright.plans.layout import laid_out, with_run_stamp
 from feedwright.sources import SCHEMAS, Sources
 
-TRANSACTION_KEYS = ("SKU", "TransactionHeaderId")
+TRANSACTION_ID = "TransactionHeaderId"
+TRANSACTION_KEYS = ("SKU", TRANSACTION_ID)
 SALE_DAY = "TransactionDttm"
 LINE_KEYS = ("sales_instance_id", "product_id")
 HAS_LINE_KEY = "sales_instance_id IS NOT NULL AND product_id IS NOT NULL"

@@ -12,14 +12,26 @@ from feedwright.sinks.files import Folder
 # The format agreed with the receiver. Values are trimmed, and null and '' are both written as nothing.
 # Only a value that holds a delimiter or line break, or starts with a quote, is quoted.
 _LAYOUT = {"header": "true", "sep": "|", "lineSep": "\n", "encoding": "UTF-8"}
-_WRITING = {"escapeQuotes": "false", "emptyValue": "", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_WRITING = {"escapeQuotes": "false", "emptyValue": ""}
+
+# How timestamps can be written: so that they come back exactly, or cut to milliseconds and marked as UTC.
+EXACT, UTC_MILLIS = "exact", "utc-millis"
+TIMESTAMP_FORMS = {EXACT: "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", UTC_MILLIS: "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"}
+_ANY_TIMESTAMP_FORM = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]['Z']"
 
 FINISHED_MARKER = "_SUCCESS"
 MANIFEST = "_manifest"
 UNPARSED = "unparsed_record"
 
 
-def write_feed(rows: DataFrame, path: str, *, rows_per_file: int | None = None, single_file: bool = False) -> None:
+def write_feed(
+    rows: DataFrame,
+    path: str,
+    *,
+    rows_per_file: int | None = None,
+    single_file: bool = False,
+    timestamp_form: str = EXACT,
+) -> None:
     """Replace the feed folder.
 
     Every task writes its own files. ``single_file`` is for receivers that insist on one: the rows are
@@ -32,6 +44,7 @@ def write_feed(rows: DataFrame, path: str, *, rows_per_file: int | None = None,
         (rows.repartition(1) if single_file else rows)
         .write.mode("overwrite")
         .options(**_LAYOUT, **_WRITING, maxRecordsPerFile=rows_per_file or 0)
+        .option("timestampNTZFormat", TIMESTAMP_FORMS[timestamp_form])
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         .csv(path)
     )
@@ -47,7 +60,8 @@ def _reader(spark: SparkSession, schema: StructType, paths: tuple[str, ...]) ->
     if unfinished:
         raise BrokenFeed(f"missing or unfinished: {', '.join(unfinished)}")
     # A schema that is not enforced is checked against the header of every file.
-    return spark.read.schema(schema).options(**_LAYOUT, multiLine="true", enforceSchema="false")
+    reading = {"multiLine": "true", "enforceSchema": "false", "timestampNTZFormat": _ANY_TIMESTAMP_FORM}
+    return spark.read.schema(schema).options(**_LAYOUT, **reading)
 
 
 def read_feed(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:

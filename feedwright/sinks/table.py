@@ -1,34 +1,48 @@
-"""A stored table whose rows can be changed by key. Only the files that hold a changed key are rewritten."""
+"""A stored table whose rows can be changed by key.
+
+It is partitioned by ranges of one key column, so a batch's keys alone tell which partitions it concerns. Those are
+written anew, in files of even size; the others are neither listed, read nor rewritten.
+"""
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedwright.errors import AmbiguousMatch, SchemaMismatch
-from feedwright.operators.filing import filed_by
-from feedwright.operators.joins import estimated_bytes, having_keys, lacking_keys, look_up
-from feedwright.operators.upsert import Upsert, conform, merged_schema, shared_keys
+from feedwright.operators.joins import having_keys, lacking_keys
+from feedwright.operators.upsert import Upsert, conform, merged_schema, require_lossless, shared_keys
 from feedwright.parallel import in_parallel
 from feedwright.scratch import materialize_measured
+from feedwright.sinks.ranges import range_number, starts_range, values_per_range
 from feedwright.sinks.staging import replace_table
-from feedwright.sinks.versioned import FileSizes, StagedBatch, Version, VersionedTable, without
+from feedwright.sinks.versioned import Partition, StagedBatch, Version, VersionedTable
+
+_RANGE = "key_range"
+
+
+@dataclass(frozen=True)
+class _Reach:
+    """The partitions that a change concerns, the others, and where all ranges start afterwards."""
 
-# Smaller files join every rewrite, which keeps frequent loads from piling them up.
-SMALL_FILE_BYTES = 4 * 2**20
-# The most that the changed keys may take up in storage if they are to be broadcast.
-BROADCAST_KEY_BYTES = 10 * 2**20
+    touched: list[Partition]
+    untouched: list[Partition]
+    starts: list[Any]
 
 
 class KeyedTable(VersionedTable):
     """The table at ``path``. With ``evolve`` an upsert may add columns; without, the schema is fixed.
 
-    Where changes mostly concern recent rows, ``age`` is an expression for the day or month of a row.
-    Rewrites then keep old and recent rows in separate files, so that the old ones are left alone later.
+    ``range_key`` is the key column to partition by, the first by default. One that grows with time is best, as it
+    keeps recent rows together. ``admit`` is applied to every batch as it is staged, to keep rows out.
     """
 
     def __init__(
@@ -38,14 +52,35 @@ class KeyedTable(VersionedTable):
         keys: Sequence[str],
         *,
         evolve: bool = True,
-        age: str | None = None,
-        small_file_bytes: int = SMALL_FILE_BYTES,
+        range_key: str | None = None,
+        name: str | None = None,
+        admit: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, name)
         self.keys = list(keys)
         self.evolve = evolve
-        self.age = age
-        self.small_file_bytes = small_file_bytes
+        self.range_key = range_key or self.keys[0]
+        self.admit = admit
+        if self.range_key not in self.keys:
+            raise ValueError(f"{self.range_key} is not among the keys, so an update could move a row out of reach")
+
+    def stage(self, rows: DataFrame) -> StagedBatch:
+        return super().stage(self.admit(rows) if self.admit else rows)
+
+    def near(self, keys: DataFrame) -> DataFrame:
+        """The rows of just those partitions that can hold the values of ``range_key`` in ``keys``."""
+        current = self._loaded()
+        return self._scan(current, self._reach(current.partitions, keys).touched)
+
+    def replace(self, batch: DataFrame | StagedBatch, run: str | None = None) -> Version:
+        """Create the table, or replace its rows and schema."""
+        current = self.latest()
+        if current and current.made_by(run):
+            return current
+        staged = self._staged(batch)
+        rows = self.read(staged)
+        partitions = self._write(self._reach((), rows, staged.rows), rows)
+        return self._publish(current, staged.schema, partitions, run, inserted=staged.rows)
 
     def upsert(self, batch: DataFrame | StagedBatch, run: str | None = None, rejects: str | None = None) -> Version:
         """Apply a batch by the rules of :mod:`feedwright.operators.upsert`; the first one creates the table.
@@ -58,10 +93,11 @@ class KeyedTable(VersionedTable):
         offered = batch.schema if isinstance(batch, DataFrame) else StructType.fromJson(batch.schema)
         schema = merged_schema(StructType.fromJson(current.schema), offered, self.keys, evolve=self.evolve)
         staged = self._staged(batch)
-        incoming = self.read(staged)
-        touched, found = self._search(current, incoming) or (current.files, self.read(current))
+        incoming = require_lossless(self.read(staged), schema)
+        reach = self._reach(current.partitions, incoming, staged.rows)
+        stored = self._scan(current, reach.touched)
         shared, counts = materialize_measured(
-            shared_keys(found, incoming, self.keys),
+            shared_keys(stored, incoming, self.keys),
             "shared-keys",
             updated=F.expr("count_if(batch_rows = 1)"),
             rejected=F.expr("coalesce(sum(IF(batch_rows > 1, batch_rows, 0)), 0)"),
@@ -71,86 +107,89 @@ class KeyedTable(VersionedTable):
         if rejected and rejects is None:
             raise AmbiguousMatch(f"{rejected} batch rows compete for stored keys ({', '.join(self.keys)})")
 
-        outcome = partial(Upsert, self._scan(current, touched), incoming, self.keys, schema)
-        if counts["repeated"] or offered.simpleString() != schema.simpleString():
-            writes = [partial(self._rewrite, shared, lambda keys: outcome(keys).rows())]
-            if rejected:
-                writes.append(partial(replace_table, outcome(shared).rejected(), rejects))
-            written = in_parallel(self.spark, writes)[0]
-        else:
-            # Every batch row becomes exactly one table row, so the staged files are used as they are.
-            written = (self._rewrite(shared, lambda keys: outcome(keys).kept()) if updated else touched) | staged.files
+        outcome = Upsert(stored, incoming, self.keys, schema, shared)
+        row_for_row = not counts["repeated"] and incoming.columns == schema.names
+        writes = [partial(self._write, reach, outcome.kept().union(incoming) if row_for_row else outcome.rows())]
+        if rejected:
+            writes.append(partial(replace_table, outcome.rejected(), rejects))
         done = {"inserted": staged.rows - updated - rejected, "updated": updated, "rejected": rejected}
-        return self._publish(current, schema.jsonValue(), without(current.files, touched) | written, run, **done)
+        return self._publish(current, schema.jsonValue(), in_parallel(self.spark, writes)[0], run, **done)
 
     def delete(self, keys: DataFrame, run: str | None = None) -> Version:
         """Remove all rows of the given keys."""
         current = self._loaded()
         if current.made_by(run):
             return current
-        return self._publish(current, current.schema, self._cleared_of(current, keys), run)
+        return self._publish(current, current.schema, self._without(current, keys, self.keys), run)
+
+    def erase(self, rows: DataFrame, column: str) -> Version:
+        """Remove stored ``rows`` by their value in ``column``, and withdraw all earlier versions, which may hold them.
+
+        Only that column and ``range_key`` are needed of the rows, but of all that have those values.
+        """
+        current = self._loaded()
+        partitions = self._without(current, rows, [column])
+        return self._publish(current, current.schema, partitions, None, oldest=current.number + 1)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame | StagedBatch, run: str | None = None) -> Version:
         """Remove all rows of the given keys and add ``rows``, which have the table's columns, in one change."""
         current = self.latest()
         if current is None or current.made_by(run):
             return current or self.replace(rows, run)
-        kept, added = in_parallel(self.spark, [partial(self._cleared_of, current, keys), partial(self._staged, rows)])
-        if foreign := _typed_columns(added) - _typed_columns(current):
+        staged = self._staged(rows)
+        if foreign := _typed_columns(staged) - _typed_columns(current):
             raise SchemaMismatch(f"the table has no column {', '.join(sorted(foreign))}")
-        return self._publish(current, current.schema, kept | added.files, run)
+        added = conform(self.read(staged), StructType.fromJson(current.schema))
+        concerned = added.select(self.range_key).union(conform(keys, added.select(self.range_key).schema))
+        reach = self._reach(current.partitions, concerned, staged.rows)
+        kept = lacking_keys(self._scan(current, reach.touched), keys, self.keys)
+        return self._publish(current, current.schema, self._write(reach, added.unionByName(kept)), run)
 
     def fold(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], run: str | None = None) -> Version:
         """For each key in ``rows``, store what ``combine`` makes of its stored and its new rows together.
 
-        ``combine`` may be given the stored rows of other keys too, and must leave those as they are.
+        The rows are read more than once, so they should be stored or cached.
         """
         current = self.latest()
-        if current is None or current.made_by(run):
-            return current or self.replace(combine(rows), run)
-        searched = self._search(current, rows)
-        if searched is None:
-            whole = self.read(current)
-            return self.replace(conform(combine(whole.unionByName(rows)), whole.schema), run)
-        touched, found = searched
-        stored = self._scan(current, touched)
-
-        def renewed(keys: DataFrame) -> DataFrame:
-            combined = combine(having_keys(stored, keys, self.keys).unionByName(rows))
-            return lacking_keys(stored, keys, self.keys).unionByName(conform(combined, stored.schema))
-
-        files = without(current.files, touched) | self._rewrite(found, renewed)
-        return self._publish(current, current.schema, files, run)
-
-    def _search(self, version: Version, keys: DataFrame) -> tuple[FileSizes, DataFrame] | None:
-        """The files that a change to ``keys`` rewrites, and the key of every stored row that it concerns.
+        if current and current.made_by(run):
+            return current
+        reach = self._reach(current.partitions if current else (), rows, rows.count())
+        if current is None:
+            renewed = combine(rows)
+        else:
+            stored = self._scan(current, reach.touched)
+            combined = combine(having_keys(stored, rows, self.keys).unionByName(rows))
+            renewed = conform(combined, stored.schema).unionByName(lacking_keys(stored, rows, self.keys))
+        return self._publish(current, renewed.schema.jsonValue(), self._write(reach, renewed), run)
+
+    def _without(self, version: Version, rows: DataFrame, columns: Sequence[str]) -> list[Partition]:
+        reach = self._reach(version.partitions, conform(rows, StructType.fromJson(version.schema)))
+        stored = self._scan(version, reach.touched)
+        return self._write(reach, lacking_keys(stored, rows, columns).select(*stored.columns))
+
+    def _reach(self, partitions: Sequence[Partition], rows: DataFrame, new_rows: int = 0) -> _Reach:
+        """One pass over the rows' range key. Only a change that adds rows can start new ranges."""
+        starts = [partition.start for partition in partitions if partition.start is not None]
+        starting = starts_range(self.range_key, values_per_range(len(partitions), new_rows)) & F.lit(new_rows > 0)
+        new_start = F.when(starting, F.to_json(F.array(self.range_key)))
+        found = rows.select(range_number(rows, self.range_key, starts), new_start).distinct().collect()
+        reached = {starts[number - 1] if number else None for number, _ in found}
+        return _Reach(
+            [partition for partition in partitions if partition.start in reached],
+            [partition for partition in partitions if partition.start not in reached],
+            sorted({*starts, *(json.loads(start)[0] for _, start in found if start)}),
+        )
 
-        Only key columns are scanned. A table that has only small files is not worth that, and gives None.
-        """
-        small = {name: size for name, size in version.files.items() if size < self.small_file_bytes}
-        if small == version.files:
-            return None
-        stored = self.read(version).select(*self.keys, F.col("_metadata.file_name").alias("_file"))
-        found, seen = materialize_measured(look_up(stored, keys, self.keys), "found-keys", files=F.collect_set("_file"))
-        holders = set(seen["files"])
-        return small | {name: size for name, size in version.files.items() if name.rpartition("/")[2] in holders}, found
-
-    def _cleared_of(self, version: Version, keys: DataFrame) -> FileSizes:
-        """Files that together hold the version's rows except those of ``keys``."""
-        touched, found = self._search(version, keys) or (version.files, keys)
-        kept = partial(lacking_keys, self._scan(version, touched), keys=self.keys)
-        return without(version.files, touched) | (self._rewrite(found, kept) if touched else {})
-
-    def _rewrite(self, changed_keys: DataFrame, join_with: Callable[[DataFrame], DataFrame]) -> FileSizes:
-        """Write what comes of joining some of the table's files with the keys that change in them.
-
-        Most keys of a batch are new, so these tend to be few, and a broadcast leaves the rows as they were
-        filed. Otherwise the join shuffles them, and they have to be filed again.
-        """
-        if estimated_bytes(changed_keys) <= BROADCAST_KEY_BYTES:
-            return self._write(join_with(F.broadcast(changed_keys)))
-        rows = join_with(changed_keys)
-        return self._write(filed_by(rows, self.age) if self.age else rows)
+    def _write(self, reach: _Reach, rows: DataFrame) -> list[Partition]:
+        """Store what takes the place of the touched partitions, and return all of the table's in order."""
+        folder = uuid.uuid4().hex
+        ranged = rows.withColumn(_RANGE, range_number(rows, self.range_key, reach.starts))
+        ranged.hint("rebalance", _RANGE).write.partitionBy(_RANGE).parquet(self._data(folder))
+        starts, partitions = [None, *reach.starts], {partition.start: partition for partition in reach.untouched}
+        for name in self._folder.names(f"data/{folder}"):
+            start = starts[int(name.partition("=")[2])]
+            partitions[start] = Partition(start, f"{folder}/{name}", len(rows.columns))
+        return [partitions[start] for start in starts if start in partitions]
 
 
 def _typed_columns(state: Version | StagedBatch) -> set[str]:

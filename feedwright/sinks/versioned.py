@@ -1,76 +1,90 @@
 """A stored Parquet table that changes from one whole version to the next.
 
-Data files are never modified. A change writes new files and then publishes one small JSON file that
-names the table's current ones, so readers see the state before or after it and nothing in between.
-A table has one writer at a time.
+Data folders are never modified. A change writes new ones and then publishes one small JSON file that names the
+table's current folders, so readers see the state before or after it and nothing in between. A table has one
+writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedwright.operators.upsert import conform
 from feedwright.scratch import measured
+from feedwright.sinks.catalog import name_query, parquet_source
 from feedwright.sinks.files import Folder
 
-FileSizes = dict[str, int]
+
+class Partition(NamedTuple):
+    """The rows from the key ``start`` up to the next partition's. Its files have the table's first ``columns``."""
+
+    start: Any
+    folder: str
+    columns: int
 
 
 @dataclass(frozen=True)
 class StagedBatch:
-    """Rows that lie in the table's folder but belong to no version yet."""
+    """Rows that lie in the table's folder but belong to no version."""
 
     schema: dict
-    files: FileSizes
+    folder: str
     rows: int
 
 
 @dataclass(frozen=True)
 class Version:
-    """A published state of the table, with the run that made it and what that run did with its batch."""
+    """A published state of the table, with the run that made it and what that run did with its batch.
+
+    Versions below ``oldest`` hold rows that were erased, and can no longer be read.
+    """
 
     number: int
     schema: dict
-    files: FileSizes = field(repr=False)
+    partitions: tuple[Partition, ...] = field(repr=False)
     run: str | None = None
     inserted: int = 0
     updated: int = 0
     rejected: int = 0
+    oldest: int = 1
 
     def made_by(self, run: str | None) -> bool:
         return run is not None and run == self.run
 
 
 class VersionedTable:
-    """The table at ``path``.
+    """The table at ``path``. Given a ``name``, every version that it publishes can be queried by that name.
 
     A change can name its ``run``. If that run made the current version, it is not applied a second time.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, name: str | None = None) -> None:
         self.spark = spark
         self.path = path
+        self.name = name
         self._folder = Folder(spark, path)
         # A stream publishes a version per batch, so they are listed only once and then followed by number.
-        self._last_seen: int | None = None
+        self._last_seen: Version | None = None
 
     def version(self, number: int) -> Version | None:
         stored = self._folder.read_json(_version_file(number))
-        return Version(**stored) if stored else None
+        return stored and Version(**stored | {"partitions": tuple(Partition(*entry) for entry in stored["partitions"])})
 
     def latest(self) -> Version | None:
         """The current version, or None before the first load."""
-        if self._last_seen is None:
-            self._last_seen = max((int(name.partition(".")[0]) for name in self._folder.names("versions")), default=0)
-        number = self._last_seen
-        while self._folder.has(_version_file(number + 1)):
-            number += 1
-        self._last_seen = number
-        return self.version(number)
+        version = self._last_seen
+        if version is None and (names := self._folder.names("versions")):
+            version = self.version(int(names[-1].partition(".")[0]))
+        while version and (following := self.version(version.number + 1)):
+            version = following
+        self._last_seen = version
+        return version
 
     def version_of(self, run: str, after: int = 0) -> Version | None:
         """The version that ``run`` published, looking only at those numbered above ``after``."""
@@ -81,38 +95,55 @@ class VersionedTable:
 
     def read(self, state: Version | StagedBatch | None = None) -> DataFrame:
         """The current rows, or those of a given version or staged batch."""
-        state = state or self._loaded()
-        return self._scan(state, state.files)
+        if isinstance(state, StagedBatch):
+            return self.spark.read.schema(StructType.fromJson(state.schema)).parquet(self._data(state.folder))
+        current = self._loaded()
+        version = state or current
+        if version.number < current.oldest:
+            raise PermissionError(f"version {version.number} of {self.path} was withdrawn by an erasure")
+        return self._scan(version, version.partitions)
 
     def rewritten_by(self, version: Version) -> tuple[DataFrame, DataFrame]:
-        """The rows of the files that a version retired and of those that it added; unchanged ones are in both."""
+        """The rows of the partitions that a version retired and of those that it added; unchanged ones are in both."""
         previous = self.version(version.number - 1)
-        earlier = previous.files if previous else {}
-        retired, added = without(earlier, version.files), without(version.files, earlier)
-        return self._scan(version, retired), self._scan(version, added)
+        before, after = set(previous.partitions if previous else ()), set(version.partitions)
+        return self._scan(version, before - after), self._scan(version, after - before)
 
-    def unused_files(self, keep_versions: int = 2) -> list[str]:
-        """Data files that the newest versions do not need, for housekeeping while no load is unfinished."""
+    def unused_folders(self, keep_versions: int = 2) -> list[str]:
+        """Data folders that the newest readable versions do not need, for housekeeping while no load is unfinished."""
         if keep_versions < 1:
             raise ValueError("the current version must be kept")
-        newest = self._loaded().number
-        numbers = range(max(1, newest - keep_versions + 1), newest + 1)
-        needed = {name for number in numbers for name in self.version(number).files}
-        stored = (name for folder in self._folder.names("data") for name in self._files_in(folder))
-        return [f"{self.path}/data/{name}" for name in stored if name not in needed]
+        current = self._loaded()
+        numbers = range(max(current.oldest, current.number - keep_versions + 1), current.number + 1)
+        needed = {partition.folder for number in numbers for partition in self.version(number).partitions}
+        writes = self._folder.names("data")
+        stored = (f"{write}/{name}" for write in writes for name in self._folder.names(f"data/{write}"))
+        return [self._data(folder) for folder in stored if folder not in needed]
 
     def stage(self, rows: DataFrame) -> StagedBatch:
         """Compute a batch once and count it. The table does not change yet."""
-        observed, observation = measured(rows)
-        return StagedBatch(rows.schema.jsonValue(), self._write(observed), observation.get["rows"])
+        folder, (observed, observation) = f"{uuid.uuid4().hex}/batch", measured(rows)
+        observed.write.parquet(self._data(folder))
+        return StagedBatch(rows.schema.jsonValue(), folder, observation.get["rows"])
 
-    def replace(self, batch: DataFrame | StagedBatch, run: str | None = None) -> Version:
-        """Create the table, or replace its rows and schema."""
-        current = self.latest()
-        if current and current.made_by(run):
-            return current
-        staged = self._staged(batch)
-        return self._publish(current, staged.schema, staged.files, run, inserted=staged.rows)
+    def register(self) -> None:
+        """Point the table's name at its current version. Only a new session without a lasting catalog needs this."""
+        if self.name and (version := self.latest()):
+            name_query(self.spark, self.name, self._query(version), self.path.rpartition("/")[0])
+
+    def _query(self, version: Version) -> str:
+        fields = StructType.fromJson(version.schema).fields
+
+        def select(columns: int, source: str) -> str:
+            absent = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in fields[columns:])
+            return f"SELECT {', '.join([*(f'`{field.name}`' for field in fields[:columns]), *absent])} {source}"
+
+        def stored(columns: int) -> str:
+            folders = ",".join(partition.folder for partition in version.partitions if partition.columns == columns)
+            return select(columns, "FROM " + parquet_source(self._data("{" + folders + "}")))
+
+        widths = sorted({partition.columns for partition in version.partitions})
+        return " UNION ALL ".join(map(stored, widths)) or select(0, "WHERE false")
 
     def _loaded(self) -> Version:
         current = self.latest()
@@ -120,32 +151,28 @@ class VersionedTable:
             raise FileNotFoundError(f"no table has been loaded at {self.path}")
         return current
 
-    def _scan(self, state: Version | StagedBatch, files: FileSizes) -> DataFrame:
-        schema = StructType.fromJson(state.schema)
-        if not files:
+    def _data(self, folder: str) -> str:
+        return f"{self.path}/data/{folder}"
+
+    def _scan(self, version: Version, partitions: Iterable[Partition]) -> DataFrame:
+        schema, paths = StructType.fromJson(version.schema), [self._data(partition.folder) for partition in partitions]
+        if not paths:
             return conform(self.spark.range(1).select().limit(0), schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{name}" for name in files))
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _staged(self, batch: DataFrame | StagedBatch) -> StagedBatch:
         return self.stage(batch) if isinstance(batch, DataFrame) else batch
 
-    def _write(self, rows: DataFrame) -> FileSizes:
-        folder = uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/data/{folder}")
-        return self._files_in(folder)
-
-    def _files_in(self, folder: str) -> FileSizes:
-        return {f"{folder}/{name}": size for name, size in self._folder.sizes(f"data/{folder}").items()}
-
-    def _publish(self, base: Version | None, schema: dict, files: FileSizes, run: str | None, **counts: int) -> Version:
-        version = Version(base.number + 1 if base else 1, schema, files, run, **counts)
-        self._folder.create_json(_version_file(version.number), asdict(version))
+    def _publish(
+        self, base: Version | None, schema: dict, partitions: Sequence[Partition], run: str | None, **figures: int
+    ) -> Version:
+        number, oldest = (base.number + 1, base.oldest) if base else (1, 1)
+        version = Version(number, schema, tuple(partitions), run, **{"oldest": oldest} | figures)
+        self._folder.create_json(_version_file(number), asdict(version))
+        self._last_seen = version
+        self.register()
         return version
 
 
 def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"
-
-
-def without(files: FileSizes, others: FileSizes) -> FileSizes:
-    return {name: size for name, size in files.items() if name not in others}

@@ -130,6 +130,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
     },
     "sku_master": {"product_id": "bigint", "sku_nbr": "string", "sku_desc": "string", "class_id": "int"},
     "site_master": {"location_id": "bigint", "site_nbr": "string"},
+    "erasure_request": {"customer_eid": "bigint", "requested_at": "timestamp_ntz"},
 }
 
 

@@ -72,6 +72,10 @@ class Sources:
         """Versions of till lines."""
         return self.table("sales_trans_sku")
 
+    def erasure_requests(self) -> DataFrame:
+        """Customers' requests to be erased; one customer can ask many times."""
+        return self.table("erasure_request")
+
     def skus(self) -> DataFrame:
         """One row per product; products can share a SKU number."""
         return self.table("sku_master")

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from feedwright.environment import Environment
 from feedwright.functions.columns import named
+from feedwright.operators.joins import needed_by
 from feedwright.operators.versions import drop_superseded, first_per_key
 from feedwright.plans.loyalty import HAS_CARD, LOYALTY_KEYS, as_summaries, card_accounts, newest_memberships
 from feedwright.plans.pets import pet_counts
+from feedwright.scratch import materialize
 from feedwright.sources import Sources
 from feedwright.streaming.job import StreamJob
 
@@ -34,14 +36,18 @@ class LoyaltyStream(StreamJob):
             pet_counts=pet_counts(self.sources, self.sources.pet_links()),
         )
 
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        return batch.where("update_dt_tm IS NOT NULL").drop("person_id")
+
     def apply(self, batch: DataFrame, run: str) -> None:
         def newest(versions: DataFrame) -> DataFrame:
             return drop_superseded(versions, ["customer_eid"], "update_dt_tm").distinct()
 
-        stamped = batch.where("update_dt_tm IS NOT NULL").drop("person_id")
-        customers = self.remember(stamped, newest, run)
-        summaries = as_summaries(customers.where(HAS_CARD), *self._memberships_and_pets)
-        self.target.replace_keys(stamped.selectExpr("customer_eid AS EID"), summaries, run)
+        holders = materialize(self.remember(batch, newest, run).where(HAS_CARD), "card-holders")
+        memberships, pets = self._memberships_and_pets
+        lookups = needed_by(memberships, holders, "loyalty_nbr"), needed_by(pets, holders, "customer_eid")
+        summaries = as_summaries(holders, *lookups)
+        self.target.replace_keys(batch.selectExpr("customer_eid AS EID"), summaries, run)
 
 
 class PetLinkStream(StreamJob):

@@ -9,17 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from feedwright.environment import Environment
 from feedwright.functions.columns import named
 from feedwright.functions.money import total
+from feedwright.operators.joins import having_keys
 from feedwright.operators.versions import newest_distinct
 from feedwright.parallel import in_parallel
 from feedwright.plans.layout import laid_out
 from feedwright.plans.transactions import (
     LINE_KEYS,
-    SALE_DAY,
+    TRANSACTION_ID,
     TRANSACTION_KEYS,
     TRANSACTION_LAYOUT,
     current_lines,
     with_master_numbers,
 )
+from feedwright.scratch import materialize
 from feedwright.sinks.staging import replace_table
 from feedwright.sources import Sources
 from feedwright.streaming.job import StreamJob
@@ -31,16 +33,19 @@ class TransactionStream(StreamJob):
     name = "transaction_details"
     reads = ("sales_trans_sku",)
     keys = TRANSACTION_KEYS
-    age = SALE_DAY
+    range_key = TRANSACTION_ID
 
-    def apply(self, batch: DataFrame, run: str) -> None:
+    def prepare(self, batch: DataFrame) -> DataFrame:
         reason = """
             CASE WHEN sales_instance_id IS NULL THEN 'no_header' WHEN known_product IS NULL THEN 'unknown_product'
                  WHEN sku_nbr IS NULL THEN 'no_sku' WHEN known_site IS NULL THEN 'unknown_site' END AS reason
         """
-        judged = with_master_numbers(batch, self.sources, "left").selectExpr("*", reason)
-        unusable = judged.where("reason IS NOT NULL").select(*batch.columns, "reason")
-        accepted = laid_out(judged.where("reason IS NULL"), TRANSACTION_LAYOUT)
+        numbered = with_master_numbers(batch, self.sources, "left")
+        return numbered.selectExpr(*batch.columns, "sku_nbr", "site_nbr", reason)
+
+    def apply(self, batch: DataFrame, run: str) -> None:
+        unusable = batch.where("reason IS NOT NULL").drop("sku_nbr", "site_nbr")
+        accepted = laid_out(batch.where("reason IS NULL"), TRANSACTION_LAYOUT)
         newest = partial(newest_distinct, keys=self.keys, stamp="UpdateDttm")
         quarantine = partial(replace_table, unusable, self.path("quarantine", run))
         in_parallel(self.spark, [partial(self.target.fold, accepted, newest, run), quarantine])
@@ -58,12 +63,12 @@ class StoreSalesStream(StreamJob):
     # The store can be null and would match nothing, so totals are renewed a day at a time.
     keys = ("day_dt",)
     memory_keys = LINE_KEYS
-    memory_age = "day_dt"
 
     def apply(self, batch: DataFrame, run: str) -> None:
-        before, after = self.memory.rewritten_by(self.memory.fold(batch, current_lines, run))
-        corrections = _contributions(after, 1).union(_contributions(before, -1))
-        self.target.fold(corrections, _totals, run)
+        rewritten = self.memory.rewritten_by(self.memory.fold(batch, current_lines, run))
+        before, after = (having_keys(lines, batch, LINE_KEYS) for lines in rewritten)
+        changes = materialize(_totals(_contributions(after, 1).union(_contributions(before, -1))), "store-changes")
+        self.target.fold(changes, lambda rows: _totals(rows).where("line_count > 0"), run)
 
 
 def _contributions(lines: DataFrame, sign: int) -> DataFrame:
@@ -84,7 +89,7 @@ def _totals(contributions: DataFrame) -> DataFrame:
         net_sales=total("net_sales"),
         returned=total("returned"),
     )
-    return contributions.groupBy("location_id", "day_dt").agg(*figures).where("line_count > 0")
+    return contributions.groupBy("location_id", "day_dt").agg(*figures)
 
 
 def transaction_details_stream(spark: SparkSession, folder: str, environment: Environment | None = None) -> DataFrame:

@@ -275,4 +275,7 @@ def _sales_tables(chance):
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
     chance = _Chance(seed)
-    return _customer_tables(chance) | _pet_tables(chance) | _service_tables(chance) | _sales_tables(chance)
+    tables = _customer_tables(chance) | _pet_tables(chance) | _service_tables(chance) | _sales_tables(chance)
+    times = [*NIGHTS, at("2021-05-02 00:00:00")]
+    requests = [{"customer_eid": chance.maybe(range(95)), "requested_at": chance.choice(times)} for _ in range(30)]
+    return tables | {"erasure_request": chance.with_copies(requests)}

@@ -6,7 +6,7 @@ import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
@@ -98,6 +98,17 @@ def make_sources(spark: SparkSession, folder: Path, **tables: Sequence[Mapping])
     return Sources(spark, str(folder))
 
 
+def till_sources(spark: SparkSession, folder: Path, lines: Iterable[tuple[int, int, int, str]]) -> Sources:
+    """Till lines of customer 1 as (transaction, product, quantity, day of change). Products 1 and 3 are both SKU A."""
+    sale = {"day_dt": date(2021, 2, 1), "location_id": 1, "customer_eid": 1, "load_tstmp": at("2021-02-01")}
+    rows = [
+        sale | {"sales_instance_id": header, "product_id": product, "sales_qty": units, "update_tstmp": at(changed)}
+        for header, product, units, changed in lines
+    ]
+    skus = [{"product_id": product, "sku_nbr": sku} for product, sku in enumerate("ABA", 1)]
+    return make_sources(spark, folder, sales_trans_sku=rows, sku_master=skus, site_master=[{"location_id": 1}])
+
+
 @contextmanager
 def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

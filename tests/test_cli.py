@@ -74,7 +74,7 @@ def test_rebuild_restores_the_table_and_leaves_its_old_files_unused(spark, tmp_p
     folder, root, table = data_folder("sf0.001"), ["--root", str(tmp_path)], "qa/tables/crm_transaction_details"
     times = ["--sales-window", *APRIL, "--stamp", APRIL[1]]
     assert cli.main(["load", "--jobs", "transaction_details_load", "--sources", folder, *root, *times]) == 0
-    loaded_files = {str(path) for path in (tmp_path / table).rglob("*.parquet")}
+    loaded_files = {str(path.parent) for path in (tmp_path / table).rglob("*.parquet")}
 
     assert cli.main(["rebuild", *root]) == 0
     assert_matches_sql(VersionedTable(spark, str(tmp_path / table)).read(), folder, APRIL_TRANSACTIONS)

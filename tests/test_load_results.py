@@ -2,7 +2,19 @@
 
 import pytest
 
-from feedwright.loads import archive, bookings, consolidated, loyalty, nightly, pets, repair, sql, transactions
+from feedwright.loads import (
+    archive,
+    bookings,
+    consolidated,
+    erasure,
+    inventory,
+    loyalty,
+    nightly,
+    pets,
+    repair,
+    sql,
+    transactions,
+)
 from feedwright.plans import sql as rules
 from tests.support import assert_matches_sql
 
@@ -24,6 +36,8 @@ EXPECTED = {
     repair.transaction_details_repair: sql.REPAIRED_TRANSACTIONS,
     repair.loyalty_summary_repair: sql.REPAIRED_MEMBERS,
     nightly.nightly_feeds_run: sql.NIGHTLY_DELIVERIES,
+    transactions.transaction_receiver_feed: sql.TRANSACTION_FEED_TEXT,
+    erasure.customer_erasure: sql.ERASED_ROWS_PER_CUSTOMER,
 }
 
 
@@ -32,6 +46,10 @@ def test_matches_sql(result_of, folder, job):
     assert_matches_sql(result_of(job), folder, EXPECTED[job])
 
 
+def test_tables_of_both_environments_are_read_by_name(spark, messy_folder):
+    assert_matches_sql(inventory.targets_by_name(spark, messy_folder), messy_folder, sql.ROWS_PER_NAMED_TABLE)
+
+
 def test_split_export_adds_up_to_the_batch(spark, folder):
     figures = archive.feed_split_export(spark, folder, rows_per_file=150)
     assert_matches_sql(figures.drop("files", "largest_file_rows"), folder, sql.EXPORT_TOTALS)

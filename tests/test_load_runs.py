@@ -1,5 +1,6 @@
 """What the loads write, and how they behave when they are refused, interrupted or repeated."""
 
+import dataclasses
 from datetime import timedelta
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from feedwright.environment import Environment, Feed
 from feedwright.errors import AmbiguousMatch, EmptyBatch, LoadsFailed
 from feedwright.loads import bookings, loyalty, nightly, pets, transactions
 from feedwright.loads import run as run_steps
+from feedwright.loads.archive import rebuild_transactions
 from feedwright.loads.run import LoadRun
 from feedwright.loads.sql import MEMBERS_AFTER_CATCH_UP, TRANSACTIONS_AFTER_CATCH_UP
 from feedwright.loads.watermarks import next_start
@@ -17,6 +19,7 @@ from feedwright.periods import (
     LAST_NIGHT,
     LAST_THREE_MONTHS,
     MISSED_NIGHTS,
+    MONTH_BEFORE,
     PERIOD_END,
     TimeWindow,
     wall_clock,
@@ -25,7 +28,7 @@ from feedwright.plans.transactions import transaction_batch
 from feedwright.sinks.feed import is_finished, write_feed
 from feedwright.sources import Sources
 from tests.messy import messy_tables
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, make_sources
+from tests.support import assert_matches_sql, assert_same_rows, at, frame, make_sources, till_sources
 
 THINGS = Feed("things_load", "things", "Things", ("id",))
 
@@ -102,7 +105,8 @@ def test_restart_needs_no_sources_and_keeps_the_first_stamp(spark, environment,
 
 def test_finished_run_is_repeated_only_on_request(spark, environment):
     first = things_run(spark, environment, "night", [(1, 1)]).finish()
-    assert things_run(spark, environment, "night", None).finish() == first
+    assert things_run(spark, environment, "night", None).finish() == dataclasses.replace(first, skipped=True)
+    assert not first.skipped
     assert_same_rows(things_run(spark, environment, "night", [(1, 2)], again=True).loaded_target(), [(1, 2)])
 
 
@@ -159,10 +163,54 @@ def test_transaction_catch_up_continues_from_its_watermark(spark, messy_folder,
 
 
 def test_transaction_catch_up_does_not_repeat_a_nightly_run(spark, messy_folder, environment):
-    sources = Sources(spark, messy_folder)
-    transactions.transaction_run(sources, environment, TimeWindow(at("2021-03-01"), at("2021-04-02"))).finish()
-    (report,) = transactions.catch_up_transactions(sources, environment, LAST_THREE_MONTHS)
-    assert report.batch_rows == transaction_batch(sources, TimeWindow(at("2021-04-02"), PERIOD_END)).count() > 0
+    sources, covered = Sources(spark, messy_folder), TimeWindow(at("2021-03-01"), at("2021-04-02"))
+    transactions.transaction_run(sources, environment, covered).finish()
+    february, april = transactions.catch_up_transactions(sources, environment, LAST_THREE_MONTHS)
+    later, keys = transaction_batch(sources, covered), list(transactions.TRANSACTIONS.keys)
+    uncorrected = transaction_batch(sources, next(LAST_THREE_MONTHS.months())).join(later, keys, "left_anti")
+    assert february.batch_rows == uncorrected.count() > 0
+    assert april.batch_rows == transaction_batch(sources, TimeWindow(at("2021-04-02"), PERIOD_END)).count() > 0
+
+
+@pytest.mark.parametrize("march_was_staged", [False, True])
+def test_catch_up_loads_a_missed_month_and_undoes_no_later_correction(spark, tmp_path, environment, march_was_staged):
+    february = [(1, 1, 10, "2021-02-05"), (2, 1, 20, "2021-02-05")]
+    march = [(1, 1, 11, "2021-03-05"), (2, 1, 21, "2021-03-05"), (3, 1, 31, "2021-03-05")]
+    sources = till_sources(spark, tmp_path / "in", [*february, *march, (2, 1, 22, "2021-04-01")])
+    transactions.transaction_run(sources, environment, next(LAST_THREE_MONTHS.months()), at("2021-03-01")).finish()
+    if march_was_staged:
+        transactions.transaction_run(sources, environment, MONTH_BEFORE, at("2021-04-01")).stage()
+    transactions.transaction_run(sources, environment, LAST_MONTH, PERIOD_END).finish()
+
+    (report,) = transactions.catch_up_transactions(sources, environment, MONTH_BEFORE)
+
+    shown = "int(TransactionHeaderId)", "int(SalesQuantity)"
+    assert_same_rows(spark.table("qa_apps.crm_transaction_details").selectExpr(*shown), [(1, 11), (2, 22), (3, 31)])
+    assert_same_rows(spark.read.csv(report.feed_path, sep="|", header=True).selectExpr(*shown), [(1, 11), (3, 31)])
+    assert_same_rows(spark.table("qa_work.sales_trans_sku_subset").select("sales_qty"), [(22,)])
+    assert transactions.catch_up_transactions(sources, environment, LAST_THREE_MONTHS) == []
+
+
+def test_a_finished_window_is_loaded_anew_for_a_new_stamp_or_on_request(spark, tmp_path, environment):
+    def load(units, **options):
+        folder = till_sources(spark, tmp_path / str(units), [(1, 1, units, "2021-04-05")]).location
+        table = transactions.transaction_details_load(spark, folder, environment=environment, **options)
+        return tuple(table.select("SalesQuantity", "file_dt_tm").first())
+
+    assert load(1) == load(2) == load(3, stamp=None) == (1, "2021-05-01 06:00:00")
+    assert load(4, again=True) == (4, "2021-05-01 06:00:00")
+    assert load(5, stamp="2021-05-02 06:00:00") == (5, "2021-05-02 06:00:00")
+    assert len(feed_folders(environment, transactions.TRANSACTIONS)) == 2
+
+
+def test_receiver_feed_cuts_timestamps_to_milliseconds_and_can_be_rebuilt_from(spark, tmp_path, environment):
+    folder = till_sources(spark, tmp_path / "in", [(7, 2, -1, "2021-04-05 01:02:03.999999")]).location
+    transactions.transaction_receiver_feed(spark, folder, environment=environment, single_file=True)
+    (file,) = Path(environment.root).rglob("Transaction_Details_20210501060000/*.csv")
+    record = file.read_text().splitlines()[1]
+    assert record == "7|2021-02-01|1|B||||-1" + 16 * "|" + "2021-02-01T00:00:00.000Z|2021-04-05T01:02:03.999Z"
+    rebuild_transactions(spark, environment)
+    assert spark.table("qa_apps.crm_transaction_details").first().UpdateDttm == at("2021-04-05 01:02:03.999")
 
 
 def test_transaction_catch_up_leaves_no_gap(spark, messy_folder, environment):
@@ -177,7 +225,8 @@ def test_transaction_catch_up_leaves_no_gap(spark, messy_folder, environment):
     [(loyalty.loyalty_summary_bootstrap, loyalty.LOYALTY), (bookings.service_booking_history_load, bookings.BOOKINGS)],
 )
 def test_full_loads_replace_rows_and_schema(spark, messy_folder, environment, load, feed):
-    environment.target(spark, feed).replace(frame(spark, "EID bigint, obsolete int", [(-1, 1)]))
+    outdated = frame(spark, "EID bigint, ServicesAppointmentId string, obsolete int", [(-1, "x", 1)])
+    environment.target(spark, feed).replace(outdated)
     table = load(spark, messy_folder, environment=environment)
     assert "obsolete" not in table.columns
     assert table.where("EID = -1").isEmpty()
@@ -193,6 +242,24 @@ def test_hard_deletes_are_sent_once(spark, messy_folder, environment):
     assert {row.rows_deleted for row in second} == {0}
 
 
+def test_a_repeated_delete_keeps_and_extends_its_feed(spark, environment):
+    def store(*rows):
+        schema = "ServicesAppointmentId string, HardDeleteFlag boolean, EID bigint, PetEID string, SKU string"
+        batch = frame(spark, f"{schema}, StoreNbr string", [(*row, 1, "2", "A", "0001") for row in rows])
+        environment.target(spark, bookings.BOOKINGS).upsert(batch)
+
+    def delete():
+        bookings.apply_hard_deletes(spark, environment, PERIOD_END)
+        sent = spark.read.csv(environment.export_path("Service_Booking_Deletes", PERIOD_END), sep="|", header=True)
+        return sorted(row.ServicesAppointmentId for row in sent.collect())
+
+    store(("gone", True), ("later", False), ("stays", None))
+    assert delete() == delete() == ["gone"]
+    store(("gone", True), ("later", True))
+    assert delete() == ["gone", "later"]
+    assert [row.ServicesAppointmentId for row in spark.table("qa_apps.crm_service_booking").collect()] == ["stays"]
+
+
 def test_pet_changes_are_sent_with_all_feed_columns(spark, messy_folder, environment):
     changes = pets.pet_profile_true_delta(spark, messy_folder, environment=environment)
     sent = spark.read.csv(environment.export_path("Pet_Changes", LAST_NIGHT), sep="|", header=True, multiLine=True)

@@ -3,8 +3,9 @@
 import pytest
 
 from feedwright.masterdata import customers, identity, pets, sql
+from feedwright.periods import LAST_NIGHT
 from feedwright.sinks.table import KeyedTable
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows, at, make_sources
 
 EXPECTED = {
     customers.customer_golden_record: sql.GOLDEN_RECORDS,
@@ -27,3 +28,22 @@ def test_updated_identity_map_equals_one_built_from_all_rows(spark, folder, envi
     identity.identity_cluster_update(spark, folder, environment=environment)
     stored = KeyedTable(spark, environment.path("tables", "identity_map"), ["customer_eid"])
     assert_matches_sql(stored.read(), folder, f"SELECT customer_eid, master_eid FROM ({sql.IDENTITY_CLUSTERS})")
+
+
+def test_a_long_chain_and_a_hub(spark, tmp_path):
+    """Neighbours in the chain share a card, a person id or a pet. A row of the last night ties the hub to its end."""
+    chain, hub, earlier = range(2, 202), range(1000, 4000), at("2021-01-01")
+    rows = [(n, f"p{(n + 1) // 2}", n // 2, earlier) for n in chain] + [(n, None, 777, earlier) for n in hub]
+    rows.append((chain[-1], None, 777, LAST_NIGHT))
+    kept = [(n, pet) for n in chain for pet in (n, n + 1)] + [(n, 0) for n in hub]
+    folder = make_sources(
+        spark,
+        tmp_path,
+        cdm_customer=[dict(zip(("customer_eid", "person_id", "loyalty_nbr", "update_dt_tm"), row)) for row in rows],
+        cdm_customer_pet=[{"customer_eid": n, "pet_eid": pet, "active_flag": True} for n, pet in kept],
+    ).location
+
+    assert_same_rows(identity.customer_identity_clusters(spark, folder), [(n, 2, 3200) for n in (*chain, *hub)])
+    assert_same_rows(identity.identity_cluster_update(spark, folder), [(n, 1000, 2) for n in hub])
+    households = [(n, 2, 200, 201) for n in chain] + [(n, 1000, 3000, 1) for n in hub]
+    assert_same_rows(pets.pet_households(spark, folder), households)

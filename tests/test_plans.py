@@ -3,13 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedwright.operators.joins import having_keys, join_dimension, with_group_count
 from feedwright.operators.upsert import upsert
 from feedwright.operators.versions import drop_superseded, newest_distinct
 from feedwright.periods import BOOKING_DELTA, LAST_MONTH, LAST_NIGHT
 from feedwright.plans import bookings, loyalty, pets, transactions
-from feedwright.sources import Sources
+from feedwright.sources import SCHEMAS, Sources
 from tests.support import AS_IF_LARGE, data_folder, final_plan, session_settings
 
 UNSCALABLE = "SinglePartition|Cartesian|NestedLoop|Python|rangepartitioning"
@@ -32,7 +33,43 @@ def test_transaction_batch_needs_no_shuffle_and_filters_in_the_scan(sources):
 def test_loyalty_batch_reads_only_the_pet_columns_that_it_counts_by(sources):
     plan = final_plan(loyalty.loyalty_batch(sources, LAST_NIGHT))
     assert "ReadSchema: struct<pet_eid:bigint,pet_name:string,species:string,breed_description:string>" in plan
-    assert "EqualTo(update_dt_tm," in plan
+    assert "EqualTo(update_dt_tm," in final_plan(loyalty.changed_holders(sources, LAST_NIGHT))
+
+
+def shuffled_whole(plan):
+    """The source tables whose rows reach a shuffle before a semi join has cut them down, and their filters."""
+    found, above = [], []
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [(level, node) for level, node in above if level < depth]
+        if scan := re.search(r"FileScan.*/(\w+)\.parquet\].*PushedFilters: (.*), ReadSchema", line):
+            steps = (re.search("LeftSemi|BroadcastExchange|Exchange hash", node) for _, node in reversed(above))
+            if next(step[0] for step in steps if step) == "Exchange hash":
+                found += re.findall(r"EqualTo\(record_type,(\w+)", scan[2]) or [scan[1]]
+        above.append((depth, line))
+    return sorted(found)
+
+
+def test_a_nightly_batch_cuts_large_tables_down_before_it_shuffles_them(spark, sources):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        members = final_plan(loyalty.loyalty_batch(sources, LAST_NIGHT))
+        services = final_plan(bookings.booking_batch(sources, BOOKING_DELTA))
+    assert (shuffled_whole(members), members.count("Exchange hashpartitioning")) == ([], 8)
+    # The menu of services and the list of groomers do not grow with the bookings.
+    assert (shuffled_whole(services), services.count("Exchange hashpartitioning")) == (["product", "resource"], 19)
+
+
+def test_the_house_account_is_split_over_tasks(spark, tmp_path):
+    sample, skewed = Sources(spark, data_folder("sf0.01")), Sources(spark, str(tmp_path))
+    house = bookings.accounts(sample).first().account_id
+    for table in SCHEMAS:
+        rows = sample.table(table)
+        if table == "svcs_appointment":
+            rows = rows.withColumn("account_id", F.expr(f"IF(hash(appointment_id) % 3 = 0, '{house}', account_id)"))
+        rows.repartition(8).write.parquet(skewed.path(table))
+    with session_settings(spark, AS_IF_LARGE):
+        plan = final_plan(bookings.booking_batch(skewed, BOOKING_DELTA))
+    assert re.search(r"Join\(skew=true\) \[account_id", plan)
 
 
 def test_batches_stay_distributed_and_in_the_jvm(sources):

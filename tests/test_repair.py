@@ -3,12 +3,12 @@
 from feedwright.loads.loyalty import LOYALTY, loyalty_summary_bootstrap
 from feedwright.loads.repair import loyalty_summary_repair, transaction_details_repair
 from feedwright.loads.sql import ALL_MEMBERS, CURRENT_TRANSACTIONS
-from feedwright.loads.transactions import TRANSACTIONS
-from feedwright.periods import LAST_NIGHT, MONTH_BEFORE, PERIOD_END
+from feedwright.loads.transactions import TRANSACTIONS, catch_up_transactions
+from feedwright.periods import LAST_MONTH, LAST_NIGHT, LAST_THREE_MONTHS, MONTH_BEFORE, PERIOD_END
 from feedwright.plans.transactions import transaction_schema
 from feedwright.sinks.feed import read_feed
 from tests.messy import messy_tables
-from tests.support import assert_matches_sql, make_sources
+from tests.support import assert_matches_sql, assert_same_rows, at, make_sources, till_sources
 
 
 def test_transactions_are_repaired_once(spark, messy_folder, environment):
@@ -32,3 +32,43 @@ def test_members_are_refreshed_when_only_their_pets_changed(spark, messy_folder,
 
     assert repaired and all(key.stored_rows == key.current_rows for key in repaired)
     assert_matches_sql(environment.target(spark, LOYALTY).read(), messy_folder, ALL_MEMBERS)
+
+
+def test_two_products_with_one_sku_both_survive(spark, tmp_path, environment):
+    alike = [(1, 1, 5, "2021-04-05"), (1, 3, 5, "2021-04-05")]
+    one_corrected = [(2, 1, 6, "2021-02-05"), (2, 3, 7, "2021-02-05"), (2, 3, 8, "2021-04-05")]
+    copies = [(3, 2, 9, "2021-04-05")] * 2
+    sources = till_sources(spark, tmp_path / "in", alike + one_corrected + copies)
+    catch_up_transactions(sources, environment, LAST_THREE_MONTHS)
+
+    repaired = transaction_details_repair(spark, sources.location, LAST_MONTH, environment)
+
+    stored = environment.target(spark, TRANSACTIONS).read().select("TransactionHeaderId", "SalesQuantity")
+    assert_same_rows(stored, [(1, 5), (1, 5), (2, 6), (2, 8), (3, 9)])
+    assert_same_rows(repaired, [("A", 2, 2, 2), ("B", 3, 2, 1)])
+
+    mended = till_sources(spark, tmp_path / "mended", [*alike, *one_corrected, (3, 2, 4, "2021-04-06")])
+    transaction_details_repair(spark, mended.location, LAST_MONTH, environment)
+    sent = read_feed(spark, transaction_schema(), environment.export_path("Transaction_Details_Repairs", PERIOD_END))
+    assert_same_rows(sent.select(*stored.columns), [(2, 6), (2, 8), (3, 4)])
+
+
+def test_members_who_no_longer_qualify_are_removed_and_sent(spark, tmp_path, environment):
+    joined, quiet_night = at("2021-01-01 02:00:00"), at("2021-02-01 02:00:00")
+    versions = [(1, 11, joined), (2, 22, joined), (2, 0, LAST_NIGHT)]
+    customers = [dict(zip(("customer_eid", "loyalty_nbr", "update_dt_tm"), version)) for version in versions]
+    cards = [("11", "LoyaltyID"), ("22", "LoyaltyID")]
+    members = [{"internal_member_id": 9, "standard_update_tstmp": joined, "accounts": cards}]
+    folder = make_sources(spark, tmp_path / "in", cdm_customer=customers, loyalty_member=members).location
+
+    assert_same_rows(loyalty_summary_repair(spark, folder, [quiet_night], environment), [(1, 0, 1), (2, 0, 1)])
+    assert_same_rows(loyalty_summary_repair(spark, folder, [LAST_NIGHT], environment), [(2, 1, 0)])
+
+    assert_same_rows(environment.target(spark, LOYALTY).read().select("EID"), [(1,)])
+    sent = spark.read.csv(environment.export_path("Loyalty_Summary_Deletes", LAST_NIGHT), header=True)
+    assert_same_rows(sent, [("2",)])
+
+
+def test_empty_sources_need_no_repair(spark, tmp_path):
+    folder = make_sources(spark, tmp_path).location
+    assert loyalty_summary_repair(spark, folder).collect() == transaction_details_repair(spark, folder).collect() == []

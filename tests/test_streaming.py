@@ -13,7 +13,7 @@ from feedwright.sources import Sources
 from feedwright.streaming import bookings, customers, sales, sql
 from feedwright.streaming.arrivals import arriving
 from tests.messy import messy_tables
-from tests.support import assert_matches_sql, make_sources, write_rows
+from tests.support import assert_matches_sql, assert_same_rows, at, make_sources, write_rows
 
 REPLAYS = {
     sales.transaction_details_stream: sql.NEWEST_TRANSACTIONS,
@@ -46,9 +46,10 @@ JOBS = {
 def test_a_stop_loses_and_doubles_nothing(spark, messy_folder, tmp_path, environment, monkeypatch, kind):
     """The second batch fails just before its target is published, and then again just after.
 
-    No file counts as small here, so the tables are searched and rewritten as large ones are.
+    Ranges are narrow here, so the tables have several partitions, as large ones do.
     """
     tables, publish = messy_tables(seed=1), KeyedTable._publish
+    monkeypatch.setattr("feedwright.sinks.ranges.MIN_RANGE_VALUES", 1)
 
     def land(name, part):
         for table in kind.reads:
@@ -56,7 +57,6 @@ def test_a_stop_loses_and_doubles_nothing(spark, messy_folder, tmp_path, environ
 
     def run():
         job = kind(Sources(spark, messy_folder), environment)
-        job.target.small_file_bytes = job.memory.small_file_bytes = 0
         job.start(*(arriving(spark, table, str(tmp_path / table)) for table in kind.reads)).awaitTermination()
         return job
 
@@ -154,9 +154,33 @@ def test_a_running_stream_picks_up_new_files(spark, messy_folder, tmp_path):
 
 def test_a_file_that_lands_long_after_it_was_written_is_read(spark, messy_folder, tmp_path):
     links, job = messy_tables(seed=1)["cdm_customer_pet"], customers.PetLinkStream(Sources(spark, messy_folder))
-    for days_ago, rows in {0: links[:200], 200: links[200:]}.items():
-        file, written = tmp_path / f"{days_ago}.parquet", time.time() - days_ago * 86400
+    for written, rows in {int(time.time()): links[:200], 0: links[200:]}.items():
+        file = tmp_path / f"{written}.parquet"
         write_rows(file, "cdm_customer_pet", rows)
         os.utime(file, (written, written))
         job.start(arriving(spark, "cdm_customer_pet", str(tmp_path))).awaitTermination()
     assert_matches_sql(job.read(), messy_folder, sql.ACTIVE_PET_COUNTS)
+
+
+def test_a_small_batch_is_read_once_and_leaves_most_of_a_large_state_alone(spark, messy_folder, tmp_path, monkeypatch):
+    job, scan, rows_read = customers.PetLinkStream(Sources(spark, messy_folder)), KeyedTable._scan, {}
+
+    def land(name, keepers, active, changed):
+        link = {"pet_eid": 1, "active_flag": active, "update_dt_tm": at(changed)}
+        write_rows(tmp_path / f"{name}.parquet", "cdm_customer_pet", [link | {"customer_eid": n} for n in keepers])
+        query = job.start(arriving(spark, "cdm_customer_pet", str(tmp_path)))
+        query.awaitTermination()
+        return sum(progress.numInputRows for progress in query.recentProgress)
+
+    def counting_scan(table, version, partitions):
+        rows_read.update({partition: scan(table, version, [partition]).count() for partition in partitions})
+        return scan(table, version, partitions)
+
+    land("many", range(100_000), True, "2021-04-01")
+    monkeypatch.setattr(KeyedTable, "_scan", counting_scan)
+    assert land("few", [7, 8, 9], False, "2021-04-02") == 3
+
+    # One partition of the memory before and after the batch, and one of the target.
+    assert len(rows_read) == 3 and max(rows_read.values()) < 25_000
+    assert all(table.rewritten_by(table.latest())[1].count() < 25_000 for table in (job.memory, job.target))
+    assert_same_rows(job.read().groupBy("active_pets").count(), [(1, 99_997), (0, 3)])

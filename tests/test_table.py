@@ -1,5 +1,7 @@
 """Upserts and the stored tables that they change."""
 
+from datetime import date, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -11,7 +13,7 @@ from feedwright.errors import AmbiguousMatch, SchemaMismatch
 from feedwright.operators.upsert import upsert
 from feedwright.sinks.files import Folder
 from feedwright.sinks.table import KeyedTable
-from tests.support import AS_IF_LARGE, assert_same_rows, frame, session_settings
+from tests.support import assert_same_rows, frame, session_settings
 
 SCHEMA = "id bigint, code string, value int"
 KEYS = ["id", "code"]
@@ -20,8 +22,7 @@ ROWS = st.lists(st.tuples(st.sampled_from([None, 1, 2, 3]), st.sampled_from([Non
 
 @pytest.fixture
 def table(spark, tmp_path):
-    """A table that searches all its files for keys, as a large one does."""
-    return KeyedTable(spark, str(tmp_path / "table"), KEYS, small_file_bytes=0)
+    return KeyedTable(spark, str(tmp_path / "table"), KEYS)
 
 
 def upsert_row_by_row(target, batch):
@@ -45,7 +46,7 @@ def test_upsert_agrees_with_a_row_by_row_version(spark, tmp_path_factory, target
     assert_same_rows(upsert(frame(spark, SCHEMA, target), frame(spark, SCHEMA, batch), KEYS).rows(), expected)
 
     folder = tmp_path_factory.mktemp("upsert")
-    table = KeyedTable(spark, str(folder / "table"), KEYS, small_file_bytes=0)
+    table = KeyedTable(spark, str(folder / "table"), KEYS)
     table.upsert(frame(spark, SCHEMA, target))
     version = table.upsert(frame(spark, SCHEMA, batch), rejects=str(folder / "rejects"))
     assert_same_rows(table.read(), expected)
@@ -87,45 +88,86 @@ def test_competing_rows_fail_the_upsert_and_change_nothing(spark, table):
     assert table.latest() == before
 
 
-def test_only_files_with_a_changed_key_are_rewritten(spark, table):
-    first = table.replace(spark.range(0, 400, numPartitions=4).selectExpr("id", "'a' AS code", "0 AS value"))
-    second = table.upsert(frame(spark, SCHEMA, [(5, "a", 1), (250, "b", 1), (1000, "a", 1)]))
-    third = table.delete(frame(spark, SCHEMA, [(399, "a", None)]))
+def numbered_rows(spark, start, end, value=0):
+    return spark.range(start, end, numPartitions=4).selectExpr("id", "'a' AS code", f"{value} AS value")
 
-    assert len(first.files.keys() & second.files.keys()) == 3
-    assert len(first.files.keys() & third.files.keys()) == 2
-    assert_same_rows(table.read().groupBy("value").count(), [(0, 398), (1, 3)])
 
+def files_of(table, partitions):
+    return [file for partition in partitions for file in Path(table.path, "data", partition.folder).glob("*.parquet")]
 
-def test_a_shuffled_rewrite_keeps_the_days_apart(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("feedwright.sinks.table.BROADCAST_KEY_BYTES", 0)
-    table = KeyedTable(spark, str(tmp_path), ["id"], age="day", small_file_bytes=0)
-    rows = spark.range(0, 4000, numPartitions=4).selectExpr("id", "id DIV 1000 AS day", "0 AS value")
-    table.replace(rows)
-    with session_settings(spark, AS_IF_LARGE):
-        everywhere = table.upsert(rows.where("id % 7 = 0").withColumn("value", F.lit(1)))
-        recent = table.upsert(rows.where("day = 3").withColumn("value", F.lit(2)))
 
-    assert table.rewritten_by(everywhere)[0].count() == 4000
-    assert table.rewritten_by(recent)[0].count() <= 2000
-    assert_same_rows(table.read().groupBy("value").count(), [(0, 2571), (1, 429), (2, 1000)])
+def test_untouched_partitions_are_neither_read_nor_rewritten(spark, table):
+    lowest, *middle, highest = table.replace(numbered_rows(spark, 0, 50_000)).partitions
+    originals = {file: file.read_bytes() for file in files_of(table, middle)}
+    for file in originals:
+        file.write_text("deliberately damaged, so that reading it would fail")
 
+    table.upsert(frame(spark, SCHEMA, [(0, "a", 1), (None, "b", 1), (50_000, "a", 1)]))
+    last = table.delete(frame(spark, SCHEMA, [(49_999, "a", None)]))
 
-def test_small_files_do_not_pile_up(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), KEYS)
-    for start in range(0, 400, 100):
-        table.fold(spark.range(start, start + 100).selectExpr("id", "'a' AS code"), lambda rows: rows.distinct())
-    before = table.latest()
-    after = table.fold(frame(spark, "id bigint, code string", [(-1, "a")]), lambda rows: rows.distinct())
-    assert before.files.keys().isdisjoint(after.files)
-    assert table.read().count() == 401
+    assert len(middle) > 1 and set(last.partitions) & {lowest, *middle, highest} == set(middle)
+    for file, content in originals.items():
+        file.write_bytes(content)
+    assert_same_rows(table.read().groupBy("value").count(), [(0, 49_998), (1, 3)])
 
 
-def test_new_columns_extend_files_that_were_not_rewritten(spark, table):
-    table.replace(frame(spark, SCHEMA, [(1, "a", 1), (2, "a", 2)]).repartitionByRange(2, "id"))
-    table.upsert(frame(spark, "note string, CODE string, ID bigint", [("x", "a", 2), ("y", "a", 3)]))
-    assert table.read().columns == ["id", "code", "value", "note"]
-    assert_same_rows(table.read(), [(1, "a", 1, None), (2, "a", 2, "x"), (3, "a", None, "y")])
+def test_files_do_not_pile_up_on_a_large_cluster(spark, table):
+    spark.conf.set("spark.sql.files.minPartitionNum", "2000")
+    try:
+        for night in range(20):
+            version = table.upsert(numbered_rows(spark, 500 * night, 500 * night + 600, value=night))
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert 1 < len(files_of(table, version.partitions)) == len(version.partitions) < 10
+    assert table.read().count() == 10_100 > table.rewritten_by(version)[1].count()
+
+
+@pytest.mark.parametrize(
+    ("kind", "values"),
+    [
+        ("bigint", [-(2**63), 2**63 - 1, *range(2**60, 2**60 + 40)]),
+        ("string", ["", " ", "'", '"\\', "a", "B", "é", "\uffff", "😀", *map(str, range(30))]),
+        ("date", [date(2021, 3, 1) + timedelta(days=n) for n in range(40)]),
+    ],
+)
+def test_keys_of_any_type_are_found_as_ranges_come_and_go(spark, tmp_path, monkeypatch, kind, values):
+    monkeypatch.setattr("feedwright.sinks.ranges.MIN_RANGE_VALUES", 1)
+    table, schema = KeyedTable(spark, str(tmp_path), ["id"]), f"id {kind}, value int"
+    table.replace(frame(spark, schema, [(key, 0) for key in values[::2]]))
+    table.delete(frame(spark, schema, [(key, 0) for key in values[:20]]))
+    table.upsert(frame(spark, schema, [(key, 1) for key in values]))
+    last = table.upsert(frame(spark, schema, [(key, 2) for key in values]))
+    assert len(last.partitions) > 2 and last.updated == len(values)
+    assert_same_rows(table.read(), [(key, 2) for key in values])
+
+
+def test_the_name_gives_the_current_rows_and_columns(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "it's"), KEYS, name="shop.things")
+    table.replace(frame(spark, SCHEMA, []))
+    assert (spark.table("shop.things").dtypes, spark.table("shop.things").count()) == (table.read().dtypes, 0)
+
+    table.upsert(numbered_rows(spark, 0, 50_000))
+    version = table.upsert(frame(spark, "note string, CODE string, ID bigint", [("x", "a", 0), ("y", "a", -1)]))
+    assert {partition.columns for partition in version.partitions} == {3, 4}
+    for rows in (table.read(), spark.table("shop.things")):
+        assert (rows.columns, rows.count()) == (["id", "code", "value", "note"], 50_001)
+        expected = [(-1, "a", None, "y"), (0, "a", 0, "x"), (49_999, "a", 0, None)]
+        assert_same_rows(rows.where("id IN (-1, 0, 49999)"), expected)
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_values_that_would_be_cut_are_refused_by_column(spark, tmp_path, ansi):
+    table = KeyedTable(spark, str(tmp_path), ["id"], evolve=False)
+    before = table.replace(frame(spark, "id int, units int, price decimal(5,2)", [(1, 1, Decimal(1))]))
+    wider = "id bigint, units double, price decimal(9,3)"
+    lossy = {"units": (1, 2.9, Decimal(1)), "price": (1, 2.0, Decimal("1.239")), "id": (2**32 + 1, 2.0, Decimal(1))}
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        for column, row in lossy.items():
+            with pytest.raises(SchemaMismatch, match=f"column {column} "):
+                table.upsert(frame(spark, wider, [row]))
+        assert table.latest() == before
+        table.upsert(frame(spark, wider, [(1, 2.0, Decimal("1.230"))]))
+    assert_same_rows(table.read(), [(1, 2, Decimal("1.23"))])
 
 
 def test_fixed_schema_ignores_extra_columns_and_names_missing_ones(spark, tmp_path):
@@ -157,12 +199,13 @@ def test_readers_see_whole_versions_only(spark, table):
     assert_same_rows(table.read(), [(1, "a", 2)])
 
 
-def test_unused_files_are_listed_and_left_in_place(spark, table):
-    first = table.replace(frame(spark, SCHEMA, [(1, "a", 1)]))
-    table.replace(frame(spark, "other string", [("x",)]))
-    unused = table.unused_files(keep_versions=1)
-    assert table.unused_files(keep_versions=2) == []
-    assert unused == [f"{table.path}/data/{name}" for name in first.files]
+def test_unused_folders_are_listed_and_left_in_place(spark, table):
+    batches = [table.stage(frame(spark, SCHEMA, [(1, "a", value)])) for value in (1, 2)]
+    first, _ = map(table.replace, batches)
+    staged = {f"{table.path}/data/{batch.folder}" for batch in batches}
+    unused = set(table.unused_folders(keep_versions=1))
+    assert set(table.unused_folders(keep_versions=2)) == staged
+    assert unused == staged | {f"{table.path}/data/{partition.folder}" for partition in first.partitions}
     assert all(Path(path).exists() for path in unused)
 
 
