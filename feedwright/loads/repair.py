@@ -64,7 +64,8 @@ def transaction_details_repair(
     """Reduce the transactions that changed in a period to their current lines, and return the keys repaired.
 
     Current means at the period's end, or at that of the last finished load if that is later. There is no lookback
-    here. Where there is no table yet, the period is first loaded month by month.
+    here. A sale is not removed just because its store or product has become unknown: a key without any current line
+    keeps its rows. Where there is no table yet, the period is first loaded month by month.
     """
     sources, environment = Sources(spark, folder), environment or Environment.scratch(spark)
     if environment.target(spark, TRANSACTIONS).latest() is None:

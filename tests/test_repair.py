@@ -5,6 +5,7 @@ from feedwright.loads.repair import loyalty_summary_repair, transaction_details_
 from feedwright.loads.sql import ALL_MEMBERS, CURRENT_TRANSACTIONS
 from feedwright.loads.transactions import TRANSACTIONS, catch_up_transactions
 from feedwright.periods import LAST_MONTH, LAST_NIGHT, LAST_THREE_MONTHS, MONTH_BEFORE, PERIOD_END
+from feedwright.plans.sql import APRIL_TRANSACTIONS, MARCH_TRANSACTIONS, upserted
 from feedwright.plans.transactions import transaction_schema
 from feedwright.sinks.feed import read_feed
 from tests.messy import messy_tables
@@ -19,7 +20,10 @@ def test_transactions_are_repaired_once(spark, messy_folder, environment):
     assert transaction_details_repair(spark, messy_folder, environment=environment).isEmpty()
     assert transaction_details_repair(spark, messy_folder, MONTH_BEFORE, environment).isEmpty()
     assert target.latest() == version
-    assert_matches_sql(target.read().where("SKU IS NOT NULL").drop("file_dt_tm"), messy_folder, CURRENT_TRANSACTIONS)
+    keys = ", ".join(TRANSACTIONS.keys)
+    loaded = upserted(keys, MARCH_TRANSACTIONS, APRIL_TRANSACTIONS)
+    unmatched = f"SELECT * EXCLUDE (file_dt_tm) FROM ({loaded}) ANTI JOIN ({CURRENT_TRANSACTIONS}) USING ({keys})"
+    assert_matches_sql(target.read().drop("file_dt_tm"), messy_folder, f"{CURRENT_TRANSACTIONS} UNION ALL {unmatched}")
     sent = read_feed(spark, transaction_schema(), environment.export_path("Transaction_Details_Repairs", PERIOD_END))
     assert sent.count() == sum(key.current_rows for key in repaired) > 0
 
