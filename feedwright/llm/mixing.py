@@ -2,7 +2,7 @@
 
 Tokens are summed per cell, that is, per combination of those. Iterative proportional fitting (Deming and Stephan,
 1940) then rakes the cells: it scales those of each source to that source's target, then those of each language,
-and so on round and round. A cell's raked tokens over its real ones are the probability with which each of its
+and so on, again and again. A cell's raked tokens over its real ones are the probability with which each of its
 documents is drawn. No document is drawn twice, so a cell can give at most what it has.
 """
 

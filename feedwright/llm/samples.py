@@ -44,7 +44,8 @@ def labelled_sample(
 
     # Scaled by its label's frequency, a draw is about the row's rank among the rows of that label.
     frequency = F.create_map(*(F.lit(value) for entry in population.items() for value in entry))[F.col("label")]
-    drawn = keyed.withColumn("rank", uniform_draw(0, "key") * frequency).orderBy("rank", "key").limit(max_rows)
+    ranked = keyed.withColumn("rank", uniform_draw(0, "key") * frequency)
+    drawn = ranked.where(F.col("rank") < 2 * max_rows).orderBy("rank", "key").limit(max_rows)
     texts = documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     usable = texts.join(F.broadcast(drawn), "key").where(F.octet_length("text").between(1, max_bytes * LARGEST_SHARE))
     firsts = usable.groupBy("label", _least_shingle(F.col("text"))).agg(F.min(F.struct("rank", "text")).alias("first"))
