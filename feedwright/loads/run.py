@@ -81,6 +81,7 @@ class LoadRun:
     own_stamp: bool = False
     single_file: bool = False
     timestamp_form: str = EXACT
+    _record: dict | None = field(default=None, init=False, repr=False)
     _committed: Version | None = field(default=None, init=False, repr=False)
 
     def __post_init__(self) -> None:
@@ -111,7 +112,7 @@ class LoadRun:
         return Folder(self.spark, self.environment.path("runs", self.feed.table, self.attempt))
 
     def is_staged(self) -> bool:
-        return bool(self._progress.names("staged"))
+        return bool(self._record or self._progress.names("staged"))
 
     def stage(self) -> StagedBatch:
         """Compute and store the batch, unless that has been done."""
@@ -164,15 +165,16 @@ class LoadRun:
 
     def _staging(self) -> dict:
         """The last record of the batch, with the target's version and that of the erasure list when it was made."""
-        record = self._progress.read_json(f"staged/{self._progress.names('staged')[-1]}")
-        self.stamp = parse_time(record["stamp"])
-        return record
+        self._record = self._record or self._progress.read_json(f"staged/{self._progress.names('staged')[-1]}")
+        self.stamp = parse_time(self._record["stamp"])
+        return self._record
 
     def _store(self, rows: DataFrame, after: int) -> StagedBatch:
         record = {"stamp": time_label(self.stamp), "after": after, "erasures": self._erasures()}
         batch = self.target.stage(rows)
-        name = f"staged/{len(self._progress.names('staged')) + 1:04d}.json"
-        self._progress.create_json(name, record | {"batch": asdict(batch)})
+        record["batch"] = asdict(batch)
+        self._progress.create_json(f"staged/{len(self._progress.names('staged')) + 1:04d}.json", record)
+        self._record = record
         return batch
 
     def _erasures(self) -> int:

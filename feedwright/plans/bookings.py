@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -128,8 +129,13 @@ def with_services(visits: DataFrame, items: DataFrame, sources: Sources) -> Data
 
 def as_bookings(services: DataFrame) -> DataFrame:
     """Lay out appointments that are joined to their services and customers as the feed shows them."""
-    # The receiver's column names, in its order and spelling.
-    layout = {
+    return laid_out(services, _booking_layout())
+
+
+@cache
+def _booking_layout() -> dict[str, Column | str]:
+    """The receiver's column names, in its order and spelling. Building them takes a thousand calls to the JVM."""
+    return {
         "EID": "customer_eid",
         "ServicesSourceCD": F.lit(SOURCE_SYSTEM),
         "ServicesAppointmentId": or_empty("appointment_id"),
@@ -164,7 +170,6 @@ def as_bookings(services: DataFrame) -> DataFrame:
         "AppointmentUpdateDttm": store_time_text("last_modified_date"),
         "HardDeleteFlag": "hard_delete_flag",
     }
-    return laid_out(services, layout)
 
 
 def changed_appointments(sources: Sources, window: TimeWindow) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,8 +72,13 @@ def as_summaries(holders: DataFrame, memberships: DataFrame, pets: DataFrame) ->
     """Feed rows for the card holders who are members, stamped with their own time of change."""
     # Any number of customers may share a card, but a customer has only a few different rows.
     members = join_summary(holders, memberships, ["loyalty_nbr"])
-    # The receiver's column names, in its order and spelling.
-    layout = {
+    return laid_out(members.join(pets, "customer_eid", "left"), _summary_layout())
+
+
+@cache
+def _summary_layout() -> dict[str, Column | str]:
+    """The receiver's column names, in its order and spelling."""
+    return {
         "EID": "customer_eid",
         "LoyaltyNbr": "loyalty_nbr",
         "ProfileCompletionFlag": F.coalesce("profile_complete_flag", F.lit(False)),
@@ -88,7 +94,6 @@ def as_summaries(holders: DataFrame, memberships: DataFrame, pets: DataFrame) ->
         "RankingMemberDescriptorExpirationDate": time_text("ranking.ranking_member_descriptor_expiration_date"),
         RUN_STAMP: time_text("update_dt_tm"),
     }
-    return laid_out(members.join(pets, "customer_eid", "left"), layout)
 
 
 def loyalty_batch(sources: Sources, *run_times: datetime) -> DataFrame:

@@ -7,6 +7,7 @@ species and breed are one animal, and the one that was changed longest ago stand
 from __future__ import annotations
 
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ UNKNOWN_BIRTH_DATE = "0001-01-01 00:00:00"
 _OWN_NAMES = {"active_flag": "pet_active", "update_dt_tm": "pet_updated"}
 
 
+@cache
 def _animal() -> dict[str, Column]:
     """What identifies the animal behind a registration."""
     return {
@@ -85,6 +87,11 @@ def kept_animals(sources: Sources, run_time: datetime) -> DataFrame:
 def profile_layout(run_time: datetime) -> dict[str, Column | str]:
     """The receiver's column names, in its order and spelling, with the value of each for a kept animal."""
     written = F.lit(time_label(run_time))
+    return _profile_values() | {"CreateDttm": written, "UpdateDttm": written}
+
+
+@cache
+def _profile_values() -> dict[str, Column | str]:
     return {
         "EID": "customer_eid",
         "PetEID": "pet_eid",
@@ -108,8 +115,6 @@ def profile_layout(run_time: datetime) -> dict[str, Column | str]:
         "MedicalConditions": single_spaced("medical_conditions"),
         "DoNotBookFlag": or_empty("do_not_book_flag"),
         "DoNotBookReason": F.lower("do_not_book_reason"),
-        "CreateDttm": written,
-        "UpdateDttm": written,
     }
 
 

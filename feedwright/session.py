@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Adaptive execution describes the plan anew at every stage; the short form is much cheaper for wide rows.
     "spark.sql.ui.explainMode": "simple",
+    # The only cached data are a stream's batches, which are gone again before compressing them would pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Recording a call site for every column expression makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

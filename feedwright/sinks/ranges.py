@@ -29,10 +29,7 @@ def starts_range(key: str, spacing: int) -> Column:
 
 def range_number(rows: DataFrame, key: str, starts: Sequence[Any]) -> Column:
     """How many of the ascending ``starts`` are at or below each row's key, by binary search. Null gives 0."""
-    bounds = F.from_json(F.lit(json.dumps(starts)), f"array<{rows.select(key).dtypes[0][1]}>")
-    steps = F.lit([1 << bit for bit in reversed(range(max(len(starts).bit_length(), 1)))])
-
-    def advance(below: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, below + step - 1) <= F.col(key), below + step).otherwise(below)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    bounds = f"from_json({json.dumps(starts)!r}, 'array<{rows.select(key).dtypes[0][1]}>')"
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(max(len(starts).bit_length(), 1))))
+    advance = f"IF(get({bounds}, _below + _step - 1) <= `{key}`, _below + _step, _below)"
+    return F.expr(f"aggregate(array({steps}), 0, (_below, _step) -> {advance})")

@@ -80,7 +80,8 @@ def test_rebuild_restores_the_table_and_leaves_its_old_files_unused(spark, tmp_p
     assert_matches_sql(VersionedTable(spark, str(tmp_path / table)).read(), folder, APRIL_TRANSACTIONS)
     capsys.readouterr()
     assert cli.main(["unused-files", str(tmp_path / table), "--keep-versions", "1"]) == 0
-    assert set(capsys.readouterr().out.split()) == loaded_files
+    staged_batches = {str(path) for path in (tmp_path / table).glob("data/*/batch")}
+    assert set(capsys.readouterr().out.split()) == loaded_files | staged_batches
 
 
 def test_stream_command(spark, messy_folder, tmp_path):
