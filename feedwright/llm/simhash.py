@@ -88,7 +88,7 @@ def simhash_components(
     firsts = members.dropna().groupBy("fingerprint").agg(F.min("key").cast("bigint").alias("node"))
     nodes, seen = materialize_measured(firsts, "fingerprints")
 
-    close = close_links(nodes, seen["rows"], radius, shard_size, tile_size)
+    close = materialize(close_links(nodes, seen["rows"], radius, shard_size, tile_size), "links")
     equal = members.join(nodes, "fingerprint").select("key", "node")
     found = with_root(members, connected_components(close.union(equal)), "key", "component_id")
     return found.select(F.col("key").alias(key), "fingerprint", "component_id")
