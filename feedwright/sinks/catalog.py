@@ -13,7 +13,8 @@ _NAMING = Lock()
 def name_query(spark: SparkSession, name: str, query: str, home: str) -> None:
     """Make ``database.table`` a view of the query. A missing database is created, with ``home`` as its location.
 
-    A view cannot be written to, is switched in one step, and lists its files anew whenever it is read.
+    A view cannot be written to, is switched in one step, and lists its files anew whenever it is read, so that no
+    session sees stale rows. To check the query, Spark lists those files here too, and reads the schema of one.
     """
     with _NAMING:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rpartition('.')[0]} LOCATION {home!r}")

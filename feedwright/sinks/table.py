@@ -1,7 +1,7 @@
 """A stored table whose rows can be changed by key.
 
 It is partitioned by ranges of one key column, so a batch's keys alone tell which partitions it concerns. Those are
-written anew, in files of even size; the others are neither listed, read nor rewritten.
+written anew, in files of even size; the rows of the others are neither read nor rewritten.
 """
 
 from __future__ import annotations
