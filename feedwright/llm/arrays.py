@@ -45,8 +45,9 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     pieces = pc.ascii_split_whitespace(texts)
     words = pieces.flatten()
     filled = pc.binary_length(words).to_numpy() > 0
-    counts = np.diff(offsets_of(filled)[pieces.offsets.to_numpy()])
-    return words.filter(filled).cast(pa.string()), counts
+    offsets, blanks = pieces.offsets.to_numpy(), np.flatnonzero(~filled)
+    counts = np.diff(offsets - np.searchsorted(blanks, offsets))
+    return (words.filter(filled) if len(blanks) else words).cast(pa.string()), counts
 
 
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

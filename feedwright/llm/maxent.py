@@ -15,7 +15,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
 from operator import iadd
 
 import numpy as np
@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.llm.arrays import as_lists, offsets_of, positions_in, scramble, split_words
+from feedwright.llm.arrays import as_lists, offsets_of, scramble, split_words
 from feedwright.llm.columns import spare_name, text_or_empty
 from feedwright.llm.storage import store, store_measured
 from feedwright.llm.workers import map_batches, model_function
@@ -43,7 +43,7 @@ UPDATE_BLOCKS, MAX_TRAINING_TASKS = 256, 4096
 
 # The end of a text is counted as the empty word, which no text can contain.
 END_WORD = ""
-_RARE, _END = 0, 1
+_RARE, _END, _START = 0, 1, 2**32 - 1
 
 
 @dataclass(frozen=True)
@@ -87,15 +87,17 @@ class WordClasses:
 
 
 class Tokens:
-    """A batch of texts as one run of symbols, with the rare words among them spelled out."""
+    """A batch of texts as one run of symbols."""
 
     def __init__(self, texts: pa.Array, classes: WordClasses) -> None:
-        words, lengths = split_words(pc.ascii_lower(texts))
-        symbols = pc.index_in(words, classes.words).fill_null(-1).to_numpy() + 1
-        rare, offsets = symbols == _RARE, offsets_of(lengths)
-        self.rare_words = as_lists(words.filter(rare), np.diff(offsets_of(rare)[offsets]))
-        self.symbols, self.lengths = np.insert(symbols, offsets[1:], _END), lengths + 1
-        self.positions = positions_in(self.lengths)
+        self._words, lengths = split_words(pc.ascii_lower(texts))
+        self._word_symbols = pc.index_in(self._words, classes.words).fill_null(-1).to_numpy() + 1
+        self._word_offsets = offsets_of(lengths)
+        self.symbols, self.lengths = np.insert(self._word_symbols, self._word_offsets[1:], _END), lengths + 1
+
+    def rare_words(self) -> pa.Array:
+        rare = np.flatnonzero(self._word_symbols == _RARE)
+        return as_lists(self._words.take(rare), np.diff(np.searchsorted(rare, self._word_offsets)))
 
     def steps(self) -> Iterator[np.ndarray]:
         """The places of all tokens, in portions that each take short runs from all over the batch."""
@@ -104,13 +106,17 @@ class Tokens:
             places = (np.arange(first, len(self.symbols), stride)[:, None] + np.arange(RUN_LENGTH)).ravel()
             yield places[places < len(self.symbols)]
 
-    def histories(self, places: np.ndarray) -> np.ndarray:
+    @cached_property
+    def histories(self) -> np.ndarray:
         """For each feature, a hash of its tokens before each place. Before a text's start there is a mark."""
-        positions, hashes = self.positions.take(places), np.ones((len(FEATURES), len(places)), np.uint32)
+        hashes = np.ones((len(FEATURES), len(self.symbols)), np.uint32)
+        earlier, starts = self.symbols.astype(np.uint32), offsets_of(self.lengths)[:-1]
         for distance in range(1, max(map(max, FEATURES)) + 1):
-            earlier = np.where(positions < distance, -1, self.symbols.take(places - distance, mode="clip"))
-            users = [distance in feature for feature in FEATURES]
-            hashes[users] = scramble(hashes[users] + earlier.astype(np.uint32))
+            earlier = np.roll(earlier, 1)
+            earlier[starts] = _START
+            for feature, distances in enumerate(FEATURES):
+                if distance in distances:
+                    hashes[feature] = scramble(hashes[feature] + earlier)
         return hashes
 
 
@@ -135,7 +141,7 @@ class Network:
             "known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
             "evidence": np.add.reduceat(np.log10(counts / SMOOTHING + 1), starts),
             "gain": np.add.reduceat(gains, starts),
-            "rare_words": tokens.rare_words,
+            "rare_words": tokens.rare_words(),
         }
         return pa.StructArray.from_arrays(list(figures.values()), list(figures))
 
@@ -168,8 +174,10 @@ class Softmaxes:
         self.shares = network.classes.shares.take(classes, axis=0)
 
         stretch = len(network.weights) // len(FEATURES)
-        hashes = scramble(tokens.histories(places).take(self.owners, axis=1) + classes.astype(np.uint32))
-        self.rows = (hashes & (stretch - 1)) + stretch * np.arange(len(FEATURES))[:, None]
+        hashes = scramble(tokens.histories.take(places.take(self.owners), axis=1) + classes.view(np.uint32))
+        hashes &= stretch - 1
+        hashes += stretch * np.arange(len(FEATURES), dtype=np.uint32)[:, None]
+        self.rows = hashes.astype(np.intp)
         odds = reduce(iadd, (network.weights.take(rows, axis=0) for rows in self.rows))
         np.exp(odds.clip(-30, 30, out=odds), out=odds)
         odds *= self.shares
@@ -215,11 +223,11 @@ class MaxentModel:
 
 
 def train_maxent_model(
-    documents: DataFrame, text: str = "text", *, classed_words: int = 2**17, hash_bits: int = 15, rounds: int = 4
+    documents: DataFrame, text: str = "text", *, classed_words: int = 2**17, hash_bits: int = 15, phases: int = 4
 ) -> MaxentModel:
     """Learn from all texts, in one pass. Tokens are the words between ASCII white space, with A-Z in lower case.
 
-    The texts are dealt out over the ``rounds``. In each, every task descends from the same weights through its own
+    The texts are dealt out over the ``phases``. In each, every task descends from the same weights through its own
     texts, and the changes to each row are averaged by how often the tasks visited it. ``classed_words`` bounds the
     broadcast vocabulary, and each kind of feature has ``2**hash_bits`` rows of weights.
     """
@@ -231,17 +239,15 @@ def train_maxent_model(
         tokens=F.expr("coalesce(sum(count), 0)"),
         ends=F.coalesce(F.sum(F.when(F.col("word") == END_WORD, F.col("count"))), F.lit(0)),
     )
-    short = counts.where(F.octet_length("word").between(1, LONGEST_CLASSED_WORD))
-    frequent = short.orderBy(F.desc("count"), "word").limit(classed_words).toArrow()
-    frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
+    frequent = _most_frequent(counts.where(F.octet_length("word").between(1, LONGEST_CLASSED_WORD)), classed_words)
     words = pa.array([END_WORD, *frequent["word"].to_pylist()], pa.string())
     classed = np.concatenate([[totals["ends"]], frequent["count"].to_numpy()])
     rare_mass = totals["tokens"] - classed.sum() + SMOOTHING * (max(totals["rows"] - len(words), 0) + 1)
 
     weights = np.zeros((len(FEATURES) << hash_bits, CLASS_SIZE), np.float32)
     network = Network(WordClasses.build(words, classed, float(rare_mass)), weights)
-    for number in range(rounds if totals["tokens"] else 0):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number)
+    for number in range(phases if totals["tokens"] else 0):
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(phases)) == number)
         network = replace(network, weights=network.weights + _mean_update(share, network))
     return MaxentModel(network, counts, totals["tokens"], totals["rows"])
 
@@ -253,8 +259,18 @@ def _add_to_rows(table: np.ndarray, rows: np.ndarray, changes: np.ndarray, repea
     changes.view(whole_row).put(repeated, np.zeros(1, whole_row))
     changes += table.take(rows, axis=0)
     table.view(whole_row).put(rows, changes.view(whole_row))
-    places = np.repeat(rows.take(repeated) * len(pairs), len(pairs)) + np.tile(pairs, len(repeated))
-    np.add.at(table.view(np.complex64).ravel(), places, held_back.view(np.complex64).ravel())
+    places = rows.take(repeated) * len(pairs) + pairs[:, None]
+    np.add.at(table.view(np.complex64).ravel(), places.ravel(), held_back.view(np.complex64).T.ravel())
+
+
+def _most_frequent(counts: DataFrame, number: int) -> pa.Table:
+    """A histogram finds the least count that can qualify; else every task would send its own best to a single one."""
+    least, reached = 0, 0
+    for power, words in sorted(counts.groupBy(F.length(F.bin("count")) - 1).count().collect(), reverse=True):
+        if reached < number:
+            least, reached = 2**power, reached + words
+    best = counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(number)
+    return best.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
