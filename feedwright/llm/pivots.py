@@ -1,6 +1,6 @@
 """Near-duplicate detection among embeddings with a pivot-permutation index.
 
-A vector is described by its nearest reference points, the pivots, in order (Amato and Savino, "Approximate
+A vector is described by its nearest points of a fixed set, the pivots, in order (Amato and Savino, "Approximate
 similarity search in metric spaces using inverted files", 2008). It is entered in the inverted lists of the first
 few. Two vectors that meet in a list are candidates if their descriptions share enough pivots, and only candidates
 have their cosine computed. So no link is below the threshold, and a few links near it may be missed.
@@ -21,10 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.llm.arrays import as_lists, owners_of, positions_in
+from feedwright.llm.columns import uniform_draw
 from feedwright.llm.links import spanning_links
 from feedwright.llm.workers import map_batches, model_function
 from feedwright.operators.components import connected_components, with_root
-from feedwright.operators.joins import join_summary
+from feedwright.operators.joins import BROADCAST_BYTES, estimated_bytes, join_summary
 from feedwright.operators.skew import shuffle_tasks
 from feedwright.scratch import materialize, materialize_measured
 
@@ -151,7 +152,8 @@ def _has_direction(vector: Column) -> Column:
 def _search(nodes: DataFrame, count: int, threshold: float, settings: IndexSettings) -> DataFrame:
     """For each linked vector and pair of tiles: how many rows it links with there, and the least node it reaches."""
     size = settings.pivots_for(count)
-    sample = nodes.select(F.xxhash64("vector").alias("draw"), "vector").orderBy("draw").limit(size).toArrow()
+    drawn = nodes.select((uniform_draw(0, "vector") * count).alias("draw"), "vector")
+    sample = drawn.where(F.col("draw") < 2 * size).orderBy("draw").limit(size).toArrow()
     pivots = Pivots.among(sample.sort_by("draw")["vector"].combine_chunks(), size, settings.described)
     describe = model_function(nodes.sparkSession, Pivots.describe, pivots, "array<int>")
     described = materialize(nodes.withColumn("nearest", describe("vector")), "descriptions")
@@ -161,9 +163,12 @@ def _search(nodes: DataFrame, count: int, threshold: float, settings: IndexSetti
         F.size("vector").alias("width"),
         F.explode(F.slice("nearest", 1, settings.listed)).alias("pivot"),
     )
-    layout = entries.groupBy("width", "pivot").agg(F.ceil(F.count("*") / settings.tile_size).alias("tiles"))
+    lengths = entries.groupBy("width", "pivot").agg(F.ceil(F.count("*") / settings.tile_size).alias("tiles"))
+    # Stored, the layout has a known size, and is broadcast if that allows; else the entries would be shuffled twice.
+    layout = materialize(lengths, "tiles")
+    layout = F.broadcast(layout) if estimated_bytes(layout) <= BROADCAST_BYTES else layout
     # An entry goes to each pair of tiles that its own tile is part of. Most lists are one tile, and so one pair.
-    dealt = join_summary(entries, layout, ["width", "pivot"]).selectExpr(
+    dealt = entries.join(layout, ["width", "pivot"]).selectExpr(
         "*", "pmod(xxhash64(entry.number), tiles) AS tile", "explode(sequence(0L, tiles - 1)) AS other"
     )
     pair = ["width", "pivot", "low", "high"]
@@ -211,7 +216,9 @@ def _links(pivot: int, left: _Tile, right: _Tile, threshold: float, settings: In
     lists = left.nearest[rows, : settings.listed]
     met_before = _shared_pivots(np.where(lists < pivot, lists, -1), right.nearest[columns, : settings.listed]) > 0
     candidates = candidates[np.ix_(rows, columns)] & ~met_before
-    linked = np.nonzero(candidates & (_cosines(left.vectors[rows], right.vectors[columns]) >= threshold))
+    if candidates.any():
+        candidates &= _cosines(left.vectors[rows], right.vectors[columns]) >= threshold
+    linked = np.nonzero(candidates)
     return rows[linked[0]], columns[linked[1]]
 
 
