@@ -41,6 +41,8 @@ WINDOWS_AT_ONCE = 512
 MAX_FEATURES, MIN_TEXTS = 2**17, 3
 TEXTS_PER_STEP = 32
 NETWORK_RATE, VECTOR_RATE = 0.01, 0.5
+# Unchecked, one wrongly labelled text could move the vectors of common words far enough to flag a whole language.
+LARGEST_STEP = 0.001
 # Before looking, one feature in a thousand is taken to be telling, and then to be fifty times rarer in clean texts.
 TELLING_PRIOR, TELLING_LEAK = 1e-3, 0.02
 
@@ -118,7 +120,8 @@ class Lookup:
 
     def descend(self, gradient: np.ndarray, rate: float) -> None:
         moved = gradient.any(axis=1)[self.words]
-        np.subtract.at(self.table, self.rows[moved], (rate * gradient * self.scale)[self.words[moved]])
+        steps = (rate * gradient * self.scale).clip(-LARGEST_STEP, LARGEST_STEP)
+        np.subtract.at(self.table, self.rows[moved], steps[self.words[moved]])
 
 
 @dataclass(frozen=True)
@@ -190,7 +193,7 @@ def train_toxicity_model(
 
 
 def fit_toxicity_model(sample: LabelledSample, steps: int) -> ToxicityModel:
-    """Each step takes as many toxic texts as clean ones, and the steps shrink towards the end."""
+    """Each step takes as many toxic texts as clean ones, so a missed text weighs more than a false alarm."""
     chance = np.random.default_rng(0)
     weights = initial_weights(2 * VECTOR_SIZE, HIDDEN_SIZE, chance)
     readings = (Reading(sample.texts.slice(row, 1)) for row in range(len(sample.texts)))
