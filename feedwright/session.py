@@ -14,6 +14,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Every broadcast, sort and aggregation takes at least one memory page, by default of up to 64 MB. A night's loads
+    # have dozens of tiny ones. With pages of this size a task can still address 16 GB.
+    "spark.buffer.pageSize": "2m",
     # Catch-ups and streams repeat the same few hundred pieces of generated code; compile each only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
