@@ -188,9 +188,9 @@ class LoadRun:
         if record["erasures"] != self._erasures():
             batch = self._store(self.target.read(batch), record["after"])
         if self.newer is not None and not self._committed and self.target.latest():
-            ahead = self.target.read().where(self.newer)
+            rows = self.target.read(batch)
+            ahead = self.target.near(rows).where(self.newer)
             if not ahead.isEmpty():
-                rows = self.target.read(batch)
                 batch = self._store(lacking_keys(rows, ahead, self.feed.keys).select(*rows.columns), record["after"])
         return batch
 

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedwright.environment import Environment, Feed
 from feedwright.errors import AmbiguousMatch, EmptyBatch, LoadsFailed
@@ -191,6 +192,20 @@ def test_catch_up_loads_a_missed_month_and_undoes_no_later_correction(spark, tmp
     assert transactions.catch_up_transactions(sources, environment, LAST_THREE_MONTHS) == []
 
 
+def test_newer_rows_are_sought_only_in_the_partitions_of_the_batch(spark, tmp_path):
+    environment = Environment(str(tmp_path), in_catalog=False)
+    table = environment.target(spark, THINGS)
+    _, *others = table.replace(spark.range(50_000).selectExpr("int(id) AS id", "IF(id = 0, 9, 0) AS n")).partitions
+    for partition in others:
+        for file in Path(table.path, "data", partition.folder).glob("part-*"):
+            file.write_text("deliberately damaged, so that reading it would fail")
+
+    report = things_run(spark, environment, "gap", [(0, 1), (1, 1)], newer=F.col("n") > 1).finish()
+
+    assert others and (report.batch_rows, report.updated_rows) == (1, 1)
+    assert_same_rows(table.near(frame(spark, "id int", [(0,)])).where("id < 3"), [(0, 9), (1, 1), (2, 0)])
+
+
 def test_a_finished_window_is_loaded_anew_for_a_new_stamp_or_on_request(spark, tmp_path, environment):
     def load(units, **options):
         folder = till_sources(spark, tmp_path / str(units), [(1, 1, units, "2021-04-05")]).location
