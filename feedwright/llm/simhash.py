@@ -24,13 +24,14 @@ from feedwright.llm.columns import WORD, ascii_lower, let, spare_name, text_or_e
 from feedwright.llm.links import spanning_links
 from feedwright.llm.workers import map_batches, prepare_workers
 from feedwright.operators.components import connected_components, with_root
-from feedwright.operators.joins import join_summary
+from feedwright.operators.joins import join_dimension, join_summary
 from feedwright.operators.skew import shuffle_tasks
 from feedwright.scratch import materialize, materialize_measured
 
 BITS = 64
 SHARD_SIZE, TILE_SIZE = 2**14, 2**11
 HASHES_AT_ONCE, ROWS_AT_ONCE = 2**15, 64
+KEY_LIST_BYTES = 8 * 2**20
 
 
 def with_fingerprints(documents: DataFrame, text: str = "text", shingle_words: int = 3) -> DataFrame:
@@ -97,13 +98,22 @@ def simhash_components(
 def drop_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", **options: int) -> DataFrame:
     """Keep the document with the least key of each component; ``options`` are those of :func:`simhash_components`.
 
-    Of rows that share that key, the one with the least text stays. Rows without a key all stay.
+    Of rows that share that key, the one with the least text stays. Rows without a key all stay. The keys that lose
+    a row are stored first. Up to ``KEY_LIST_BYTES`` of them are broadcast, and only beyond that are texts shuffled.
     """
-    roots = simhash_components(documents, key, text, **options).where(F.col(key) == F.col("component_id")).select(key)
-    rank = spare_name(documents, "rank")
-    ranked = documents.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(text)))
-    keepers = ranked.where(F.col(rank) == 1).join(roots, key, "left_semi").drop(rank)
-    return documents.where(F.col(key).isNull()).unionByName(keepers)
+    components = simhash_components(documents, key, text, **options).dropna()
+    keys = components.groupBy(key, (F.col(key) == F.col("component_id")).alias("leads")).count()
+    losing, seen = materialize_measured(keys.where("count > 1 OR NOT leads"), "duplicates", leaders=F.count_if("leads"))
+
+    def held_against(listed: DataFrame, how: str) -> DataFrame:
+        return join_dimension(documents, listed, key, how, KEY_LIST_BYTES).to(documents.schema)
+
+    untouched = held_against(losing, "left_anti")
+    if not seen["leaders"]:
+        return untouched
+    rank, repeated = spare_name(documents, "rank"), held_against(losing.where("leads"), "left_semi")
+    ranked = repeated.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(text)))
+    return untouched.union(ranked.where(F.col(rank) == 1).drop(rank))
 
 
 def close_links(nodes: DataFrame, count: int, radius: int, shard_size: int, tile_size: int) -> DataFrame:

@@ -4,10 +4,10 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from feedwright.llm import jobs
+from feedwright.llm import jobs, simhash
 from feedwright.llm.simhash import close_links, drop_near_duplicates, sharding_masks, simhash_components
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, ascii_words, least_reachable, numbered, prose, with_changes
-from tests.support import assert_same_rows, frame
+from tests.support import AS_IF_LARGE, assert_same_rows, final_plan, frame, session_settings
 
 
 def plain_fingerprint(text):
@@ -72,5 +72,20 @@ def test_one_document_of_each_group_stays(spark):
     assert_same_rows(kept, [(2, "A  b c", 2), (7, None, 3), (9, "other", 5), (None, "a b c", 6)])
 
 
+@pytest.mark.parametrize("list_bytes", [0, simhash.KEY_LIST_BYTES])
+def test_a_broadcast_and_a_shuffled_key_list_keep_the_same_rows(spark, monkeypatch, list_bytes):
+    monkeypatch.setattr(simhash, "KEY_LIST_BYTES", list_bytes)
+    rows = [("b", 1), ("a", 1), ("b", 2), ("b", 2), ("c", 3), ("c", 4), ("c", None), ("c", None)]
+    documents = frame(spark, "text string, doc_id bigint", rows).selectExpr("*", "0 AS leads", "0 AS count")
+    with session_settings(spark, AS_IF_LARGE):
+        kept = drop_near_duplicates(documents)
+        assert_same_rows(kept, [("a", 1, 0, 0), ("c", 3, 0, 0), ("c", None, 0, 0), ("c", None, 0, 0)])
+        assert ("Broadcast" in final_plan(kept)) == bool(list_bytes)
+
+
+def test_a_short_key_list_spares_the_texts_a_shuffle(corpus):
+    assert "hashpartitioning" not in final_plan(drop_near_duplicates(corpus.documents()))
+
+
 def test_empty_table(spark):
     assert drop_near_duplicates(numbered(spark, [])).collect() == []
