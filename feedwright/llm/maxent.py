@@ -152,14 +152,12 @@ class Network:
             step = Softmaxes(self, tokens, places)
             errors = step.chances
             errors.ravel()[step.chosen] -= 1
-            before = visits.take(step.rows)
-            np.add.at(visits, step.rows.ravel(), 1)
-            seen = visits.take(step.rows)
-            hits = (seen - before).astype(np.float32)
-            # A row that is hit many times in one step would overshoot without the damping.
-            rates = -1 / (np.sqrt(seen + PRIOR_VISITS, dtype=np.float32) / LEARNING_RATE + DAMPING * hits)
-            for rows, rate, repeated in zip(step.rows, rates, hits > 1):
-                _add_to_rows(self.weights, rows, np.einsum("rs,r->rs", errors, rate), np.flatnonzero(repeated))
+            # Two neighbouring slots travel as one complex number, which halves the calls of np.add.at.
+            pairs = errors.view(np.complex64).T.copy().view(np.float32)
+            for rows in step.rows:
+                changes = pairs * _visit(visits, rows).repeat(2)
+                for slots, change in zip(self.weights.view(np.complex64).T, changes.view(np.complex64)):
+                    np.add.at(slots, rows, change)
 
 
 class Softmaxes:
@@ -174,10 +172,11 @@ class Softmaxes:
         self.shares = network.classes.shares.take(classes, axis=0)
 
         stretch = len(network.weights) // len(FEATURES)
-        hashes = scramble(tokens.histories.take(places.take(self.owners), axis=1) + classes.view(np.uint32))
-        hashes &= stretch - 1
-        hashes += stretch * np.arange(len(FEATURES), dtype=np.uint32)[:, None]
-        self.rows = hashes.astype(np.intp)
+        salts = classes.astype(np.uint32)
+        self.rows = [
+            np.add(scramble(history.take(self.owners) + salts) & (stretch - 1), feature * stretch, dtype=np.intp)
+            for feature, history in enumerate(tokens.histories.take(places, axis=1))
+        ]
         odds = reduce(iadd, (network.weights.take(rows, axis=0) for rows in self.rows))
         np.exp(odds.clip(-30, 30, out=odds), out=odds)
         odds *= self.shares
@@ -252,15 +251,14 @@ def train_maxent_model(
     return MaxentModel(network, counts, totals["tokens"], totals["rows"])
 
 
-def _add_to_rows(table: np.ndarray, rows: np.ndarray, changes: np.ndarray, repeated: np.ndarray) -> None:
-    """``np.add.at`` for whole rows. It is slow, so it gets only the ``repeated`` ones, two numbers at a time."""
-    whole_row, pairs = np.dtype((np.void, table[0].nbytes)), np.arange(table.shape[1] // 2)
-    held_back = changes.take(repeated, axis=0)
-    changes.view(whole_row).put(repeated, np.zeros(1, whole_row))
-    changes += table.take(rows, axis=0)
-    table.view(whole_row).put(rows, changes.view(whole_row))
-    places = rows.take(repeated) * len(pairs) + pairs[:, None]
-    np.add.at(table.view(np.complex64).ravel(), places.ravel(), held_back.view(np.complex64).T.ravel())
+def _visit(visits: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Count a visit to each of the rows, and return the factor by which its error moves the weights."""
+    before = visits.take(rows)
+    np.add.at(visits, rows, 1)
+    seen = visits.take(rows)
+    # A row that is hit many times in one step would overshoot without the damping.
+    damping = DAMPING * (seen - before).astype(np.float32)
+    return -1 / (np.sqrt(seen + PRIOR_VISITS, dtype=np.float32) / LEARNING_RATE + damping)
 
 
 def _most_frequent(counts: DataFrame, number: int) -> pa.Table:
