@@ -6,26 +6,34 @@ class within that, and at last of the word within its own. The logits of each st
 probabilities, and every n-gram and skip feature of the history adds one row of a hashed weight table to them.
 Without weights the model is thus exactly the unigram model, which is reported beside it as the base.
 
-Only the most frequent words have classes, so that what is broadcast has a fixed size. The others share one class,
-in which each has its unigram share. Their counts stay in a table and are joined in when scoring.
+The most frequent words are listed and grouped by frequency. Below one further class lies a tree of subclasses with a
+leaf for every other word, which the word finds by its hash; the features predict that way too. Words that meet in a
+leaf divide it by their counts, which stay in a table and are joined in when scoring. In a history every word stands
+for itself.
+
+The subclasses grow with the vocabulary and the weights with the training tokens. Both lie in one matrix, which is
+broadcast while it is small. Beyond that it is sharded, and each batch of texts is sent the rows that it needs.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
+from itertools import islice, product
 from operator import iadd
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.llm.arrays import as_lists, offsets_of, scramble, split_words
+from feedwright.llm.arrays import as_lists, offsets_of, positions_in, sorted_distinct, split_words
 from feedwright.llm.columns import spare_name, text_or_empty
+from feedwright.llm.shards import SHARD_ROWS, SHARDS, ShardedMatrix, added, by_shard, vote_type, votes, weighted_means
 from feedwright.llm.storage import store, store_measured
 from feedwright.llm.workers import map_batches, model_function
 
@@ -38,12 +46,17 @@ TOKENS_PER_STEP, RUN_LENGTH = 4096, 16
 LEARNING_RATE, DAMPING = 0.25, 0.25
 # Counted for every row from the start, so that a history which is met only once moves its weights but little.
 PRIOR_VISITS = 50
-# Updates are averaged in this many blocks of rows, each from at most so many tasks.
-UPDATE_BLOCKS, MAX_TRAINING_TASKS = 256, 4096
+# Each feature has this many rows of weights besides those that it gets for the training tokens.
+BASE_ROWS = 2**15
 
 # The end of a text is counted as the empty word, which no text can contain.
 END_WORD = ""
 _RARE, _END, _START = 0, 1, 2**32 - 1
+_CHANGE, _SHARE = vote_type(np.float16, CLASS_SIZE), vote_type(np.float32, CLASS_SIZE)
+_FIGURES = (
+    "struct<tokens: bigint, known: bigint, evidence: double, gain: double,"
+    " rare_words: array<struct<word: string, gain: float>>>"
+)
 
 
 @dataclass(frozen=True)
@@ -87,17 +100,21 @@ class WordClasses:
 
 
 class Tokens:
-    """A batch of texts as one run of symbols."""
+    """A batch of texts as one run of symbols, and of ``identities``, which also tell the rare words apart."""
 
     def __init__(self, texts: pa.Array, classes: WordClasses) -> None:
-        self._words, lengths = split_words(pc.ascii_lower(texts))
-        self._word_symbols = pc.index_in(self._words, classes.words).fill_null(-1).to_numpy() + 1
-        self._word_offsets = offsets_of(lengths)
-        self.symbols, self.lengths = np.insert(self._word_symbols, self._word_offsets[1:], _END), lengths + 1
-
-    def rare_words(self) -> pa.Array:
-        rare = np.flatnonzero(self._word_symbols == _RARE)
-        return as_lists(self._words.take(rare), np.diff(np.searchsorted(rare, self._word_offsets)))
+        words, lengths = split_words(pc.ascii_lower(texts))
+        symbols = pc.index_in(words, classes.words).fill_null(-1).to_numpy() + 1
+        self._rare_words = words.filter(symbols == _RARE)
+        self.symbols, self.lengths = np.insert(symbols, offsets_of(lengths)[1:], _END), lengths + 1
+        self.identities = self.symbols.astype(np.uint64)
+        self.identities[self.symbols == _RARE] = _word_hashes(self._rare_words)
+
+    def rare_words(self, gains: np.ndarray) -> pa.Array:
+        """Each text's rare words, with the ``gains`` at their places."""
+        rare = np.flatnonzero(self.symbols == _RARE)
+        entries = pa.StructArray.from_arrays([self._rare_words, gains.take(rare).astype(np.float32)], ["word", "gain"])
+        return as_lists(entries, np.diff(np.searchsorted(rare, offsets_of(self.lengths))))
 
     def steps(self) -> Iterator[np.ndarray]:
         """The places of all tokens, in portions that each take short runs from all over the batch."""
@@ -109,47 +126,106 @@ class Tokens:
     @cached_property
     def histories(self) -> np.ndarray:
         """For each feature, a hash of its tokens before each place. Before a text's start there is a mark."""
-        hashes = np.ones((len(FEATURES), len(self.symbols)), np.uint32)
-        earlier, starts = self.symbols.astype(np.uint32), offsets_of(self.lengths)[:-1]
+        hashes = np.ones((len(FEATURES), len(self.symbols)), np.uint64)
+        earlier, starts = self.identities, offsets_of(self.lengths)[:-1]
         for distance in range(1, max(map(max, FEATURES)) + 1):
             earlier = np.roll(earlier, 1)
             earlier[starts] = _START
             for feature, distances in enumerate(FEATURES):
                 if distance in distances:
-                    hashes[feature] = scramble(hashes[feature] + earlier)
+                    hashes[feature] = _mix(hashes[feature] + earlier)
         return hashes
 
 
 @dataclass(frozen=True)
 class Network:
-    """The classes, and ``weights``, in which each kind of feature has its own stretch of rows."""
+    """The classes, and a matrix: a ``stretch`` of rows for each kind of feature, then the shares of the ``subclasses``.
+
+    ``weights`` is all of that matrix, or else the rows whose ascending numbers are ``held``.
+    """
 
     classes: WordClasses
-    weights: np.ndarray
+    subclasses: int
+    stretch: int
+    weights: np.ndarray | None = None
+    held: np.ndarray | None = None
+
+    @property
+    def height(self) -> int:
+        return len(FEATURES) * self.stretch + self.subclasses
+
+    def find(self, rows: np.ndarray) -> np.ndarray:
+        """Where rows of the matrix lie in ``weights``."""
+        return rows if self.held is None else np.searchsorted(self.held, rows)
+
+    def subclass_choices(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Like :meth:`WordClasses.choices` for rare words. A subclass is named by the row of its shares.
+
+        The tree is laid out as a heap: the subclasses come first, and the members after them are the leaves.
+        """
+        leaves = self.subclasses * (CLASS_SIZE - 1) + 1
+        places, members = np.arange(len(hashes)), (hashes % leaves).astype(np.int64) + self.subclasses
+        found = [(places[:0],) * 3]
+        while len(inner := np.flatnonzero(members)):
+            places, (members, slots) = places.take(inner), np.divmod(members.take(inner) - 1, CLASS_SIZE)
+            found.append((places, members + len(FEATURES) * self.stretch, slots))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def choices(self, tokens: Tokens, places: np.ndarray, rare: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ways to the tokens at some places: through the classes, or on from there for the ``rare`` words."""
+        if not rare:
+            return self.classes.choices(tokens.symbols.take(places))
+        unlisted = np.flatnonzero(tokens.symbols.take(places) == _RARE)
+        owners, subclasses, slots = self.subclass_choices(tokens.identities.take(places.take(unlisted)))
+        return unlisted.take(owners), subclasses, slots
+
+    def feature_rows(self, tokens: Tokens, places: np.ndarray, classes: np.ndarray) -> list[np.ndarray]:
+        """For each feature, its row for the history of each place and the class that goes with it."""
+        salts, rows = classes.astype(np.uint64), []
+        for feature, history in enumerate(tokens.histories):
+            hashes = _mix(history.take(places) + salts)
+            # NumPy divides by a constant several times faster than it takes the remainder.
+            hashes -= hashes // self.stretch * self.stretch
+            rows.append(hashes.view(np.int64) + feature * self.stretch)
+        return rows
+
+    def needs(self, texts: pa.Array) -> np.ndarray:
+        """The ascending rows of the matrix that it takes to evaluate some texts or to learn from them."""
+        tokens, rows = Tokens(texts, self.classes), []
+        for rare in (False, True):
+            places, classes, _ = self.choices(tokens, np.arange(len(tokens.symbols)), rare)
+            rows += map(sorted_distinct, self.feature_rows(tokens, places, classes))
+            if rare:
+                rows.append(classes)
+        return sorted_distinct(np.concatenate(rows))
 
     def evaluate(self, texts: pa.Array) -> pa.Array:
-        """Per text: the unigram figures of its classed tokens, what the features add to its log10, its rare words."""
+        """Per text: the unigram figures of its classed tokens, what the features add to its log10, its rare words.
+
+        What the features add in the subclasses comes with each rare word, since it counts only for a known one.
+        """
         tokens = Tokens(texts, self.classes)
-        gains = np.zeros(len(tokens.symbols))
+        gains, rare_gains = np.zeros((2, len(tokens.symbols)))
         for places in tokens.steps():
-            step = Softmaxes(self, tokens, places)
-            ratios = step.chances.take(step.chosen) / step.shares.take(step.chosen)
-            gains[places] = np.bincount(step.owners, np.log10(ratios))
+            for rare, found in ((False, gains), (True, rare_gains)):
+                step = Softmaxes(self, tokens, places, rare)
+                ratios = step.chances.take(step.chosen) / step.shares.take(step.chosen)
+                found[places] = np.bincount(step.owners, np.log10(ratios), len(places))
         counts, starts = self.classes.counts[tokens.symbols], offsets_of(tokens.lengths)[:-1]
         figures = {
             "tokens": tokens.lengths,
             "known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
             "evidence": np.add.reduceat(np.log10(counts / SMOOTHING + 1), starts),
             "gain": np.add.reduceat(gains, starts),
-            "rare_words": tokens.rare_words(),
+            "rare_words": tokens.rare_words(rare_gains),
         }
         return pa.StructArray.from_arrays(list(figures.values()), list(figures))
 
     def learn(self, texts: pa.Array, visits: np.ndarray) -> None:
         """Follow the gradient of the log-likelihood. A row's steps shrink with the root of its ``visits``."""
         tokens = Tokens(texts, self.classes)
-        for places in tokens.steps():
-            step = Softmaxes(self, tokens, places)
+        for places, rare in product(tokens.steps(), (False, True)):
+            step = Softmaxes(self, tokens, places, rare)
             errors = step.chances
             errors.ravel()[step.chosen] -= 1
             # Two neighbouring slots travel as one complex number, which halves the calls of np.add.at.
@@ -160,23 +236,45 @@ class Network:
                     np.add.at(slots, rows, change)
 
 
+class PackedNetwork:
+    """A network as it is broadcast. The features' weights have only the precision of 16 bits, and travel as such."""
+
+    def __init__(self, network: Network) -> None:
+        self.layout = replace(network, weights=None)
+        if network.weights is not None:
+            features, self.shares = np.split(network.weights, [len(FEATURES) * network.stretch])
+            self.features = features.astype(np.float16)
+
+    def unpack(self) -> Network:
+        return replace(self.layout, weights=np.concatenate([self.features, self.shares], dtype=np.float32))
+
+    @cached_property
+    def _network(self) -> Network:
+        return self.unpack()
+
+    def evaluate(self, texts: pa.Array) -> pa.Array:
+        return self._network.evaluate(texts)
+
+
 class Softmaxes:
-    """All the softmaxes for the tokens at some places, one per row of ``chances``.
+    """The softmaxes of the classes, or of the ``rare`` words' subclasses, at some places; one per row of ``chances``.
 
     ``owners`` tells whose each is, ``chosen`` is the flat index of its true slot, and ``rows`` are its weights.
     """
 
-    def __init__(self, network: Network, tokens: Tokens, places: np.ndarray) -> None:
-        self.owners, classes, slots = network.classes.choices(tokens.symbols.take(places))
-        self.chosen = np.arange(len(slots)) * CLASS_SIZE + slots
-        self.shares = network.classes.shares.take(classes, axis=0)
-
-        stretch = len(network.weights) // len(FEATURES)
-        salts = classes.astype(np.uint32)
-        self.rows = [
-            np.add(scramble(history.take(self.owners) + salts) & (stretch - 1), feature * stretch, dtype=np.intp)
-            for feature, history in enumerate(tokens.histories.take(places, axis=1))
-        ]
+    def __init__(self, network: Network, tokens: Tokens, places: np.ndarray, rare: bool = False) -> None:
+        owners, classes, slots = network.choices(tokens, places, rare)
+        if rare:
+            shares = network.weights.take(network.find(classes), axis=0)
+            own = shares[np.arange(len(slots)), slots]
+            # Only an unseen word leads to an empty slot, and a subclass with a single filled one leaves no choice.
+            open_ = np.flatnonzero((own > 0) & (own < 1))
+            owners, classes, slots, shares = (part.take(open_, axis=0) for part in (owners, classes, slots, shares))
+        else:
+            shares = network.classes.shares.take(classes, axis=0)
+        self.owners, self.shares, self.chosen = owners, shares, np.arange(len(slots)) * CLASS_SIZE + slots
+
+        self.rows = [network.find(rows) for rows in network.feature_rows(tokens, places.take(owners), classes)]
         odds = reduce(iadd, (network.weights.take(rows, axis=0) for rows in self.rows))
         np.exp(odds.clip(-30, 30, out=odds), out=odds)
         odds *= self.shares
@@ -185,12 +283,16 @@ class Softmaxes:
 
 @dataclass(frozen=True)
 class MaxentModel:
-    """The network, and the table of every training token (``word``) with its ``count``."""
+    """The network, and the table of every training token (``word``) with its ``count``.
+
+    A matrix that is too large to broadcast is ``sharded``, and the network then holds none of it.
+    """
 
     network: Network
     counts: DataFrame
     train_tokens: int
     distinct_tokens: int
+    sharded: ShardedMatrix | None = None
 
     def score(self, documents: DataFrame, text: str = "text") -> DataFrame:
         """Replace each whole text by its ``n_tokens``, the ``n_known`` seen in training, and two log10 probabilities.
@@ -199,14 +301,11 @@ class MaxentModel:
         event. A null or empty text has one token, its end.
         """
         row, part, rare = (spare_name(documents, name) for name in ("row", "part", "rare"))
-        result_type = "struct<tokens: bigint, known: bigint, evidence: double, gain: double, rare_words: array<string>>"
-        evaluate = model_function(documents.sparkSession, Network.evaluate, self.network, result_type)
-        evaluated = documents.withColumns({row: F.monotonically_increasing_id(), part: evaluate(text_or_empty(text))})
-        parts = store(evaluated.drop(text), "language-model")
+        parts = store(self._evaluated(documents, text, row, part), "language-model")
 
-        words = parts.select(row, F.explode(f"{part}.rare_words").alias("word"))
+        words = parts.select(row, F.inline(f"{part}.rare_words"))
         evidence = F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("evidence")
-        figures = F.struct(F.count("*").alias("known"), evidence).alias(rare)
+        figures = F.struct(F.count("*").alias("known"), evidence, F.sum("gain").alias("gain")).alias(rare)
         found = words.join(self.counts, "word").groupBy(row).agg(figures)
 
         unseen = np.log10(SMOOTHING / (self.train_tokens + SMOOTHING * (self.distinct_tokens + 1))).item()
@@ -216,19 +315,43 @@ class MaxentModel:
             "n_tokens": tokens,
             "n_known": F.expr(f"{part}.known + coalesce({rare}.known, 0)"),
             "base_score": base,
-            "score": base + F.col(f"{part}.gain"),
+            "score": base + F.expr(f"{part}.gain + coalesce({rare}.gain, 0)"),
         }
         return parts.join(found, row, "left").withColumns(results).drop(row, part, rare)
 
+    def _evaluated(self, documents: DataFrame, text: str, row: str, part: str) -> DataFrame:
+        """The documents with a number (``row``), and with the network's figures (``part``) in place of the text."""
+        numbered = documents.withColumn(row, F.monotonically_increasing_id())
+        packed = PackedNetwork(self.network)
+        if self.sharded is None:
+            function = model_function(documents.sparkSession, PackedNetwork.evaluate, packed, _FIGURES)
+            return numbered.withColumn(part, function(text_or_empty(text))).drop(text)
+
+        def evaluate(network: Network, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch({row: batch[row], part: network.evaluate(batch["text"])})
+
+        numbered = store(numbered, "numbered-texts")
+        texts = numbered.select(row, text_or_empty(text).alias("text"))
+        shared = documents.sparkSession.sparkContext.broadcast(packed)
+        figures = _map_sharded(texts, shared, self.sharded, evaluate, f"{row} bigint, {part} {_FIGURES}")
+        return numbered.drop(text).join(figures, row)
+
 
 def train_maxent_model(
-    documents: DataFrame, text: str = "text", *, classed_words: int = 2**17, hash_bits: int = 15, phases: int = 4
+    documents: DataFrame,
+    text: str = "text",
+    *,
+    classed_words: int = 2**17,
+    tokens_per_row: int = 64,
+    phases: int = 4,
+    broadcast_bytes: int = 2**28,
 ) -> MaxentModel:
     """Learn from all texts, in one pass. Tokens are the words between ASCII white space, with A-Z in lower case.
 
     The texts are dealt out over the ``phases``. In each, every task descends from the same weights through its own
-    texts, and the changes to each row are averaged by how often the tasks visited it. ``classed_words`` bounds the
-    broadcast vocabulary, and each kind of feature has ``2**hash_bits`` rows of weights.
+    texts, and the changes to each row are averaged by how often the tasks visited it. ``classed_words`` are grouped
+    by frequency and all others by hash. Each kind of feature gets a row of weights for every ``tokens_per_row``
+    training tokens. A matrix of more than ``broadcast_bytes`` is sharded, and then every batch descends on its own.
     """
     texts = documents.select(text_or_empty(text).alias("text"))
     tallies = map_batches(texts, _tally, "word string, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
@@ -241,20 +364,47 @@ def train_maxent_model(
     frequent = _most_frequent(counts.where(F.octet_length("word").between(1, LONGEST_CLASSED_WORD)), classed_words)
     words = pa.array([END_WORD, *frequent["word"].to_pylist()], pa.string())
     classed = np.concatenate([[totals["ends"]], frequent["count"].to_numpy()])
-    rare_mass = totals["tokens"] - classed.sum() + SMOOTHING * (max(totals["rows"] - len(words), 0) + 1)
+    rare_words = max(totals["rows"] - len(words), 0)
+    rare_mass = totals["tokens"] - classed.sum() + SMOOTHING * (rare_words + 1)
+
+    classes = WordClasses.build(words, classed, float(rare_mass))
+    network = Network(classes, -(-rare_words // (CLASS_SIZE - 1)), BASE_ROWS + totals["tokens"] // tokens_per_row)
+    shares, sharded = _subclass_shares(counts, network), None
+    if network.height * CLASS_SIZE * np.float32().nbytes > broadcast_bytes:
+        sharded = ShardedMatrix(shares, CLASS_SIZE)
+    else:
+        network = replace(network, weights=np.zeros((network.height, CLASS_SIZE), np.float32))
+        _add(network.weights, shares, np.float32)
 
-    weights = np.zeros((len(FEATURES) << hash_bits, CLASS_SIZE), np.float32)
-    network = Network(WordClasses.build(words, classed, float(rare_mass)), weights)
     for number in range(phases if totals["tokens"] else 0):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(phases)) == number)
-        network = replace(network, weights=network.weights + _mean_update(share, network))
-    return MaxentModel(network, counts, totals["tokens"], totals["rows"])
+        changes = _mean_update(share, network, sharded)
+        if sharded is None:
+            _add(network.weights, changes, np.float16)
+        else:
+            sharded = sharded.plus(changes, np.float16)
+    return MaxentModel(network, counts, totals["tokens"], totals["rows"], sharded)
+
+
+def _mix(values: np.ndarray) -> np.ndarray:
+    """A one-to-one mixing of 64-bit values; 32 bits could not reach all rows of a large matrix."""
+    mixed = values * np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= mixed >> np.uint64(32)
+    return mixed
+
+
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of all bytes of each word. No word may be empty."""
+    lengths = pc.binary_length(words).to_numpy()
+    joined = pc.binary_join(as_lists(words.cast(pa.binary()), np.array([len(words)])), b"")[0].as_py()
+    placed = (positions_in(lengths) * 256 + np.frombuffer(joined, np.uint8) + 1).astype(np.uint64)
+    return _mix(np.add.reduceat(_mix(_mix(placed)), offsets_of(lengths)[:-1]))
 
 
 def _visit(visits: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Count a visit to each of the rows, and return the factor by which its error moves the weights."""
     before = visits.take(rows)
-    np.add.at(visits, rows, 1)
+    np.add.at(visits, rows, visits.dtype.type(1))
     seen = visits.take(rows)
     # A row that is hit many times in one step would overshoot without the damping.
     damping = DAMPING * (seen - before).astype(np.float32)
@@ -278,33 +428,75 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": [END_WORD], "count": [len(batch)]})
 
 
-def _mean_update(texts: DataFrame, network: Network) -> np.ndarray:
-    shared = texts.sparkSession.sparkContext.broadcast(network)
-    blocks = min(UPDATE_BLOCKS, len(network.weights))
-    record = np.dtype([("visits", np.float32), ("change", np.float16, CLASS_SIZE)])
-
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = replace(shared.value, weights=shared.value.weights.copy())
-        visits = np.zeros(len(own.weights), np.int64)
-        for batch in batches:
-            own.learn(batch["text"], visits)
-        if visits.any():
-            update = np.empty(len(visits), record)
-            update["visits"], update["change"] = visits, own.weights - shared.value.weights
-            parts = [part.tobytes() for part in np.split(update, blocks)]
-            yield pa.record_batch({"block": np.arange(blocks), "update": parts})
-
-    def average(updates: pa.Table) -> pa.Table:
-        stacked = np.stack([np.frombuffer(part, record) for part in updates["update"].to_pylist()])
-        visits = stacked["visits"].astype(np.float64)[..., None]
-        mean = (visits * stacked["change"]).sum(axis=0) / np.maximum(visits.sum(axis=0), 1)
-        return pa.table({"block": updates["block"][:1], "update": [mean.astype(np.float32).tobytes()]})
-
-    schema = "block bigint, update binary"
-    updates = map_batches(texts.coalesce(MAX_TRAINING_TASKS), descend, schema)
-    means = updates.groupBy("block").applyInArrow(average, schema)
-    change = np.zeros_like(network.weights)
-    for block, update in means.collect():
-        change.reshape(blocks, -1)[block] = np.frombuffer(update, np.float32)
+def _subclass_shares(counts: DataFrame, network: Network) -> DataFrame:
+    """The shards of the matrix before training: no weights, and the unigram probabilities of each subclass's slots."""
+    shared = counts.sparkSession.sparkContext.broadcast(network)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Several batches at a time, since every search of the listed words first indexes them.
+        while several := list(islice(batches, 16)):
+            words = pa.Table.from_batches(several)
+            rare = words.filter(pc.invert(pc.is_in(words["word"], shared.value.classes.words)))
+            owners, subclasses, slots = shared.value.subclass_choices(_word_hashes(rare["word"].combine_chunks()))
+            rows, places = np.unique(subclasses, return_inverse=True)
+            masses = np.zeros((len(rows), CLASS_SIZE))
+            np.add.at(masses.ravel(), places * CLASS_SIZE + slots, rare["count"].to_numpy().take(owners) + SMOOTHING)
+            totals = masses.sum(axis=1)
+            for shard, part in by_shard(rows):
+                yield votes(shard, rows[part], totals[part], masses[part] / totals[part, None], _SHARE)
+
+    shares = weighted_means(map_batches(counts, weigh, SHARDS), _SHARE)
     shared.destroy()
-    return change
+    return shares
+
+
+def _mean_update(texts: DataFrame, network: Network, sharded: ShardedMatrix | None) -> DataFrame:
+    context = texts.sparkSession.sparkContext
+    shared = context.broadcast(PackedNetwork(network))
+    if sharded is None:
+        # A task sends back every row that it visited, so there are no more tasks than can run at once.
+        dealt = texts.coalesce(context.defaultParallelism)
+        updates = map_batches(dealt, lambda own: _descend(shared.value.unpack(), shared.value.features, own), SHARDS)
+    else:
+
+        def descend(part: Network, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            return _descend(replace(part, weights=part.weights.copy()), part.weights, [batch])
+
+        updates = _map_sharded(texts, shared, sharded, descend, SHARDS)
+    changes = weighted_means(updates, _CHANGE)
+    shared.destroy()
+    return changes
+
+
+def _descend(network: Network, before: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Train the network in place, and vote for the changes from the weights that it had ``before``."""
+    visits = np.zeros(len(network.weights), np.uint32)
+    for batch in batches:
+        network.learn(batch["text"], visits)
+    visited = np.flatnonzero(visits)
+    rows = visited if network.held is None else network.held.take(visited)
+    for shard, part in by_shard(rows):
+        change = network.weights.take(visited[part], axis=0) - before.take(visited[part], axis=0)
+        yield votes(shard, rows[part], visits.take(visited[part]), change, _CHANGE)
+
+
+def _map_sharded(
+    texts: DataFrame,
+    shared: Broadcast[PackedNetwork],
+    sharded: ShardedMatrix,
+    work: Callable[[Network, pa.RecordBatch], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """Call ``work`` on each batch of texts, with a network that holds the rows which the batch needs."""
+    return sharded.map_batches(
+        texts,
+        lambda batch: shared.value.layout.needs(batch["text"]),
+        lambda batch, rows, values: work(replace(shared.value.layout, weights=values, held=rows), batch),
+        schema,
+    )
+
+
+def _add(matrix: np.ndarray, shards: DataFrame, value: type) -> None:
+    for shard, data in shards.toLocalIterator():
+        rows = matrix[shard * SHARD_ROWS :][:SHARD_ROWS]
+        rows[:] = added(rows, np.frombuffer(data, value).reshape(-1, CLASS_SIZE)[: len(rows)])

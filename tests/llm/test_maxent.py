@@ -72,6 +72,46 @@ def test_skip_features_see_across_an_unknown_word(spark, model):
     assert matching.score > crossed.score + 0.5
 
 
+def test_words_beyond_the_list_are_told_apart_as_history_and_as_target(spark):
+    # Made-up pairs of equally frequent words, none of which is listed.
+    texts = [f"the the the key{n % 4} lock{n % 4} filler{n}" for n in range(400)]
+    trained = train_maxent_model(numbered(spark, texts).coalesce(2), classed_words=1)
+    asked = [f"the the the {pair} new" for pair in ("key1 lock1", "key2 lock1", "key1 lock2")]
+    matching, *crossed = sorted(trained.score(numbered(spark, asked)).collect())
+    for other in crossed:
+        assert matching.base_score == pytest.approx(other.base_score)
+        assert matching.score > other.score + 0.5
+
+
+def test_probabilities_of_every_known_word_and_the_unseen_add_up_to_one(model):
+    counts = Counter(token for text in TEXTS for token in [*ascii_words(text), ""])
+    listed = model.network.classes.words.to_pylist()
+    masses = {word: count + 0.5 for word, count in counts.items() if word not in listed}
+    figures = model.network.evaluate(pa.array([f"open1 the {word}" for word in masses])).to_pylist()
+    gains = [text["rare_words"][-1]["gain"] for text in figures]
+    within = (sum(mass * 10**gain for mass, gain in zip(masses.values(), gains)) + 0.5) / (sum(masses.values()) + 0.5)
+    total = sum(chance_at(model.network, f"open1 the {word}", [2]) for word in listed)
+    assert np.std(gains) > 0.01
+    assert total + within * chance_at(model.network, "open1 the rareword", [2]) == pytest.approx(1, abs=1e-5)
+
+
+def test_the_model_grows_with_the_corpus(spark, model):
+    more = " ".join(f"word{n}" for n in range(6399))
+    larger = train_maxent_model(numbered(spark, [*TEXTS, more]).coalesce(2), classed_words=60, phases=1)
+    assert len(larger.network.weights) > len(model.network.weights)
+    assert larger.network.stretch == model.network.stretch + 100
+    assert larger.network.subclasses >= model.network.subclasses + 6399 // 7
+
+
+def test_a_sharded_model_scores_like_a_broadcast_one(spark, model):
+    sharded = train_maxent_model(numbered(spark, TEXTS).coalesce(2), classed_words=60, broadcast_bytes=0)
+    assert sharded.network.weights is None
+    documents = numbered(spark, [*TEXTS, "never seen"])
+    expected = {key: pytest.approx(tuple(row)) for key, row in by_key(model.score(documents)).items()}
+    assert by_key(sharded.score(documents)) == expected
+    assert sharded.score(numbered(spark, [])).collect() == []
+
+
 def test_empty_tables(spark, model):
     assert model.score(numbered(spark, [])).collect() == []
     untrained = train_maxent_model(numbered(spark, []))
