@@ -14,18 +14,19 @@ from pyspark.sql import functions as F
 
 from feedwright.llm.boosting import BoostedTrees, train_boosted_trees
 from feedwright.llm.columns import ascii_lower, constant, let, spare_name, text_or_empty
+from feedwright.operators.joins import join_dimension
 from feedwright.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-# The suffixes that statistics are kept for, each with the part of the URL that it is taken from. At most
-# MAX_SUFFIXES are broadcast. With fewer than MIN_SUFFIX_URLS, a statistic would give away a URL's own label.
+# The suffixes that statistics are kept for, each with the part of the URL that it is taken from.
+# With fewer than MIN_SUFFIX_URLS, a statistic would give away a URL's own label.
 SUFFIXES = {
     "top_level": ("host", r"\.([^.]{1,63})\z"),
     "domain": ("host", r"(?:\A|\.)([^.]{1,63}\.[^.]{1,63})\z"),
     "extension": ("path", r"\.([^./]{1,8})\z"),
 }
-MAX_SUFFIXES, MIN_SUFFIX_URLS = 200_000, 20
+MIN_SUFFIX_URLS = 20
 
 
 @dataclass(frozen=True)
@@ -76,8 +77,7 @@ def train_url_filter(labelled: DataFrame, url: str = "url", label: str = "blocke
         .groupBy("kind", "suffix")
         .agg(F.count("*").alias("urls"), F.avg(F.col("blocked").cast("int")).alias("block_share"))
     )
-    frequent = statistics.where(F.col("urls") >= MIN_SUFFIX_URLS).orderBy(F.desc("urls"), "kind", "suffix")
-    suffixes = materialize(frequent.limit(MAX_SUFFIXES), "url-suffixes")
+    suffixes = materialize(statistics.where(F.col("urls") >= MIN_SUFFIX_URLS), "url-suffixes")
     described, features = _with_features(examples, "url", suffixes)
     table = materialize(described.drop("url"), "url-features")
     return UrlFilter(train_boosted_trees(table, features, "blocked", **options), suffixes)
@@ -136,7 +136,7 @@ def _with_features(rows: DataFrame, url: str, suffixes: DataFrame) -> tuple[Data
         key, *figures = (spare_name(rows, f"{kind}_{name}") for name in ("suffix", "urls", "block_share"))
         known = suffixes.where(F.col("kind") == kind).selectExpr("suffix", "double(urls)", "block_share")
         keyed = described.withColumn(key, _suffix(kind, address))
-        described = keyed.join(F.broadcast(known.toDF(key, *figures)), key, "left").drop(key)
+        described = join_dimension(keyed, known.toDF(key, *figures), key, "left").drop(key)
         names += figures
     return described, names
 

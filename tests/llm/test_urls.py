@@ -1,10 +1,14 @@
 import random
+from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from feedwright.llm import urls
 from feedwright.llm.boosting import train_boosted_trees
 from feedwright.llm.urls import ALLOW, BLOCK, Rule, lexical_features, train_url_filter
+from feedwright.operators.joins import join_dimension
 from tests.llm.support import SYLLABLES, runs_python
 from tests.support import assert_same_rows, frame
 
@@ -36,6 +40,25 @@ def test_trees_judge_held_out_urls(spark, url_filter):
     assert not runs_python(judged)
 
 
+def test_the_smallest_of_very_many_domains_keeps_its_statistics(spark, monkeypatch):
+    # Only the statistics matter here, so the features and trees of these four million made-up URLs are not computed.
+    monkeypatch.setattr(urls, "materialize", lambda rows, purpose: rows)
+    monkeypatch.setattr(urls, "train_boosted_trees", lambda *arguments: None)
+    numbers = spark.range(200_001 * urls.MIN_SUFFIX_URLS).selectExpr("id % 200001 AS n")
+    labelled = numbers.selectExpr("concat('h://', if(n = 0, 'z', string(n)), '.test') AS url", "n = 0 AS blocked")
+    last = train_url_filter(labelled).suffixes.where("suffix = 'z.test'")
+    assert_same_rows(last, [("domain", "z.test", urls.MIN_SUFFIX_URLS, 1.0)])
+
+
+def test_suffixes_that_are_too_many_to_broadcast_give_the_same_verdicts(spark, url_filter, monkeypatch):
+    pages = frame(spark, LABELLED, made_up_urls(3, 50))
+    expected = url_filter.judge(pages).collect()
+    monkeypatch.setattr(urls, "join_dimension", partial(join_dimension, limit=0))
+    judged = replace(url_filter, suffixes=url_filter.suffixes.hint("merge")).judge(pages)
+    assert "Broadcast" not in judged._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(judged, expected)
+
+
 def test_hosts_paths_and_rules(spark, url_filter):
     cases = [
         ("HTTP://WWW.Example.ORG/es/A?x=/b#c", "www.example.org", "/es/A", "example.org/es/", BLOCK),
