@@ -54,7 +54,7 @@ class SpotSigs:
     anchors: Sequence[str] = ANCHORS
     stop_words: Sequence[str] = STOP_WORDS
     distance: int = 1
-    chain: int = 4
+    chain: int = 3
 
     def signatures(self, text: str) -> Column:
         """The sorted set of 64-bit hashes of a whole text's signatures. Words are lower-cased letters and digits.
@@ -81,11 +81,14 @@ class SpotSigs:
         return F.sort_array(let(found, lambda spots: F.when(F.size(spots) > 0, F.array_distinct(spots)).otherwise(own)))
 
     def classes(
-        self, documents: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8
+        self, documents: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.6
     ) -> DataFrame:
         """One row per document: its integer key, and the least key that similar sets lead to (``class_id``).
 
         A row without a key links with nothing and has no class. Rows that share a key are in one class.
+
+        Signatures are a sparse sample of a text, so their similarity scatters around that of all its word sequences.
+        The default ``threshold`` leaves room for that: it links nearly all texts whose five-word shingles reach 0.8.
         """
         signed = documents.select(F.col(key).cast("bigint").alias("key"), self.signatures(text).alias("signatures"))
         return similarity_classes(signed, threshold).withColumnRenamed("key", key)

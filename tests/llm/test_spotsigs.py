@@ -40,11 +40,12 @@ def test_likeness_matches_brute_force(spark, spots):
     assert sets[-1][0] == sets[-1][1] and not runs_python(result)
 
 
-def test_classes_of_sample_and_odd_rows_match_brute_force(spark, corpus):
+@pytest.mark.parametrize("threshold", [0.6, 0.8])
+def test_classes_of_sample_and_odd_rows_match_brute_force(spark, corpus, threshold):
     spots, texts = SpotSigs(), [*ODD_TEXTS, *(row.text for row in corpus.documents().collect())]
-    expected = plain_classes({key: plain_signatures(spots, text) for key, text in enumerate(texts)}, 0.8)
+    expected = plain_classes({key: plain_signatures(spots, text) for key, text in enumerate(texts)}, threshold)
     rows = [(key, text, "clash") for key, text in [*enumerate(texts), (1, ""), (None, "x")]]
-    found = spots.classes(frame(spark, f"{DOCUMENTS}, class_id string", rows))
+    found = spots.classes(frame(spark, f"{DOCUMENTS}, class_id string", rows), threshold=threshold)
     assert_same_rows(found, [*expected.items(), (1, 0), (None, None)])
 
 
@@ -58,5 +59,31 @@ def test_pruning_loses_no_link_among_crowded_sets(spark, threshold):
     assert_same_rows(similarity_classes(signed, threshold), plain_classes(dict(enumerate(sets)), threshold).items())
 
 
+def shingle_similarity(pair):
+    left, right = (set(zip(*(text.lower().split()[start:] for start in range(5)))) for text in pair)
+    return len(left & right) / len(left | right)
+
+
+def test_sample_texts_that_share_four_fifths_of_their_shingles_are_linked(large_corpus):
+    documents = large_corpus.documents().where("doc_id IN (3, 3666, 7040, 7909)").select("doc_id", "text")
+    texts = dict(documents.collect())
+    assert all(0.8 <= shingle_similarity([texts[a], texts[b]]) < 0.9 for a, b in [(3, 3666), (7040, 7909)])
+    assert_same_rows(SpotSigs().classes(documents), [(3, 3), (3666, 3), (7040, 7040), (7909, 7040)])
+
+
+@pytest.mark.xfail(strict=True, reason="texts this short have only about a dozen signatures; 186 of 200 are linked")
+def test_short_texts_that_share_just_four_fifths_of_their_shingles_are_linked(spark):
+    chance, texts = random.Random(3), []
+    # Made-up texts, each followed by a deliberately corrupted copy.
+    while len(texts) < 400:
+        text = prose(chance, 100)
+        pair = text, with_changes(chance, text, 2)
+        if 0.8 <= shingle_similarity(pair) < 0.85:
+            texts += pair
+    found = dict(SpotSigs().classes(numbered(spark, texts)).collect())
+    assert sum(found[key + 1] == key for key in range(0, 400, 2)) >= 196
+    assert all(found[key] == key for key in range(0, 400, 2))
+
+
 def test_empty_table(spark):
     assert SpotSigs().classes(numbered(spark, [])).collect() == []
