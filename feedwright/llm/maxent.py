@@ -11,8 +11,10 @@ leaf for every other word, which the word finds by its hash; the features predic
 leaf divide it by their counts, which stay in a table and are joined in when scoring. In a history every word stands
 for itself.
 
-The subclasses grow with the vocabulary and the weights with the training tokens. Both lie in one matrix, which is
-broadcast while it is small. Beyond that it is sharded, and each batch of texts is sent the rows that it needs.
+The subclasses grow with the vocabulary and the weights with the training tokens. A small model is one matrix, which
+is broadcast. A larger one is cut into blocks of bounded size, and each token is sent to the block that has all of its
+weights: a token takes some ten bytes, and its rows would take several hundred. The previous word picks the block, so
+the skip features are learned apart for each group of previous words.
 """
 
 from __future__ import annotations
@@ -21,8 +23,8 @@ import heapq
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
-from itertools import islice, product
-from operator import iadd
+from itertools import groupby, islice, pairwise, product
+from operator import iadd, itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +33,24 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.llm.arrays import as_lists, offsets_of, positions_in, sorted_distinct, split_words
+from feedwright.llm.arrays import as_lists, offsets_of, positions_in, split_words
 from feedwright.llm.columns import spare_name, text_or_empty
-from feedwright.llm.shards import SHARD_ROWS, SHARDS, ShardedMatrix, added, by_shard, vote_type, votes, weighted_means
+from feedwright.llm.shards import (
+    PARCELS,
+    SHARD_ROWS,
+    SHARDS,
+    Parcel,
+    added,
+    as_parcels,
+    by_shard,
+    grouped,
+    map_blocks,
+    packed,
+    unpacked,
+    vote_type,
+    votes,
+    weighted_means,
+)
 from feedwright.llm.storage import store, store_measured
 from feedwright.llm.workers import map_batches, model_function
 
@@ -48,14 +65,23 @@ LEARNING_RATE, DAMPING = 0.25, 0.25
 PRIOR_VISITS = 50
 # Each feature has this many rows of weights besides those that it gets for the training tokens.
 BASE_ROWS = 2**15
+# Every block knows the shares of the top six levels of subclasses. Each branch below them lies in a single block.
+UPPER_SUBCLASSES = (CLASS_SIZE**6 - 1) // (CLASS_SIZE - 1)
+# A block that is sent more tokens than this is worked on by several tasks. A sample of the texts tells which are.
+TOKENS_PER_TASK, SAMPLED_SHARE = 2**24, 0.01
+TOKENS_PER_BATCH, TEXTS_PER_GROUP = 2**18, 2**12
+# Texts are scored in so many parts, of which only one has its tokens on disk at a time.
+SCORING_WAVES = 3
 
 # The end of a text is counted as the empty word, which no text can contain.
 END_WORD = ""
 _RARE, _END, _START = 0, 1, 2**32 - 1
+# The kinds of parcels, in the order in which a block needs them.
+_SHARES, _WEIGHTS, _UPPER_TOKENS, _LOWER_TOKENS = range(4)
 _CHANGE, _SHARE = vote_type(np.float16, CLASS_SIZE), vote_type(np.float32, CLASS_SIZE)
 _FIGURES = (
     "struct<tokens: bigint, known: bigint, evidence: double, gain: double,"
-    " rare_words: array<struct<word: string, gain: float>>>"
+    " rare_words: array<struct<word: string, gain: float, uses: tinyint>>>"
 )
 
 
@@ -110,10 +136,11 @@ class Tokens:
         self.identities = self.symbols.astype(np.uint64)
         self.identities[self.symbols == _RARE] = _word_hashes(self._rare_words)
 
-    def rare_words(self, gains: np.ndarray) -> pa.Array:
-        """Each text's rare words, with the ``gains`` at their places."""
+    def rare_words(self, gains: np.ndarray, uses: int) -> pa.Array:
+        """Each text's rare words, with the ``gains`` at their places and the ``uses`` that each is counted as."""
         rare = np.flatnonzero(self.symbols == _RARE)
-        entries = pa.StructArray.from_arrays([self._rare_words, gains.take(rare).astype(np.float32)], ["word", "gain"])
+        fields = [self._rare_words, gains.take(rare).astype(np.float32), np.full(len(rare), uses, np.int8)]
+        entries = pa.StructArray.from_arrays(fields, ["word", "gain", "uses"])
         return as_lists(entries, np.diff(np.searchsorted(rare, offsets_of(self.lengths))))
 
     def steps(self) -> Iterator[np.ndarray]:
@@ -123,25 +150,76 @@ class Tokens:
             places = (np.arange(first, len(self.symbols), stride)[:, None] + np.arange(RUN_LENGTH)).ravel()
             yield places[places < len(self.symbols)]
 
+    @cached_property
+    def earlier(self) -> np.ndarray:
+        """For each distance, the identity that lies so far before each place. Before a text's start there is a mark."""
+        found, starts = [self.identities], offsets_of(self.lengths)[:-1]
+        for _ in range(max(map(max, FEATURES))):
+            found.append(np.roll(found[-1], 1))
+            found[-1][starts] = _START
+        return np.stack(found[1:])
+
     @cached_property
     def histories(self) -> np.ndarray:
-        """For each feature, a hash of its tokens before each place. Before a text's start there is a mark."""
+        """For each feature, a hash of its tokens before each place."""
         hashes = np.ones((len(FEATURES), len(self.symbols)), np.uint64)
-        earlier, starts = self.identities, offsets_of(self.lengths)[:-1]
-        for distance in range(1, max(map(max, FEATURES)) + 1):
-            earlier = np.roll(earlier, 1)
-            earlier[starts] = _START
-            for feature, distances in enumerate(FEATURES):
-                if distance in distances:
-                    hashes[feature] = _mix(hashes[feature] + earlier)
+        for feature, distances in enumerate(FEATURES):
+            for distance in distances:
+                hashes[feature] = _mix(hashes[feature] + self.earlier[distance - 1])
         return hashes
 
+    def excerpts(self, numbers: np.ndarray, places: np.ndarray, blocks: np.ndarray) -> Iterator[tuple[int, bytes]]:
+        """For each of the ``blocks``, the tokens at its places, with their histories and their texts' ``numbers``."""
+        owners, rare_places = numbers.repeat(self.lengths), np.cumsum(self.symbols == _RARE) - 1
+        for block, chosen in grouped(blocks):
+            own = places.take(chosen)
+            texts = owners.take(own)
+            starts = np.flatnonzero(np.diff(texts, prepend=-1))
+            values = np.vstack([self.symbols.take(own).astype(np.uint64), self.earlier.take(own, axis=1)])
+            words = self._rare_words.take(rare_places.take(own[values[0] == _RARE]))
+            # Symbols compress best with their like bytes side by side. Hashes do not compress, and travel apart.
+            long = values >= 2**24 - 1
+            short = (values.astype(np.uint32) + 1) * ~long
+            planes = np.stack([(short >> shift).astype(np.uint8) for shift in (0, 8, 16)])
+            gaps, lengths = np.diff(texts.take(starts), prepend=0), np.diff(starts, append=len(own))
+            yield block, packed(gaps, lengths, planes, values[long], words)
+
+
+class Excerpts(Tokens):
+    """Unpacked :meth:`Tokens.excerpts` as one batch, whose texts have the ``numbers``."""
+
+    def __init__(self, excerpts: list[tuple]) -> None:
+        gaps, lengths, planes, hashes, words = zip(*excerpts)
+        parts = []
+        for (low, middle, high), long in zip(planes, hashes):
+            short = (high.astype(np.uint32) << 8 | middle) << 8 | low
+            parts.append((short - 1).astype(np.uint64))
+            parts[-1][short == 0] = long
+        values = np.hstack(parts)
+        self.numbers, self.lengths = np.concatenate(list(map(np.cumsum, gaps))), np.concatenate(lengths)
+        self.symbols, self.identities, self.earlier = values[0].astype(np.intp), values[0], values[1:]
+        self._rare_words = pa.concat_arrays(words)
+        self.identities[self.symbols == _RARE] = _word_hashes(self._rare_words)
+
+    @classmethod
+    def batches(cls, parcels: Iterable[Parcel]) -> Iterator[Excerpts]:
+        waiting, tokens = [], 0
+        for *_, data in parcels:
+            waiting.append(unpacked(data))
+            tokens += waiting[-1][1].sum()
+            if tokens >= TOKENS_PER_BATCH:
+                yield cls(waiting)
+                waiting, tokens = [], 0
+        if waiting:
+            yield cls(waiting)
+
 
 @dataclass(frozen=True)
 class Network:
     """The classes, and a matrix: a ``stretch`` of rows for each kind of feature, then the shares of the ``subclasses``.
 
-    ``weights`` is all of that matrix, or else the rows whose ascending numbers are ``held``.
+    In a block, ``weights`` has only the rows of shares whose ascending numbers are ``held``. Its network makes the
+    choices above the subclass ``border``, or else the ``lower`` ones from there on.
     """
 
     classes: WordClasses
@@ -149,26 +227,40 @@ class Network:
     stretch: int
     weights: np.ndarray | None = None
     held: np.ndarray | None = None
+    border: int | None = None
+    lower: bool = False
+
+    @property
+    def first_share(self) -> int:
+        return len(FEATURES) * self.stretch
+
+    @property
+    def trees(self) -> tuple[bool, ...]:
+        """For each tree in which it makes choices, whether that is the one of the rare words."""
+        return (True,) if self.lower else (False, True)
 
     @property
     def height(self) -> int:
-        return len(FEATURES) * self.stretch + self.subclasses
+        return self.first_share + self.subclasses
 
     def find(self, rows: np.ndarray) -> np.ndarray:
-        """Where rows of the matrix lie in ``weights``."""
-        return rows if self.held is None else np.searchsorted(self.held, rows)
+        """Where rows of shares lie in ``weights``."""
+        return rows if self.held is None else self.first_share + np.searchsorted(self.held, rows)
+
+    def leaves(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes % (self.subclasses * (CLASS_SIZE - 1) + 1)).astype(np.int64) + self.subclasses
 
     def subclass_choices(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Like :meth:`WordClasses.choices` for rare words. A subclass is named by the row of its shares.
 
         The tree is laid out as a heap: the subclasses come first, and the members after them are the leaves.
         """
-        leaves = self.subclasses * (CLASS_SIZE - 1) + 1
-        places, members = np.arange(len(hashes)), (hashes % leaves).astype(np.int64) + self.subclasses
+        places, members = np.arange(len(hashes)), self.leaves(hashes)
         found = [(places[:0],) * 3]
-        while len(inner := np.flatnonzero(members)):
+        while len(inner := np.flatnonzero(members > (self.border * CLASS_SIZE if self.lower else 0))):
             places, (members, slots) = places.take(inner), np.divmod(members.take(inner) - 1, CLASS_SIZE)
-            found.append((places, members + len(FEATURES) * self.stretch, slots))
+            own = slice(None) if self.lower or self.border is None else members < self.border
+            found.append((places[own], members[own] + self.first_share, slots[own]))
         return tuple(map(np.concatenate, zip(*found)))
 
     def choices(self, tokens: Tokens, places: np.ndarray, rare: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -189,51 +281,45 @@ class Network:
             rows.append(hashes.view(np.int64) + feature * self.stretch)
         return rows
 
-    def needs(self, texts: pa.Array) -> np.ndarray:
-        """The ascending rows of the matrix that it takes to evaluate some texts or to learn from them."""
-        tokens, rows = Tokens(texts, self.classes), []
-        for rare in (False, True):
-            places, classes, _ = self.choices(tokens, np.arange(len(tokens.symbols)), rare)
-            rows += map(sorted_distinct, self.feature_rows(tokens, places, classes))
-            if rare:
-                rows.append(classes)
-        return sorted_distinct(np.concatenate(rows))
-
     def evaluate(self, texts: pa.Array) -> pa.Array:
+        return self.figures(Tokens(texts, self.classes))
+
+    def figures(self, tokens: Tokens) -> pa.Array:
         """Per text: the unigram figures of its classed tokens, what the features add to its log10, its rare words.
 
         What the features add in the subclasses comes with each rare word, since it counts only for a known one.
         """
-        tokens = Tokens(texts, self.classes)
         gains, rare_gains = np.zeros((2, len(tokens.symbols)))
-        for places in tokens.steps():
-            for rare, found in ((False, gains), (True, rare_gains)):
-                step = Softmaxes(self, tokens, places, rare)
-                ratios = step.chances.take(step.chosen) / step.shares.take(step.chosen)
-                found[places] = np.bincount(step.owners, np.log10(ratios), len(places))
+        for places, rare in product(tokens.steps(), self.trees):
+            step = Softmaxes(self, tokens, places, rare)
+            ratios = step.chances.take(step.chosen) / step.shares.take(step.chosen)
+            (rare_gains if rare else gains)[places] = np.bincount(step.owners, np.log10(ratios), len(places))
         counts, starts = self.classes.counts[tokens.symbols], offsets_of(tokens.lengths)[:-1]
+        # A token is counted where its way begins.
+        uses = 0 if self.lower else 1
         figures = {
-            "tokens": tokens.lengths,
+            "tokens": tokens.lengths * uses,
             "known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
             "evidence": np.add.reduceat(np.log10(counts / SMOOTHING + 1), starts),
             "gain": np.add.reduceat(gains, starts),
-            "rare_words": tokens.rare_words(rare_gains),
+            "rare_words": tokens.rare_words(rare_gains, uses),
         }
         return pa.StructArray.from_arrays(list(figures.values()), list(figures))
 
-    def learn(self, texts: pa.Array, visits: np.ndarray) -> None:
+    def learn(self, tokens: Tokens, visits: np.ndarray) -> None:
         """Follow the gradient of the log-likelihood. A row's steps shrink with the root of its ``visits``."""
-        tokens = Tokens(texts, self.classes)
-        for places, rare in product(tokens.steps(), (False, True)):
+        for places, rare in product(tokens.steps(), self.trees):
             step = Softmaxes(self, tokens, places, rare)
             errors = step.chances
             errors.ravel()[step.chosen] -= 1
-            # Two neighbouring slots travel as one complex number, which halves the calls of np.add.at.
-            pairs = errors.view(np.complex64).T.copy().view(np.float32)
+            # Two neighbouring slots travel as one complex number, which halves the work of np.add.at.
+            pairs, width = self.weights.view(np.complex64).ravel(), CLASS_SIZE // 2
+            within = np.tile(np.arange(width), len(errors))
             for rows in step.rows:
-                changes = pairs * _visit(visits, rows).repeat(2)
-                for slots, change in zip(self.weights.view(np.complex64).T, changes.view(np.complex64)):
-                    np.add.at(slots, rows, change)
+                changes, targets = _visit(visits, rows).repeat(CLASS_SIZE), (rows * width).repeat(width)
+                changes *= errors.ravel()
+                targets += within
+                np.add.at(pairs, targets, changes.view(np.complex64))
 
 
 class PackedNetwork:
@@ -242,7 +328,7 @@ class PackedNetwork:
     def __init__(self, network: Network) -> None:
         self.layout = replace(network, weights=None)
         if network.weights is not None:
-            features, self.shares = np.split(network.weights, [len(FEATURES) * network.stretch])
+            features, self.shares = np.split(network.weights, [network.first_share])
             self.features = features.astype(np.float16)
 
     def unpack(self) -> Network:
@@ -274,13 +360,163 @@ class Softmaxes:
             shares = network.classes.shares.take(classes, axis=0)
         self.owners, self.shares, self.chosen = owners, shares, np.arange(len(slots)) * CLASS_SIZE + slots
 
-        self.rows = [network.find(rows) for rows in network.feature_rows(tokens, places.take(owners), classes)]
+        self.rows = network.feature_rows(tokens, places.take(owners), classes)
         odds = reduce(iadd, (network.weights.take(rows, axis=0) for rows in self.rows))
         np.exp(odds.clip(-30, 30, out=odds), out=odds)
         odds *= self.shares
         self.chances = np.einsum("rs,r->rs", odds, 1 / (odds @ np.ones(CLASS_SIZE, np.float32)))
 
 
+@dataclass(frozen=True)
+class Blocks:
+    """How a model is cut into ``count`` blocks, each laid out like the ``network`` and starting with ``upper_shares``.
+
+    A softmax's block depends on its history or on its class, never on the slot chosen, so chances still add up to one.
+    What follows a word is divided by the word before that, into one part for every ``spread`` occurrences.
+    """
+
+    network: Network
+    count: int
+    spread: int
+    upper_shares: np.ndarray
+
+    @property
+    def shards_each(self) -> int:
+        return -(-self.network.first_share // SHARD_ROWS)
+
+    def of_subclasses(self, subclasses: np.ndarray) -> np.ndarray:
+        """The blocks of lower subclasses, which are those of their branches."""
+        while (deep := subclasses > len(self.upper_shares) * CLASS_SIZE).any():
+            subclasses = np.where(deep, (subclasses - 1) // CLASS_SIZE, subclasses)
+        return subclasses % self.count
+
+    def routes(self, tokens: Tokens) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each kind of parcel, the places of the tokens that go in one, and their blocks."""
+        ways = (self.network.classes.counts // self.spread + 1).astype(np.uint64).take(np.roll(tokens.symbols, 1))
+        parts = _mix(tokens.earlier[0]) + _below(tokens.earlier[1], ways)
+        yield _UPPER_TOKENS, np.arange(len(parts)), _below(parts, self.count).view(np.int64)
+
+        rare = np.flatnonzero(tokens.symbols == _RARE)
+        innermost = (self.network.leaves(tokens.identities.take(rare)) - 1) // CLASS_SIZE
+        lower = innermost >= len(self.upper_shares)
+        yield _LOWER_TOKENS, rare[lower], self.of_subclasses(innermost[lower])
+
+    def loads(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        routes = self.routes(Tokens(batch["text"], self.network.classes))
+        blocks, tokens = np.unique(np.concatenate([blocks for *_, blocks in routes]), return_counts=True)
+        return pa.record_batch({"block": blocks, "tokens": tokens})
+
+    def token_parcels(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        tokens, numbers, parcels = Tokens(batch["text"], self.network.classes), batch["number"].to_numpy(), []
+        for kind, *route in self.routes(tokens):
+            parcels += [(block, kind, numbers[0], data) for block, data in tokens.excerpts(numbers, *route)]
+        return as_parcels(parcels)
+
+    def share_parcels(self, shards: pa.RecordBatch) -> pa.RecordBatch:
+        rows = (shards["shard"].to_numpy()[:, None] * SHARD_ROWS + np.arange(SHARD_ROWS)).ravel()
+        shares = np.frombuffer(b"".join(shards["data"].to_pylist()), np.float32).reshape(-1, CLASS_SIZE)
+        lower = (rows >= self.network.first_share + len(self.upper_shares)) & (rows < self.network.height)
+        rows, shares = rows[lower], shares[lower]
+        blocks = grouped(self.of_subclasses(rows - self.network.first_share))
+        return as_parcels([(block, _SHARES, 0, packed(rows[own], shares[own])) for block, own in blocks])
+
+    def opened(self, parcels: Iterator[Parcel]) -> Iterator[tuple[int, Network, Excerpts]]:
+        """A block's batches of tokens, each with the block's number and a network over its one array of weights."""
+        border, weights = len(self.upper_shares), None
+        features = np.zeros((self.shards_each, SHARD_ROWS * CLASS_SIZE), np.float16)
+        pieces = [(self.network.first_share + np.arange(border), self.upper_shares)]
+        for (block, kind), own in groupby(parcels, itemgetter(0, 1)):
+            if kind == _SHARES:
+                pieces += [unpacked(data) for *_, data in own]
+            elif kind == _WEIGHTS:
+                for *_, shard, data in own:
+                    features[shard] = np.frombuffer(data, np.float16)
+            else:
+                if weights is None:
+                    held, shares = map(np.concatenate, zip(*pieces))
+                    learned = features.reshape(-1, CLASS_SIZE)[: self.network.first_share]
+                    weights = np.concatenate([learned, shares[held.argsort()]], dtype=np.float32)
+                network = replace(self.network, weights=weights, border=border)
+                if kind == _LOWER_TOKENS:
+                    network = replace(network, held=np.sort(held), lower=True)
+                for tokens in Excerpts.batches(own):
+                    yield block, network, tokens
+
+    def learn(self, parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
+        """Descend from no weights through a block's tokens, and vote for the result."""
+        visits, network = np.zeros(self.network.first_share, np.uint32), None
+        for block, network, tokens in self.opened(parcels):
+            network.learn(tokens, visits)
+            first = block * self.shards_each
+        rows = np.flatnonzero(visits)
+        for shard, part in by_shard(rows):
+            yield votes(first + shard, rows[part], visits[rows[part]], network.weights[rows[part]], _CHANGE)
+
+    def evaluate(self, parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
+        """What a block's tokens add to the figures of their texts, for each group of consecutive texts."""
+        for _, network, tokens in self.opened(parcels):
+            figures = network.figures(tokens)
+            groups, places = zip(*grouped(tokens.numbers // TEXTS_PER_GROUP))
+            data = [packed(tokens.numbers.take(own), figures.take(own)) for own in places]
+            yield pa.record_batch({"texts": groups, "data": data})
+
+
+@dataclass(frozen=True)
+class ShardedNetwork:
+    """The ``blocks``, and the table of the parcels with their shares and weights."""
+
+    blocks: Broadcast[Blocks]
+    held: DataFrame
+
+    @classmethod
+    def untrained(cls, network: Network, count: int, spread: int, shares: DataFrame) -> ShardedNetwork:
+        top = np.zeros((network.first_share + min(network.subclasses, UPPER_SUBCLASSES), CLASS_SIZE), np.float32)
+        _add(top, shares.where(F.col("shard") <= len(top) // SHARD_ROWS), np.float32)
+        layout = Blocks(replace(network, weights=None), count, spread, top[network.first_share :])
+        blocks = shares.sparkSession.sparkContext.broadcast(layout)
+        held = map_batches(shares, lambda own: map(blocks.value.share_parcels, own), PARCELS)
+        return cls(blocks, store(held, "lower-shares"))
+
+    def with_weights(self, shards: DataFrame) -> ShardedNetwork:
+        each = self.blocks.value.shards_each
+        weights = shards.selectExpr(f"shard DIV {each}", f"{_WEIGHTS}L", f"shard % {each}", "data")
+        return replace(self, held=self.held.union(weights))
+
+    def trained(self, texts: DataFrame) -> ShardedNetwork:
+        numbered = texts.withColumn("number", F.monotonically_increasing_id())
+        return self.with_weights(weighted_means(self._map(numbered, self.lanes(texts), Blocks.learn, SHARDS), _CHANGE))
+
+    def figures(self, texts: DataFrame, end: int) -> DataFrame:
+        """The ``figures`` of stored texts, by their ``number``, which is less than ``end``."""
+        lanes, waves = self.lanes(texts, SCORING_WAVES), []
+        for start, stop in pairwise(end * wave // SCORING_WAVES for wave in range(SCORING_WAVES + 1)):
+            own = texts.where(F.col("number").between(start, stop - 1))
+            parts = self._map(own, lanes, Blocks.evaluate, "texts bigint, data binary").groupBy("texts")
+            waves.append(store(parts.applyInArrow(_summed, f"number bigint, figures {_FIGURES}"), "figures"))
+        return reduce(DataFrame.union, waves)
+
+    def lanes(self, texts: DataFrame, waves: int = 1) -> np.ndarray:
+        """How many tasks each block takes for its tokens."""
+        blocks, sample = self.blocks, texts.sample(SAMPLED_SHARE, seed=1)
+        loads = map_batches(sample, lambda own: map(blocks.value.loads, own), "block bigint, tokens bigint")
+        tasks = F.ceil(F.sum("tokens") / (SAMPLED_SHARE * TOKENS_PER_TASK * waves)).alias("tasks")
+        lanes = np.ones(blocks.value.count, np.int64)
+        for block, count in loads.groupBy("block").agg(tasks).where("tasks > 1").collect():
+            lanes[block] = count
+        return lanes
+
+    def _map(
+        self,
+        texts: DataFrame,
+        lanes: np.ndarray,
+        work: Callable[[Blocks, Iterator[Parcel]], Iterator[pa.RecordBatch]],
+        schema: str,
+    ) -> DataFrame:
+        blocks = self.blocks
+        sent = map_batches(texts, lambda own: map(blocks.value.token_parcels, own), PARCELS)
+        return map_blocks(self.held, sent, lanes, lambda parcels: work(blocks.value, parcels), schema)
+
+
 @dataclass(frozen=True)
 class MaxentModel:
     """The network, and the table of every training token (``word``) with its ``count``.
@@ -292,7 +528,7 @@ class MaxentModel:
     counts: DataFrame
     train_tokens: int
     distinct_tokens: int
-    sharded: ShardedMatrix | None = None
+    sharded: ShardedNetwork | None = None
 
     def score(self, documents: DataFrame, text: str = "text") -> DataFrame:
         """Replace each whole text by its ``n_tokens``, the ``n_known`` seen in training, and two log10 probabilities.
@@ -301,11 +537,10 @@ class MaxentModel:
         event. A null or empty text has one token, its end.
         """
         row, part, rare = (spare_name(documents, name) for name in ("row", "part", "rare"))
-        parts = store(self._evaluated(documents, text, row, part), "language-model")
+        parts, words = self._evaluated(documents, text, row, part)
 
-        words = parts.select(row, F.inline(f"{part}.rare_words"))
-        evidence = F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("evidence")
-        figures = F.struct(F.count("*").alias("known"), evidence, F.sum("gain").alias("gain")).alias(rare)
+        evidence = F.sum(F.col("uses") * F.log10(F.col("count") / SMOOTHING + 1)).alias("evidence")
+        figures = F.struct(F.sum("uses").alias("known"), evidence, F.sum("gain").alias("gain")).alias(rare)
         found = words.join(self.counts, "word").groupBy(row).agg(figures)
 
         unseen = np.log10(SMOOTHING / (self.train_tokens + SMOOTHING * (self.distinct_tokens + 1))).item()
@@ -319,22 +554,20 @@ class MaxentModel:
         }
         return parts.join(found, row, "left").withColumns(results).drop(row, part, rare)
 
-    def _evaluated(self, documents: DataFrame, text: str, row: str, part: str) -> DataFrame:
-        """The documents with a number (``row``), and with the network's figures (``part``) in place of the text."""
+    def _evaluated(self, documents: DataFrame, text: str, row: str, part: str) -> tuple[DataFrame, DataFrame]:
+        """The documents with a number (``row``) and the network's figures (``part``) for a text; their rare words."""
         numbered = documents.withColumn(row, F.monotonically_increasing_id())
-        packed = PackedNetwork(self.network)
         if self.sharded is None:
-            function = model_function(documents.sparkSession, PackedNetwork.evaluate, packed, _FIGURES)
-            return numbered.withColumn(part, function(text_or_empty(text))).drop(text)
+            network = PackedNetwork(self.network)
+            function = model_function(documents.sparkSession, PackedNetwork.evaluate, network, _FIGURES)
+            parts = store(numbered.withColumn(part, function(text_or_empty(text))).drop(text), "language-model")
+            return parts, parts.select(row, F.inline(f"{part}.rare_words"))
 
-        def evaluate(network: Network, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            yield pa.record_batch({row: batch[row], part: network.evaluate(batch["text"])})
-
-        numbered = store(numbered, "numbered-texts")
-        texts = numbered.select(row, text_or_empty(text).alias("text"))
-        shared = documents.sparkSession.sparkContext.broadcast(packed)
-        figures = _map_sharded(texts, shared, self.sharded, evaluate, f"{row} bigint, {part} {_FIGURES}")
-        return numbered.drop(text).join(figures, row)
+        numbered, found = store_measured(numbered, "numbered-texts", end=F.coalesce(F.max(row) + 1, F.lit(0)))
+        texts = numbered.select(F.col(row).alias("number"), text_or_empty(text).alias("text"))
+        figures = self.sharded.figures(texts, found["end"]).toDF(row, part)
+        sums = figures.withColumn(part, F.col(part).dropFields("rare_words"))
+        return numbered.drop(text).join(sums, row), figures.select(row, F.inline(f"{part}.rare_words"))
 
 
 def train_maxent_model(
@@ -345,13 +578,16 @@ def train_maxent_model(
     tokens_per_row: int = 64,
     phases: int = 4,
     broadcast_bytes: int = 2**28,
+    block_rows: int = 2**17,
 ) -> MaxentModel:
     """Learn from all texts, in one pass. Tokens are the words between ASCII white space, with A-Z in lower case.
 
-    The texts are dealt out over the ``phases``. In each, every task descends from the same weights through its own
-    texts, and the changes to each row are averaged by how often the tasks visited it. ``classed_words`` are grouped
-    by frequency and all others by hash. Each kind of feature gets a row of weights for every ``tokens_per_row``
-    training tokens. A matrix of more than ``broadcast_bytes`` is sharded, and then every batch descends on its own.
+    ``classed_words`` are grouped by frequency and all others by hash. Each kind of feature gets a row of weights for
+    every ``tokens_per_row`` training tokens, in blocks of at most ``block_rows``. Each block descends through its own
+    tokens; where several tasks share one, their changes to a row are averaged by how often they visited it.
+
+    A single block is shared by all tasks. The texts are then dealt out over the ``phases``, and the changes averaged
+    after each. It is broadcast for scoring too, unless it takes more than ``broadcast_bytes``.
     """
     texts = documents.select(text_or_empty(text).alias("text"))
     tallies = map_batches(texts, _tally, "word string, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
@@ -368,22 +604,24 @@ def train_maxent_model(
     rare_mass = totals["tokens"] - classed.sum() + SMOOTHING * (rare_words + 1)
 
     classes = WordClasses.build(words, classed, float(rare_mass))
-    network = Network(classes, -(-rare_words // (CLASS_SIZE - 1)), BASE_ROWS + totals["tokens"] // tokens_per_row)
-    shares, sharded = _subclass_shares(counts, network), None
-    if network.height * CLASS_SIZE * np.float32().nbytes > broadcast_bytes:
-        sharded = ShardedMatrix(shares, CLASS_SIZE)
-    else:
-        network = replace(network, weights=np.zeros((network.height, CLASS_SIZE), np.float32))
-        _add(network.weights, shares, np.float32)
-
+    rows = BASE_ROWS + totals["tokens"] // tokens_per_row
+    blocks = -(-rows // block_rows)
+    network = Network(classes, -(-rare_words // (CLASS_SIZE - 1)), -(-rows // blocks))
+    model = MaxentModel(network, counts, totals["tokens"], totals["rows"])
+    # No word brings a block more than a sixteenth of its usual tokens, which keeps the blocks even.
+    shares, spread = _subclass_shares(counts, network), totals["tokens"] // (16 * blocks) + 1
+    if blocks > 1:
+        return replace(model, sharded=ShardedNetwork.untrained(network, blocks, spread, shares).trained(texts))
+
+    network = replace(network, weights=np.zeros((network.height, CLASS_SIZE), np.float32))
+    _add(network.weights, shares, np.float32)
     for number in range(phases if totals["tokens"] else 0):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(phases)) == number)
-        changes = _mean_update(share, network, sharded)
-        if sharded is None:
-            _add(network.weights, changes, np.float16)
-        else:
-            sharded = sharded.plus(changes, np.float16)
-    return MaxentModel(network, counts, totals["tokens"], totals["rows"], sharded)
+        _add(network.weights, _mean_update(share, network), np.float16)
+    if network.weights.nbytes <= broadcast_bytes:
+        return replace(model, network=network)
+    weights = documents.sparkSession.createDataFrame(_feature_shards(network), SHARDS)
+    return replace(model, sharded=ShardedNetwork.untrained(network, 1, spread, shares).with_weights(weights))
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -393,6 +631,11 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def _below(values: np.ndarray, bounds: np.ndarray | int) -> np.ndarray:
+    """A hash of each value that is less than its bound."""
+    return (_mix(values) >> 32) * bounds >> 32
+
+
 def _word_hashes(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of all bytes of each word. No word may be empty."""
     lengths = pc.binary_length(words).to_numpy()
@@ -450,19 +693,12 @@ def _subclass_shares(counts: DataFrame, network: Network) -> DataFrame:
     return shares
 
 
-def _mean_update(texts: DataFrame, network: Network, sharded: ShardedMatrix | None) -> DataFrame:
+def _mean_update(texts: DataFrame, network: Network) -> DataFrame:
     context = texts.sparkSession.sparkContext
     shared = context.broadcast(PackedNetwork(network))
-    if sharded is None:
-        # A task sends back every row that it visited, so there are no more tasks than can run at once.
-        dealt = texts.coalesce(context.defaultParallelism)
-        updates = map_batches(dealt, lambda own: _descend(shared.value.unpack(), shared.value.features, own), SHARDS)
-    else:
-
-        def descend(part: Network, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            return _descend(replace(part, weights=part.weights.copy()), part.weights, [batch])
-
-        updates = _map_sharded(texts, shared, sharded, descend, SHARDS)
+    # A task sends back every row that it visited, so there are no more tasks than can run at once.
+    dealt = texts.coalesce(context.defaultParallelism)
+    updates = map_batches(dealt, lambda own: _descend(shared.value.unpack(), shared.value.features, own), SHARDS)
     changes = weighted_means(updates, _CHANGE)
     shared.destroy()
     return changes
@@ -472,28 +708,29 @@ def _descend(network: Network, before: np.ndarray, batches: Iterable[pa.RecordBa
     """Train the network in place, and vote for the changes from the weights that it had ``before``."""
     visits = np.zeros(len(network.weights), np.uint32)
     for batch in batches:
-        network.learn(batch["text"], visits)
-    visited = np.flatnonzero(visits)
-    rows = visited if network.held is None else network.held.take(visited)
+        network.learn(Tokens(batch["text"], network.classes), visits)
+    rows = np.flatnonzero(visits)
     for shard, part in by_shard(rows):
-        change = network.weights.take(visited[part], axis=0) - before.take(visited[part], axis=0)
-        yield votes(shard, rows[part], visits.take(visited[part]), change, _CHANGE)
-
-
-def _map_sharded(
-    texts: DataFrame,
-    shared: Broadcast[PackedNetwork],
-    sharded: ShardedMatrix,
-    work: Callable[[Network, pa.RecordBatch], Iterator[pa.RecordBatch]],
-    schema: str,
-) -> DataFrame:
-    """Call ``work`` on each batch of texts, with a network that holds the rows which the batch needs."""
-    return sharded.map_batches(
-        texts,
-        lambda batch: shared.value.layout.needs(batch["text"]),
-        lambda batch, rows, values: work(replace(shared.value.layout, weights=values, held=rows), batch),
-        schema,
-    )
+        change = network.weights.take(rows[part], axis=0) - before.take(rows[part], axis=0)
+        yield votes(shard, rows[part], visits.take(rows[part]), change, _CHANGE)
+
+
+def _feature_shards(network: Network) -> list[tuple[int, bytes]]:
+    features = np.pad(PackedNetwork(network).features, ((0, -network.first_share % SHARD_ROWS), (0, 0)))
+    return [(shard, rows.tobytes()) for shard, rows in enumerate(features.reshape(-1, SHARD_ROWS, CLASS_SIZE))]
+
+
+def _summed(parts: pa.Table) -> pa.Table:
+    """The figures of whole texts, from those that the blocks found."""
+    numbers, figures = zip(*map(unpacked, parts["data"].to_pylist()))
+    numbers = np.concatenate(numbers)
+    order = numbers.argsort(kind="stable")
+    numbers, starts = np.unique(numbers.take(order), return_index=True)
+    figures = pa.concat_arrays(figures).take(order)
+    *terms, words = figures.flatten()
+    sums = [np.add.reduceat(term.to_numpy(), starts) for term in terms]
+    joined = pa.ListArray.from_arrays(words.offsets.take(np.append(starts, len(order))), words.values)
+    return pa.table({"number": numbers, "figures": pa.StructArray.from_arrays([*sums, joined], figures.type.names)})
 
 
 def _add(matrix: np.ndarray, shards: DataFrame, value: type) -> None:

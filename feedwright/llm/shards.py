@@ -1,20 +1,25 @@
-"""A matrix of any height as a table of shards, from which each batch of a frame is sent the rows that it needs."""
+"""A matrix of any height as a table: means of proposed rows, and blocks of rows to which their work is sent."""
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from feedwright.llm.arrays import offsets_of
+from feedwright.llm.columns import constant
 from feedwright.llm.storage import store
 from feedwright.llm.workers import map_batches
 
 SHARD_ROWS = 2**14
 SHARDS = "shard bigint, data binary"
+PARCELS = "block bigint, kind bigint, place bigint, data binary"
+Parcel = tuple[int, int, int, bytes]
 
 
 def vote_type(value: type, width: int) -> np.dtype:
@@ -60,77 +65,53 @@ def added(values: np.ndarray, changes: np.ndarray) -> np.ndarray:
     return np.where(changes == 0, values, (values + changes).astype(changes.dtype))
 
 
-@dataclass(frozen=True)
-class ShardedMatrix:
-    """Rows of ``width`` 32-bit floats. Those of a shard that the table lacks are zero."""
-
-    shards: DataFrame
-    width: int
-
-    def plus(self, changes: DataFrame, value: type) -> ShardedMatrix:
-        """The sum with other shards, whose numbers have the type ``value``."""
-        width = self.width
-
-        def add(key: tuple, held: pa.Table, change: pa.Table) -> pa.Table:
-            old, new = (b"".join(side["data"].to_pylist()) for side in (held, change))
-            total = added(_values(old, np.float32, width), _values(new, value, width))
-            return pa.Table.from_batches([_shard(key[0].as_py(), total)])
-
-        sums = self.shards.groupBy("shard").cogroup(changes.groupBy("shard")).applyInArrow(add, SHARDS)
-        return replace(self, shards=store(sums, "shards"))
-
-    def map_batches(
-        self,
-        inputs: DataFrame,
-        needs: Callable[[pa.RecordBatch], np.ndarray],
-        work: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Iterator[pa.RecordBatch]],
-        schema: str,
-    ) -> DataFrame:
-        """Call ``work(batch, rows, values)`` with the ascending rows, one at least, that each batch ``needs``."""
-        width = self.width
-
-        def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for portion, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
-                yield batch.append_column("portion", pa.array(np.full(len(batch), portion)))
-
-        def ask(key: tuple, portion: pa.Table) -> pa.Table:
-            rows = needs(_as_batch(portion))
-            shards, parts = zip(*((shard, rows[part].tobytes()) for shard, part in by_shard(rows)))
-            return pa.table({"asker": [key[0].as_py()] * len(shards), "shard": shards, "rows": parts})
-
-        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            current, values = None, None
-            for batch in batches:
-                for asker, shard, rows, data in zip(*batch.to_pydict().values()):
-                    if shard != current:
-                        current, values = shard, _values(data, np.float32, width)
-                    if rows is not None:
-                        found = values.take(np.frombuffer(rows, np.int64) % SHARD_ROWS, axis=0).tobytes()
-                        yield pa.record_batch({"asker": [asker], "shard": [shard], "rows": [rows], "data": [found]})
-
-        def finish(portion: pa.Table, answers: pa.Table) -> pa.Table:
-            ordered = answers.sort_by("shard")
-            rows, data = (b"".join(ordered[name].to_pylist()) for name in ("rows", "data"))
-            values = np.frombuffer(data, np.float32).reshape(-1, width)
-            return pa.Table.from_batches(work(_as_batch(portion), np.frombuffer(rows, np.int64), values))
-
-        portions = store(map_batches(inputs, number, f"{inputs.schema.toDDL()}, portion bigint"), "portions")
-        question = "asker bigint, shard bigint, rows binary"
-        asked = portions.groupBy("portion").applyInArrow(ask, question)
-        # Each shard comes just before the questions to it, so that they can stream past, however many there are.
-        queued = asked.unionByName(self.shards, allowMissingColumns=True).repartition("shard")
-        ordered = queued.sortWithinPartitions("shard", "asker")
-        answers = map_batches(ordered, answer, f"{question}, data binary")
-        return portions.groupBy("portion").cogroup(answers.groupBy("asker")).applyInArrow(finish, schema)
+def grouped(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of some keys, none of them negative, with the ascending places where it stands."""
+    if len(keys):
+        # NumPy sorts short integers in linear time.
+        order = np.argsort(keys.astype(np.min_scalar_type(keys.max())), kind="stable")
+        for places in np.split(order, np.flatnonzero(np.diff(keys.take(order))) + 1):
+            yield int(keys[places[0]]), places
 
 
-def _shard(number: int, data: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"shard": [number], "data": [data.tobytes()]})
+def packed(*arrays: np.ndarray | pa.Array) -> bytes:
+    """Arrays as one value, compressed far better than a shuffle would."""
+    plain = pickle.dumps(arrays, pickle.HIGHEST_PROTOCOL)
+    return len(plain).to_bytes(8, "little") + pa.compress(plain, "zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> tuple[Any, ...]:
+    return pickle.loads(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd"))
+
+
+def as_parcels(parcels: list[Parcel]) -> pa.RecordBatch:
+    types = {"block": pa.int64(), "kind": pa.int64(), "place": pa.int64(), "data": pa.binary()}
+    return pa.record_batch([[parcel[n] for parcel in parcels] for n in range(len(types))], schema=pa.schema(types))
 
 
-def _values(data: bytes | None, value: type, width: int) -> np.ndarray:
-    return np.frombuffer(data, value).reshape(-1, width) if data else np.zeros((SHARD_ROWS, width), value)
+def map_blocks(
+    held: DataFrame,
+    sent: DataFrame,
+    lanes: np.ndarray,
+    work: Callable[[Iterator[Parcel]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """Stream each block's parcels through ``work``, ordered by kind and place.
 
+    A block is worked on by as many tasks as it has ``lanes``. Each gets all that is ``held`` and a part of what is
+    ``sent``.
+    """
+    starts = constant(offsets_of(lanes).tolist(), "array<int>")
+    first, end = (F.get(starts, (F.col("block") + step).cast("int")) for step in (0, 1))
+    copied = held.withColumn("task", F.explode(F.sequence(first, end - 1)))
+    dealt = sent.withColumn("task", first + F.pmod(F.hash("place"), end - first))
+    queued = copied.unionByName(dealt).repartitionById(int(lanes.sum()), "task").sortWithinPartitions("kind", "place")
 
-def _as_batch(rows: pa.Table) -> pa.RecordBatch:
-    return pa.record_batch([column.combine_chunks() for column in rows.columns], names=rows.column_names)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return work(parcel for batch in batches for parcel in zip(*batch.to_pydict().values()))
+
+    return map_batches(queued.select("block", "kind", "place", "data"), run, schema)
+
+
+def _shard(number: int, data: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"shard": [number], "data": [data.tobytes()]})

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from feedwright.llm import jobs, sql
+from feedwright.llm import jobs, maxent, sql
 from feedwright.llm.maxent import Softmaxes, Tokens, train_maxent_model
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, ascii_words, by_key, numbered, prose
 from tests.support import frame
@@ -112,6 +112,39 @@ def test_a_sharded_model_scores_like_a_broadcast_one(spark, model):
     assert sharded.score(numbered(spark, [])).collect() == []
 
 
+@pytest.fixture(scope="module")
+def blocked(spark):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(maxent, "UPPER_SUBCLASSES", 1)
+        return train_maxent_model(numbered(spark, TEXTS).coalesce(2), classed_words=60, block_rows=2**14)
+
+
+def test_a_model_of_several_blocks_counts_alike_and_learns_skips(spark, model, blocked):
+    assert blocked.network.weights is None and blocked.sharded.blocks.value.count == 3
+    assert 3 * blocked.network.stretch >= model.network.stretch
+    documents = numbered(spark, ["open1 qq close1", "open1 qq close0", *TEXTS])
+    expected, result = (by_key(trained.score(documents)) for trained in (model, blocked))
+    assert {key: row[:-1] for key, row in result.items()} == {k: pytest.approx(r[:-1]) for k, r in expected.items()}
+    assert result[0].score > result[1].score + 0.5
+
+
+def test_tokens_travel_to_their_weights_in_a_few_bytes(blocked):
+    text = prose(CHANCE, 50_000)
+    parcels = blocked.sharded.blocks.value.token_parcels(pa.record_batch({"number": [0], "text": [text]}))
+    assert set(parcels["block"].to_pylist()) == {0, 1, 2}
+    assert parcels.nbytes < 24 * len(ascii_words(text))
+
+
+def test_lower_branches_and_crowded_blocks_leave_the_scores_alone(spark, model, monkeypatch):
+    for name, value in {"UPPER_SUBCLASSES": 1, "TOKENS_PER_TASK": 1500, "SAMPLED_SHARE": 1.0}.items():
+        monkeypatch.setattr(maxent, name, value)
+    documents = numbered(spark, TEXTS)
+    sharded = train_maxent_model(documents.coalesce(2), classed_words=60, broadcast_bytes=0)
+    assert sharded.sharded.lanes(documents.fillna(""), maxent.SCORING_WAVES)[0] > 1
+    expected = {key: pytest.approx(tuple(row)) for key, row in by_key(model.score(documents)).items()}
+    assert by_key(sharded.score(documents)) == expected
+
+
 def test_empty_tables(spark, model):
     assert model.score(numbered(spark, [])).collect() == []
     untrained = train_maxent_model(numbered(spark, []))
