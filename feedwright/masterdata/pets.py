@@ -19,7 +19,9 @@ SHORTEST_COMPARED_NAME = 4
 
 def _kept_pets(sources: Sources) -> DataFrame:
     """Every known pet, once for each customer ever linked to it."""
-    return sources.pet_links().select("customer_eid", "pet_eid").distinct().join(registrations(sources), "pet_eid")
+    # A few well compressed columns of millions of pets look small enough to broadcast, but are not.
+    pets = registrations(sources).hint("merge")
+    return sources.pet_links().select("customer_eid", "pet_eid").distinct().join(pets, "pet_eid")
 
 
 def pet_duplicate_map(spark: SparkSession, folder: str) -> DataFrame:

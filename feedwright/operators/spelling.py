@@ -17,6 +17,9 @@ def one_edit_pairs(words: DataFrame, group: Sequence[str], word: str) -> DataFra
     the same cut at the same place, and an insertion is a word that equals another's cut. So only true
     neighbours meet, and a word has no more partners per cut than the alphabet has letters. Only hashes
     are shuffled for the cuts, which keeps long words cheap; the final comparison is exact.
+
+    No join may be a broadcast. Spark takes the cuts to be smaller than the files of the words, though there is one
+    for every character, and would gather them all in one process.
     """
 
     def digest(spelling: str) -> str:
@@ -26,13 +29,14 @@ def one_edit_pairs(words: DataFrame, group: Sequence[str], word: str) -> DataFra
     places = rows.where(f"{word} <> ''").selectExpr("*", f"explode(sequence(1, length({word}))) AS _place")
     shortened = f"overlay({word} PLACING '' FROM _place FOR 1)"
     cuts = places.selectExpr("_id", "_place", f"{digest(shortened)} AS _cut")
-    substitutions = cuts.join(cuts.withColumnRenamed("_id", "_other"), ["_cut", "_place"]).where("_id < _other")
+    partners = cuts.withColumnRenamed("_id", "_other").hint("merge")
+    substitutions = cuts.join(partners, ["_cut", "_place"]).where("_id < _other")
     candidates = substitutions.select("_id", "_other").union(cuts.select("_id", "_cut"))
 
     payload = F.struct(*(name for name in words.columns if name not in group))
     one = rows.select("_id", F.struct(*group).alias("_group"), payload.alias("_one"))
     other = one.toDF("_other", "_other_group", "_two")
-    pairs = candidates.join(other, "_other").distinct().join(one, "_id")
+    pairs = candidates.join(other.hint("merge"), "_other").distinct().join(one.hint("merge"), "_id")
     neighbours = pairs.where(f"_group = _other_group AND levenshtein(_one.{word}, _two.{word}, 1) = 1")
     in_order = f"_one.{word} < _two.{word}"
     return neighbours.selectExpr("_group.*", f"IF({in_order}, _one, _two) AS a", f"IF({in_order}, _two, _one) AS b")

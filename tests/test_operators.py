@@ -15,7 +15,7 @@ from feedwright.operators.cooccurrence import frequent_pairs
 from feedwright.operators.ranking import quantile_scores
 from feedwright.operators.skew import has_hot_key
 from feedwright.operators.spelling import one_edit_pairs
-from tests.support import assert_same_rows, at, frame
+from tests.support import assert_same_rows, at, final_plan, frame
 
 VERSIONS = [
     ("plain", 1, "old"),
@@ -145,3 +145,10 @@ def test_one_edit_pairs_are_complete(spark):
     rows = frame(spark, "owner int, word string", [(1, None), *((g, word) for g in groups for word in groups[g])])
     expected = [(g, a, b) for g in groups for a, b in combinations(sorted(groups[g]), 2) if one_apart(a, b)]
     assert_same_rows(one_edit_pairs(rows, ["owner"], "word").select("owner", "a.word", "b.word"), expected)
+
+
+def test_spellings_are_not_broadcast_however_small_their_files_look(spark, tmp_path):
+    frame(spark, "owner int, name string", [(1, "BELLA"), (1, "BELA"), (1, "DELLA")]).write.parquet(f"{tmp_path}/names")
+    pairs = one_edit_pairs(spark.read.parquet(f"{tmp_path}/names"), ["owner"], "name").select("a.name", "b.name")
+    assert "Broadcast" not in final_plan(pairs)
+    assert_same_rows(pairs, [("BELA", "BELLA"), ("BELLA", "DELLA")])
