@@ -107,29 +107,29 @@ def persons(sources: Sources) -> DataFrame:
     return sources.customers().where("person_id IS NOT NULL").select("person_id", "customer_eid").distinct()
 
 
-def with_services(visits: DataFrame, items: DataFrame, sources: Sources) -> DataFrame:
-    """Expand rows that have a work order's columns to one per billed service among its ``items``.
-
-    Order, pet and product must be known; invoice, requested groomer and SKU description need not be.
-    The joins that keep one row per visit come before the one that multiplies them.
-    """
+def with_orders(visits: DataFrame, sources: Sources) -> DataFrame:
+    """Add the order and pet, which must be known, and any invoice and requested groomer to work orders."""
     invoices = sources.records("invoice", "invoice_id", "invoice_number", "created_date AS invoiced_at")
     groomers = sources.records("resource", "resource_id", "resource_name")
+    orders = sources.orders().join(invoices, "invoice_id", "left")
+    return visits.join(assets(sources), "asset_id").join(groomers, "resource_id", "left").join(orders, "order_id")
+
+
+def with_items(visits: DataFrame, items: DataFrame, sources: Sources) -> DataFrame:
+    """One row per billed service among a work order's ``items``. Its product must be known; its SKU need not be."""
     catalogue = sources.skus().selectExpr("sku_nbr AS stock_keeping_unit", "sku_desc", "class_id")
-    services = (
-        visits.join(assets(sources), "asset_id")
-        .join(groomers, "resource_id", "left")
-        .join(sources.orders(), "order_id")
-        .join(invoices, "invoice_id", "left")
-        .join(billed_items(items), "work_order_id")
-        .join(service_products(sources), "service_product_id")
-    )
-    return join_dimension(services, catalogue, "stock_keeping_unit", "left")
+    services = billed_items(items).join(service_products(sources), "service_product_id")
+    return join_dimension(visits.join(services, "work_order_id"), catalogue, "stock_keeping_unit", "left")
 
 
-def as_bookings(services: DataFrame) -> DataFrame:
-    """Lay out appointments that are joined to their services and customers as the feed shows them."""
-    return laid_out(services, _booking_layout())
+def with_services(visits: DataFrame, items: DataFrame, sources: Sources) -> DataFrame:
+    """Expand rows that have a work order's columns to one per billed service among its ``items``."""
+    return with_items(with_orders(visits, sources), items, sources)
+
+
+def as_bookings(services: DataFrame, *kept: str) -> DataFrame:
+    """Lay out appointments that are joined to their services and customers as the feed shows them, then ``kept``."""
+    return laid_out(services, _booking_layout() | {name: name for name in kept})
 
 
 @cache
@@ -211,15 +211,21 @@ def sources_for(sources: Sources, window: TimeWindow) -> Sources:
     return WindowSources(sources, window) if window.end - window.start <= SHORT_WINDOW else sources
 
 
-def changed_services(sources: Sources, window: TimeWindow) -> DataFrame:
-    """A window's appointment versions with their services and their account's ``person_id``."""
-    changed = changed_appointments(sources, window)
-    visits = changed.join(sources.work_orders(), "work_order_id").join(accounts(sources), "account_id")
-    return with_services(visits, sources.order_items(), sources)
+def changed_services(sources: Sources, window: TimeWindow, customers: DataFrame | None = None) -> DataFrame:
+    """A window's appointment versions with their services, their account's ``person_id`` and, if given, its customers.
+
+    Appointments, work orders and items each get their own look-ups while their rows are narrow. They then meet by
+    work order, so the wide rows are never shuffled.
+    """
+    held = changed_appointments(sources, window).join(accounts(sources), "account_id")
+    if customers is not None:
+        held = held.join(customers, "person_id")
+    visits = held.join(with_orders(sources.work_orders(), sources), "work_order_id")
+    return with_items(visits, sources.order_items(), sources)
 
 
 def booking_batch(sources: Sources, window: TimeWindow) -> DataFrame:
     """The batch of one window, stamped with its end. Every version and copy of a customer gives a row."""
     needed = sources_for(sources, window)
-    rows = changed_services(needed, window).join(needed.customers().select("person_id", "customer_eid"), "person_id")
+    rows = changed_services(needed, window, needed.customers().select("person_id", "customer_eid"))
     return with_run_stamp(as_bookings(rows), window.end)

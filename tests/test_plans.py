@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedwright.operators.joins import having_keys, join_dimension, with_group_count
 from feedwright.operators.upsert import upsert
 from feedwright.operators.versions import drop_superseded, newest_distinct
-from feedwright.periods import BOOKING_DELTA, LAST_MONTH, LAST_NIGHT
+from feedwright.periods import ALL_BOOKINGS, BOOKING_DELTA, LAST_MONTH, LAST_NIGHT
 from feedwright.plans import bookings, loyalty, pets, transactions
 from feedwright.sources import SCHEMAS, Sources
 from tests.support import AS_IF_LARGE, data_folder, final_plan, session_settings
@@ -56,7 +56,16 @@ def test_a_nightly_batch_cuts_large_tables_down_before_it_shuffles_them(spark, s
         services = final_plan(bookings.booking_batch(sources, BOOKING_DELTA))
     assert (shuffled_whole(members), members.count("Exchange hashpartitioning")) == ([], 8)
     # The menu of services and the list of groomers do not grow with the bookings.
-    assert (shuffled_whole(services), services.count("Exchange hashpartitioning")) == (["product", "resource"], 19)
+    assert (shuffled_whole(services), services.count("Exchange hashpartitioning")) == (["product", "resource"], 18)
+
+
+def test_appointments_meet_work_orders_and_items_only_after_their_last_shuffle(spark, sources):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        execution = bookings.booking_batch(sources, ALL_BOOKINGS)._jdf.queryExecution()
+        plan = spark._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    marks = ("appointment_number#", "work_order_number#", "unit_price#")
+    assert max(sum(mark in columns for mark in marks) for columns in shuffled) == 1
 
 
 def test_the_house_account_is_split_over_tasks(spark, tmp_path):
