@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from feedwright.loads.bookings import BOOKINGS
 from feedwright.loads.loyalty import LOYALTY
 from feedwright.loads.pets import PETS
 from feedwright.loads.transactions import TRANSACTIONS, stage_sales
+from feedwright.operators.sieve import worth_sifting
 from feedwright.operators.upsert import upsert
 from feedwright.periods import (
     BOOKING_DELTA,
@@ -26,7 +28,7 @@ from feedwright.plans.layout import RUN_STAMP
 from feedwright.plans.loyalty import full_loyalty_batch, loyalty_batch
 from feedwright.plans.pets import pet_batch
 from feedwright.plans.transactions import sales_slice, transaction_batch
-from feedwright.scratch import materialize_each, new_folder
+from feedwright.scratch import materialize, materialize_each, new_folder
 from feedwright.sinks.feed import read_feed, write_feed
 from feedwright.sources import Sources
 
@@ -53,7 +55,11 @@ def transaction_details(spark: SparkSession, folder: str, window: TimeWindow = L
 
 def after_upsert(feed: Feed, target: DataFrame, batch: DataFrame) -> DataFrame:
     """What a load's table would hold after a batch. An upsert reads each side often, so both are stored first."""
-    return upsert(*materialize_each([target, batch], "dry-run"), feed.keys, evolve=feed.evolve).rows()
+    outcome = upsert(*materialize_each([target, batch], "dry-run"), feed.keys, evolve=feed.evolve)
+    if not worth_sifting(outcome.target):
+        return outcome.rows()
+    staying, new, rest = replace(outcome, shared=materialize(outcome.shared, "shared-keys")).sifted()
+    return staying.union(new).union(rest.rows())
 
 
 def members_after_run(spark: SparkSession, folder: str) -> DataFrame:

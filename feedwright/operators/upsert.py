@@ -11,7 +11,7 @@ Both sides are first reduced to counts per key, so repeated keys never multiply
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -20,6 +20,7 @@ from pyspark.sql.types import StructField, StructType
 
 from feedwright.errors import SchemaMismatch
 from feedwright.operators.joins import join_summary
+from feedwright.operators.sieve import KeySieve
 
 
 def fields_missing_from(schema: StructType, other: StructType) -> list[StructField]:
@@ -117,6 +118,15 @@ class Upsert:
         """The target afterwards."""
         return self.kept().union(self.updated()).union(self.inserted())
 
+    def sifted(self) -> tuple[DataFrame, DataFrame, Upsert]:
+        """Target rows that surely stay, batch rows that are surely new, and the upsert between the remaining rows.
+
+        Only that upsert needs a shuffle. Both sides and ``shared`` are read several times, and should be stored.
+        """
+        sieve = KeySieve.of(self.shared, self.keys, like=self.target)
+        (staying, target), (new, batch) = sieve.split(self.target), sieve.split(self.batch)
+        return conform(staying, self.schema), conform(new, self.schema), replace(self, target=target, batch=batch)
+
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], *, evolve: bool = True) -> Upsert:
     """Plan an upsert between two frames. ``KeyedTable.upsert`` applies one to a stored table."""

@@ -122,6 +122,18 @@ def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
             spark.conf.set(name, value)
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds, after the block, the rows that each of its stages has shuffled."""
+    context, counts = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextJobId()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().nextJobId()))
+    stages = {stage for job in jobs if job for stage in job.stageIds}
+    counts += [context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan that a frame ends up with once it has run."""
     rows.collect()
