@@ -6,12 +6,15 @@ The answer comes from a sample of the key columns. It only chooses between plans
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 
 SAMPLED_SHARE = 0.01
 # A key that is sampled no more often than this is harmless, whatever its share of a small table.
 HARMLESS_HITS = 20
+# Each grouping after a shuffle holds all of a task's rows, unpacked to many times the bytes that Spark goes by.
+ROWS_PER_TASK = 250_000
 
 
 def shuffle_tasks(rows: DataFrame) -> int:
@@ -23,14 +26,25 @@ def shuffle_tasks(rows: DataFrame) -> int:
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether one key has more rows than a shuffle gives the average task. This runs a small job."""
-    hits = rows.select(*keys).sample(SAMPLED_SHARE, seed=1).groupBy(*keys).count()
-    most, sampled = hits.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
-    return most > max(HARMLESS_HITS, sampled / shuffle_tasks(rows))
+    return _sampled(rows, keys)[0]
 
 
 def gathered_unless_hot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by ``keys``, so that one shuffle serves all later groupings and windows that include them.
 
-    With a hot key the rows stay where they are, and each later step reduces them before a shuffle of its own.
+    More rows make more tasks, not larger ones. With a hot key the rows stay where they are, and each later step
+    reduces them before a shuffle of its own.
     """
-    return rows if has_hot_key(rows, keys) else rows.repartition(*keys)
+    hot, total = _sampled(rows, keys)
+    if hot:
+        return rows
+    if total <= ROWS_PER_TASK:
+        return rows.repartition(*keys)
+    return rows.repartition(max(ceil(total / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
+def _sampled(rows: DataFrame, keys: Sequence[str]) -> tuple[bool, float]:
+    """Whether there is a hot key, and about how many rows there are."""
+    hits = rows.select(*keys).sample(SAMPLED_SHARE, seed=1).groupBy(*keys).count()
+    most, sampled = hits.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
+    return most > max(HARMLESS_HITS, sampled / shuffle_tasks(rows)), sampled / SAMPLED_SHARE

@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedwright.audits import sources, transactions
 from feedwright.audits import sql as audit_sql
@@ -10,7 +11,7 @@ from feedwright.loads import consolidated, repair
 from feedwright.loads import sql as load_sql
 from feedwright.masterdata import customers
 from feedwright.masterdata import sql as masterdata_sql
-from feedwright.operators.skew import has_hot_key
+from feedwright.operators.skew import gathered_unless_hot, has_hot_key
 from feedwright.reports import sales
 from feedwright.reports import sql as report_sql
 from feedwright.sources import Sources
@@ -52,6 +53,12 @@ def test_the_hot_keys_are_noticed(spark, folder):
     assert not has_hot_key(Sources(spark, folder).appointments(), ["appointment_id"])
 
 
+def test_more_rows_make_more_tasks_not_larger_ones(spark):
+    tasks = gathered_unless_hot(spark.range(4_000_000), ["id"]).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 4_000_000 and max(sizes) < 300_000
+
+
 @pytest.mark.parametrize("job", EXPECTED)
 def test_matches_sql(result_of, folder, job):
     assert_matches_sql(result_of(job), folder, EXPECTED[job])
