@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+CACHE_LINE = 64
+
 
 def small_batches(texts: pa.Array, max_bytes: int = 2**20, max_rows: int = 1024) -> Iterator[pa.Array]:
     """Consecutive slices within both bounds. A text that exceeds ``max_bytes`` comes whole and alone."""
@@ -64,6 +67,29 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def remainders(upper: np.ndarray, lower: np.ndarray, divisor: int) -> np.ndarray:
+    """The exact remainders of 64-bit values, which are given as their unsigned halves."""
+    if divisor > 2**18:
+        return ((upper.astype(np.uint64) << np.uint64(32) | lower) % np.uint64(divisor)).view(np.int64)
+    # Doubles are several times faster than long integers. Folded like this, a value stays below 2**50, where a
+    # reciprocal that is rounded up always gives the right quotient.
+    folded, scratch = upper.astype(np.float64), lower.astype(np.float64)
+    folded *= 2**32 % divisor
+    folded += scratch
+    np.floor(np.multiply(folded, math.nextafter(1 / divisor, 2), out=scratch), out=scratch)
+    scratch *= divisor
+    folded -= scratch
+    return folded.astype(np.int64)
+
+
+def aligned(matrices: Sequence[np.ndarray], dtype: type) -> np.ndarray:
+    """The matrices as one that starts on a cache line, so that a short row does not straddle two."""
+    size = sum(matrix.size for matrix in matrices) * np.dtype(dtype).itemsize
+    memory = np.empty(size + CACHE_LINE, np.uint8)
+    joined = memory[-memory.ctypes.data % CACHE_LINE :][:size].view(dtype)
+    return np.concatenate(matrices, out=joined.reshape(-1, matrices[0].shape[1]))
+
+
 def gram_hashes(points: np.ndarray, owners: np.ndarray, orders: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
     """32-bit hashes of all n-grams of the given lengths that lie within one part, with the number of that part."""
     hashes, holders = [], []

@@ -14,7 +14,8 @@ for itself.
 The subclasses grow with the vocabulary and the weights with the training tokens. A small model is one matrix, which
 is broadcast. A larger one is cut into blocks of bounded size, and each token is sent to the block that has all of its
 weights: a token takes some ten bytes, and its rows would take several hundred. The previous word picks the block, so
-the skip features are learned apart for each group of previous words.
+the skip features are learned apart for each group of previous words. A rare word also goes to the block of its leaf,
+which then holds its count too, so that no word needs a row of its own in a join.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from itertools import groupby, islice, pairwise, product
-from operator import iadd, itemgetter
+from operator import iadd, imul, itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.llm.arrays import as_lists, offsets_of, positions_in, split_words
+from feedwright.llm.arrays import aligned, as_lists, offsets_of, owners_of, positions_in, remainders, split_words
 from feedwright.llm.columns import spare_name, text_or_empty
 from feedwright.llm.shards import (
     PARCELS,
@@ -55,12 +56,14 @@ from feedwright.llm.storage import store, store_measured
 from feedwright.llm.workers import map_batches, model_function
 
 SMOOTHING = 0.5
-CLASS_SIZE = 8
+CLASS_BITS = 3
+CLASS_SIZE = 2**CLASS_BITS
 # How far back the tokens of each feature lie: a bigram, a trigram, and bigrams that skip one and two tokens.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 LONGEST_CLASSED_WORD = 64
 TOKENS_PER_STEP, RUN_LENGTH = 4096, 16
 LEARNING_RATE, DAMPING = 0.25, 0.25
+LARGEST_LOGIT = 30
 # Counted for every row from the start, so that a history which is met only once moves its weights but little.
 PRIOR_VISITS = 50
 # Each feature has this many rows of weights besides those that it gets for the training tokens.
@@ -70,19 +73,23 @@ UPPER_SUBCLASSES = (CLASS_SIZE**6 - 1) // (CLASS_SIZE - 1)
 # A block that is sent more tokens than this is worked on by several tasks. A sample of the texts tells which are.
 TOKENS_PER_TASK, SAMPLED_SHARE = 2**24, 0.01
 TOKENS_PER_BATCH, TEXTS_PER_GROUP = 2**18, 2**12
+# How much is done in one call when reading words and when scoring. Neither changes a result.
+BATCHES_PER_SEARCH, TOKENS_PER_LOOKUP = 4, 2**13
 # Texts are scored in so many parts, of which only one has its tokens on disk at a time.
 SCORING_WAVES = 3
 
 # The end of a text is counted as the empty word, which no text can contain.
 END_WORD = ""
 _RARE, _END, _START = 0, 1, 2**32 - 1
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # The kinds of parcels, in the order in which a block needs them.
-_SHARES, _WEIGHTS, _UPPER_TOKENS, _LOWER_TOKENS = range(4)
+_SHARES, _WEIGHTS, _UPPER_TOKENS, _COUNTS, _LOWER_TOKENS = range(5)
 _CHANGE, _SHARE = vote_type(np.float16, CLASS_SIZE), vote_type(np.float32, CLASS_SIZE)
-_FIGURES = (
-    "struct<tokens: bigint, known: bigint, evidence: double, gain: double,"
-    " rare_words: array<struct<word: string, gain: float, uses: tinyint>>>"
-)
+_ROW = np.dtype((np.void, CLASS_SIZE * np.dtype(np.float32).itemsize))
+_SUMS = "tokens bigint, known bigint, evidence double, gain double"
+_FIGURES = f"struct<{_SUMS}, rare_words array<struct<word string, gain float>>>"
+_WORD_COUNTS = pa.schema({"word": pa.string(), "count": pa.int64()})
+Reading = tuple[np.ndarray, np.ndarray, pa.Array]
 
 
 @dataclass(frozen=True)
@@ -114,92 +121,146 @@ class WordClasses:
             heapq.heappush(waiting, (float(weights.sum()), len(masses) + number))
         return cls(words, np.concatenate([[0], counts]), parent, slot, shares)
 
+    def read(self, batches: Iterable[pa.Array]) -> list[Reading]:
+        """For each batch of texts: its words' symbols, how many each text has, and the rare words among them."""
+        split = [split_words(pc.ascii_lower(texts)) for texts in batches]
+        # One search for all batches, since every search of the listed words first indexes them.
+        found = pc.index_in(pa.chunked_array([words for words, _ in split]), self.words).fill_null(-1).to_numpy() + 1
+        parts = np.split(found, offsets_of([len(words) for words, _ in split])[1:-1])
+        return [(symbols, lengths, words.filter(symbols == _RARE)) for symbols, (words, lengths) in zip(parts, split)]
+
+    @cached_property
+    def ways(self) -> np.ndarray:
+        """For each symbol, its classes from the innermost on, with their slots in the lowest bits; then -1."""
+        members, found = np.arange(len(self.counts)), []
+        while (inside := members < len(self.parent) - 1).any():
+            found.append(np.where(inside, self.parent[members] << CLASS_BITS | self.slot[members], -1))
+            members = np.where(inside, self.parent[members] + len(self.counts), members)
+        return np.stack(found, axis=1)
+
     def choices(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every softmax on the way to each symbol: the symbol's place, the class, and the slot chosen in it."""
-        places, members, found = np.arange(len(symbols)), symbols, []
-        while len(members):
-            classes = self.parent.take(members)
-            found.append((places, classes, self.slot.take(members)))
-            inner = np.flatnonzero(classes < len(self.shares) - 1)
-            places, members = places.take(inner), classes.take(inner) + len(self.counts)
-        return tuple(map(np.concatenate, zip(*found)))
+        levels = _pick(self.ways, symbols).T.copy()
+        places = [(level >= 0).nonzero()[0] for level in levels]
+        found = np.concatenate(list(map(_pick, levels, places)), dtype=np.intp)
+        return np.concatenate(places), found >> CLASS_BITS, found & (CLASS_SIZE - 1)
 
 
 class Tokens:
     """A batch of texts as one run of symbols, and of ``identities``, which also tell the rare words apart."""
 
-    def __init__(self, texts: pa.Array, classes: WordClasses) -> None:
-        words, lengths = split_words(pc.ascii_lower(texts))
-        symbols = pc.index_in(words, classes.words).fill_null(-1).to_numpy() + 1
-        self._rare_words = words.filter(symbols == _RARE)
+    def __init__(self, texts: pa.Array, classes: WordClasses, reading: Reading | None = None) -> None:
+        symbols, lengths, self.rare_words = reading or classes.read([texts])[0]
         self.symbols, self.lengths = np.insert(symbols, offsets_of(lengths)[1:], _END), lengths + 1
         self.identities = self.symbols.astype(np.uint64)
-        self.identities[self.symbols == _RARE] = _word_hashes(self._rare_words)
-
-    def rare_words(self, gains: np.ndarray, uses: int) -> pa.Array:
-        """Each text's rare words, with the ``gains`` at their places and the ``uses`` that each is counted as."""
-        rare = np.flatnonzero(self.symbols == _RARE)
-        fields = [self._rare_words, gains.take(rare).astype(np.float32), np.full(len(rare), uses, np.int8)]
-        entries = pa.StructArray.from_arrays(fields, ["word", "gain", "uses"])
-        return as_lists(entries, np.diff(np.searchsorted(rare, offsets_of(self.lengths))))
-
-    def steps(self) -> Iterator[np.ndarray]:
-        """The places of all tokens, in portions that each take short runs from all over the batch."""
-        stride = RUN_LENGTH * -(-len(self.symbols) // TOKENS_PER_STEP)
-        for first in range(0, stride, RUN_LENGTH):
-            places = (np.arange(first, len(self.symbols), stride)[:, None] + np.arange(RUN_LENGTH)).ravel()
-            yield places[places < len(self.symbols)]
+        self.identities[self.rare] = _word_hashes(self.rare_words)
+
+    @cached_property
+    def rare(self) -> np.ndarray:
+        """The places of the rare words."""
+        return np.flatnonzero(self.symbols == _RARE)
+
+    @cached_property
+    def rare_lengths(self) -> np.ndarray:
+        """How many rare words each text has."""
+        return np.diff(np.searchsorted(self.rare, offsets_of(self.lengths)))
+
+    def sums(self, counts: np.ndarray, gains: np.ndarray) -> dict[str, np.ndarray]:
+        """Per text: the unigram figures of tokens with these training ``counts``, and the sum of their ``gains``."""
+        starts = offsets_of(self.lengths)[:-1]
+        return {
+            "tokens": self.lengths,
+            "known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
+            "evidence": np.add.reduceat(np.log10(counts / SMOOTHING + 1), starts),
+            "gain": np.add.reduceat(gains, starts),
+        }
 
     @cached_property
     def earlier(self) -> np.ndarray:
         """For each distance, the identity that lies so far before each place. Before a text's start there is a mark."""
-        found, starts = [self.identities], offsets_of(self.lengths)[:-1]
-        for _ in range(max(map(max, FEATURES))):
-            found.append(np.roll(found[-1], 1))
-            found[-1][starts] = _START
-        return np.stack(found[1:])
+        found = np.empty((max(map(max, FEATURES)), len(self.symbols)), np.uint64)
+        starts = offsets_of(self.lengths)[:-1]
+        for nearer, further in pairwise([self.identities, *found]):
+            further[1:] = nearer[:-1]
+            further[starts] = _START
+        return found
 
     @cached_property
-    def histories(self) -> np.ndarray:
-        """For each feature, a hash of its tokens before each place."""
-        hashes = np.ones((len(FEATURES), len(self.symbols)), np.uint64)
-        for feature, distances in enumerate(FEATURES):
-            for distance in distances:
-                hashes[feature] = _mix(hashes[feature] + self.earlier[distance - 1])
-        return hashes
-
-    def excerpts(self, numbers: np.ndarray, places: np.ndarray, blocks: np.ndarray) -> Iterator[tuple[int, bytes]]:
-        """For each of the ``blocks``, the tokens at its places, with their histories and their texts' ``numbers``."""
-        owners, rare_places = numbers.repeat(self.lengths), np.cumsum(self.symbols == _RARE) - 1
+    def histories(self) -> list[np.ndarray]:
+        """For each feature, a hash of its tokens before each place, already multiplied for the next mixing."""
+        hashes = {(): np.uint64(1)}
+        for distances in sorted({feature[:end] for feature in FEATURES for end in range(1, len(feature) + 1)}):
+            hashes[distances] = _mix(hashes[distances[:-1]] + self.earlier[distances[-1] - 1])
+        return [hashes[feature] * _MULTIPLIER for feature in FEATURES]
+
+    def excerpts(
+        self, numbers: np.ndarray, places: np.ndarray, blocks: np.ndarray, ranked: bool, spelled: bool
+    ) -> Iterator[tuple[int, bytes]]:
+        """For each of the ``blocks``, the tokens at its places, with their histories and their texts' ``numbers``.
+
+        Rare words travel as hashes. They can also be ``ranked`` among those of their text, and ``spelled`` out.
+        """
+        offsets, ranks = offsets_of(self.lengths), positions_in(self.rare_lengths)
+        ranks = ranks.astype(np.min_scalar_type(ranks.max(initial=0)))
+        rare_numbers = np.zeros(len(self.symbols), np.int32)
+        rare_numbers[self.rare] = np.arange(len(self.rare))
+        hashes = self.identities.take(self.rare)
         for block, chosen in grouped(blocks):
             own = places.take(chosen)
-            texts = owners.take(own)
-            starts = np.flatnonzero(np.diff(texts, prepend=-1))
+            lengths = np.diff(np.searchsorted(own, offsets))
+            texts = np.flatnonzero(lengths)
             values = np.vstack([self.symbols.take(own).astype(np.uint64), self.earlier.take(own, axis=1)])
-            words = self._rare_words.take(rare_places.take(own[values[0] == _RARE]))
+            rare = rare_numbers.take(own.compress(values[0] == _RARE))
             # Symbols compress best with their like bytes side by side. Hashes do not compress, and travel apart.
             long = values >= 2**24 - 1
             short = (values.astype(np.uint32) + 1) * ~long
-            planes = np.stack([(short >> shift).astype(np.uint8) for shift in (0, 8, 16)])
-            gaps, lengths = np.diff(texts.take(starts), prepend=0), np.diff(starts, append=len(own))
-            yield block, packed(gaps, lengths, planes, values[long], words)
+            yield block, packed(
+                np.diff(numbers.take(texts), prepend=0),
+                lengths.take(texts),
+                np.stack([(short >> shift).astype(np.uint8) for shift in (0, 8, 16)]),
+                values.compress(long.ravel()),
+                hashes.take(rare),
+                ranks.take(rare) if ranked else ranks[:0],
+                self.rare_words.take(rare) if spelled else None,
+            )
+
+
+class Dealt(Tokens):
+    """The tokens of a batch in the order of learning: in ``steps`` that each take short runs from all over it."""
+
+    def __init__(self, tokens: Tokens) -> None:
+        size = len(tokens.symbols)
+        steps, (whole, rest) = -(-size // TOKENS_PER_STEP), divmod(size, RUN_LENGTH)
+        runs = [np.arange(step, whole, steps) for step in range(steps)]
+        order, ends = np.concatenate(runs), offsets_of(list(map(len, runs))) * RUN_LENGTH
+        # A last run that is not whole ends the step whose turn it is.
+        cut = ends[whole % steps + 1]
+        ends[whole % steps + 1 :] += rest
+
+        def dealt(values: np.ndarray) -> np.ndarray:
+            moved = values[: size - rest].reshape(whole, RUN_LENGTH).take(order, axis=0).ravel()
+            return np.concatenate([moved[:cut], values[size - rest :], moved[cut:]])
+
+        self.symbols, self.identities = dealt(tokens.symbols), dealt(tokens.identities)
+        self.histories = list(map(dealt, tokens.histories))
+        self.steps = [np.arange(start, end) for start, end in pairwise(ends)]
 
 
 class Excerpts(Tokens):
-    """Unpacked :meth:`Tokens.excerpts` as one batch, whose texts have the ``numbers``."""
+    """Unpacked :meth:`Tokens.excerpts` as one batch, whose texts have the ``numbers`` and rare words the ``ranks``."""
 
     def __init__(self, excerpts: list[tuple]) -> None:
-        gaps, lengths, planes, hashes, words = zip(*excerpts)
+        gaps, lengths, planes, longs, hashes, ranks, words = zip(*excerpts)
         parts = []
-        for (low, middle, high), long in zip(planes, hashes):
+        for (low, middle, high), long in zip(planes, longs):
             short = (high.astype(np.uint32) << 8 | middle) << 8 | low
             parts.append((short - 1).astype(np.uint64))
-            parts[-1][short == 0] = long
+            parts[-1].put(np.flatnonzero(short == 0), long)
         values = np.hstack(parts)
         self.numbers, self.lengths = np.concatenate(list(map(np.cumsum, gaps))), np.concatenate(lengths)
         self.symbols, self.identities, self.earlier = values[0].astype(np.intp), values[0], values[1:]
-        self._rare_words = pa.concat_arrays(words)
-        self.identities[self.symbols == _RARE] = _word_hashes(self._rare_words)
+        self.identities[self.rare], self.ranks = np.concatenate(hashes), np.concatenate(ranks)
+        self.rare_words = pa.chunked_array(filter(None, words), pa.string()).combine_chunks()
 
     @classmethod
     def batches(cls, parcels: Iterable[Parcel]) -> Iterator[Excerpts]:
@@ -219,7 +280,8 @@ class Network:
     """The classes, and a matrix: a ``stretch`` of rows for each kind of feature, then the shares of the ``subclasses``.
 
     In a block, ``weights`` has only the rows of shares whose ascending numbers are ``held``. Its network makes the
-    choices above the subclass ``border``, or else the ``lower`` ones from there on.
+    choices above the subclass ``border``, or else the ``lower`` ones from there on. A network that has finished
+    learning can have the exponentials of its weights as ``factors``.
     """
 
     classes: WordClasses
@@ -229,6 +291,7 @@ class Network:
     held: np.ndarray | None = None
     border: int | None = None
     lower: bool = False
+    factors: np.ndarray | None = None
 
     @property
     def first_share(self) -> int:
@@ -243,6 +306,18 @@ class Network:
     def height(self) -> int:
         return self.first_share + self.subclasses
 
+    def stretches(self, matrix: np.ndarray) -> np.ndarray:
+        """A view of each feature's rows."""
+        return matrix[: self.first_share].reshape(len(FEATURES), self.stretch, *matrix.shape[1:])
+
+    def finished(self) -> Network:
+        """With ``factors``, which spare every softmax its exponentials, unless a logit could need to be clipped."""
+        learned = self.weights[: self.first_share]
+        if len(FEATURES) * max(learned.max(), -learned.min()) > LARGEST_LOGIT:
+            return self
+        factors = aligned([learned], np.float32)
+        return replace(self, factors=np.exp(factors, out=factors))
+
     def find(self, rows: np.ndarray) -> np.ndarray:
         """Where rows of shares lie in ``weights``."""
         return rows if self.held is None else self.first_share + np.searchsorted(self.held, rows)
@@ -258,7 +333,8 @@ class Network:
         places, members = np.arange(len(hashes)), self.leaves(hashes)
         found = [(places[:0],) * 3]
         while len(inner := np.flatnonzero(members > (self.border * CLASS_SIZE if self.lower else 0))):
-            places, (members, slots) = places.take(inner), np.divmod(members.take(inner) - 1, CLASS_SIZE)
+            places, members = places.take(inner), members.take(inner) - 1
+            members, slots = members >> CLASS_BITS, members & (CLASS_SIZE - 1)
             own = slice(None) if self.lower or self.border is None else members < self.border
             found.append((places[own], members[own] + self.first_share, slots[own]))
         return tuple(map(np.concatenate, zip(*found)))
@@ -272,54 +348,51 @@ class Network:
         return unlisted.take(owners), subclasses, slots
 
     def feature_rows(self, tokens: Tokens, places: np.ndarray, classes: np.ndarray) -> list[np.ndarray]:
-        """For each feature, its row for the history of each place and the class that goes with it."""
-        salts, rows = classes.astype(np.uint64), []
+        """For each feature, the row of its stretch for the history of each place and the class that goes with it."""
+        salts, rows = classes.astype(np.uint64) * _MULTIPLIER, []
         for feature, history in enumerate(tokens.histories):
-            hashes = _mix(history.take(places) + salts)
-            # NumPy divides by a constant several times faster than it takes the remainder.
-            hashes -= hashes // self.stretch * self.stretch
-            rows.append(hashes.view(np.int64) + feature * self.stretch)
+            hashes = _pick(history, places)
+            hashes += salts
+            lower = hashes.astype(np.uint32)
+            hashes >>= np.uint64(32)
+            upper = hashes.astype(np.uint32)
+            lower ^= upper
+            rows.append(remainders(upper, lower, self.stretch))
         return rows
 
     def evaluate(self, texts: pa.Array) -> pa.Array:
-        return self.figures(Tokens(texts, self.classes))
-
-    def figures(self, tokens: Tokens) -> pa.Array:
         """Per text: the unigram figures of its classed tokens, what the features add to its log10, its rare words.
 
         What the features add in the subclasses comes with each rare word, since it counts only for a known one.
         """
-        gains, rare_gains = np.zeros((2, len(tokens.symbols)))
-        for places, rare in product(tokens.steps(), self.trees):
-            step = Softmaxes(self, tokens, places, rare)
-            ratios = step.chances.take(step.chosen) / step.shares.take(step.chosen)
-            (rare_gains if rare else gains)[places] = np.bincount(step.owners, np.log10(ratios), len(places))
-        counts, starts = self.classes.counts[tokens.symbols], offsets_of(tokens.lengths)[:-1]
-        # A token is counted where its way begins.
-        uses = 0 if self.lower else 1
-        figures = {
-            "tokens": tokens.lengths * uses,
-            "known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
-            "evidence": np.add.reduceat(np.log10(counts / SMOOTHING + 1), starts),
-            "gain": np.add.reduceat(gains, starts),
-            "rare_words": tokens.rare_words(rare_gains, uses),
-        }
+        tokens = Tokens(texts, self.classes)
+        gains, rare_gains = self.gains(tokens)
+        figures = tokens.sums(self.classes.counts.take(tokens.symbols), gains)
+        entries = pa.StructArray.from_arrays([tokens.rare_words, rare_gains], ["word", "gain"])
+        figures["rare_words"] = as_lists(entries, tokens.rare_lengths)
         return pa.StructArray.from_arrays(list(figures.values()), list(figures))
 
+    def gains(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """What the features add to the log10 of each token in the classes, and of each rare word in the subclasses."""
+        found = []
+        for rare, places in ((False, np.arange(len(tokens.symbols))), (True, tokens.rare)):
+            found.append(np.zeros(len(places)))
+            for start in range(0, len(places) if rare in self.trees else 0, TOKENS_PER_LOOKUP):
+                own = places[start : start + TOKENS_PER_LOOKUP]
+                step = Softmaxes(self, tokens, own, rare)
+                ratios = _pick(step.odds.ravel(), step.chosen) * step.scales / _pick(step.shares.ravel(), step.chosen)
+                found[-1][start : start + len(own)] = np.bincount(step.owners, np.log10(ratios), len(own))
+        return found[0], found[1].astype(np.float32)
+
     def learn(self, tokens: Tokens, visits: np.ndarray) -> None:
         """Follow the gradient of the log-likelihood. A row's steps shrink with the root of its ``visits``."""
-        for places, rare in product(tokens.steps(), self.trees):
-            step = Softmaxes(self, tokens, places, rare)
+        dealt = Dealt(tokens)
+        for places, rare in product(dealt.steps, self.trees):
+            step = Softmaxes(self, dealt, places, rare)
             errors = step.chances
             errors.ravel()[step.chosen] -= 1
-            # Two neighbouring slots travel as one complex number, which halves the work of np.add.at.
-            pairs, width = self.weights.view(np.complex64).ravel(), CLASS_SIZE // 2
-            within = np.tile(np.arange(width), len(errors))
-            for rows in step.rows:
-                changes, targets = _visit(visits, rows).repeat(CLASS_SIZE), (rows * width).repeat(width)
-                changes *= errors.ravel()
-                targets += within
-                np.add.at(pairs, targets, changes.view(np.complex64))
+            for feature in zip(self.stretches(self.weights), self.stretches(visits), step.rows, step.weights):
+                _move(*feature, errors)
 
 
 class PackedNetwork:
@@ -332,7 +405,7 @@ class PackedNetwork:
             self.features = features.astype(np.float16)
 
     def unpack(self) -> Network:
-        return replace(self.layout, weights=np.concatenate([self.features, self.shares], dtype=np.float32))
+        return replace(self.layout, weights=aligned([self.features, self.shares], np.float32))
 
     @cached_property
     def _network(self) -> Network:
@@ -346,25 +419,35 @@ class Softmaxes:
     """The softmaxes of the classes, or of the ``rare`` words' subclasses, at some places; one per row of ``chances``.
 
     ``owners`` tells whose each is, ``chosen`` is the flat index of its true slot, and ``rows`` are its weights.
+    Unless the network has factors, ``weights`` are copies of those rows.
     """
 
     def __init__(self, network: Network, tokens: Tokens, places: np.ndarray, rare: bool = False) -> None:
         owners, classes, slots = network.choices(tokens, places, rare)
         if rare:
             shares = network.weights.take(network.find(classes), axis=0)
-            own = shares[np.arange(len(slots)), slots]
+            own = shares.take(np.arange(len(slots)) * CLASS_SIZE + slots)
             # Only an unseen word leads to an empty slot, and a subclass with a single filled one leaves no choice.
             open_ = np.flatnonzero((own > 0) & (own < 1))
             owners, classes, slots, shares = (part.take(open_, axis=0) for part in (owners, classes, slots, shares))
         else:
-            shares = network.classes.shares.take(classes, axis=0)
+            shares = _pick(network.classes.shares, classes)
         self.owners, self.shares, self.chosen = owners, shares, np.arange(len(slots)) * CLASS_SIZE + slots
 
-        self.rows = network.feature_rows(tokens, places.take(owners), classes)
-        odds = reduce(iadd, (network.weights.take(rows, axis=0) for rows in self.rows))
-        np.exp(odds.clip(-30, 30, out=odds), out=odds)
+        self.rows = network.feature_rows(tokens, _pick(places, owners), classes)
+        if network.factors is None:
+            self.weights = list(map(_pick, network.stretches(network.weights), self.rows))
+            first, second, *others = self.weights
+            odds = reduce(iadd, others, first + second)
+            np.exp(odds.clip(-LARGEST_LOGIT, LARGEST_LOGIT, out=odds), out=odds)
+        else:
+            odds = reduce(imul, map(_pick, network.stretches(network.factors), self.rows))
         odds *= self.shares
-        self.chances = np.einsum("rs,r->rs", odds, 1 / (odds @ np.ones(CLASS_SIZE, np.float32)))
+        self.odds, self.scales = odds, 1 / (odds @ np.ones(CLASS_SIZE, np.float32))
+
+    @property
+    def chances(self) -> np.ndarray:
+        return _scaled(self.odds, self.scales)
 
 
 @dataclass(frozen=True)
@@ -384,34 +467,56 @@ class Blocks:
     def shards_each(self) -> int:
         return -(-self.network.first_share // SHARD_ROWS)
 
+    @cached_property
+    def parts(self) -> np.ndarray:
+        """For each symbol, into how many parts the tokens after it are divided."""
+        return (self.network.classes.counts // self.spread + 1).astype(np.uint64)
+
     def of_subclasses(self, subclasses: np.ndarray) -> np.ndarray:
         """The blocks of lower subclasses, which are those of their branches."""
         while (deep := subclasses > len(self.upper_shares) * CLASS_SIZE).any():
-            subclasses = np.where(deep, (subclasses - 1) // CLASS_SIZE, subclasses)
+            subclasses = np.where(deep, (subclasses - 1) >> CLASS_BITS, subclasses)
         return subclasses % self.count
 
-    def routes(self, tokens: Tokens) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def innermost(self, hashes: np.ndarray) -> np.ndarray:
+        """The subclasses in which rare words have their leaves."""
+        return (self.network.leaves(hashes) - 1) >> CLASS_BITS
+
+    def routes(self, tokens: Tokens, learning: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each kind of parcel, the places of the tokens that go in one, and their blocks."""
-        ways = (self.network.classes.counts // self.spread + 1).astype(np.uint64).take(np.roll(tokens.symbols, 1))
-        parts = _mix(tokens.earlier[0]) + _below(tokens.earlier[1], ways)
+        parts = _mix(tokens.earlier[0]) + _below(tokens.earlier[1], _pick(self.parts, np.roll(tokens.symbols, 1)))
         yield _UPPER_TOKENS, np.arange(len(parts)), _below(parts, self.count).view(np.int64)
 
-        rare = np.flatnonzero(tokens.symbols == _RARE)
-        innermost = (self.network.leaves(tokens.identities.take(rare)) - 1) // CLASS_SIZE
-        lower = innermost >= len(self.upper_shares)
-        yield _LOWER_TOKENS, rare[lower], self.of_subclasses(innermost[lower])
+        # To be scored, a word goes to its count even if it has no lower choice to make.
+        innermost = self.innermost(tokens.identities.take(tokens.rare))
+        sent = innermost >= len(self.upper_shares) if learning else slice(None)
+        yield _LOWER_TOKENS, tokens.rare[sent], self.of_subclasses(innermost[sent])
 
-    def loads(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        routes = self.routes(Tokens(batch["text"], self.network.classes))
+    def loads(self, batch: pa.RecordBatch, learning: bool) -> pa.RecordBatch:
+        routes = self.routes(Tokens(batch["text"], self.network.classes), learning)
         blocks, tokens = np.unique(np.concatenate([blocks for *_, blocks in routes]), return_counts=True)
         return pa.record_batch({"block": blocks, "tokens": tokens})
 
-    def token_parcels(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        tokens, numbers, parcels = Tokens(batch["text"], self.network.classes), batch["number"].to_numpy(), []
-        for kind, *route in self.routes(tokens):
-            parcels += [(block, kind, numbers[0], data) for block, data in tokens.excerpts(numbers, *route)]
+    def send(self, batches: Iterator[pa.RecordBatch], learning: bool) -> Iterator[pa.RecordBatch]:
+        while several := list(islice(batches, BATCHES_PER_SEARCH)):
+            readings = self.network.classes.read(batch["text"] for batch in several)
+            yield from (self.token_parcels(batch, learning, reading) for batch, reading in zip(several, readings))
+
+    def token_parcels(
+        self, batch: pa.RecordBatch, learning: bool = False, reading: Reading | None = None
+    ) -> pa.RecordBatch:
+        tokens, numbers, parcels = Tokens(batch["text"], self.network.classes, reading), batch["number"].to_numpy(), []
+        for kind, *route in self.routes(tokens, learning):
+            spelled = kind == _LOWER_TOKENS and not learning
+            excerpts = tokens.excerpts(numbers, *route, ranked=not learning, spelled=spelled)
+            parcels += [(block, kind, numbers[0], data) for block, data in excerpts]
         return as_parcels(parcels)
 
+    def count_parcels(self, counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, found in _unlisted(counts, self.network.classes):
+            blocks = grouped(self.of_subclasses(self.innermost(_word_hashes(words))))
+            yield as_parcels([(block, _COUNTS, 0, packed(words.take(own), found.take(own))) for block, own in blocks])
+
     def share_parcels(self, shards: pa.RecordBatch) -> pa.RecordBatch:
         rows = (shards["shard"].to_numpy()[:, None] * SHARD_ROWS + np.arange(SHARD_ROWS)).ravel()
         shares = np.frombuffer(b"".join(shards["data"].to_pylist()), np.float32).reshape(-1, CLASS_SIZE)
@@ -420,9 +525,9 @@ class Blocks:
         blocks = grouped(self.of_subclasses(rows - self.network.first_share))
         return as_parcels([(block, _SHARES, 0, packed(rows[own], shares[own])) for block, own in blocks])
 
-    def opened(self, parcels: Iterator[Parcel]) -> Iterator[tuple[int, Network, Excerpts]]:
-        """A block's batches of tokens, each with the block's number and a network over its one array of weights."""
-        border, weights = len(self.upper_shares), None
+    def opened(self, parcels: Iterator[Parcel]) -> Iterator[tuple[int, Network, pa.Table, Excerpts]]:
+        """With each batch of tokens: the block's number, a network over its one array of weights, and its counts."""
+        border, weights, counts = len(self.upper_shares), None, _WORD_COUNTS.empty_table()
         features = np.zeros((self.shards_each, SHARD_ROWS * CLASS_SIZE), np.float16)
         pieces = [(self.network.first_share + np.arange(border), self.upper_shares)]
         for (block, kind), own in groupby(parcels, itemgetter(0, 1)):
@@ -431,21 +536,23 @@ class Blocks:
             elif kind == _WEIGHTS:
                 for *_, shard, data in own:
                     features[shard] = np.frombuffer(data, np.float16)
+            elif kind == _COUNTS:
+                counts = _word_counts(data for *_, data in own)
             else:
                 if weights is None:
                     held, shares = map(np.concatenate, zip(*pieces))
                     learned = features.reshape(-1, CLASS_SIZE)[: self.network.first_share]
-                    weights = np.concatenate([learned, shares[held.argsort()]], dtype=np.float32)
+                    weights = aligned([learned, shares[held.argsort()]], np.float32)
                 network = replace(self.network, weights=weights, border=border)
                 if kind == _LOWER_TOKENS:
                     network = replace(network, held=np.sort(held), lower=True)
                 for tokens in Excerpts.batches(own):
-                    yield block, network, tokens
+                    yield block, network, counts, tokens
 
     def learn(self, parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
         """Descend from no weights through a block's tokens, and vote for the result."""
         visits, network = np.zeros(self.network.first_share, np.uint32), None
-        for block, network, tokens in self.opened(parcels):
+        for block, network, _, tokens in self.opened(parcels):
             network.learn(tokens, visits)
             first = block * self.shards_each
         rows = np.flatnonzero(visits)
@@ -454,16 +561,28 @@ class Blocks:
 
     def evaluate(self, parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
         """What a block's tokens add to the figures of their texts, for each group of consecutive texts."""
-        for _, network, tokens in self.opened(parcels):
-            figures = network.figures(tokens)
+        finished = None
+        for _, network, held, tokens in self.opened(parcels):
+            finished = finished or network.finished()
+            gains, rare_gains = replace(network, factors=finished.factors).gains(tokens)
+            if network.lower:
+                counts = _counts_of(tokens.rare_words, held)
+                # An unseen word gains nothing in the subclasses. This also voids what it got in the upper ones.
+                rare_gains[counts == 0] = np.nan
+                # A token is counted where its way begins.
+                sums = tokens.sums(counts, gains) | {"tokens": np.zeros_like(tokens.lengths)}
+            else:
+                sums = tokens.sums(network.classes.counts.take(tokens.symbols), gains)
+            entries = pa.StructArray.from_arrays([tokens.ranks.astype(np.uint32), rare_gains], ["rank", "gain"])
+            sums["rare"] = as_lists(entries, tokens.rare_lengths)
+            figures = pa.record_batch({"number": tokens.numbers, **sums})
             groups, places = zip(*grouped(tokens.numbers // TEXTS_PER_GROUP))
-            data = [packed(tokens.numbers.take(own), figures.take(own)) for own in places]
-            yield pa.record_batch({"texts": groups, "data": data})
+            yield pa.record_batch({"texts": groups, "data": [packed(*figures.take(own).columns) for own in places]})
 
 
 @dataclass(frozen=True)
 class ShardedNetwork:
-    """The ``blocks``, and the table of the parcels with their shares and weights."""
+    """The ``blocks``, and the table of the parcels with their shares, weights and counts."""
 
     blocks: Broadcast[Blocks]
     held: DataFrame
@@ -482,9 +601,15 @@ class ShardedNetwork:
         weights = shards.selectExpr(f"shard DIV {each}", f"{_WEIGHTS}L", f"shard % {each}", "data")
         return replace(self, held=self.held.union(weights))
 
+    def with_counts(self, counts: DataFrame) -> ShardedNetwork:
+        blocks = self.blocks
+        parcels = map_batches(counts, lambda own: blocks.value.count_parcels(own), PARCELS)
+        return replace(self, held=self.held.union(store(parcels, "rare-counts")))
+
     def trained(self, texts: DataFrame) -> ShardedNetwork:
         numbered = texts.withColumn("number", F.monotonically_increasing_id())
-        return self.with_weights(weighted_means(self._map(numbered, self.lanes(texts), Blocks.learn, SHARDS), _CHANGE))
+        proposed = self._map(numbered, self.lanes(texts, learning=True), Blocks.learn, SHARDS, learning=True)
+        return self.with_weights(weighted_means(proposed, _CHANGE))
 
     def figures(self, texts: DataFrame, end: int) -> DataFrame:
         """The ``figures`` of stored texts, by their ``number``, which is less than ``end``."""
@@ -492,13 +617,14 @@ class ShardedNetwork:
         for start, stop in pairwise(end * wave // SCORING_WAVES for wave in range(SCORING_WAVES + 1)):
             own = texts.where(F.col("number").between(start, stop - 1))
             parts = self._map(own, lanes, Blocks.evaluate, "texts bigint, data binary").groupBy("texts")
-            waves.append(store(parts.applyInArrow(_summed, f"number bigint, figures {_FIGURES}"), "figures"))
+            waves.append(store(parts.applyInArrow(_summed, f"number bigint, figures struct<{_SUMS}>"), "figures"))
         return reduce(DataFrame.union, waves)
 
-    def lanes(self, texts: DataFrame, waves: int = 1) -> np.ndarray:
+    def lanes(self, texts: DataFrame, waves: int = 1, learning: bool = False) -> np.ndarray:
         """How many tasks each block takes for its tokens."""
-        blocks, sample = self.blocks, texts.sample(SAMPLED_SHARE, seed=1)
-        loads = map_batches(sample, lambda own: map(blocks.value.loads, own), "block bigint, tokens bigint")
+        blocks, schema = self.blocks, "block bigint, tokens bigint"
+        sample = texts.sample(SAMPLED_SHARE, seed=1).coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+        loads = map_batches(sample, lambda own: (blocks.value.loads(batch, learning) for batch in own), schema)
         tasks = F.ceil(F.sum("tokens") / (SAMPLED_SHARE * TOKENS_PER_TASK * waves)).alias("tasks")
         lanes = np.ones(blocks.value.count, np.int64)
         for block, count in loads.groupBy("block").agg(tasks).where("tasks > 1").collect():
@@ -511,9 +637,10 @@ class ShardedNetwork:
         lanes: np.ndarray,
         work: Callable[[Blocks, Iterator[Parcel]], Iterator[pa.RecordBatch]],
         schema: str,
+        learning: bool = False,
     ) -> DataFrame:
         blocks = self.blocks
-        sent = map_batches(texts, lambda own: map(blocks.value.token_parcels, own), PARCELS)
+        sent = map_batches(texts, lambda own: blocks.value.send(own, learning), PARCELS)
         return map_blocks(self.held, sent, lanes, lambda parcels: work(blocks.value, parcels), schema)
 
 
@@ -536,38 +663,38 @@ class MaxentModel:
         ``score`` is the model's and ``base_score`` that of the smoothed unigrams. In both, all unseen words are one
         event. A null or empty text has one token, its end.
         """
-        row, part, rare = (spare_name(documents, name) for name in ("row", "part", "rare"))
-        parts, words = self._evaluated(documents, text, row, part)
-
-        evidence = F.sum(F.col("uses") * F.log10(F.col("count") / SMOOTHING + 1)).alias("evidence")
-        figures = F.struct(F.sum("uses").alias("known"), evidence, F.sum("gain").alias("gain")).alias(rare)
-        found = words.join(self.counts, "word").groupBy(row).agg(figures)
+        row, part = (spare_name(documents, name) for name in ("row", "part"))
+        numbered = documents.withColumn(row, F.monotonically_increasing_id())
+        evaluate = self._by_broadcast if self.sharded is None else self._by_blocks
 
         unseen = np.log10(SMOOTHING / (self.train_tokens + SMOOTHING * (self.distinct_tokens + 1))).item()
-        tokens = F.col(f"{part}.tokens")
-        base = tokens * unseen + F.expr(f"{part}.evidence + coalesce({rare}.evidence, 0)")
+        figures = F.col(part)
+        base = figures["tokens"] * unseen + figures["evidence"]
         results = {
-            "n_tokens": tokens,
-            "n_known": F.expr(f"{part}.known + coalesce({rare}.known, 0)"),
+            "n_tokens": figures["tokens"],
+            "n_known": figures["known"],
             "base_score": base,
-            "score": base + F.expr(f"{part}.gain + coalesce({rare}.gain, 0)"),
+            "score": base + figures["gain"],
         }
-        return parts.join(found, row, "left").withColumns(results).drop(row, part, rare)
-
-    def _evaluated(self, documents: DataFrame, text: str, row: str, part: str) -> tuple[DataFrame, DataFrame]:
-        """The documents with a number (``row``) and the network's figures (``part``) for a text; their rare words."""
-        numbered = documents.withColumn(row, F.monotonically_increasing_id())
-        if self.sharded is None:
-            network = PackedNetwork(self.network)
-            function = model_function(documents.sparkSession, PackedNetwork.evaluate, network, _FIGURES)
-            parts = store(numbered.withColumn(part, function(text_or_empty(text))).drop(text), "language-model")
-            return parts, parts.select(row, F.inline(f"{part}.rare_words"))
-
+        return evaluate(numbered, text, row, part).withColumns(results).drop(row, part)
+
+    def _by_broadcast(self, numbered: DataFrame, text: str, row: str, part: str) -> DataFrame:
+        """Documents with a number (``row``), with the figures (``part``) of all their tokens in place of a text."""
+        function = model_function(numbered.sparkSession, PackedNetwork.evaluate, PackedNetwork(self.network), _FIGURES)
+        parts = store(numbered.withColumn(part, function(text_or_empty(text))).drop(text), "language-model")
+        words, rare = parts.select(row, F.inline(f"{part}.rare_words")), spare_name(parts, "rare")
+
+        terms = {"known": F.lit(1), "evidence": F.log10(F.col("count") / SMOOTHING + 1), "gain": F.col("gain")}
+        sums = F.struct(*(F.sum(term).alias(name) for name, term in terms.items()))
+        found = words.join(self.counts, "word").groupBy(row).agg(sums.alias(rare))
+        totals = [F.expr(f"{part}.{name} + coalesce({rare}.{name}, 0) AS {name}") for name in terms]
+        return parts.join(found, row, "left").withColumn(part, F.struct(f"{part}.tokens", *totals)).drop(rare)
+
+    def _by_blocks(self, numbered: DataFrame, text: str, row: str, part: str) -> DataFrame:
+        """Like :meth:`_by_broadcast`, for a sharded model."""
         numbered, found = store_measured(numbered, "numbered-texts", end=F.coalesce(F.max(row) + 1, F.lit(0)))
         texts = numbered.select(F.col(row).alias("number"), text_or_empty(text).alias("text"))
-        figures = self.sharded.figures(texts, found["end"]).toDF(row, part)
-        sums = figures.withColumn(part, F.col(part).dropFields("rare_words"))
-        return numbered.drop(text).join(sums, row), figures.select(row, F.inline(f"{part}.rare_words"))
+        return numbered.drop(text).join(self.sharded.figures(texts, found["end"]).toDF(row, part), row)
 
 
 def train_maxent_model(
@@ -590,9 +717,8 @@ def train_maxent_model(
     after each. It is broadcast for scoring too, unless it takes more than ``broadcast_bytes``.
     """
     texts = documents.select(text_or_empty(text).alias("text"))
-    tallies = map_batches(texts, _tally, "word string, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
     counts, totals = store_measured(
-        tallies,
+        _token_counts(texts),
         "token-counts",
         tokens=F.expr("coalesce(sum(count), 0)"),
         ends=F.coalesce(F.sum(F.when(F.col("word") == END_WORD, F.col("count"))), F.lit(0)),
@@ -611,7 +737,8 @@ def train_maxent_model(
     # No word brings a block more than a sixteenth of its usual tokens, which keeps the blocks even.
     shares, spread = _subclass_shares(counts, network), totals["tokens"] // (16 * blocks) + 1
     if blocks > 1:
-        return replace(model, sharded=ShardedNetwork.untrained(network, blocks, spread, shares).trained(texts))
+        sharded = ShardedNetwork.untrained(network, blocks, spread, shares).trained(texts)
+        return replace(model, sharded=sharded.with_counts(counts))
 
     network = replace(network, weights=np.zeros((network.height, CLASS_SIZE), np.float32))
     _add(network.weights, shares, np.float32)
@@ -621,12 +748,13 @@ def train_maxent_model(
     if network.weights.nbytes <= broadcast_bytes:
         return replace(model, network=network)
     weights = documents.sparkSession.createDataFrame(_feature_shards(network), SHARDS)
-    return replace(model, sharded=ShardedNetwork.untrained(network, 1, spread, shares).with_weights(weights))
+    sharded = ShardedNetwork.untrained(network, 1, spread, shares).with_weights(weights)
+    return replace(model, sharded=sharded.with_counts(counts))
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of 64-bit values; 32 bits could not reach all rows of a large matrix."""
-    mixed = values * np.uint64(0x9E3779B97F4A7C15)
+    mixed = values * _MULTIPLIER
     mixed ^= mixed >> np.uint64(32)
     return mixed
 
@@ -644,14 +772,63 @@ def _word_hashes(words: pa.Array) -> np.ndarray:
     return _mix(np.add.reduceat(_mix(_mix(placed)), offsets_of(lengths)[:-1]))
 
 
-def _visit(visits: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Count a visit to each of the rows, and return the factor by which its error moves the weights."""
-    before = visits.take(rows)
-    np.add.at(visits, rows, visits.dtype.type(1))
-    seen = visits.take(rows)
+def _pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The rows at places that are known to exist, which spares NumPy's slower test of the bounds."""
+    return values.take(places, axis=0, mode="wrap")
+
+
+def _scaled(matrix: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Each row times its factor. Broadcasting is slower over such short rows."""
+    scaled = factors.repeat(CLASS_SIZE).reshape(matrix.shape)
+    scaled *= matrix
+    return scaled
+
+
+def _move(weights: np.ndarray, visits: np.ndarray, rows: np.ndarray, copies: np.ndarray, errors: np.ndarray) -> None:
+    """Count a visit to each of the rows, and move its weights against its errors. The rows' ``copies`` are used up.
+
+    ``np.add.at`` is slow, most of all in a matrix that outgrows the cache. So it only adds the repeats of a row to its
+    last copy, and rows are written back whole.
+    """
+    before, places = _pick(visits, rows), np.arange(len(rows), dtype=visits.dtype)
+    # Of the values that are assigned to one element, the last stays. That finds the repeated rows without sorting.
+    visits[rows] = places
+    last = _pick(visits, rows)
+    (repeats,) = (last != places).nonzero()
+    targets = _pick(last, repeats).astype(np.intp)
+    hits = np.bincount(targets, minlength=len(rows)).astype(visits.dtype) + 1
+    hits[repeats] = _pick(hits, targets)
+    visits[rows] = seen = before + hits
     # A row that is hit many times in one step would overshoot without the damping.
-    damping = DAMPING * (seen - before).astype(np.float32)
-    return -1 / (np.sqrt(seen + PRIOR_VISITS, dtype=np.float32) / LEARNING_RATE + damping)
+    brakes = DAMPING * hits.astype(np.float32)
+    brakes += np.sqrt((seen + PRIOR_VISITS).astype(np.float32)) * (1 / LEARNING_RATE)
+    changes = _scaled(errors, -1 / brakes)
+
+    # Two neighbouring slots travel as one complex number, which halves the work of np.add.at.
+    width = CLASS_SIZE // 2
+    pairs = (targets * width).repeat(width)
+    pairs += np.arange(len(pairs)) & (width - 1)
+    np.add.at(copies.view(np.complex64).ravel(), pairs, _pick(changes, repeats).view(np.complex64).ravel())
+    copies += changes
+    weights.view(_ROW).put(rows, copies.view(_ROW), mode="wrap")
+
+
+def _counts_of(words: pa.Array, counts: pa.Table) -> np.ndarray:
+    """The count of each word, or zero. Only the words are indexed, since the table can be much longer."""
+    encoded = words.dictionary_encode()
+    places = pc.index_in(counts["word"], encoded.dictionary)
+    found = np.zeros(len(encoded.dictionary), np.int64)
+    found[places.drop_null().to_numpy()] = counts["count"].filter(places.is_valid()).to_numpy()
+    return found.take(encoded.indices.to_numpy())
+
+
+def _unlisted(counts: Iterator[pa.RecordBatch], classes: WordClasses) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The rare words among counted ones, and their counts."""
+    # Several batches at a time, since every search of the listed words first indexes them.
+    while several := list(islice(counts, 16)):
+        words = pa.Table.from_batches(several)
+        rare = words.filter(pc.invert(pc.is_in(words["word"], classes.words)))
+        yield rare["word"].combine_chunks().cast(pa.string()), rare["count"].to_numpy()
 
 
 def _most_frequent(counts: DataFrame, number: int) -> pa.Table:
@@ -664,11 +841,32 @@ def _most_frequent(counts: DataFrame, number: int) -> pa.Table:
     return best.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
 
 
-def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = split_words(pc.ascii_lower(batch["text"]))[0].value_counts()
-        yield pa.record_batch({"word": found.field("values"), "count": found.field("counts")})
-        yield pa.record_batch({"word": [END_WORD], "count": [len(batch)]})
+def _token_counts(texts: DataFrame) -> DataFrame:
+    """Every ``word`` with its ``count``. Partial counts are shuffled in parcels, since a row for each costs far more.
+
+    The words are hashed to at least as many buckets as the texts have partitions, so a bucket does not grow with them.
+    """
+    buckets = max(texts.rdd.getNumPartitions(), texts.sparkSession.sparkContext.defaultParallelism)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while several := [split_words(pc.ascii_lower(batch["text"])) for batch in islice(batches, BATCHES_PER_SEARCH)]:
+            words, counts = pa.chunked_array([words for words, _ in several]).value_counts().flatten()
+            parcels = [(0, packed(pa.array([END_WORD]), pa.array([sum(len(lengths) for _, lengths in several)])))]
+            for bucket, own in grouped(_below(_word_hashes(words), buckets)):
+                parcels.append((bucket, packed(words.take(own), counts.take(own))))
+            yield pa.record_batch(list(map(pa.array, zip(*parcels))), names=["bucket", "data"])
+
+    def add_up(parcels: pa.Table) -> pa.Table:
+        counts = _word_counts(parcels["data"].to_pylist())
+        sums = counts.group_by("word", use_threads=False).aggregate([("count", "sum")])
+        return pa.table([sums["word"], sums["count_sum"]], schema=_WORD_COUNTS)
+
+    parcels = map_batches(texts, tally, "bucket bigint, data binary")
+    return parcels.groupBy("bucket").applyInArrow(add_up, "word string, count bigint")
+
+
+def _word_counts(parcels: Iterable[bytes]) -> pa.Table:
+    return pa.concat_tables(pa.table(list(unpacked(data)), schema=_WORD_COUNTS) for data in parcels)
 
 
 def _subclass_shares(counts: DataFrame, network: Network) -> DataFrame:
@@ -676,14 +874,11 @@ def _subclass_shares(counts: DataFrame, network: Network) -> DataFrame:
     shared = counts.sparkSession.sparkContext.broadcast(network)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Several batches at a time, since every search of the listed words first indexes them.
-        while several := list(islice(batches, 16)):
-            words = pa.Table.from_batches(several)
-            rare = words.filter(pc.invert(pc.is_in(words["word"], shared.value.classes.words)))
-            owners, subclasses, slots = shared.value.subclass_choices(_word_hashes(rare["word"].combine_chunks()))
+        for words, found in _unlisted(batches, shared.value.classes):
+            owners, subclasses, slots = shared.value.subclass_choices(_word_hashes(words))
             rows, places = np.unique(subclasses, return_inverse=True)
             masses = np.zeros((len(rows), CLASS_SIZE))
-            np.add.at(masses.ravel(), places * CLASS_SIZE + slots, rare["count"].to_numpy().take(owners) + SMOOTHING)
+            np.add.at(masses.ravel(), places * CLASS_SIZE + slots, found.take(owners) + SMOOTHING)
             totals = masses.sum(axis=1)
             for shard, part in by_shard(rows):
                 yield votes(shard, rows[part], totals[part], masses[part] / totals[part, None], _SHARE)
@@ -722,15 +917,16 @@ def _feature_shards(network: Network) -> list[tuple[int, bytes]]:
 
 def _summed(parts: pa.Table) -> pa.Table:
     """The figures of whole texts, from those that the blocks found."""
-    numbers, figures = zip(*map(unpacked, parts["data"].to_pylist()))
-    numbers = np.concatenate(numbers)
-    order = numbers.argsort(kind="stable")
-    numbers, starts = np.unique(numbers.take(order), return_index=True)
-    figures = pa.concat_arrays(figures).take(order)
-    *terms, words = figures.flatten()
-    sums = [np.add.reduceat(term.to_numpy(), starts) for term in terms]
-    joined = pa.ListArray.from_arrays(words.offsets.take(np.append(starts, len(order))), words.values)
-    return pa.table({"number": numbers, "figures": pa.StructArray.from_arrays([*sums, joined], figures.type.names)})
+    numbers, *terms, rare = map(pa.concat_arrays, zip(*map(unpacked, parts["data"].to_pylist())))
+    numbers, texts = np.unique(numbers.to_numpy(), return_inverse=True)
+    tokens, known, evidence, gain = (np.bincount(texts, term.to_numpy()) for term in terms)
+    # A rare word comes back twice under its rank: from the upper subclasses, and from the block of its leaf.
+    owners, (ranks, gains) = texts.repeat(rare.value_lengths().to_numpy()), rare.flatten().flatten()
+    lengths = np.bincount(owners, minlength=len(numbers)) // 2
+    gains = np.bincount(offsets_of(lengths).take(owners) + ranks.to_numpy(), gains.to_numpy())
+    gain += np.bincount(owners_of(lengths), np.where(np.isnan(gains), 0, gains), len(numbers))
+    sums = {"tokens": tokens.astype(np.int64), "known": known.astype(np.int64), "evidence": evidence, "gain": gain}
+    return pa.table({"number": numbers, "figures": pa.StructArray.from_arrays(list(sums.values()), list(sums))})
 
 
 def _add(matrix: np.ndarray, shards: DataFrame, value: type) -> None:

@@ -69,8 +69,9 @@ def grouped(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each of some keys, none of them negative, with the ascending places where it stands."""
     if len(keys):
         # NumPy sorts short integers in linear time.
-        order = np.argsort(keys.astype(np.min_scalar_type(keys.max())), kind="stable")
-        for places in np.split(order, np.flatnonzero(np.diff(keys.take(order))) + 1):
+        keys = keys.astype(np.min_scalar_type(keys.max()))
+        order = np.argsort(keys, kind="stable")
+        for places in np.split(order, np.flatnonzero(np.diff(keys.take(order)) != 0) + 1):
             yield int(keys[places[0]]), places
 
 

@@ -1,13 +1,14 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from feedwright.llm import jobs, maxent, sql
+from feedwright.llm import arrays, jobs, maxent, sql
 from feedwright.llm.maxent import Softmaxes, Tokens, train_maxent_model
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, ascii_words, by_key, numbered, prose
 from tests.support import frame
@@ -145,6 +146,63 @@ def test_lower_branches_and_crowded_blocks_leave_the_scores_alone(spark, model,
     assert by_key(sharded.score(documents)) == expected
 
 
+def test_blocks_score_rare_and_unseen_words_without_a_row_for_each(spark, model, monkeypatch):
+    monkeypatch.setattr(maxent, "UPPER_SUBCLASSES", 1)
+    sharded = train_maxent_model(numbered(spark, TEXTS).coalesce(2), classed_words=60, broadcast_bytes=0)
+    # Made up to have more rare words than 16 bits can rank, of which every other one is unseen.
+    mixed = " ".join(f"filler{n % 400} unseen{n}" for n in range(35_000))
+    documents = numbered(spark, [mixed, "never seen", "open1 filler7 close1 never", *ODD_TEXTS])
+    scored = sharded.score(documents)
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and plan.count("Join") == 1
+    assert by_key(scored) == {key: pytest.approx(tuple(row)) for key, row in by_key(model.score(documents)).items()}
+
+
+def test_texts_without_any_word_are_counted_and_scored(spark, blocked):
+    blank = numbered(spark, [None, "", " \t"])
+    assert train_maxent_model(blank, phases=1).counts.collect() == [("", 3)]
+    assert [(row.n_tokens, row.n_known) for row in blocked.score(blank).collect()] == [(1, 1)] * 3
+
+
+def test_repeated_rows_move_as_if_changed_one_by_one():
+    draw = np.random.default_rng(1)
+    rows, visits = draw.zipf(1.3, 500) % 200, draw.integers(0, 99, 200, np.uint32)
+    weights, errors = (draw.standard_normal((height, maxent.CLASS_SIZE), np.float32) for height in (200, 500))
+    hits = np.bincount(rows, minlength=200)
+    expected, seen = weights.astype(float), visits + hits
+    brakes = np.sqrt(seen + maxent.PRIOR_VISITS) / maxent.LEARNING_RATE + maxent.DAMPING * hits
+    for row, error in zip(rows, errors):
+        expected[row] -= error / brakes[row]
+    maxent._move(weights, visits, rows, weights[rows], errors)
+    assert visits.tolist() == seen.tolist() and weights == pytest.approx(expected, abs=1e-5)
+
+
+@pytest.mark.parametrize("size", [1, 16, 4096, 4097, 10_023])
+def test_steps_take_turns_at_the_runs_of_a_batch(model, size):
+    tokens = Tokens(pa.array(["a " * (size - 1)]), model.network.classes)
+    tokens.identities = np.arange(size, dtype=np.uint64)
+    dealt, steps = maxent.Dealt(tokens), math.ceil(size / maxent.TOKENS_PER_STEP)
+    expected = [[n for n in range(size) if n // maxent.RUN_LENGTH % steps == step] for step in range(steps)]
+    assert [dealt.identities[places].tolist() for places in dealt.steps] == expected
+
+
+def test_factors_score_like_weights_and_give_way_to_clipping(model):
+    network, tokens = model.network, Tokens(pa.array(BRACKETS), model.network.classes)
+    assert network.finished().factors is not None
+    for quick, plain in zip(network.finished().gains(tokens), network.gains(tokens)):
+        assert quick == pytest.approx(plain, abs=1e-5)
+    assert replace(network, weights=network.weights * 1000).finished().factors is None
+
+
+@pytest.mark.parametrize("divisor", [1, 3, 49, 123_970, 2**18 - 1, 2**18, 2**18 + 1, 2**40 + 7])
+def test_remainders_are_exact(divisor):
+    chance = random.Random(divisor)
+    multiples = [chance.randrange(1, 2**64 // divisor) * divisor for _ in range(5000)]
+    values = [0, 2**64 - 1, *(value + step for value in multiples for step in (-1, 0, chance.randrange(divisor)))]
+    upper, lower = np.array([divmod(value, 2**32) for value in values], np.uint32).T
+    assert arrays.remainders(upper, lower, divisor).tolist() == [value % divisor for value in values]
+
+
 def test_empty_tables(spark, model):
     assert model.score(numbered(spark, [])).collect() == []
     untrained = train_maxent_model(numbered(spark, []))
